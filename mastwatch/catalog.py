@@ -56,3 +56,8 @@ def region_folder(region_name: Column) -> Column:
 def with_region_folder(silver: DataFrame) -> DataFrame:
     """Add the column by which the silver table is partitioned."""
     return silver.withColumn("region", region_folder(F.col("region_name")))
+
+
+def as_readings(rows: DataFrame) -> DataFrame:
+    """Rows of a table that a topic feeds, with their broker position under the name that analyses expect."""
+    return rows.withColumnRenamed("message_id", "reading_id")

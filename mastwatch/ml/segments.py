@@ -24,8 +24,9 @@ def device_segments(silver: DataFrame, segments: int = 4, seed: int = SEED) -> D
     if not axes:
         return devices.withColumn("segment_no", F.lit(0))
     points = devices.withColumn("features", array_to_vector(F.array(*axes)))
+    kmeans = KMeans(k=segments, initSteps=segments, maxIter=100, tol=1e-3, predictionCol="segment_no")
     for restart in range(_RESTARTS):
-        model = KMeans(k=segments, seed=seed + restart, maxIter=100, tol=1e-3, predictionCol="segment_no").fit(points)
+        model = kmeans.setSeed(seed + restart).fit(points)
         # An unlucky start can leave a segment empty although enough devices differ.
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == segments or used == devices.select(*axes).distinct().count():

@@ -1,0 +1,94 @@
+"""Scoring the smaller forests that a large one contains.
+
+The trees of a forest are independent, so its first 50 are a forest of 50. Trees grow from the root down, so
+their first five levels are trees of depth five. One large forest thus stands in for every smaller and
+shallower one. MLlib predicts only from whole forests, so the nodes are read from its saved form.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mastwatch.session import scratch_folder
+
+
+@dataclass(frozen=True)
+class Tree:
+    """A decision tree as arrays over its nodes, root first. A leaf is both of its own children."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    class_shares: np.ndarray
+
+    def step(self, nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Move each row of ``features`` from its node one level down."""
+        tested = features[np.arange(len(nodes)), self.feature[nodes]]
+        return np.where(tested <= self.threshold[nodes], self.left[nodes], self.right[nodes])
+
+
+def read_trees(spark: SparkSession, forest: RandomForestClassificationModel) -> list[Tree]:
+    """The trees of a forest. Their size is bounded by the forest's settings, not by the data."""
+    folder = scratch_folder(spark, "forest")
+    forest.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").selectExpr(
+        "treeID",
+        "id",
+        "greatest(split.featureIndex, 0) AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        "if(leftChild < 0, id, leftChild) AS left",
+        "if(rightChild < 0, id, rightChild) AS right",
+        "impurityStats AS class_counts",
+    )
+    trees = []
+    for _, tree in nodes.toArrow().to_pandas().sort_values("id").groupby("treeID"):
+        counts = np.stack(tree["class_counts"])
+        shape = (tree[column].to_numpy() for column in ("feature", "threshold", "left", "right"))
+        trees.append(Tree(*shape, class_shares=counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)))
+    return trees
+
+
+def subforest_accuracies(
+    trees: Sequence[Tree], matrix: DataFrame, types: int, sizes: Collection[int], depths: Collection[int]
+) -> dict[tuple[int, int], float]:
+    """The accuracy on a feature matrix for each number of trees and depth, from one scan.
+
+    Only labels below ``types`` are predicted. An empty matrix gives no accuracies.
+    """
+    shared = matrix.sparkSession.sparkContext.broadcast(trees)
+
+    def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.RecordBatch.from_pylist(list(_hits(shared.value, batch, types, sizes, depths)))
+
+    hits = matrix.select("features", "label").mapInArrow(count_hits, "size long, depth long, hits long, rows long")
+    try:
+        scores = hits.groupBy("size", "depth").agg(F.sum("hits") / F.sum("rows")).collect()
+    finally:
+        shared.unpersist()
+    return {(size, depth): accuracy for size, depth, accuracy in scores}
+
+
+def _hits(
+    trees: Sequence[Tree], batch: pa.RecordBatch, types: int, sizes: Collection[int], depths: Collection[int]
+) -> Iterator[dict[str, int]]:
+    labels = batch["label"].to_numpy()
+    features = batch["features"].flatten().to_numpy().reshape(len(labels), -1)
+    votes = {depth: np.zeros((len(labels), types)) for depth in depths}
+    for size, tree in enumerate(trees, 1):
+        nodes = np.zeros(len(labels), dtype=np.intp)
+        for depth in range(max(depths) + 1):
+            if depth in depths:
+                votes[depth] += tree.class_shares[nodes, :types]
+                if size in sizes:
+                    right = np.count_nonzero(votes[depth].argmax(axis=1) == labels)
+                    yield {"size": size, "depth": depth, "hits": right, "rows": len(labels)}
+            nodes = tree.step(nodes, features)

@@ -12,7 +12,8 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,22 +67,23 @@ def _merge_within_blocks(links: DataFrame, blocks: int, pass_no: int) -> DataFra
     return (
         links.repartitionByRange(blocks, "source", "target")
         .withColumns({"source_priority": priority("source"), "target_priority": priority("target")})
-        .mapInPandas(_label_block, f"node {kind}, component {kind}")
+        .mapInArrow(_label_block, f"node {kind}, component {kind}")
         .groupBy("node")
         .agg(F.min_by("component", priority("component")).alias("component"))
     )
 
 
-def _label_block(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts = list(frames)
+def _label_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = list(batches)
     if not parts:
         return
-    links = pd.concat(parts)
-    ends = np.concatenate([links["source"], links["target"]])
+    links = pa.concat_batches(parts)
+    ends = pa.concat_arrays([links["source"], links["target"]])
     priorities = np.concatenate([links["source_priority"], links["target_priority"]])
-    nodes = pd.Index(ends[np.argsort(priorities)]).unique()
-    source, target = nodes.get_indexer(ends).reshape(2, -1)
-    yield pd.DataFrame({"node": nodes, "component": nodes[_least_connected(len(nodes), source, target)]})
+    nodes = ends.take(np.argsort(priorities)).unique()
+    source, target = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    components = nodes.take(_least_connected(len(nodes), source, target))
+    yield pa.record_batch({"node": nodes, "component": components})
 
 
 def _least_connected(size: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:

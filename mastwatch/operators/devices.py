@@ -5,13 +5,13 @@ One device may send a third of all readings, so nothing here orders a device's r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.functions.health import ANOMALY_LIMITS, AnomalyLimits, reading_count
+from mastwatch.functions.health import ANOMALY_LIMITS, AnomalyLimits
 from mastwatch.functions.times import DAY, HOUR
 from mastwatch.operators.components import BLOCK_LINKS, connected_components
-from mastwatch.operators.sequences import Sequences, number_runs, overall, previous_row, quantile, with_ranks
+from mastwatch.operators.sequences import Sequences, overall, previous_row, quantile, runs, with_ranks
 from mastwatch.operators.skew import salted_join
 from mastwatch.session import materialize
 
@@ -19,27 +19,15 @@ _DEVICE = ["device_id"]
 _TIMELINE = ["event_time", "reading_id"]
 
 
-def _summarise_runs(runs: DataFrame, *extra: Column) -> DataFrame:
-    """One row per device and ``run_no``, with its span and the time at which the next run starts."""
-    followed = F.count("next") == F.count("*")
-    return runs.groupBy("device_id", "run_no", "state").agg(
-        F.min("event_time").alias("started_at"),
-        F.max("event_time").alias("ended_at"),
-        F.when(followed, F.max("next.event_time")).alias("next_started_at"),
-        reading_count(),
-        *extra,
-    )
-
-
 def region_history(silver: DataFrame) -> DataFrame:
     """A slowly changing device dimension: one version per stay in a region, valid until the next."""
-    readings = silver.select(*_DEVICE, *_TIMELINE, F.col("region_name").alias("state"))
-    return _summarise_runs(number_runs(readings, _DEVICE, _TIMELINE, "state")).select(
+    readings = silver.select(*_DEVICE, *_TIMELINE, "region_name", F.lit(1).alias("reading_count"))
+    return runs(readings, _DEVICE, _TIMELINE, "region_name", {"reading_count": F.sum}).select(
         "device_id",
         F.col("run_no").alias("version_no"),
-        F.col("state").alias("region_name"),
-        F.col("started_at").alias("valid_from"),
-        F.col("next_started_at").alias("valid_to"),
+        "region_name",
+        F.col("event_time").alias("valid_from"),
+        F.col("next_start").alias("valid_to"),
         "reading_count",
     )
 
@@ -48,20 +36,25 @@ def outage_episodes(
     silver: DataFrame, min_readings: int = 3, limits: AnomalyLimits = ANOMALY_LIMITS
 ) -> DataFrame:
     """Runs of at least ``min_readings`` weak readings on a device, and when the device recovered."""
-    readings = silver.select(*_DEVICE, *_TIMELINE, "signal_strength", limits.is_weak().alias("state"))
-    episodes = _summarise_runs(
-        number_runs(readings, _DEVICE, _TIMELINE, "state").where("state"),
-        F.max(F.when(F.col("starts_run"), F.col("reading_id"))).alias("first_reading_id"),
-        F.min("signal_strength").alias("min_signal_strength"),
+    readings = silver.select(
+        *_DEVICE,
+        *_TIMELINE,
+        limits.is_weak().alias("is_weak"),
+        F.col("event_time").alias("ended_at"),
+        F.lit(1).alias("reading_count"),
+        F.col("signal_strength").alias("min_signal_strength"),
     )
-    return episodes.where(F.col("reading_count") >= min_readings).select(
-        "first_reading_id",
-        "device_id",
-        "started_at",
-        "ended_at",
-        "reading_count",
-        "min_signal_strength",
-        F.col("next_started_at").alias("recovered_at"),
+    merges = {"ended_at": F.max, "reading_count": F.sum, "min_signal_strength": F.min}
+    return (
+        runs(readings, _DEVICE, _TIMELINE, "is_weak", merges)
+        .where(F.col("is_weak") & (F.col("reading_count") >= min_readings))
+        .select(
+            F.col("reading_id").alias("first_reading_id"),
+            "device_id",
+            F.col("event_time").alias("started_at"),
+            *merges,
+            F.col("next_start").alias("recovered_at"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ key is hot, the plan is the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions.numbers import draw
 from mastwatch.operators.skew import HotKeys, find_hot_keys, key_struct, pin
+from mastwatch.session import materialize
+
+Aggregate = Callable[[Column], Column]
 
 # Every chunk of a key that was cut holds at least this many sampled rows.
 MIN_CHUNK_ROWS = 32
@@ -93,7 +96,7 @@ def position() -> ChunkedFunction:
     return running_sum(F.lit(1))
 
 
-def overall(aggregate: Callable[[Column], Column], value: Column) -> ChunkedFunction:
+def overall(aggregate: Aggregate, value: Column) -> ChunkedFunction:
     """``F.sum``, ``F.min`` or ``F.max`` of ``value`` over all rows of the key."""
     return ChunkedFunction(
         within=lambda rows: aggregate(value).over(_whole(rows)),
@@ -198,18 +201,37 @@ def _count_passed_cuts(rows: DataFrame, place: Column, cuts: DataFrame) -> DataF
     return rows
 
 
-def number_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str) -> DataFrame:
-    """Number each key's maximal runs of consecutive rows with the same ``state``.
+def runs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str, merges: Mapping[str, Aggregate]
+) -> DataFrame:
+    """One row for each maximal run of a key's consecutive rows with the same ``state``.
 
-    Adds ``run_no``, from 1, ``starts_run``, and ``next``, a struct of the following row's order columns.
+    A run has ``run_no``, from 1, the ``order`` values of its first row, and ``next_start``: the first order
+    value of the next run. ``merges`` names further columns, each with ``F.sum``, ``F.min`` or ``F.max``.
     """
-    starts_run = F.col("previous").isNull() | ~F.col("previous")[state].eqNullSafe(F.col(state))
+    sequences = Sequences.of(rows, keys, order)
+    # Runs are found inside each chunk first. Only that much smaller result is then joined across chunks.
+    fragments = _collapse_runs(replace(sequences, hot=None), [*keys, _CHUNK], state, merges)
+    if sequences.hot is None:
+        return fragments.drop(_CHUNK)
+    return _collapse_runs(replace(sequences, chunked=materialize(fragments)), keys, state, merges)
+
+
+def _collapse_runs(
+    sequences: Sequences, within: Sequence[str], state: str, merges: Mapping[str, Aggregate]
+) -> DataFrame:
+    starts_run = F.col("_previous").isNull() | ~F.col("_previous")[state].eqNullSafe(F.col(state))
+    is_followed = F.every(F.col("_next").isNotNull())
+    start = sequences.order[0]
     return (
-        Sequences.of(rows, keys, order)
-        .with_columns(previous=previous_row(state), next=next_row(*order))
+        sequences.with_columns(_previous=previous_row(state), _next=next_row(start))
         .with_columns(run_no=running_sum(starts_run.cast("int")))
-        .rows.withColumn("starts_run", starts_run)
-        .drop("previous")
+        .chunked.groupBy(*within, "run_no", state)
+        .agg(
+            *(F.max(F.when(starts_run, F.col(column))).alias(column) for column in sequences.order),
+            *(merge(F.col(column)).alias(column) for column, merge in merges.items()),
+            F.when(is_followed, F.max(F.col("_next")[start])).alias("next_start"),
+        )
     )
 
 

@@ -14,13 +14,15 @@ from mastwatch.session import shuffle_width
 MIN_HOT_ROWS = 2_000
 # Pieces are a fraction of a task's fair share, so that two pieces in one task do little harm.
 _PIECES_PER_TASK = 4
+# Hot keys show in a small share of the rows, and counting only those keeps many rare keys out of a shuffle.
+_CENSUS_SHARE = 0.02
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that hold more than one task's fair share of the rows.
+    """The keys that hold more than half of a task's fair share of the rows.
 
-    Fewer keys than tasks can do so, which bounds ``table`` whatever the size of the data. It has the
+    Fewer than two keys per task can do so, which bounds ``table`` whatever the size of the data. It has the
     columns ``hot_key``, as built by :func:`key_struct`, and ``pieces``, the number of parts of about
     ``piece_rows`` rows into which the key should be split.
     """
@@ -41,19 +43,19 @@ def pin(bounded: DataFrame) -> DataFrame | None:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Count the rows per key, in one pre-aggregated pass. None means that no key is hot."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    fair_share = counts.agg(F.sum("_rows") / shuffle_width(rows.sparkSession)).scalar()
-    hot = pin(
-        counts.withColumn("_share", fair_share)
-        .where((F.col("_rows") > F.col("_share")) & (F.col("_rows") >= MIN_HOT_ROWS))
-        .select(
-            key_struct(keys).alias("hot_key"),
-            F.ceil(F.col("_rows") * _PIECES_PER_TASK / F.col("_share")).alias("pieces"),
-            (F.col("_share") / _PIECES_PER_TASK).alias("piece_rows"),
-        )
+    """Estimate the rows per key in one pass. None means that no key is hot.
+
+    The estimate decides only how work is spread. Results are the same whichever keys it names.
+    """
+    counts = rows.sample(_CENSUS_SHARE, seed=0).groupBy(*keys).agg((F.count("*") / _CENSUS_SHARE).alias("_rows"))
+    all_pieces = shuffle_width(rows.sparkSession) * _PIECES_PER_TASK
+    hot = (
+        counts.withColumn("_piece_rows", counts.agg(F.sum("_rows") / all_pieces).scalar())
+        .where((F.col("_rows") > 2 * F.col("_piece_rows")) & (F.col("_rows") >= MIN_HOT_ROWS))
+        .select(key_struct(keys).alias("hot_key"), F.expr("ceil(_rows / _piece_rows) AS pieces"), "_piece_rows")
     )
-    return None if hot is None else HotKeys(hot.drop("piece_rows"), hot.first().piece_rows)
+    table = pin(hot)
+    return None if table is None else HotKeys(table.drop("_piece_rows"), table.first()["_piece_rows"])
 
 
 def salted_join(

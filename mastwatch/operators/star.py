@@ -53,6 +53,25 @@ def build_star(silver: DataFrame) -> dict[str, DataFrame]:
     return {**dimensions, FACT: fact_metrics(silver)}
 
 
+def star_shapes(silver: DataFrame) -> DataFrame:
+    """The ``row_count`` and ``column_count`` that each star table would have, from a single scan."""
+    identities = {**DIMENSIONS, FACT: FACT_KEYS}
+    columns = sorted(set().union(*identities.values()))
+    groups = silver.groupingSets([list(identity) for identity in identities.values()], *columns)
+    distinct_rows = groups.agg(F.grouping_id().alias("unused_columns"))
+
+    def shape(name: str, table: DataFrame) -> Column:
+        unused = int("".join("0" if column in identities[name] else "1" for column in columns), 2)
+        return F.struct(
+            F.lit(name).alias("table_name"),
+            F.count_if(F.col("unused_columns") == unused).alias("row_count"),
+            F.lit(len(table.columns)).alias("column_count"),
+        )
+
+    shapes = F.array(*(shape(name, table) for name, table in build_star(silver).items()))
+    return distinct_rows.agg(shapes.alias("shapes")).select(F.inline("shapes"))
+
+
 def composite(star: Star) -> DataFrame:
     """One row per fact and combination of dimension rows sharing its ids. Null complaint ids drop out.
 
@@ -79,20 +98,31 @@ def composite(star: Star) -> DataFrame:
 def fanout_audit(star: Star) -> DataFrame:
     """Per customer, how far :func:`composite` multiplies or drops facts, without building it.
 
-    The fact is scanned once per dimension to find its hot ids, so pass a stored one.
+    A fact's fan-out is a product with one factor per id. Each id is summed away as soon as its factor is
+    applied, so only the first join sees single facts. It scans them twice, so pass a stored fact table.
     """
-    facts, fanout = star[FACT], F.lit(1)
-    for name, (shared_id, *_) in reversed(DIMENSIONS.items()):
-        sizes = star[name].groupBy(shared_id).agg(F.count("*").alias(name))
-        facts = salted_join(facts, sizes, [shared_id], spread_by=FACT_KEYS, how="left", census=star[FACT])
-        fanout = fanout * F.coalesce(name, F.lit(0))
-    return facts.groupBy("customer_id").agg(
-        F.count("*").alias("fact_rows"),
-        F.count_if(fanout == 0).alias("dropped_facts"),
-        F.sum(fanout).alias("joined_rows"),
-        F.sum("total_complaints").alias("true_complaints"),
-        F.sum(fanout * F.col("total_complaints")).alias("joined_complaints"),
-    )
+    figures = {
+        "fact_rows": F.lit(1),
+        "dropped_facts": F.col("complaint_id").isNull().cast("int"),
+        "joined_rows": F.lit(1),
+        "true_complaints": F.col("total_complaints"),
+        "joined_complaints": F.col("total_complaints"),
+    }
+
+    def multiply(totals: DataFrame, dimension: str, remaining_ids: list[str]) -> DataFrame:
+        shared_id = DIMENSIONS[dimension][0]
+        factors = star[dimension].groupBy(shared_id).agg(F.count("*").alias("factor"))
+        scaled = {name: F.col(name) * F.coalesce("factor", F.lit(0)) for name in figures if "joined" in name}
+        return (
+            salted_join(totals, factors, [shared_id], spread_by=remaining_ids, how="left")
+            .withColumns(scaled)
+            .groupBy(*remaining_ids)
+            .agg(*(F.sum(name).alias(name) for name in figures))
+        )
+
+    per_device = multiply(star[FACT].withColumns(figures), "dim_complaints", ["customer_id", "device_id"])
+    per_customer = multiply(materialize(per_device), "dim_devices", ["customer_id"])
+    return multiply(materialize(per_customer), "dim_customers", ["customer_id"])
 
 
 def latest_reading(*columns: str) -> Column:

@@ -32,8 +32,8 @@ def mapped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_topic(data_dir: str, name: str) -> FolderTopic:
-    """A dataset of messages as a topic that is read from its start. A missing file is an error."""
-    return FolderTopic(dataset_path(data_dir, name), fail_on_data_loss=True)
+    """A dataset of messages as a topic that is read from its start."""
+    return FolderTopic(dataset_path(data_dir, name), skip_expiring=False)
 
 
 RECEIVED_AT = "make_timestamp(epoch_us(received_at))"

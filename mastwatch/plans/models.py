@@ -11,6 +11,7 @@ from mastwatch.ml.features import TARGET
 from mastwatch.ml.forest import ComplaintModel, TrainingSet
 from mastwatch.plans.inputs import COMPLETE, LIKELY_COMPLAINT, archived_topic, complete_readings, valid_readings
 from mastwatch.session import materialize, scratch_folder
+from mastwatch.sources.datasets import read_dataset
 from mastwatch.sources.warehouse import Warehouse
 
 _INDEXES = f"""{COMPLETE},
@@ -98,7 +99,7 @@ def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest's predictions for its training rows, for held-out rows and for readings without a type."""
-    labelled = jobs.label_untyped_readings(valid_readings(spark, data_dir))
+    labelled = jobs.label_untyped_readings(read_dataset(spark, data_dir, "telemetry_readings"))
     return labelled.select("reading_id", TARGET, "row_role", "predicted_type", "confidence")
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch import catalog, loads
-from mastwatch.ml.features import training_rows
+from mastwatch.ml.features import PREDICTORS, TARGET
 from mastwatch.operators import quality
 from mastwatch.operators.codec import decode_messages
 from mastwatch.operators.messages import label_sources
-from mastwatch.operators.star import build_star
+from mastwatch.operators.star import star_shapes
 from mastwatch.plans.inputs import (
     COMPLETE,
     EVENT_TIME,
@@ -112,15 +112,12 @@ FROM hours"""
 
 def layer_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of each layer, from bronze to the star tables and the training rows."""
-    bronze = read_dataset(spark, data_dir, "telemetry_readings")
+    bronze = read_dataset(spark, data_dir, "telemetry_readings").select(*TELEMETRY.columns)
     silver = quality.to_silver(bronze)
-    layers = {
-        "bronze": bronze.select(*TELEMETRY.columns),
-        "silver": silver.select(*TELEMETRY.columns),
-        "training": training_rows(silver).drop("reading_id"),
-        **build_star(silver),
-    }
-    return label_sources({name: quality.shape(layer) for name, layer in layers.items()}, "layer_name")
+    training = quality.complete_cases(silver).select(*PREDICTORS, TARGET)
+    layers = {"bronze": bronze, "silver": silver, "training": training}
+    shapes = label_sources({name: quality.shape(layer) for name, layer in layers.items()}, "layer_name")
+    return shapes.union(star_shapes(silver))
 
 
 LAYER_SHAPES_SQL = f"""

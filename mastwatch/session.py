@@ -35,6 +35,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The heap limit of the JVM that coordinates the application."""
+    return spark.sparkContext._jvm.Runtime.getRuntime().maxMemory()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle should keep busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -100,16 +100,18 @@ class EventHub:
 class FolderTopic:
     """A topic archived as Parquet files of messages, to which more files may be added.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a micro-batch.
+    A file that is gone before its micro-batch begins is passed over; one that expires during the batch fails
+    it unless ``skip_expiring``. ``options`` go to Spark's file source, where ``maxBytesPerTrigger`` bounds
+    the size of a micro-batch.
     """
 
     path: str
     start: Start = Start.EARLIEST
-    fail_on_data_loss: bool = False
+    skip_expiring: bool = True
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession, progress: str) -> DataFrame:
-        options = {"ignoreMissingFiles": str(not self.fail_on_data_loss), **self.options}
+        options = {"ignoreMissingFiles": str(self.skip_expiring), **self.options}
         messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, options)
         if Start(self.start) is Start.EARLIEST:
             return messages

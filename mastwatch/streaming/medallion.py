@@ -59,7 +59,11 @@ def refine_job(
 
 
 def medallion_job(
-    topic: Topic, warehouse: Warehouse, tables: Iterable[str], layout: Layout, rules: Rules
+    topic: Topic,
+    warehouse: Warehouse,
+    tables: Iterable[str],
+    layout: Layout = TELEMETRY,
+    rules: Rules = TELEMETRY_RULES,
 ) -> StreamingJob:
     """Follow a topic through bronze and silver into the named star or gold tables."""
     return StreamingJob(
@@ -72,7 +76,7 @@ def medallion_job(
 
 def star_schema_job(topic: Topic, warehouse: Warehouse) -> StreamingJob:
     """Telemetry messages to the three dimensions and the fact."""
-    return medallion_job(topic, warehouse, catalog.STAR, TELEMETRY, TELEMETRY_RULES)
+    return medallion_job(topic, warehouse, catalog.STAR)
 
 
 def gold_kpi_job(topic: Topic, warehouse: Warehouse) -> StreamingJob:
@@ -82,7 +86,7 @@ def gold_kpi_job(topic: Topic, warehouse: Warehouse) -> StreamingJob:
 
 def star_and_gold_job(topic: Topic, warehouse: Warehouse) -> StreamingJob:
     """Telemetry messages, validated once, to both the star schema and the gold tables."""
-    return medallion_job(topic, warehouse, _DERIVED_TABLES, TELEMETRY, TELEMETRY_RULES)
+    return medallion_job(topic, warehouse, _DERIVED_TABLES)
 
 
 def full_refresh(warehouse: Warehouse, tables: Iterable[str]) -> None:

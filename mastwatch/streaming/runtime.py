@@ -21,6 +21,10 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk the usual checkpoint writer starts several shell processes for every file that it renames.
+_LOCAL_CHECKPOINT_WRITER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -81,6 +85,7 @@ def _missing_defaults(spark: SparkSession) -> dict[str, str]:
     defaults = dict(_STATE_DEFAULTS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_WRITER
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
