@@ -136,7 +136,9 @@ def _ingest(args: argparse.Namespace) -> None:
 def _watch(args: argparse.Namespace) -> None:
     """Follow the silver table into a monitoring table."""
     warehouse = _warehouse(args)
-    _run(_SILVER_JOBS[args.job](catalog.as_readings(warehouse.stream(catalog.SILVER.name)), warehouse), args)
+    # Taking all that is waiting never splits one of silver's batches, which keeps the order of arrival.
+    silver = catalog.as_readings(warehouse.stream(catalog.SILVER.name, max_batch_bytes=None))
+    _run(_SILVER_JOBS[args.job](silver, warehouse), args)
 
 
 def _refresh(args: argparse.Namespace) -> None:

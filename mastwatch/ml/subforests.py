@@ -8,7 +8,7 @@ shallower one. MLlib predicts only from whole forests, so the nodes are read fro
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from mastwatch.session import scratch_folder
 
 
-@dataclass(frozen=True)
-class Tree:
+class Tree(NamedTuple):
     """A decision tree as arrays over its nodes, root first. A leaf is both of its own children."""
 
     feature: np.ndarray
@@ -63,11 +62,13 @@ def subforest_accuracies(
 
     Only labels below ``types`` are predicted. An empty matrix gives no accuracies.
     """
-    shared = matrix.sparkSession.sparkContext.broadcast(trees)
+    # A broadcast cannot carry this package's classes to executors that lack it, so it carries their arrays.
+    shared = matrix.sparkSession.sparkContext.broadcast([tuple(tree) for tree in trees])
 
     def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest = [Tree(*arrays) for arrays in shared.value]
         for batch in filter(len, batches):
-            yield pa.RecordBatch.from_pylist(list(_hits(shared.value, batch, types, sizes, depths)))
+            yield pa.RecordBatch.from_pylist(list(_hits(forest, batch, types, sizes, depths)))
 
     hits = matrix.select("features", "label").mapInArrow(count_hits, "size long, depth long, hits long, rows long")
     try:

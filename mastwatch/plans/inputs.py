@@ -21,6 +21,14 @@ def valid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_silver(stream_dataset(spark, data_dir, "telemetry_readings"))
 
 
+def valid_stream_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same stream for jobs whose micro-batches must follow the order of arrival.
+
+    A dataset's files are in no such order, so all that are waiting form one micro-batch.
+    """
+    return to_silver(stream_dataset(spark, data_dir, "telemetry_readings", max_batch_bytes=None))
+
+
 def complete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid readings that lack nothing, reduced to the model's columns."""
     return training_rows(valid_readings(spark, data_dir))

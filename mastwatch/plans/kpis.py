@@ -79,6 +79,15 @@ SELECT CAST(CAST(event_time AS DATE) AS TIMESTAMP) AS window_start,
 FROM valid GROUP BY ALL ORDER BY window_start, customer_id"""
 
 
+def customer_call_drop_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's mean call drop rate, in one batch pass, for checking the streamed gold table."""
+    return kpis.call_drop_rates(valid_readings(spark, data_dir))
+
+
+CUSTOMER_CALL_DROP_RATES_SQL = f"""
+WITH {VALID} SELECT customer_id, avg(call_drop_rate) AS avg_call_drop_rate FROM valid GROUP BY ALL"""
+
+
 def satisfaction_vs_call_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's mean call drop rate beside their mean satisfaction."""
     return kpis.satisfaction_vs_call_drop(valid_readings(spark, data_dir))

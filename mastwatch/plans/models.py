@@ -25,6 +25,18 @@ types AS (
     FROM complete GROUP BY complaint_type)"""
 
 
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five predictors and the target of every reading that lacks nothing, before any encoding."""
+    return complete_readings(spark, data_dir)
+
+
+TRAINING_ROWS_SQL = f"""
+WITH {COMPLETE}
+SELECT reading_id, signal_strength, call_drop_rate, data_transfer_speed, region_name, customer_satisfaction,
+    complaint_type
+FROM complete"""
+
+
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions and complaint types, numbered by frequency."""
     return encoding.category_indexes(complete_readings(spark, data_dir))
@@ -36,11 +48,12 @@ SELECT 'region_name' AS column_name, region_name AS category, reading_count, reg
 FROM regions UNION ALL SELECT 'complaint_type', * FROM types"""
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each complete reading as five features and a label. The fitted encodings are stored for reuse."""
+def feature_matrix(spark: SparkSession, data_dir: str, encodings_path: str | None = None) -> DataFrame:
+    """Each complete reading as five features and a label. The fitted encodings are saved for reuse."""
     rows = complete_readings(spark, data_dir)
-    matrix = features.feature_matrix(rows, CategoryEncoder.fit(rows))
-    return matrix.withColumn("label", F.col("label").cast("double"))
+    encoder = CategoryEncoder.fit(rows)
+    encoder.save(encodings_path or scratch_folder(spark, "encodings"))
+    return features.feature_matrix(rows, encoder).withColumn("label", F.col("label").cast("double"))
 
 
 FEATURE_MATRIX_SQL = f"""

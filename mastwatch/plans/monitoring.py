@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.operators.anomalies import triage_complaints
-from mastwatch.plans.inputs import IS_ANOMALOUS, LIKELY_COMPLAINT, MAPPED, VALID, valid_readings, valid_stream
+from mastwatch.plans.inputs import (
+    IS_ANOMALOUS,
+    LIKELY_COMPLAINT,
+    MAPPED,
+    VALID,
+    valid_readings,
+    valid_stream,
+    valid_stream_by_arrival,
+)
 from mastwatch.sources.datasets import stream_dataset
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import monitoring, tracking
@@ -78,7 +86,7 @@ FROM numbered GROUP BY device_id, incident"""
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on anomalies, at most one per hour and device."""
     warehouse = Warehouse.scratch(spark)
-    monitoring.alert_job(valid_stream(spark, data_dir), warehouse).drain()
+    monitoring.alert_job(valid_stream_by_arrival(spark, data_dir), warehouse).drain()
     return warehouse.read(monitoring.ALERTS.name)
 
 
@@ -102,7 +110,7 @@ SELECT reading_id, device_id, received_at AS alerted_at, suppressed_before FROM
 def stream_closed_daily_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's daily mean signal, published once no more on-time readings can arrive for the day."""
     warehouse = Warehouse.scratch(spark)
-    tracking.closed_days_job(valid_stream(spark, data_dir), warehouse).drain()
+    tracking.closed_days_job(valid_stream_by_arrival(spark, data_dir), warehouse).drain()
     return warehouse.read(tracking.CLOSED_DAILY_SIGNAL.name)
 
 

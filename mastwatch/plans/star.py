@@ -54,6 +54,14 @@ STAR_FULL_REFRESH_SQL = f"WITH {VALID}, {STAR}\n" + "\nUNION ALL BY NAME ".join(
 )
 
 
+def fact_batch_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table from all readings in one pass, which streamed and merged fact tables must equal."""
+    return star.fact_metrics(valid_readings(spark, data_dir))
+
+
+FACT_BATCH_BUILD_SQL = f"WITH {VALID}, {STAR} SELECT * FROM fact"
+
+
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each month of arrivals into the stored fact table, then submit the last month once more."""
     warehouse, silver = Warehouse.scratch(spark), valid_readings(spark, data_dir)
@@ -71,7 +79,7 @@ def _received_in(readings: DataFrame, month: date) -> DataFrame:
     return readings.where((F.col("received_at") >= start) & (F.col("received_at") < end))
 
 
-FACT_INCREMENTAL_MERGE_SQL = f"WITH {VALID}, {STAR} SELECT * FROM fact"
+FACT_INCREMENTAL_MERGE_SQL = FACT_BATCH_BUILD_SQL
 
 
 def composite_star_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from mastwatch import schemas
 from mastwatch.sources.filesystem import FileSystem
 
+# A long backlog is read in micro-batches of at most this size, so that progress is saved along the way.
+MAX_BATCH_BYTES = 2**40
+
 DATASET_SCHEMAS = {
     "telemetry_readings": schemas.TELEMETRY_READING_SCHEMA,
     "geo_readings": schemas.GEO_READING_SCHEMA,
@@ -30,17 +33,24 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASET_SCHEMAS[name]).parquet(dataset_path(data_dir, name))
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_dataset(
+    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
     """A dataset as a stream: its present files, then any that are added."""
-    return stream_parquet(spark, dataset_path(data_dir, name), DATASET_SCHEMAS[name])
+    return stream_parquet(spark, dataset_path(data_dir, name), DATASET_SCHEMAS[name], max_batch_bytes)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
+    spark: SparkSession, path: str, schema: str | StructType, max_batch_bytes: int | None = MAX_BATCH_BYTES, **options
 ) -> DataFrame:
-    """A Parquet file or folder as a stream. ``options`` are those of Spark's file source."""
+    """A Parquet file or folder as a stream. ``options`` are those of Spark's file source.
+
+    Without ``max_batch_bytes``, everything that is waiting forms one micro-batch.
+    """
     if FileSystem(spark, path).is_file(path):
         # The file source accepts folders and patterns only, so name the file by a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(schema).options(**(options or {})).parquet(path)
+    if max_batch_bytes is not None:
+        options["maxBytesPerTrigger"] = max_batch_bytes
+    return spark.readStream.schema(schema).options(**options).parquet(path)

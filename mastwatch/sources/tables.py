@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mastwatch.sources.datasets import MAX_BATCH_BYTES, stream_parquet
 from mastwatch.sources.filesystem import FileSystem
 
 DELETED = "is_deleted"
@@ -75,11 +76,10 @@ class AppendTable(Table):
         """The rows of one appended batch."""
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch}")
 
-    def stream(self, **options: str) -> DataFrame:
+    def stream(self, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
         """The table's rows from its start, then each new batch, without the partition columns."""
         stored = StructType([field for field in self.schema if field.name not in self.spec.partition_by])
-        reader = self.spark.readStream.schema(stored).options(recursiveFileLookup=True, **options)
-        return reader.parquet(self.path)
+        return stream_parquet(self.spark, self.path, stored, max_batch_bytes, recursiveFileLookup=True)
 
     def has_batch(self, batch: str) -> bool:
         return self._files.exists(f"{self.path}/batch={batch}")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.schemas import MESSAGE_SCHEMA
-from mastwatch.sources.datasets import stream_parquet
+from mastwatch.sources.datasets import MAX_BATCH_BYTES, stream_parquet
 from mastwatch.sources.filesystem import FileSystem
 
 # A message id is the partition number followed by this many bits of offset.
@@ -101,18 +101,18 @@ class FolderTopic:
     """A topic archived as Parquet files of messages, to which more files may be added.
 
     A file that is gone before its micro-batch begins is passed over; one that expires during the batch fails
-    it unless ``skip_expiring``. ``options`` go to Spark's file source, where ``maxBytesPerTrigger`` bounds
-    the size of a micro-batch.
+    it unless ``skip_expiring``.
     """
 
     path: str
     start: Start = Start.EARLIEST
     skip_expiring: bool = True
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    max_batch_bytes: int | None = MAX_BATCH_BYTES
 
     def stream(self, spark: SparkSession, progress: str) -> DataFrame:
-        options = {"ignoreMissingFiles": str(self.skip_expiring), **self.options}
-        messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, options)
+        messages = stream_parquet(
+            spark, self.path, MESSAGE_SCHEMA, self.max_batch_bytes, ignoreMissingFiles=self.skip_expiring
+        )
         if Start(self.start) is Start.EARLIEST:
             return messages
         ends = F.from_json(F.lit(json.dumps(self._attach(spark, progress))), "map<string, bigint>")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mastwatch.session import scratch_folder, small_table
+from mastwatch.sources.datasets import MAX_BATCH_BYTES
 from mastwatch.sources.filesystem import FileSystem
 from mastwatch.sources.tables import AppendTable, KeyedTable, TableSpec
 
@@ -16,17 +17,13 @@ class Warehouse:
     """Tables under ``tables_root`` and the progress of their streams under ``progress_root``.
 
     A table's rows and its progress both lie in folders named after its *generation*. Raising that one
-    number resets the two together, so they cannot disagree. ``max_batch_bytes`` bounds the micro-batches
-    of streams that read a table, which lets a long replay save its progress as it goes.
+    number resets the two together, so they cannot disagree.
     """
 
-    def __init__(
-        self, spark: SparkSession, tables_root: str, progress_root: str, max_batch_bytes: int = 2**40
-    ) -> None:
+    def __init__(self, spark: SparkSession, tables_root: str, progress_root: str) -> None:
         self.spark = spark
         self.tables_root = tables_root.rstrip("/")
         self.progress_root = progress_root.rstrip("/")
-        self.max_batch_bytes = max_batch_bytes
         self._files = FileSystem(spark, tables_root)
 
     @classmethod
@@ -60,12 +57,12 @@ class Warehouse:
         """A snapshot of a table."""
         return self.table(name).read()
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
         """A growing table as a stream."""
         table = self.table(name)
         if not isinstance(table, AppendTable):
             raise ValueError(f"{name} revises its rows, so it cannot be read as a stream")
-        return table.stream(maxBytesPerTrigger=str(self.max_batch_bytes))
+        return table.stream(max_batch_bytes)
 
     def reset(self, name: str) -> None:
         """Empty a table and forget its progress, and first do so for every table that is fed from it.

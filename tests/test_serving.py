@@ -155,7 +155,8 @@ def test_payload_batches_hold_every_reading_once_and_in_order(spark, data_dir):
 
 
 def test_a_rerun_sends_only_undelivered_batches_and_reading_sends_nothing(geo, warehouse, wiretap):
-    receipts = pushes.push_heatmap_batches(geo, warehouse, wiretap.endpoint(lambda body: 500 if "second" in body else 200))
+    failing = wiretap.endpoint(lambda body: 500 if "second" in body else 200)
+    receipts = pushes.push_heatmap_batches(geo, warehouse, failing)
     assert cities(wiretap.new_bodies()) == ["first", "second", "third"]
     assert values(receipts, "batch_no", "row_count", "delivered") == [(1, 10, True), (2, 10, False), (3, 5, True)]
     for resent in (["second"], []):
