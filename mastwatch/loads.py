@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mastwatch import catalog
 from mastwatch.functions.health import NETWORK_MEASURES, means, reading_count
@@ -18,10 +17,12 @@ from mastwatch.sources.tables import TableSpec
 from mastwatch.sources.warehouse import Warehouse
 
 QUARANTINE = TableSpec("quarantine", "bronze", "Readings that fail a quality rule, with the rules they fail.")
-
-_DAILY_SUMMARY_SCHEMA = (
-    "event_date date, region_name string, reading_count bigint, added_count bigint, "
-    "avg_signal_strength double, avg_call_drop_rate double, avg_data_transfer_speed double"
+DAILY_SUMMARY = TableSpec(
+    "daily_summary",
+    "gold",
+    "Readings and mean measures per day and region, and how many of them the day's latest backfill added.",
+    keys=("event_date", "region_name"),
+    partition_by=("event_date",),
 )
 
 
@@ -61,36 +62,29 @@ def merge_fact_load(silver_load: DataFrame, warehouse: Warehouse, load: str) ->
         fact.upsert(star.combine_facts(stored.unionByName(new_facts)), load)
 
 
-def write_daily_summary(silver: DataFrame, path: str) -> None:
-    """Store the readings and mean measures per day and region, in one folder per day."""
-    _replace_days(_daily_summary(silver, F.lit(False)), path)
+def write_daily_summary(silver: DataFrame, warehouse: Warehouse, load: str) -> None:
+    """Make ``daily_summary`` the summary of all of ``silver``, partitioned by day."""
+    store(_daily_summary(silver, F.lit(False)), warehouse, DAILY_SUMMARY, load)
 
 
-def backfill_daily_summary(silver: DataFrame, path: str, since: datetime) -> None:
-    """Rewrite the days that have readings received at or after ``since``; leave all others untouched.
+def backfill_daily_summary(silver: DataFrame, warehouse: Warehouse, load: str, since: datetime) -> None:
+    """Replace the days that have readings received at or after ``since``; leave all others untouched.
 
-    Those days are summed up afresh from ``silver``, not added to the stored figures. That is why a
-    backfill can be repeated, also after it was interrupted.
+    Those days are summed up afresh from ``silver``, not added to the stored figures, so backfills may overlap
+    or be repeated under any name. All replaced days appear at once.
     """
     is_added = F.col("received_at") >= F.lit(since)
     touched = silver.where(is_added).select(utc_date("event_time").alias("touched_date")).distinct()
     # Four-digit years have fewer than four million days, which bounds the broadcast.
     affected = silver.join(F.broadcast(touched), utc_date("event_time") == F.col("touched_date"), "left_semi")
-    _replace_days(_daily_summary(affected, is_added), path)
-
-
-def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
-    """The stored summary. ``added_count`` is what the latest backfill of a day added."""
-    schema = StructType.fromDDL(_DAILY_SUMMARY_SCHEMA)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    days = _daily_summary(affected, is_added)
+    warehouse.define(DAILY_SUMMARY, days.schema).upsert(days, load)
 
 
 def _daily_summary(silver: DataFrame, is_added: Column) -> DataFrame:
-    return silver.groupBy(utc_date("event_time").alias("event_date"), "region_name").agg(
-        reading_count(), F.count_if(is_added).alias("added_count"), *means(*NETWORK_MEASURES)
+    """The summary rows, with each day in one task so that it is written as one file."""
+    return (
+        silver.groupBy(utc_date("event_time").alias("event_date"), "region_name")
+        .agg(reading_count(), F.count_if(is_added).alias("added_count"), *means(*NETWORK_MEASURES))
+        .repartition(shuffle_width(silver.sparkSession), "event_date")
     )
-
-
-def _replace_days(summary: DataFrame, path: str) -> None:
-    by_day = summary.repartition(shuffle_width(summary.sparkSession), "event_date")
-    by_day.write.partitionBy("event_date").option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")

@@ -22,6 +22,19 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one well-formed JSON object. A parse that wants no field can fail on nothing else."""
+    accepted = F.struct(F.lit(None).cast("string").alias("_rejected_text"))
+    return F.from_json(text, "_rejected_text string", _STRICT_JSON).eqNullSafe(accepted)
+
+
+def object_keys(text: Column) -> Column:
+    """The distinct top-level keys of a JSON object; null for any other text."""
+    # Spark's key reader lets raw control characters pass, so texts that hold any get the strict check too.
+    is_acceptable = ~text.rlike(r"[\x00-\x1f]") | is_json_object(text)
+    return F.when(is_acceptable, F.array_distinct(F.json_object_keys(text)))
+
+
 def inspect_messages(messages: DataFrame, layout: Layout) -> DataFrame:
     """Add the fields of ``layout`` to each message, and ``fault``, which is null for a clean one.
 
@@ -34,7 +47,7 @@ def inspect_messages(messages: DataFrame, layout: Layout) -> DataFrame:
     fault = (
         F.when(record.isNotNull() & record["_rejected_text"].isNull(), F.lit(None))
         .when(F.coalesce(F.octet_length("payload"), F.lit(0)) == 0, "empty")
-        .when(F.json_object_keys(payload_text()).isNull(), "not_object")
+        .when(~is_json_object(payload_text()), "not_object")
         .otherwise("wrong_type")
     )
     is_object = F.col("fault").isNull() | (F.col("fault") == "wrong_type")

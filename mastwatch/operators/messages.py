@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.operators.codec import payload_text
+from mastwatch.operators.codec import object_keys, payload_text
 from mastwatch.operators.sequences import Sequences, previous_row
 from mastwatch.schemas import Layout
 from mastwatch.session import materialize
@@ -40,7 +40,7 @@ def key_usage(messages: DataFrame, layout: Layout, redelivers: bool = True) -> D
 
     A source that never ``redelivers`` a message is summarised without shuffling its messages.
     """
-    keys = F.array_distinct(F.json_object_keys(payload_text())).alias("json_keys")
+    keys = object_keys(payload_text()).alias("json_keys")
     keyed = messages.select("message_id", "received_at", keys)
     return (
         (keyed.distinct() if redelivers else keyed)

@@ -75,13 +75,13 @@ def star_shapes(silver: DataFrame) -> DataFrame:
 def composite(star: Star) -> DataFrame:
     """One row per fact and combination of dimension rows sharing its ids. Null complaint ids drop out.
 
-    Every dimension grows with the data, so none is forced into a broadcast. Each side of each join is
-    shuffled afresh, which lets adaptive execution split a hot id on either side. The customer dimension
-    multiplies facts the most and comes last, so that its output is never shuffled.
+    Every dimension grows with the data, so none is forced into a broadcast. Ids that are hot among the facts
+    are salted, which scans them once per id, so pass a stored fact table. Adaptive execution splits ids that
+    are hot in a dimension. Customers multiply facts the most and come last, so their output is not shuffled.
     """
     joined = star[FACT]
     for name in ("dim_devices", "dim_complaints", "dim_customers"):
-        joined = joined.join(star[name], DIMENSIONS[name][0])
+        joined = salted_join(joined, star[name], DIMENSIONS[name][:1], spread_by=FACT_KEYS, census=star[FACT])
     return joined.select(
         "customer_id",
         "device_id",

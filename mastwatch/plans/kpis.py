@@ -14,7 +14,6 @@ from mastwatch.operators.quality import to_silver
 from mastwatch.plans.inputs import MEANS, VALID, archived_topic, decoded_sql, valid_readings, valid_sql
 from mastwatch.plans.quality import PERCENT_SCALE_SILVER_SQL
 from mastwatch.schemas import TELEMETRY
-from mastwatch.session import scratch_folder
 from mastwatch.sources.datasets import read_dataset
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import medallion
@@ -144,10 +143,10 @@ FROM valid GROUP BY region_name, complaint_type"""
 
 def late_day_backfill(spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_CUTOFF) -> DataFrame:
     """Store a daily summary of the arrivals before ``cutoff``, then correct the days that later ones touch."""
-    silver, path = valid_readings(spark, data_dir), scratch_folder(spark, "daily-summary")
-    loads.write_daily_summary(silver.where(F.col("received_at") < cutoff), path)
-    loads.backfill_daily_summary(silver, path, since=cutoff)
-    return loads.read_daily_summary(spark, path)
+    silver, warehouse = valid_readings(spark, data_dir), Warehouse.scratch(spark)
+    loads.write_daily_summary(silver.where(F.col("received_at") < cutoff), warehouse, load="initial")
+    loads.backfill_daily_summary(silver, warehouse, load="backfill", since=cutoff)
+    return warehouse.read(loads.DAILY_SUMMARY.name)
 
 
 LATE_DAY_BACKFILL_SQL = f"""

@@ -25,6 +25,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         SparkSession.builder.appName("mastwatch")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Unlike Spark's default encoding of timestamps, this one lets scans skip row groups by time.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -84,6 +84,12 @@ class AppendTable(Table):
     def has_batch(self, batch: str) -> bool:
         return self._files.exists(f"{self.path}/batch={batch}")
 
+    def sink_path(self) -> str:
+        """The folder to give to Spark's file sink, whose readers see only the files that it wrote itself."""
+        if any(name.startswith("batch=") for name in self._files.names(self.path)):
+            raise ValueError(f"{self.spec.name} holds appended batches, which a file sink would hide")
+        return self.path
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows`` under a name. A name that is already stored changes nothing."""
         if self._files.exists(f"{self.path}/_spark_metadata"):

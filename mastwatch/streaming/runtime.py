@@ -37,12 +37,17 @@ class StreamingJob:
     def __init__(self, spark: SparkSession, *stages: Sequence[DataStreamWriter]) -> None:
         self._spark = spark
         self._stages = stages
+        self._stop_requested = False
         self.queries: list[StreamingQuery] = []
 
     def drain(self) -> None:
-        """Process everything that has arrived, stage by stage, and return."""
+        """Process everything that has arrived, stage by stage, and return. :meth:`stop` ends it early."""
+        self._stop_requested = False
         for stage in self._stages:
-            self._start(stage, availableNow=True)
+            with _SETTINGS_LOCK:
+                if self._stop_requested:
+                    return
+                self._start(stage, availableNow=True)
             self.wait()
 
     def start(self, interval: str = "10 seconds") -> StreamingJob:
@@ -56,13 +61,15 @@ class StreamingJob:
             running = self.queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
-        finally:
+        except BaseException:
             self.stop()
+            raise
 
     def stop(self, timeout_seconds: int = STOP_TIMEOUT_SECONDS) -> None:
         """Stop all queries, waiting at most ``timeout_seconds`` for each."""
         timeout = {"spark.sql.streaming.stopTimeout": f"{timeout_seconds}s"}
         with _settings(self._spark, timeout), ExitStack() as stopping:
+            self._stop_requested = True
             for query in self.queries:
                 if query.isActive:
                     stopping.callback(query.stop)

@@ -49,7 +49,7 @@ def append_rows(stream: DataFrame, warehouse: Warehouse, spec: TableSpec) -> Dat
     """Append every row, through Spark's own file sink."""
     table = warehouse.define(spec, stream.schema)
     writer = _checkpointed(stream, table, DEFAULT_WRITER, "append")
-    return writer.format("parquet").partitionBy(*spec.partition_by).option("path", table.path)
+    return writer.format("parquet").partitionBy(*spec.partition_by).option("path", table.sink_path())
 
 
 def append_distinct_rows(stream: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataStreamWriter:

@@ -44,6 +44,7 @@ BROKEN_PAYLOADS = [
     b'{"DeviceID": "\xff"}',
     b'{"SignalStrength": -70, "DeviceID": "cut',
     b'{"SignalStrength": -70, "DeviceID": "bad \\q}',
+    b'{"SignalStrength": -70, "Note": "raw \n break"}',
     b"[" + payload() + b"]",
 ]
 

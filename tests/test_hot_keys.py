@@ -102,7 +102,7 @@ def test_runs_equal_a_walk_over_the_sorted_rows(rows, state):
     assert values(found, "key", "run_no", "time", "id", "state", "amount", "next_start") == expected
 
 
-def test_adaptive_execution_can_split_a_hot_id_in_the_star_join(spark, capsys):
+def test_the_star_join_spreads_a_hot_customer_and_device(spark):
     def mostly_one(name: str):
         return F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string")).alias(name)
 
@@ -117,12 +117,6 @@ def test_adaptive_execution_can_split_a_hot_id_in_the_star_join(spark, capsys):
         ),
         F.lit(5.0).alias("customer_satisfaction"),
     )
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, {**NO_SHORTCUTS, **small_limits}):
+    with settings(spark, NO_SHORTCUTS):
         joined = star.composite(star.build_star(materialize(silver)))
-        assert len(joined.collect()) == SIZE
-        joined.explain()
-    assert capsys.readouterr().out.count("Join(skew=true)") == 2
+        assert joined.count() == SIZE and largest_task(joined) < SIZE / 5

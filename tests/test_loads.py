@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+
 from mastwatch import loads
-from tests.builders import at, frame, reading, records, silver, values
+from mastwatch.streaming.medallion import refine_job
+from tests.builders import Inbox, at, frame, reading, records, silver, values
 
 DAY = 86_400
 
@@ -30,19 +33,29 @@ def test_merged_loads_weigh_every_reading_the_same(spark, warehouse):
     assert values(spark.read.parquet(str(written)), "complaint_id") == [(None,), (2.0,)]
 
 
-def test_a_backfill_rewrites_only_the_days_that_gained_readings(spark, tmp_path):
-    path, cutoff = tmp_path / "summary", at(5 * DAY)
+def test_a_backfill_replaces_only_the_days_that_gained_readings(spark, warehouse):
     early = [reading(0), reading(DAY), reading(DAY, region_name="")]
     late = [reading(DAY, delay=4 * DAY, signal_strength=-100.0), reading(6 * DAY)]
-    loads.write_daily_summary(silver(spark, early), str(path))
-    quiet_day = set(path.glob("event_date=2024-01-31/*"))
-    for _ in range(2):
-        loads.backfill_daily_summary(silver(spark, early + late), str(path), since=cutoff)
-        summary = loads.read_daily_summary(spark, str(path))
-        assert [row[1:5] for row in values(summary, "*")] == [
+    loads.write_daily_summary(silver(spark, early), warehouse, "initial")
+    for load in ("backfill", "backfill", "again"):
+        loads.backfill_daily_summary(silver(spark, early + late), warehouse, load, since=at(5 * DAY))
+        assert [row[1:5] for row in values(warehouse.read("daily_summary"), "*")] == [
             ("East", 1, 0, -80.0),
             ("", 1, 0, -80.0),
             ("East", 2, 1, -90.0),
             ("East", 1, 1, -80.0),
         ]
-        assert quiet_day and set(path.glob("event_date=2024-01-31/*")) == quiet_day
+    written = Path(warehouse.table("daily_summary").path).glob("*.backfill/event_date=*")
+    assert sorted(day.name for day in written) == ["event_date=2024-02-01", "event_date=2024-02-06"]
+
+
+def test_batch_loads_and_a_file_sink_cannot_hide_each_others_rows(spark, tmp_path, warehouse):
+    inbox = Inbox(spark, tmp_path / "bronze")
+    inbox.deliver(reading())
+    loads.validate_load(inbox.read(), warehouse, "monday")
+    with pytest.raises(ValueError, match="file sink"):
+        refine_job(inbox.stream(), warehouse)
+    warehouse.reset("silver")
+    refine_job(inbox.stream(), warehouse).drain()
+    with pytest.raises(ValueError, match="file sink"):
+        loads.validate_load(inbox.read(), warehouse, "tuesday")
