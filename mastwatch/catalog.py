@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,27 +21,22 @@ SILVER = TableSpec(
 )
 
 
-def _from_silver(name: str, tier: str, comment: str, keys: tuple[str, ...] = ()) -> tuple[str, TableSpec]:
-    return name, TableSpec(name, tier, comment, keys, upstream=(SILVER.name,))
+def _fed_by_silver(*specs: TableSpec) -> dict[str, TableSpec]:
+    return {spec.name: replace(spec, upstream=(SILVER.name,)) for spec in specs}
 
 
-STAR = dict(
-    [
-        _from_silver("dim_customers", "star", "Each satisfaction score that a customer has given."),
-        _from_silver("dim_devices", "star", "Each region from which a device has reported."),
-        _from_silver("dim_complaints", "star", "Each type and time under which a complaint id was seen."),
-        _from_silver(FACT, "star", "Mean measures per customer, device and complaint id.", FACT_KEYS),
-    ]
+STAR = _fed_by_silver(
+    TableSpec("dim_customers", "star", "Each satisfaction score that a customer has given."),
+    TableSpec("dim_devices", "star", "Each region from which a device has reported."),
+    TableSpec("dim_complaints", "star", "Each type and time under which a complaint id was seen."),
+    TableSpec(FACT, "star", "Mean measures per customer, device and complaint id.", keys=FACT_KEYS),
 )
-
-GOLD = dict(
-    [
-        _from_silver("signal_trend", "gold", "Mean signal per day and customer.", ("window_start", "customer_id")),
-        _from_silver("call_drop", "gold", "Mean call drop rate per customer.", ("customer_id",)),
-        _from_silver("monthly_speed", "gold", "Mean speed per month and customer.", ("month", "customer_id")),
-        _from_silver("regional_signal", "gold", "Mean signal per region.", ("region_name",)),
-        _from_silver("complaints", "gold", "Readings per complaint type.", ("complaint_type",)),
-    ]
+GOLD = _fed_by_silver(
+    TableSpec("signal_trend", "gold", "Mean signal per day and customer.", keys=("window_start", "customer_id")),
+    TableSpec("call_drop", "gold", "Mean call drop rate per customer.", keys=("customer_id",)),
+    TableSpec("monthly_speed", "gold", "Mean speed per month and customer.", keys=("month", "customer_id")),
+    TableSpec("regional_signal", "gold", "Mean signal per region.", keys=("region_name",)),
+    TableSpec("complaints", "gold", "Readings per complaint type.", keys=("complaint_type",)),
 )
 
 

@@ -1,0 +1,51 @@
+"""Shrinking a large feature matrix to weighted examples, without leaving out a row.
+
+A forest tells only ``bins`` levels of each feature apart, so rows with the same levels and label look alike
+to it. Counting them once bounds the examples by the number of level combinations, however many readings there
+are, and spares the forest from passing over every reading for every level of every tree.
+"""
+
+from __future__ import annotations
+
+import math
+from itertools import pairwise
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Each tree draws whole examples, so none may weigh more than this share of all rows.
+_MAX_EXAMPLE_SHARE = 0.001
+
+
+def condense(matrix: DataFrame, dimensions: int, bins: int) -> DataFrame:
+    """Examples, each with the ``weight`` of the rows it stands for, from a stored matrix that has rows.
+
+    Each value moves to the nearest of its feature's ``bins`` quantiles. A forest splits halfway between the
+    values it sees, so it later sends an unchanged reading the same way as its example.
+    """
+    values = {f"value_{axis}": F.col("features")[axis] for axis in range(dimensions)}
+    centres = [(number + 0.5) / bins for number in range(bins)]
+    size, *quantiles = matrix.agg(F.count("*"), *(F.percentile_approx(v, centres) for v in values.values())).first()
+    levels = {f"level_{axis}": sorted(set(found)) for axis, found in enumerate(quantiles)}
+    to_nearest = Bucketizer(
+        inputCols=list(values), outputCols=list(levels), splitsArray=list(map(_borders, levels.values()))
+    )
+    copies = F.ceil(F.col("count") / max(1.0, size * _MAX_EXAMPLE_SHARE))
+    return (
+        to_nearest.transform(matrix.withColumns(values))
+        .groupBy("label", *levels)
+        .count()
+        .select(
+            F.array(*(F.lit(own)[F.col(name).cast("int")] for name, own in levels.items())).alias("features"),
+            "label",
+            F.posexplode(F.array_repeat(F.col("count") / copies, copies.cast("int"))).alias("copy", "weight"),
+        )
+        .select(F.xxhash64("features", "label", "copy").alias("example_id"), "features", "label", "weight")
+    )
+
+
+def _borders(levels: list[float]) -> list[float]:
+    """The edges of the ranges that are nearest to each level. A lone level gets an unused second range."""
+    halfway = [math.nextafter(lower / 2 + upper / 2, math.inf) for lower, upper in pairwise(levels)]
+    return [-math.inf, *(sorted(set(halfway)) or [math.nextafter(math.inf, 0)]), math.inf]

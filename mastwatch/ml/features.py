@@ -40,11 +40,6 @@ def is_held_out(share: float = 0.2, seed: int = SEED) -> Column:
     return draw(seed, "held out", "reading_id") < share
 
 
-def fold_no(folds: int, seed: int = SEED) -> Column:
-    """A reading's cross-validation fold, from 0."""
-    return F.floor(draw(seed, "fold", "reading_id") * folds)
-
-
 def sample_rows(rows: DataFrame, size: int = 500, seed: int = SEED) -> DataFrame:
     """A repeatable uniform sample of ``size`` readings, numbered by ``sample_no``.
 

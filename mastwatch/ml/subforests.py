@@ -51,7 +51,8 @@ def read_trees(spark: SparkSession, forest: RandomForestClassificationModel) ->
     for _, tree in nodes.toArrow().to_pandas().sort_values("id").groupby("treeID"):
         counts = np.stack(tree["class_counts"])
         shape = (tree[column].to_numpy() for column in ("feature", "threshold", "left", "right"))
-        trees.append(Tree(*shape, class_shares=counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)))
+        totals = counts.sum(axis=1, keepdims=True)
+        trees.append(Tree(*shape, class_shares=counts / np.where(totals > 0, totals, 1)))
     return trees
 
 

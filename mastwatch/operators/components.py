@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.operators.skew import salted_join
-from mastwatch.session import materialize
+from mastwatch.session import materialize, shuffle_width
 
 BLOCK_LINKS = 500_000
+# Fewer links than this are merged faster in one block than another pass could be scheduled.
+_SMALL_BLOCK_LINKS = 20_000
 
 
 def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -32,7 +34,7 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
     passes: list[DataFrame] = []
     while True:
         links = materialize(_distinct_links(links))
-        blocks = max(1, math.ceil(links.count() / block_links))
+        blocks = _block_count(links, block_links)
         merged = materialize(_merge_within_blocks(links, blocks, len(passes)))
         if blocks == 1:
             break
@@ -43,6 +45,13 @@ def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> Da
     return merged
 
 
+def _block_count(links: DataFrame, block_links: int) -> int:
+    """Enough blocks to bound each one, and to keep all tasks busy while there are links for that."""
+    size = links.count()
+    worthwhile = min(shuffle_width(links.sparkSession), math.ceil(size / _SMALL_BLOCK_LINKS))
+    return max(1, worthwhile, math.ceil(size / block_links))
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     ends = ("source", "target")
     ordered = links.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))

@@ -72,15 +72,14 @@ def lost_offset_ranges(messages: DataFrame) -> DataFrame:
     with_previous = Sequences.of(words, partition, ["base"]).with_columns(previous=previous_row("base", "bits"))
     last_before = F.col("previous.base") + F.length(F.bin("previous.bits")) - 1
     present = F.expr("transform(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1), bit -> base + bit)")
-    neighbours = F.zip_with(
-        F.concat(F.array(last_before), "present"),
-        "present",
-        lambda lower, upper: F.struct((lower + 1).alias("first_lost"), (upper - 1).alias("last_lost")),
-    )
+
+    def between(lower: Column, upper: Column) -> Column:
+        return F.struct(F.try_add(lower, F.lit(1)).alias("first_lost"), F.try_add(upper, F.lit(-1)).alias("last_lost"))
+
     return (
         with_previous.rows.where((F.col("bits") != -1) | (last_before != F.col("base") - 1))
         .withColumn("present", present)
-        .select(*partition, F.inline(neighbours))
+        .select(*partition, F.inline(F.zip_with(F.concat(F.array(last_before), "present"), "present", between)))
         .where("first_lost <= last_lost")
         .withColumn("lost_count", F.col("last_lost") - F.col("first_lost") + 1)
     )

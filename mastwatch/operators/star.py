@@ -72,17 +72,23 @@ def star_shapes(silver: DataFrame) -> DataFrame:
     return distinct_rows.agg(shapes.alias("shapes")).select(F.inline("shapes"))
 
 
-def composite(star: Star) -> DataFrame:
-    """One row per fact and combination of dimension rows sharing its ids. Null complaint ids drop out.
+def join_dimensions(star: Star, *names: str) -> DataFrame:
+    """The facts, each once per combination of rows of the named dimensions that share its ids.
 
     Every dimension grows with the data, so none is forced into a broadcast. Ids that are hot among the facts
     are salted, which scans them once per id, so pass a stored fact table. Adaptive execution splits ids that
-    are hot in a dimension. Customers multiply facts the most and come last, so their output is not shuffled.
+    are hot in a dimension.
     """
     joined = star[FACT]
-    for name in ("dim_devices", "dim_complaints", "dim_customers"):
+    for name in names:
         joined = salted_join(joined, star[name], DIMENSIONS[name][:1], spread_by=FACT_KEYS, census=star[FACT])
-    return joined.select(
+    return joined
+
+
+def composite(star: Star) -> DataFrame:
+    """The facts joined to all three dimensions. Facts with a null complaint id drop out."""
+    # Customers multiply facts the most. They come last, so that their output is never shuffled.
+    return join_dimensions(star, "dim_devices", "dim_complaints", "dim_customers").select(
         "customer_id",
         "device_id",
         *FACT_MEANS,

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.operators import coverage
-from mastwatch.plans.inputs import MAPPED, VALID, mapped_readings, valid_readings
+from mastwatch.plans.inputs import mapped_readings, valid_readings
+from mastwatch.plans.sql_parts import MAPPED, VALID
 
 _CELLS = f"""{MAPPED},
 cells AS (

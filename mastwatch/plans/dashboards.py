@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch import catalog, loads
-from mastwatch.plans.inputs import COMPLAINT_ID_TEXT, RECEIVED_AT, STAR, VALID, valid_readings, valid_stream
+from mastwatch.plans.inputs import valid_readings, valid_stream
+from mastwatch.plans.sql_parts import COMPLAINT_ID_TEXT, RECEIVED_AT, STAR, VALID
 from mastwatch.plans.star import COMPOSITE_STAR_JOIN_SQL
 from mastwatch.serving import feeds, payloads, pushes
 from mastwatch.serving.delivery import RetryPolicy
@@ -125,10 +126,9 @@ FROM batches LEFT JOIN endpoint_replies ON minute_of_day = hour(sent) * 60 + min
 
 def stream_dashboard_push(spark: SparkSession, data_dir: str) -> DataFrame:
     """Push customers' figures as their readings arrive, and return the last row sent for each."""
-    warehouse, feed = Warehouse.scratch(spark), feeds.LIVE_CUSTOMER_FEED
+    warehouse = Warehouse.scratch(spark)
     pushes.live_customer_job(valid_stream(spark, data_dir), warehouse, StandInEndpoint()).drain()
-    received = feeds.unpack_requests(warehouse.read("live_customer_receipts").where("delivered"), feed, ["sent_at"])
-    return received.groupBy("customer_id").agg(*(F.max_by(name, "sent_at").alias(name) for name in feed.columns[1:]))
+    return pushes.read_live_customers(warehouse)
 
 
 STREAM_DASHBOARD_PUSH_SQL = f"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.operators import devices
-from mastwatch.plans.inputs import RECEIVED_AT, VALID, valid_readings, valid_stream
+from mastwatch.plans.inputs import valid_readings, valid_stream
+from mastwatch.plans.sql_parts import RECEIVED_AT, VALID
 from mastwatch.sources.datasets import read_dataset
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import tracking

@@ -9,7 +9,8 @@ from mastwatch import catalog
 from mastwatch.functions.health import NETWORK_MEASURES
 from mastwatch.operators import messages
 from mastwatch.operators.codec import inspect_messages, payload_text
-from mastwatch.plans.inputs import RECEIVED_AT, archived_topic, decoded_sql, objects_sql
+from mastwatch.plans.inputs import archived_topic
+from mastwatch.plans.sql_parts import RECEIVED_AT, decoded_sql, objects_sql
 from mastwatch.schemas import GEO, LEGACY_TELEMETRY, MESSAGE_SCHEMA, TELEMETRY
 from mastwatch.session import scratch_folder
 from mastwatch.sources.datasets import read_dataset

@@ -1,4 +1,4 @@
-"""The inputs that many plans start from, and the same in SQL."""
+"""The inputs that many plans start from."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.ml.features import training_rows
 from mastwatch.operators.quality import to_silver, usable_geo
-from mastwatch.schemas import Layout
 from mastwatch.sources.datasets import dataset_path, read_dataset, stream_dataset
 from mastwatch.sources.topics import FolderTopic
 
@@ -42,62 +41,3 @@ def mapped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_topic(data_dir: str, name: str) -> FolderTopic:
     """A dataset of messages as a topic that is read from its start."""
     return FolderTopic(dataset_path(data_dir, name), skip_expiring=False)
-
-
-RECEIVED_AT = "make_timestamp(epoch_us(received_at))"
-EVENT_TIME = r"""CASE WHEN regexp_full_match(event_time, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
-    AND event_time >= '0001' THEN try_strptime(event_time, '%Y-%m-%d %H:%M:%S') END"""
-IS_ANOMALOUS = "(signal_strength < -100 OR call_drop_rate > 0.7)"
-LIKELY_COMPLAINT = """CASE WHEN signal_strength < -95 OR call_drop_rate > 0.7 THEN 'Network Issue'
-    WHEN call_drop_rate > 0.5 THEN 'Service Disruption' END"""
-MEANS = """avg(signal_strength) AS avg_signal_strength, avg(call_drop_rate) AS avg_call_drop_rate,
-    avg(data_transfer_speed) AS avg_data_transfer_speed"""
-
-
-def valid_sql(bronze: str) -> str:
-    """The ``valid`` step of a WITH clause, over a relation of decoded readings."""
-    return f"""valid AS (
-    SELECT * FROM (SELECT * REPLACE ({EVENT_TIME} AS event_time) FROM {bronze})
-    WHERE customer_id IS NOT NULL AND device_id IS NOT NULL AND region_name IS NOT NULL
-      AND complaint_type IS NOT NULL AND NOT isnan(customer_satisfaction) AND event_time IS NOT NULL
-      AND signal_strength BETWEEN -120 AND -60 AND call_drop_rate BETWEEN 0 AND 10
-      AND data_transfer_speed BETWEEN 20 AND 100)"""
-
-
-def objects_sql(messages: str) -> str:
-    """A subquery that adds ``object`` to each message: its payload, if that is a JSON object."""
-    return f"""(
-    SELECT *, CASE WHEN encode(text) = payload AND json_valid(text) AND regexp_matches(text, '^[[:space:]]*{{')
-        THEN text END AS object
-    FROM (SELECT *, decode(payload, 'replace') AS text FROM {messages}))"""
-
-
-def decoded_sql(messages: str, layout: Layout) -> str:
-    """A subquery with each message's id and decoded fields."""
-    fields = [
-        f"object ->> '{key}' AS {column}"
-        if kind == "string"
-        else f"""CASE WHEN json_type(object, '{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-            THEN CAST(object ->> '{key}' AS DOUBLE) END AS {column}"""
-        for (column, kind), key in zip(layout.fields.items(), layout.json_keys)
-    ]
-    return f"(SELECT message_id, {', '.join(fields)} FROM {objects_sql(messages)})"
-
-
-VALID = valid_sql(f"(SELECT * REPLACE ({RECEIVED_AT} AS received_at) FROM telemetry_readings)")
-COMPLETE = f"""{VALID},
-complete AS (SELECT * FROM valid WHERE isfinite(complaint_id) AND isfinite(customer_satisfaction))"""
-MAPPED = f"""mapped AS (
-    SELECT DISTINCT * REPLACE ({RECEIVED_AT} AS received_at) FROM geo_readings
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
-      AND signal_strength BETWEEN -120 AND -60)"""
-STAR = f"""dim_customers AS (SELECT DISTINCT customer_id, customer_satisfaction FROM valid),
-dim_devices AS (SELECT DISTINCT device_id, region_name FROM valid),
-dim_complaints AS (SELECT DISTINCT complaint_id, complaint_type, event_time FROM valid),
-fact AS (
-    SELECT customer_id, device_id, complaint_id, {MEANS}, count(*) AS total_complaints
-    FROM valid GROUP BY ALL)"""
-COMPLAINT_ID_TEXT = """CASE WHEN isnan(complaint_id) THEN 'NaN'
-    WHEN isinf(complaint_id) THEN if(complaint_id > 0, 'Infinity', '-Infinity')
-    WHEN complaint_id = floor(complaint_id) THEN printf('%.1f', complaint_id)
-    ELSE CAST(complaint_id AS VARCHAR) END"""

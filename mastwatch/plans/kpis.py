@@ -11,8 +11,9 @@ from mastwatch import loads
 from mastwatch.operators import kpis
 from mastwatch.operators.codec import decode_messages
 from mastwatch.operators.quality import to_silver
-from mastwatch.plans.inputs import MEANS, VALID, archived_topic, decoded_sql, valid_readings, valid_sql
+from mastwatch.plans.inputs import archived_topic, valid_readings
 from mastwatch.plans.quality import PERCENT_SCALE_SILVER_SQL
+from mastwatch.plans.sql_parts import MEANS, VALID, decoded_sql, valid_sql
 from mastwatch.schemas import TELEMETRY
 from mastwatch.sources.datasets import read_dataset
 from mastwatch.sources.warehouse import Warehouse

@@ -9,7 +9,8 @@ from mastwatch.ml import balancing, encoding, evaluation, features, jobs, satisf
 from mastwatch.ml.encoding import CategoryEncoder
 from mastwatch.ml.features import TARGET
 from mastwatch.ml.forest import ComplaintModel, TrainingSet
-from mastwatch.plans.inputs import COMPLETE, LIKELY_COMPLAINT, archived_topic, complete_readings, valid_readings
+from mastwatch.plans.inputs import archived_topic, complete_readings, valid_readings
+from mastwatch.plans.sql_parts import COMPLETE, LIKELY_COMPLAINT
 from mastwatch.session import materialize, scratch_folder
 from mastwatch.sources.datasets import read_dataset
 from mastwatch.sources.warehouse import Warehouse

@@ -5,15 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.operators.anomalies import triage_complaints
-from mastwatch.plans.inputs import (
-    IS_ANOMALOUS,
-    LIKELY_COMPLAINT,
-    MAPPED,
-    VALID,
-    valid_readings,
-    valid_stream,
-    valid_stream_by_arrival,
-)
+from mastwatch.plans.inputs import valid_readings, valid_stream, valid_stream_by_arrival
+from mastwatch.plans.sql_parts import IS_ANOMALOUS, LIKELY_COMPLAINT, MAPPED, VALID
 from mastwatch.sources.datasets import stream_dataset
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import monitoring, tracking

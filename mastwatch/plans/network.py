@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.operators import network, sketches
-from mastwatch.plans.inputs import IS_ANOMALOUS, MEANS, VALID, valid_readings
+from mastwatch.plans.inputs import valid_readings
+from mastwatch.plans.sql_parts import IS_ANOMALOUS, MEANS, VALID
 
 
 def network_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

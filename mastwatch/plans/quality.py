@@ -10,16 +10,8 @@ from mastwatch.operators import quality
 from mastwatch.operators.codec import decode_messages
 from mastwatch.operators.messages import label_sources
 from mastwatch.operators.star import star_shapes
-from mastwatch.plans.inputs import (
-    COMPLETE,
-    EVENT_TIME,
-    RECEIVED_AT,
-    STAR,
-    VALID,
-    decoded_sql,
-    valid_readings,
-    valid_stream,
-)
+from mastwatch.plans.inputs import valid_readings, valid_stream
+from mastwatch.plans.sql_parts import COMPLETE, EVENT_TIME, RECEIVED_AT, STAR, VALID, decoded_sql
 from mastwatch.schemas import LEGACY_TELEMETRY, TELEMETRY
 from mastwatch.sources.datasets import read_dataset, stream_dataset
 from mastwatch.sources.warehouse import Warehouse

@@ -12,16 +12,8 @@ from mastwatch.functions.numbers import decimal_text
 from mastwatch.functions.times import utc_month
 from mastwatch.operators import star
 from mastwatch.operators.messages import label_sources
-from mastwatch.plans.inputs import (
-    COMPLAINT_ID_TEXT,
-    MEANS,
-    STAR,
-    VALID,
-    archived_topic,
-    decoded_sql,
-    valid_readings,
-    valid_sql,
-)
+from mastwatch.plans.inputs import archived_topic, valid_readings
+from mastwatch.plans.sql_parts import COMPLAINT_ID_TEXT, MEANS, STAR, VALID, decoded_sql, valid_sql
 from mastwatch.schemas import TELEMETRY
 from mastwatch.session import materialize
 from mastwatch.sources.datasets import read_dataset, stream_dataset

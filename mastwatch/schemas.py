@@ -45,10 +45,12 @@ class Layout:
 
     @property
     def table_schema(self) -> str:
+        """The fields in DDL, under their column names."""
         return ", ".join(f"{column} {kind}" for column, kind in self.fields.items())
 
     @property
     def json_schema(self) -> str:
+        """The fields in DDL, under their JSON keys."""
         return ", ".join(f"{key} {kind}" for key, kind in zip(self.json_keys, self.fields.values()))
 
 

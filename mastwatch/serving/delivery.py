@@ -52,6 +52,11 @@ RETRY_ON_RATE_LIMIT = RetryPolicy()
 NO_RETRY = RetryPolicy(attempts=1)
 
 
+def receipts_spec(dashboard: str) -> TableSpec:
+    """The table that keeps a dashboard's receipts."""
+    return TableSpec(f"{dashboard}_receipts", "receipts", "Every request sent, with its outcome.")
+
+
 @dataclass(frozen=True)
 class Dashboard:
     """An endpoint whose receipts are kept in the warehouse table ``<name>_receipts``.
@@ -71,8 +76,7 @@ class Dashboard:
 
     def receipt_table(self, requests: DataFrame) -> AppendTable:
         """The table of receipts. A receipt is its request, body included, and the outcome."""
-        spec = TableSpec(f"{self.name}_receipts", "receipts", "Every request sent, with its outcome.")
-        return self.warehouse.define(spec, self._receipts(requests).schema)
+        return self.warehouse.define(receipts_spec(self.name), self._receipts(requests).schema)
 
     def send(self, requests: DataFrame, run: str | None = None) -> DataFrame:
         """Send all requests and return their stored receipts. A ``run`` that is on record sends nothing."""

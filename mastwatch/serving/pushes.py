@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mastwatch.functions.health import means, reading_count
 from mastwatch.operators import star
 from mastwatch.serving import feeds, payloads
-from mastwatch.serving.delivery import NO_RETRY, RETRY_ON_RATE_LIMIT, Dashboard, RetryPolicy
+from mastwatch.serving.delivery import NO_RETRY, RETRY_ON_RATE_LIMIT, Dashboard, RetryPolicy, receipts_spec
 from mastwatch.serving.endpoints import Endpoint
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming.runtime import StreamingJob
 from mastwatch.streaming.sinks import each_batch
 
+_LIVE_CUSTOMERS = "live_customer"
 # Where a table has these columns, they tie a receipt to its row.
 _ROW_IDENTITY = ("reading_id", "message_id", "received_at")
 
@@ -60,7 +62,7 @@ def live_customer_job(
     senders: int | None = None,
 ) -> StreamingJob:
     """After each micro-batch, send the all-time figures of the customers who have readings in it."""
-    dashboard = Dashboard("live_customer", endpoint, warehouse, retry, senders)
+    dashboard = Dashboard(_LIVE_CUSTOMERS, endpoint, warehouse, retry, senders)
     figures = silver.groupBy("customer_id").agg(reading_count(), *means("signal_strength", "call_drop_rate"))
 
     def requests(changed: DataFrame) -> DataFrame:
@@ -71,3 +73,14 @@ def live_customer_job(
 
     receipts = dashboard.receipt_table(requests(figures))
     return StreamingJob(warehouse.spark, [each_batch(figures, receipts, write, "update")])
+
+
+def read_live_customers(warehouse: Warehouse) -> DataFrame:
+    """What the live dashboard shows now: the last figures that were delivered for each customer."""
+    delivered = warehouse.read(receipts_spec(_LIVE_CUSTOMERS).name).where("delivered")
+    customer, *figures = feeds.LIVE_CUSTOMER_FEED.columns
+    return (
+        feeds.unpack_requests(delivered, feeds.LIVE_CUSTOMER_FEED, keep=["sent_at"])
+        .groupBy(customer)
+        .agg(*(F.max_by(figure, "sent_at").alias(figure) for figure in figures))
+    )

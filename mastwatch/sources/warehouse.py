@@ -45,12 +45,15 @@ class Warehouse:
         return self._save(spec, widened, generation)
 
     def has_table(self, name: str) -> bool:
+        """Whether the table has been defined, with or without rows."""
         return bool(self._files.names(self._definitions(name)))
 
     def table_names(self) -> list[str]:
+        """The names of all tables, sorted."""
         return [name for name in self._files.names(self.tables_root) if self.has_table(name)]
 
     def table(self, name: str) -> AppendTable | KeyedTable:
+        """The current generation of a table. Raises ``LookupError`` if there is none."""
         return self._open(*self._load(name))
 
     def read(self, name: str) -> DataFrame:

@@ -140,6 +140,7 @@ class Inbox:
 def forget_last_commit(progress: str) -> None:
     """Leave a stream as if it had failed after writing its last batch but before recording that it had."""
     for commits in Path(progress).glob("*/commits"):
-        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-        for file in [commits / str(last), *commits.glob(f"{last}.*"), *commits.glob(f".{last}.*")]:
-            file.unlink()
+        recorded = sorted(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+        for last in recorded[-1:]:
+            for file in [commits / str(last), *commits.glob(f"{last}.*"), *commits.glob(f".{last}.*")]:
+                file.unlink()

@@ -3,15 +3,37 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from mastwatch.plans.registry import PLANS
 from mastwatch.sources.datasets import DATASET_SCHEMAS
 
 
+def run_selected_plans(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[dict[str, Future]]:
+    """For a fixture: the DataFrame and rows of each plan that the module's tests name.
+
+    The plans run side by side, because on so few rows each spends most of its time waiting.
+    """
+
+    def run(name: str) -> tuple[DataFrame, pa.Table]:
+        result = PLANS[name](spark, data_dir)
+        return result, result.toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in DATASET_SCHEMAS:

@@ -91,6 +91,19 @@ def test_parts_of_a_forest_score_like_forests_grown_to_that_size(spark, sample_d
         assert scores[8, depth] == pytest.approx(evaluation.accuracy(model.predict(rows)).first().accuracy)
 
 
+def test_condensed_examples_keep_every_rows_weight_and_the_accuracy(spark, sample_dir, least_accuracy):
+    rows = complete_readings(spark, sample_dir).withColumn("call_drop_rate", F.lit(0.25))
+    repeated = rows.where(~is_held_out()).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    encoder = CategoryEncoder.fit(repeated)
+    training = TrainingSet.encode(repeated, encoder)
+    condensed = training.condensed(bins=16, above_rows=0)
+    assert condensed.matrix.count() < training.matrix.count() / 10
+    weights = dict(condensed.matrix.groupBy("label").sum("weight").collect())
+    assert weights == pytest.approx(dict(training.matrix.groupBy("label").count().collect()))
+    model = ComplaintModel.grow(condensed, encoder, ForestSettings(20, 5, 16))
+    assert accuracy(model.predict(rows.where(is_held_out())).collect()) >= least_accuracy
+
+
 def test_the_training_job_saves_its_model_and_reports(spark, sample_dir, tmp_path, warehouse, complete, least_accuracy):
     grid, path = Grid(num_trees=(5, 20), max_depth=(1, 5), max_bins=(32,)), str(tmp_path / "model")
     run = jobs.train_complaint_model(valid_readings(spark, sample_dir), warehouse, path, grid)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from mastwatch.functions.health import AnomalyLimits
 from mastwatch.schemas import GEO_READING_SCHEMA
+from mastwatch.sources.tables import KeyedTable
 from mastwatch.streaming import monitoring, tracking
 from tests.builders import Inbox, at, forget_last_commit, geo_reading, reading, values, weak
 
@@ -65,6 +69,14 @@ def test_quiet_times_and_suppressed_counts_survive_restarts(arrive, warehouse):
     assert alerts == [("Device_A", at(60), 0), ("Device_A", at(3660), 2), ("other", at(3659), 0)]
 
 
+def test_a_failure_between_alerts_and_their_state_repeats_no_alert(arrive, warehouse, monkeypatch):
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="disk full"):
+        broken.setattr(KeyedTable, "upsert", Mock(side_effect=OSError("disk full")))
+        arrive(monitoring.alert_job, weak(0), weak(10))
+    arrive(monitoring.alert_job, weak(20), weak(3600))
+    assert values(warehouse.read("alerts"), "alerted_at", "suppressed_before") == [(at(60), 0), (at(3660), 2)]
+
+
 def test_a_day_is_published_once_when_it_closes_and_then_forgotten(spark, arrive, warehouse):
     closing = DAY + tracking.MAX_DELAY_SECONDS
     ahead = reading(30 * DAY, delay=-30 * DAY)

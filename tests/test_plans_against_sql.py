@@ -2,27 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from mastwatch.plans.registry import PLANS, sql_definition
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_selected_plans, run_sql
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir) -> Iterator[dict[str, Future]]:
-    """The selected plans, running side by side: on so few rows, each spends most of its time waiting."""
-
-    def run(name: str):
-        result = PLANS[name](spark, data_dir)
-        return result, result.toArrow()
-
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in selected}
-        pool.shutdown(cancel_futures=True)
+def outcomes(request, spark, data_dir):
+    yield from run_selected_plans(request, spark, data_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if sql_definition(name)])

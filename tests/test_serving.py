@@ -202,3 +202,4 @@ def test_the_live_dashboard_gets_only_customers_with_new_readings(spark, tmp_pat
     assert sent_after(reading(customer_id="a"), reading(customer_id="b")) == {"a": (1, -80), "b": (1, -80)}
     forget_last_commit(warehouse.table("live_customer_receipts").progress)
     assert sent_after(reading(customer_id="a", signal_strength=-100.0)) == {"a": (2, -90)}
+    assert values(pushes.read_live_customers(warehouse), "customer_id", "reading_count") == [("a", 2), ("b", 1)]

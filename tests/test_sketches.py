@@ -6,12 +6,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from mastwatch.functions.health import NETWORK_MEASURES
 from mastwatch.operators import sketches
 from mastwatch.plans import monitoring, network
-from mastwatch.plans.inputs import VALID, valid_readings
+from mastwatch.plans.inputs import valid_readings
+from mastwatch.plans.sql_parts import VALID
 from mastwatch.session import small_table
 from tests.builders import records
 from tests.compare import run_sql
