@@ -19,10 +19,11 @@ SILVER = TableSpec(
     partition_by=("region",),
     upstream=(BRONZE.name,),
 )
+FROM_SILVER = (SILVER.name,)
 
 
 def _fed_by_silver(*specs: TableSpec) -> dict[str, TableSpec]:
-    return {spec.name: replace(spec, upstream=(SILVER.name,)) for spec in specs}
+    return {spec.name: replace(spec, upstream=FROM_SILVER) for spec in specs}
 
 
 STAR = _fed_by_silver(

@@ -123,7 +123,7 @@ def weak_zones(
         F.sum("reading_count").alias("zone_readings"),
     )
     cells = members.select(*_CELL, "component")
-    return salted_join(cells, zones, ["component"], spread_by=_CELL, census=components).drop("component")
+    return salted_join(cells, zones, ["component"], spread_by=_CELL, count_in=components).drop("component")
 
 
 def fill_gaps(geo: DataFrame, rings: int = 3, cells_per_degree: int = 100) -> DataFrame:

@@ -101,7 +101,7 @@ def complaint_shares(silver: DataFrame) -> DataFrame:
     shares = counts
     for group in groups:
         totals = counts.groupBy(group).agg(F.sum(count).alias(f"{group}_total"))
-        shares = salted_join(shares, totals, [group], spread_by=groups, census=counts)
+        shares = salted_join(shares, totals, [group], spread_by=groups, count_in=counts)
     return shares.select(
         *groups,
         count,

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mastwatch.functions.numbers import draw
-from mastwatch.operators.skew import HotKeys, find_hot_keys, key_struct, pin
-from mastwatch.session import materialize
+from mastwatch.operators.skew import CENSUS_SHARE, HotKeys, hot_keys_from_census, key_struct, pin
+from mastwatch.session import cached, materialize
 
 Aggregate = Callable[[Column], Column]
 
@@ -117,13 +117,15 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Prepare ``rows``, in which ``order`` must be unique per key. No keys make one long sequence.
+        """Prepare ``rows``. The last ``order`` column must break all ties. No keys make one long sequence.
 
         The rows are scanned more than once, so materialize them first if they follow a shuffle.
         """
-        hot = find_hot_keys(rows, keys)
+        is_counted = draw(0, "census", *keys, order[-1]) < CENSUS_SHARE
+        with cached(rows.select(*keys, *order).where(is_counted)) as census:
+            hot = hot_keys_from_census(census, keys)
+            cuts = None if hot is None else _cut_points(census, keys, order, hot)
         chunked = rows.withColumn(_CHUNK, F.lit(0))
-        cuts = None if hot is None else _cut_points(rows, keys, order, hot)
         if cuts is None:
             return cls(chunked, keys, order, None)
         return cls(_count_passed_cuts(chunked, F.struct(*keys, *order), cuts), keys, order, hot)
@@ -170,14 +172,14 @@ def _hot_rows(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     return rows.join(F.broadcast(hot.table), key_struct(keys) == F.col("hot_key"), "left_semi")
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame | None:
+def _cut_points(census: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame | None:
     """One row with the sorted array ``cuts`` of (key, order) values at which a new chunk begins.
 
     The sample has a fixed number of rows per chunk, so its size follows the number of tasks, not of rows.
     """
-    sampled = draw(0, "cut points", *keys, *order) < MIN_CHUNK_ROWS / hot.piece_rows
+    sampled = draw(0, "cut points", *keys, *order) < MIN_CHUNK_ROWS / (hot.piece_rows * CENSUS_SHARE)
     samples = (
-        _hot_rows(rows, keys, hot)
+        _hot_rows(census, keys, hot)
         .where(sampled)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("points"))

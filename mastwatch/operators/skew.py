@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,9 @@ MIN_HOT_ROWS = 2_000
 # Pieces are a fraction of a task's fair share, so that two pieces in one task do little harm.
 _PIECES_PER_TASK = 4
 # Hot keys show in a small share of the rows, and counting only those keeps many rare keys out of a shuffle.
-_CENSUS_SHARE = 0.02
+CENSUS_SHARE = 0.02
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -47,15 +50,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
     The estimate decides only how work is spread. Results are the same whichever keys it names.
     """
-    counts = rows.sample(_CENSUS_SHARE, seed=0).groupBy(*keys).agg((F.count("*") / _CENSUS_SHARE).alias("_rows"))
-    all_pieces = shuffle_width(rows.sparkSession) * _PIECES_PER_TASK
+    return hot_keys_from_census(rows.sample(CENSUS_SHARE, seed=0), keys)
+
+
+def hot_keys_from_census(census: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys of the rows of which ``census`` is a random ``CENSUS_SHARE``."""
+    counts = census.groupBy(*keys).agg((F.count("*") / CENSUS_SHARE).alias("_rows"))
+    all_pieces = shuffle_width(census.sparkSession) * _PIECES_PER_TASK
     hot = (
         counts.withColumn("_piece_rows", counts.agg(F.sum("_rows") / all_pieces).scalar())
         .where((F.col("_rows") > 2 * F.col("_piece_rows")) & (F.col("_rows") >= MIN_HOT_ROWS))
         .select(key_struct(keys).alias("hot_key"), F.expr("ceil(_rows / _piece_rows) AS pieces"), "_piece_rows")
     )
     table = pin(hot)
-    return None if table is None else HotKeys(table.drop("_piece_rows"), table.first()["_piece_rows"])
+    if table is None:
+        return None
+    log.info("spreading the hot values of %s over several tasks", list(keys))
+    return HotKeys(table.drop("_piece_rows"), table.first()["_piece_rows"])
 
 
 def salted_join(
@@ -64,17 +75,17 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    census: DataFrame | None = None,
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join in which no key of ``rows`` overloads a task.
 
     The rows of a hot key are spread by a hash of the ``spread_by`` columns, and only that key's lookup
-    rows are copied to each piece. The salt is not random, so a retried task repeats it. Hot keys are
-    counted in ``census``, if a DataFrame has the same keys as ``rows`` but is cheaper to read.
+    rows are copied to each piece. The salt is not random, so a retried task repeats it. To find hot keys,
+    ``count_in`` may name a DataFrame that has the same keys as ``rows`` but is cheaper to read.
     """
     if how not in ("inner", "left"):
         raise ValueError("copied lookup rows make only inner and left joins correct")
-    hot = find_hot_keys(rows if census is None else census, keys)
+    hot = find_hot_keys(rows if count_in is None else count_in, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
 

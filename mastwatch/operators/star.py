@@ -81,7 +81,7 @@ def join_dimensions(star: Star, *names: str) -> DataFrame:
     """
     joined = star[FACT]
     for name in names:
-        joined = salted_join(joined, star[name], DIMENSIONS[name][:1], spread_by=FACT_KEYS, census=star[FACT])
+        joined = salted_join(joined, star[name], DIMENSIONS[name][:1], spread_by=FACT_KEYS, count_in=star[FACT])
     return joined
 
 
@@ -146,7 +146,7 @@ def current_view(silver: DataFrame) -> DataFrame:
     view = facts.withColumn("complaint_type", F.col("latest.complaint_type")).drop("latest")
     for shared_id, attribute in (DIMENSIONS["dim_customers"], DIMENSIONS["dim_devices"]):
         latest = facts.groupBy(shared_id).agg(F.max("latest")[attribute].alias(attribute))
-        view = salted_join(view, latest, [shared_id], spread_by=FACT_KEYS, census=facts)
+        view = salted_join(view, latest, [shared_id], spread_by=FACT_KEYS, count_in=facts)
     return view.select(*FACT_KEYS, *FACT_MEANS, "total_complaints", *attributes)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mastwatch import catalog, loads
 from mastwatch.plans.inputs import valid_readings, valid_stream

@@ -52,16 +52,17 @@ RETRY_ON_RATE_LIMIT = RetryPolicy()
 NO_RETRY = RetryPolicy(attempts=1)
 
 
-def receipts_spec(dashboard: str) -> TableSpec:
+def receipts_name(dashboard: str) -> str:
     """The table that keeps a dashboard's receipts."""
-    return TableSpec(f"{dashboard}_receipts", "receipts", "Every request sent, with its outcome.")
+    return f"{dashboard}_receipts"
 
 
 @dataclass(frozen=True)
 class Dashboard:
     """An endpoint whose receipts are kept in the warehouse table ``<name>_receipts``.
 
-    ``senders`` limits how many tasks talk to it at once; by default every task with rows does.
+    ``senders`` limits how many tasks talk to it at once; by default every task with rows does. A dashboard that
+    follows tables as a stream names them as ``upstream``, so that it starts afresh when they do.
     """
 
     name: str
@@ -69,6 +70,7 @@ class Dashboard:
     warehouse: Warehouse
     retry: RetryPolicy = RETRY_ON_RATE_LIMIT
     senders: int | None = None
+    upstream: tuple[str, ...] = ()
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal rows out evenly to the senders, if their number is limited."""
@@ -76,7 +78,8 @@ class Dashboard:
 
     def receipt_table(self, requests: DataFrame) -> AppendTable:
         """The table of receipts. A receipt is its request, body included, and the outcome."""
-        return self.warehouse.define(receipts_spec(self.name), self._receipts(requests).schema)
+        spec = TableSpec(receipts_name(self.name), "receipts", "Requests and their outcomes.", upstream=self.upstream)
+        return self.warehouse.define(spec, self._receipts(requests).schema)
 
     def send(self, requests: DataFrame, run: str | None = None) -> DataFrame:
         """Send all requests and return their stored receipts. A ``run`` that is on record sends nothing."""

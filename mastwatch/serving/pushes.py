@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.catalog import FROM_SILVER
 from mastwatch.functions.health import means, reading_count
 from mastwatch.operators import star
 from mastwatch.serving import feeds, payloads
-from mastwatch.serving.delivery import NO_RETRY, RETRY_ON_RATE_LIMIT, Dashboard, RetryPolicy, receipts_spec
+from mastwatch.serving.delivery import NO_RETRY, RETRY_ON_RATE_LIMIT, Dashboard, RetryPolicy, receipts_name
 from mastwatch.serving.endpoints import Endpoint
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming.runtime import StreamingJob
@@ -62,7 +63,7 @@ def live_customer_job(
     senders: int | None = None,
 ) -> StreamingJob:
     """After each micro-batch, send the all-time figures of the customers who have readings in it."""
-    dashboard = Dashboard(_LIVE_CUSTOMERS, endpoint, warehouse, retry, senders)
+    dashboard = Dashboard(_LIVE_CUSTOMERS, endpoint, warehouse, retry, senders, upstream=FROM_SILVER)
     figures = silver.groupBy("customer_id").agg(reading_count(), *means("signal_strength", "call_drop_rate"))
 
     def requests(changed: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def live_customer_job(
 
 def read_live_customers(warehouse: Warehouse) -> DataFrame:
     """What the live dashboard shows now: the last figures that were delivered for each customer."""
-    delivered = warehouse.read(receipts_spec(_LIVE_CUSTOMERS).name).where("delivered")
+    delivered = warehouse.read(receipts_name(_LIVE_CUSTOMERS)).where("delivered")
     customer, *figures = feeds.LIVE_CUSTOMER_FEED.columns
     return (
         feeds.unpack_requests(delivered, feeds.LIVE_CUSTOMER_FEED, keep=["sent_at"])

@@ -7,6 +7,7 @@ streaming checkpoints this needs a file system with atomic renames. No file is c
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from abc import ABC, abstractmethod
@@ -26,10 +27,15 @@ _BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
 _BROADCAST_KEYS = 2_000_000
 _FOLDERS_PER_SIZE_CHECK = 16
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table is for. With ``keys`` it holds one row per key; without, it only grows."""
+    """What a table is for. With ``keys`` it holds one row per key; without, it only grows.
+
+    Resetting one of the ``upstream`` tables resets this one too.
+    """
 
     name: str
     tier: str
@@ -64,6 +70,7 @@ class Table(ABC):
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.spec.partition_by).parquet(draft)
         self._files.publish(draft, f"{self.path}/batch={prefix}{batch}")
+        log.info("stored batch %s of table %s", batch, self.spec.name)
 
 
 class AppendTable(Table):

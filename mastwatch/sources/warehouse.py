@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from mastwatch.sources.datasets import MAX_BATCH_BYTES
 from mastwatch.sources.filesystem import FileSystem
 from mastwatch.sources.tables import AppendTable, KeyedTable, TableSpec
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Tables under ``tables_root`` and the progress of their streams under ``progress_root``.
@@ -77,6 +80,7 @@ class Warehouse:
             if name in self.table(other).spec.upstream:
                 self.reset(other)
         self._save(spec, schema, generation + 1)
+        log.info("reset table %s; its generation %d is no longer used", name, generation)
 
     def describe(self) -> DataFrame:
         """One row per table: its name, tier, comment and location."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mastwatch.catalog import FROM_SILVER
 from mastwatch.functions.health import ANOMALY_LIMITS, AnomalyLimits
 from mastwatch.functions.times import HOUR
 from mastwatch.operators import anomalies, coverage, network
@@ -17,22 +18,28 @@ from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming.runtime import StreamingJob
 from mastwatch.streaming.sinks import append_distinct_rows, append_rows, each_batch, upsert_groups
 
-ANOMALIES = TableSpec("anomalies", "gold", "Readings with weak signal or a high call drop rate.")
+ANOMALIES = TableSpec("anomalies", "gold", "Readings with weak signal or a high drop rate.", upstream=FROM_SILVER)
 REGION_HEALTH = TableSpec(
-    "region_health", "gold", "Each region's last hour, every quarter of an hour.", ("window_start", "region_name")
+    "region_health",
+    "gold",
+    "Each region's last hour, every quarter of an hour.",
+    keys=("window_start", "region_name"),
+    upstream=FROM_SILVER,
+)
+INCIDENTS = TableSpec(
+    "incidents", "gold", "Bursts of anomalies on a device.", keys=("device_id", "started_at"), upstream=FROM_SILVER
 )
-INCIDENTS = TableSpec("incidents", "gold", "Bursts of anomalies on a device.", ("device_id", "started_at"))
-ALERTS = TableSpec("alerts", "gold", "Anomalies that were not within the quiet time of an earlier alert.")
+ALERTS = TableSpec("alerts", "gold", "Anomalies outside the quiet time of an earlier alert.", upstream=FROM_SILVER)
 LATEST_ALERTS = TableSpec(
-    "latest_alerts", "state", "Each device's latest alert.", ("device_id",), upstream=(ALERTS.name,)
+    "latest_alerts", "state", "Each device's latest alert.", keys=("device_id",), upstream=(ALERTS.name,)
 )
 GEO_SIGNALS = TableSpec("geo_signals", "silver", "The signal of each usable geo reading, once.")
 SIGNAL_CROSSCHECK = TableSpec(
     "signal_crosscheck",
     "gold",
     "The signal that telemetry and the geo feed report for the same device and hour.",
-    ("device_id", "hour_start"),
-    upstream=(GEO_SIGNALS.name,),
+    keys=("device_id", "hour_start"),
+    upstream=(*FROM_SILVER, GEO_SIGNALS.name),
 )
 
 _ALERT_COLUMNS = "reading_id bigint, device_id string, alerted_at timestamp"

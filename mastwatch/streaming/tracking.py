@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mastwatch.catalog import FROM_SILVER
 from mastwatch.operators import kpis, sketches, star
 from mastwatch.schemas import TELEMETRY
 from mastwatch.sources.tables import TableSpec
@@ -17,12 +18,20 @@ from mastwatch.streaming.sinks import append_distinct_rows, append_rows, each_ba
 MAX_DELAY_SECONDS = 100_000
 CUSTOMER_COUNTERS = 2_000
 
-DISTINCT_READINGS = TableSpec("distinct_readings", "silver", "Each reading once, however often it was resent.")
-DEVICE_STATE = TableSpec("device_state", "gold", "Each device's latest reading.", ("device_id",))
-CLOSED_DAILY_SIGNAL = TableSpec("closed_daily_signal", "gold", "Final mean signal per day and customer.")
-OFF_TIME_READINGS = TableSpec("off_time_readings", "silver", "Readings that came too late or ahead of time.")
+DISTINCT_READINGS = TableSpec(
+    "distinct_readings", "silver", "Each reading once, however often it was resent.", upstream=FROM_SILVER
+)
+DEVICE_STATE = TableSpec(
+    "device_state", "gold", "Each device's latest reading.", keys=("device_id",), upstream=FROM_SILVER
+)
+CLOSED_DAILY_SIGNAL = TableSpec(
+    "closed_daily_signal", "gold", "Final mean signal per day and customer.", upstream=FROM_SILVER
+)
+OFF_TIME_READINGS = TableSpec(
+    "off_time_readings", "silver", "Readings that came too late or ahead of their time.", upstream=FROM_SILVER
+)
 FREQUENT_CUSTOMERS = TableSpec(
-    "frequent_customers", "state", "A fixed-size summary of who sends the most readings.", ("customer_id",)
+    "frequent_customers", "state", "Who sends the most readings.", keys=("customer_id",), upstream=FROM_SILVER
 )
 
 

@@ -21,7 +21,7 @@ NO_SHORTCUTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "16",
 }
-SIZE = 12_000
+SIZE = 48_000
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +32,7 @@ def rows(spark):
     def row(number: int) -> tuple:
         key = ["hot", None, f"key-{draw.randrange(200)}"][number % 3]
         time = 5 if key == "hot" else draw.randrange(50)
-        return key, time, number, draw.randrange(10), number if draw.random() < 0.002 else None
+        return key, time, number, draw.randrange(10), number if draw.random() < 0.0005 else None
 
     schema = "key string, time int, id int, amount int, rare int"
     return materialize(small_table(spark, map(row, range(SIZE)), schema))
