@@ -91,11 +91,11 @@ def _label_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     priorities = np.concatenate([links["source_priority"], links["target_priority"]])
     nodes = ends.take(np.argsort(priorities)).unique()
     source, target = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    components = nodes.take(_least_connected(len(nodes), source, target))
+    components = nodes.take(least_connected(len(nodes), source, target))
     yield pa.record_batch({"node": nodes, "component": components})
 
 
-def _least_connected(size: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+def least_connected(size: int, source: np.ndarray, target: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes, the smallest node that the links connect it to."""
     least = np.arange(size)
     while (apart := least[source] != least[target]).any():
