@@ -1,7 +1,8 @@
 """Alerts with a quiet time: after an alert, a device's anomalies are only counted for a while.
 
 Whether a reading alerts depends on the alert before it, which no window function can express, so each
-device's arrivals are walked in order. A device too busy for one task is thinned out in parallel first.
+device's arrivals are sorted, and a binary search leads from each alert to the next. A device too busy for one
+task is thinned out in parallel first.
 
 Thinning cuts time into periods as long as the quiet time, and each period into bands. An alert's quiet time
 ends in the same band of the next period. The next alert is thus either the first arrival there after that
@@ -11,23 +12,18 @@ seeing the others, and their number depends on the span of time rather than on t
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import groupby, islice
-from operator import attrgetter
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mastwatch.functions.times import HOUR
 from mastwatch.operators.skew import find_hot_keys, key_struct
 
 _MAX_BANDS = 256
-_ROWS_PER_FRAME = 10_000
-_ARRIVAL_SCHEMA = "device_id string, is_new boolean, micros bigint, reading_id bigint, readings bigint"
 _ALERT_SCHEMA = (
     "device_id string, is_new boolean, micros bigint, reading_id bigint, "
     "suppressed_before bigint, suppressed_since bigint, is_latest boolean"
@@ -55,7 +51,7 @@ def raise_alerts(anomalies: DataFrame, latest_alerts: DataFrame, quiet_seconds:
     hot = find_hot_keys(anomalies, ["device_id"])
     if hot is not None:
         arrivals = _thin_out(arrivals, hot.table, quiet)
-    alerts = _scan(arrivals, ["device_id"], partial(_walk, quiet=quiet), _ALERT_SCHEMA)
+    alerts = _in_order(arrivals, ["device_id"]).mapInArrow(lambda batches: _alerts(batches, quiet), _ALERT_SCHEMA)
     return alerts.withColumn("alerted_at", F.timestamp_micros("micros")).drop("micros")
 
 
@@ -63,45 +59,69 @@ def _thin_out(arrivals: DataFrame, hot_devices: DataFrame, quiet: int) -> DataFr
     marked = arrivals.join(F.broadcast(hot_devices), key_struct(["device_id"]) == F.col("hot_key"), "left")
     band = F.floor(F.pmod("micros", F.lit(quiet)) * F.least("pieces", F.lit(_MAX_BANDS)) / quiet)
     busy = marked.where("pieces IS NOT NULL").select(*arrivals.columns, band.alias("band"))
-    thinned = _scan(busy, ["device_id", "band"], partial(_possible_alerts, quiet=quiet), _ARRIVAL_SCHEMA)
-    return marked.where("pieces IS NULL").select(*arrivals.columns).union(thinned)
-
-
-def _scan(arrivals: DataFrame, keys: list[str], step: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
-    """Stream each key's arrivals through ``step``: the stored alert first, then the others by time."""
-    names = StructType.fromDDL(schema).names
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        results = step(row for frame in frames for row in frame.itertuples(index=False))
-        while rows := list(islice(results, _ROWS_PER_FRAME)):
-            yield pd.DataFrame(rows, columns=names)
-
-    return arrivals.repartition(*keys).sortWithinPartitions(*keys, "is_new", "micros").mapInPandas(run, schema)
-
-
-def _possible_alerts(arrivals: Iterator, quiet: int) -> Iterator[tuple]:
-    """Keep the arrivals that could be alerts; each takes over the count of those dropped after it."""
-    for _, band in groupby(arrivals, attrgetter("device_id", "band")):
-        kept = next(band)
-        readings, quiet_ends = kept.readings, [kept.micros + quiet]
-        for arrival in band:
-            if arrival.micros // quiet != kept.micros // quiet or arrival.micros >= quiet_ends[0]:
-                yield (*kept[:4], readings)
-                kept, readings = arrival, 0
-                heapq.heappush(quiet_ends, arrival.micros + quiet)
-                while quiet_ends[0] <= arrival.micros:
-                    heapq.heappop(quiet_ends)
-            readings += arrival.readings
-        yield (*kept[:4], readings)
-
-
-def _walk(arrivals: Iterator, quiet: int) -> Iterator[tuple]:
-    for _, device in groupby(arrivals, attrgetter("device_id")):
-        alert = next(device)
-        before, since = 0, alert.readings - 1
-        for arrival in device:
-            if arrival.micros >= alert.micros + quiet:
-                yield (*alert[:4], before, since, False)
-                alert, before, since = arrival, since, -1
-            since += arrival.readings
-        yield (*alert[:4], before, since, True)
+    keys = ["device_id", "band"]
+    thinned = _in_order(busy, keys).mapInArrow(lambda batches: _reachable(batches, keys, quiet, True), busy.schema)
+    return marked.where("pieces IS NULL").select(*arrivals.columns).union(thinned.drop("band"))
+
+
+def _in_order(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's arrivals in one partition: the stored alert first, then the others by time."""
+    return arrivals.repartition(*keys).sortWithinPartitions(*keys, "is_new", "micros")
+
+
+def _opens_key(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    changes = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+    return np.append(True, np.any(changes, axis=0))
+
+
+def _reachable(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], quiet: int, from_every_period: bool
+) -> Iterator[pa.RecordBatch]:
+    """The arrivals that are reached by jumping over one quiet time after another.
+
+    Jumps start from each key's first arrival, or from its first in every period. A kept arrival takes over the
+    ``readings`` of those dropped after it, and is held back for the next batch until its quiet time is over.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        kept, micros = _opens_key(rows, keys), rows["micros"].to_numpy()
+        # An arrival from before the stored alert counts as simultaneous with it.
+        micros = np.maximum(micros, micros[kept][np.cumsum(kept) - 1])
+        # On this clock, each key begins a whole quiet time after the one before it, so one search serves all keys.
+        clock = np.cumsum(np.where(kept, quiet, np.diff(micros, prepend=0).clip(0, quiet)))
+        following = np.searchsorted(clock, clock + quiet)
+        if from_every_period:
+            kept |= np.diff(micros // quiet, prepend=0) != 0
+        kept[: len(rows) - len(batch)] = True
+
+        reached, jump = np.append(kept, True), np.append(following, len(rows))
+        while not reached[jump[reached]].all():
+            reached[jump[reached]] = True
+            jump = jump[jump]
+        places = np.flatnonzero(reached[:-1])
+        readings = pa.array(np.add.reduceat(rows["readings"].to_numpy(), places))
+        column = rows.schema.get_field_index("readings")
+        found = rows.take(places).set_column(column, rows.field(column), readings)
+        finished = int((following[places] < len(rows)).sum())
+        yield found[:finished]
+        held = [found[finished:]]
+    yield from held
+
+
+def _alerts(batches: Iterator[pa.RecordBatch], quiet: int) -> Iterator[pa.RecordBatch]:
+    """The alerts among sorted arrivals. The last one waits until it is known whether its device has another."""
+
+    def described(alerts: pa.RecordBatch, before: np.ndarray, is_latest: Sequence[bool]) -> pa.RecordBatch:
+        columns = {name: alerts[name] for name in ("device_id", "is_new", "micros", "reading_id")}
+        counts = {"suppressed_before": before, "suppressed_since": pc.subtract(alerts["readings"], 1)}
+        return pa.record_batch({**columns, **counts, "is_latest": is_latest})
+
+    last, before = [], np.zeros(1, np.int64)
+    for found in filter(len, _reachable(batches, ["device_id"], quiet, False)):
+        alerts = pa.concat_batches([*last, found])
+        is_latest = _opens_key(alerts, ["device_id"])[1:]
+        before = np.append(before[-1], np.where(is_latest, 0, alerts["readings"].to_numpy()[:-1] - 1))
+        yield described(alerts[:-1], before[:-1], is_latest)
+        last = [alerts[-1:]]
+    yield from (described(alert, before[-1:], [True]) for alert in last)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mastwatch.operators.cooldown import raise_alerts
 from mastwatch.operators.skew import find_hot_keys
 from mastwatch.session import materialize, small_table
-from tests.builders import values
+from tests.builders import settings, values
 
 QUIET_SECONDS = 60
 SECOND = 1_000_000
@@ -56,7 +56,9 @@ def test_a_busy_device_gets_exactly_the_same_alerts(spark, moment):
         (moment(draw), number, "busy" if number % 4 else f"calm-{draw.randrange(50)}") for number in range(30_000)
     )
     assert find_hot_keys(anomalies(spark, arrivals[:9_000]), ["device_id"]) is not None
-    assert raised(spark, arrivals[:9_000], arrivals[9_000:]) == walked(arrivals)
+    # Small Arrow batches make many quiet times run from one batch into the next.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+        assert raised(spark, arrivals[:9_000], arrivals[9_000:]) == walked(arrivals)
 
 
 def test_the_quiet_time_ends_exactly_and_is_not_prolonged(spark):
