@@ -38,6 +38,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample datasets."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample datasets in sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
