@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from mastwatch.operators.star import FACT, FACT_KEYS
 from mastwatch.sources.tables import TableSpec
 
 BRONZE = TableSpec("bronze", "bronze", "Every telemetry message, decoded but not validated.")
-GEO = TableSpec("geo", "bronze", "Every geo message, decoded but not validated; feeds the heatmap.")
+GEO = TableSpec("geo", None, "Every geo message, decoded but not validated; feeds the heatmap.")
 SILVER = TableSpec(
     "silver",
     "silver",
@@ -21,24 +22,38 @@ SILVER = TableSpec(
 )
 FROM_SILVER = (SILVER.name,)
 
+# Older senders report their signal in percent, not in dBm, so their readings share no table with the others.
+LEGACY_BRONZE = replace(BRONZE, name="legacy_bronze")
+LEGACY_SILVER = replace(SILVER, name="legacy_silver", upstream=(LEGACY_BRONZE.name,))
+DBM_PREFIX = "dbm_"
 
-def _fed_by_silver(*specs: TableSpec) -> dict[str, TableSpec]:
-    return {spec.name: replace(spec, upstream=FROM_SILVER) for spec in specs}
 
+def _fed_by(silver: TableSpec, specs: Iterable[TableSpec], prefix: str = "") -> dict[str, TableSpec]:
+    return {prefix + spec.name: replace(spec, name=prefix + spec.name, upstream=(silver.name,)) for spec in specs}
 
-STAR = _fed_by_silver(
-    TableSpec("dim_customers", "star", "Each satisfaction score that a customer has given."),
-    TableSpec("dim_devices", "star", "Each region from which a device has reported."),
-    TableSpec("dim_complaints", "star", "Each type and time under which a complaint id was seen."),
-    TableSpec(FACT, "star", "Mean measures per customer, device and complaint id.", keys=FACT_KEYS),
+
+def _per_period(name: str, comment: str, period: str) -> TableSpec:
+    """New readings fall into few periods, so keeping each period in one bucket spares rewriting the others."""
+    return TableSpec(name, "gold", comment, keys=(period, "customer_id"), bucket_by=(period,))
+
+
+_STAR = (
+    TableSpec("dim_customers", None, "Each satisfaction score that a customer has given."),
+    TableSpec("dim_devices", None, "Each region from which a device has reported."),
+    TableSpec("dim_complaints", None, "Each type and time under which a complaint id was seen."),
+    TableSpec(FACT, None, "Mean measures per customer, device and complaint id.", keys=FACT_KEYS),
 )
-GOLD = _fed_by_silver(
-    TableSpec("signal_trend", "gold", "Mean signal per day and customer.", keys=("window_start", "customer_id")),
+_GOLD = (
+    _per_period("signal_trend", "Mean signal per day and customer.", "window_start"),
     TableSpec("call_drop", "gold", "Mean call drop rate per customer.", keys=("customer_id",)),
-    TableSpec("monthly_speed", "gold", "Mean speed per month and customer.", keys=("month", "customer_id")),
-    TableSpec("regional_signal", "gold", "Mean signal per region.", keys=("region_name",)),
+    _per_period("monthly_speed", "Mean speed per month and customer.", "month"),
+    TableSpec("regional_signal", "gold", "Mean signal per region."),
     TableSpec("complaints", "gold", "Readings per complaint type.", keys=("complaint_type",)),
 )
+STAR = _fed_by(SILVER, _STAR)
+GOLD = _fed_by(LEGACY_SILVER, _GOLD)
+DBM_GOLD = _fed_by(SILVER, _GOLD, DBM_PREFIX)
+DERIVED = STAR | GOLD | DBM_GOLD
 
 
 def region_folder(region_name: Column) -> Column:
@@ -58,4 +73,4 @@ def with_region_folder(silver: DataFrame) -> DataFrame:
 
 def as_readings(rows: DataFrame) -> DataFrame:
     """Rows of a table that a topic feeds, with their broker position under the name that analyses expect."""
-    return rows.withColumnRenamed("message_id", "reading_id")
+    return rows.withColumnRenamed("message_id", "reading_id").drop(*SILVER.partition_by)

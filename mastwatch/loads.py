@@ -1,10 +1,11 @@
-"""Batch jobs that load readings into stored tables. Running any of them again changes nothing."""
+"""Batch jobs that load readings into catalog tables. Running any of them again changes nothing."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch import catalog
@@ -12,79 +13,73 @@ from mastwatch.functions.health import NETWORK_MEASURES, means, reading_count
 from mastwatch.functions.times import utc_date
 from mastwatch.operators import star
 from mastwatch.operators.quality import TELEMETRY_RULES, Rules, rejected, to_silver
-from mastwatch.session import cached, in_parallel, shuffle_width
-from mastwatch.sources.tables import TableSpec
+from mastwatch.session import cached, in_parallel
+from mastwatch.sources.tables import MERGED_LOADS, TableSpec
 from mastwatch.sources.warehouse import Warehouse
 
-QUARANTINE = TableSpec("quarantine", "bronze", "Readings that fail a quality rule, with the rules they fail.")
+LOADED_SILVER = replace(catalog.SILVER, partition_by=("load", *catalog.SILVER.partition_by))
+QUARANTINE = TableSpec(
+    "quarantine", "bronze", "Readings that fail a quality rule, with the rules they fail.", partition_by=("load",)
+)
 DAILY_SUMMARY = TableSpec(
     "daily_summary",
     "gold",
-    "Readings and mean measures per day and region, and how many of them the day's latest backfill added.",
+    "Readings and mean measures per day and region, and how many of them backfills added.",
     keys=("event_date", "region_name"),
     partition_by=("event_date",),
 )
 
 
-def store(rows: DataFrame, warehouse: Warehouse, spec: TableSpec, load: str) -> None:
-    """Write a load to a table, creating the table if needed. A keyed table is replaced whole."""
-    table = warehouse.define(spec, rows.schema)
-    if spec.keys:
-        table.replace(rows, load)
-    else:
-        table.append(rows, load)
+def store(rows: DataFrame, warehouse: Warehouse, spec: TableSpec) -> None:
+    """Make ``rows`` the whole content of a table, creating it if needed."""
+    if warehouse.has_table(spec.name):
+        warehouse.reset(spec.name)
+    warehouse.define(spec, rows.schema).append(rows)
 
 
 def validate_load(bronze: DataFrame, warehouse: Warehouse, load: str, rules: Rules = TELEMETRY_RULES) -> None:
-    """Add each reading of a load either to ``silver`` or, unchanged, to ``quarantine``."""
-    store(catalog.with_region_folder(to_silver(bronze, rules)), warehouse, catalog.SILVER, load)
-    store(rejected(bronze, rules), warehouse, QUARANTINE, load)
+    """Put each reading either into ``silver`` or, unchanged, into ``quarantine``, in partitions named ``load``."""
+    accepted = catalog.with_region_folder(to_silver(bronze, rules))
+    for spec, readings in ((LOADED_SILVER, accepted), (QUARANTINE, rejected(bronze, rules))):
+        rows = readings.withColumn("load", F.lit(load))
+        warehouse.define(spec, rows.schema).overwrite(rows)
 
 
 def create_star(silver: DataFrame, warehouse: Warehouse, tables: tuple[str, ...] = star.STAR_TABLES) -> None:
     """Build star tables from all of ``silver`` in one go, in a warehouse that no stream feeds."""
     built = star.build_star(silver)
-    in_parallel(warehouse.spark, lambda name: store(built[name], warehouse, catalog.STAR[name], "initial"), tables)
+    for name in filter(warehouse.has_table, tables):
+        warehouse.reset(name)
+    created = {name: warehouse.define(catalog.STAR[name], built[name].schema) for name in tables}
+    in_parallel(warehouse.spark, lambda name: created[name].append(built[name]), tables)
 
 
 def merge_fact_load(silver_load: DataFrame, warehouse: Warehouse, load: str) -> None:
-    """Merge one load of readings into the fact table, without reading earlier loads again.
-
-    Only the facts that the load touches are written. They appear together, under the name ``load``, so a
-    merge that was interrupted has left nothing and one that is repeated is recognised.
-    """
-    new_facts = star.fact_metrics(silver_load)
-    fact = warehouse.define(catalog.STAR[star.FACT], new_facts.schema)
-    if fact.has_batch(load):
-        return
-    with cached(new_facts):
-        stored = fact.read_matching(new_facts.select(*star.FACT_KEYS))
-        fact.upsert(star.combine_facts(stored.unionByName(new_facts)), load)
+    """Merge one load of readings into the fact table, without reading earlier loads again."""
+    _merge_load(star.fact_metrics(silver_load), warehouse, catalog.STAR[star.FACT], load, ["total_complaints"])
 
 
-def write_daily_summary(silver: DataFrame, warehouse: Warehouse, load: str) -> None:
-    """Make ``daily_summary`` the summary of all of ``silver``, partitioned by day."""
-    store(_daily_summary(silver, F.lit(False)), warehouse, DAILY_SUMMARY, load)
+def merge_daily_load(silver_load: DataFrame, warehouse: Warehouse, load: str, is_backfill: bool = True) -> None:
+    """Merge one load of readings into ``daily_summary``, reading and replacing only the days that it touches."""
+    days = silver_load.groupBy(utc_date("event_time").alias("event_date"), "region_name").agg(
+        reading_count(), F.count_if(F.lit(is_backfill)).alias("added_count"), *means(*NETWORK_MEASURES)
+    )
+    _merge_load(days, warehouse, DAILY_SUMMARY, load, ["reading_count", "added_count"])
 
 
-def backfill_daily_summary(silver: DataFrame, warehouse: Warehouse, load: str, since: datetime) -> None:
-    """Replace the days that have readings received at or after ``since``; leave all others untouched.
+def _merge_load(totals: DataFrame, warehouse: Warehouse, spec: TableSpec, load: str, counts: Sequence[str]) -> None:
+    """Add a load's ``counts`` to the stored rows of their keys, and weigh their means by the first count.
 
-    Those days are summed up afresh from ``silver``, not added to the stored figures, so backfills may overlap
-    or be repeated under any name. All replaced days appear at once.
+    Every row lists the loads that it holds and takes none twice. A merge that is repeated therefore changes
+    nothing, and one that was interrupted between partitions is completed by running it again.
     """
-    is_added = F.col("received_at") >= F.lit(since)
-    touched = silver.where(is_added).select(utc_date("event_time").alias("touched_date")).distinct()
-    # Four-digit years have fewer than four million days, which bounds the broadcast.
-    affected = silver.join(F.broadcast(touched), utc_date("event_time") == F.col("touched_date"), "left_semi")
-    days = _daily_summary(affected, is_added)
-    warehouse.define(DAILY_SUMMARY, days.schema).upsert(days, load)
-
-
-def _daily_summary(silver: DataFrame, is_added: Column) -> DataFrame:
-    """The summary rows, with each day in one task so that it is written as one file."""
-    return (
-        silver.groupBy(utc_date("event_time").alias("event_date"), "region_name")
-        .agg(reading_count(), F.count_if(is_added).alias("added_count"), *means(*NETWORK_MEASURES))
-        .repartition(shuffle_width(silver.sparkSession), "event_date")
-    )
+    new = totals.withColumn(MERGED_LOADS, F.lit([load]))
+    table, weight = warehouse.define(spec, new.schema), F.col(counts[0])
+    merged = [
+        *(F.sum(count).alias(count) for count in counts),
+        *((F.sum(F.col(mean) * weight) / F.sum(weight)).alias(mean) for mean in star.FACT_MEANS),
+        F.sort_array(F.flatten(F.collect_list(MERGED_LOADS))).alias(MERGED_LOADS),
+    ]
+    with cached(new):
+        rows = table.read_matching(new).unionByName(new).groupBy(*spec.keys).agg(*merged)
+        table.upsert(rows.where(F.array_distinct(MERGED_LOADS) == F.col(MERGED_LOADS)))

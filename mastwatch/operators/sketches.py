@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,17 +56,36 @@ def measure_percentiles(
     )
 
 
-def update_frequent_customers(summary: DataFrame, silver: DataFrame, counters: int) -> DataFrame:
-    """Fold readings into a Misra-Gries summary of at most ``counters`` customers.
+def summarise_customers(silver: DataFrame, counters: int) -> DataFrame:
+    """A Misra-Gries summary of at most ``counters`` customers for each partition of the readings.
+
+    The row without a customer holds the exact number of readings. Nothing is shuffled.
+    """
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"customer_id": pa.string(), "reading_estimate": pa.int64()})
+        summary, total = schema.empty_table(), 0
+        for batch in batches:
+            total += len(batch)
+            counted = pa.table(batch["customer_id"].drop_null().value_counts().flatten(), schema=schema)
+            sums = pa.concat_tables([summary, counted]).group_by("customer_id").aggregate([("reading_estimate", "sum")])
+            customers, counts = sums.sort_by([("reading_estimate_sum", "descending")]).columns
+            discount = counts[counters] if len(counts) > counters else 0
+            summary = pa.table([customers, pc.subtract(counts, discount)], schema=schema)[:counters]
+        yield from summary.to_batches()
+        yield pa.record_batch([[None], [total]], schema=schema)
+
+    return silver.select("customer_id").mapInArrow(summarise, FREQUENT_CUSTOMERS_SCHEMA)
+
+
+def merge_summaries(summaries: DataFrame, counters: int) -> DataFrame:
+    """Merge the rows of any number of summaries into one summary of at most ``counters`` customers.
 
     Every estimate is too low by at most ``1 / (counters + 1)`` of all readings, however they were split
-    into batches (Agarwal et al., "Mergeable summaries", PODS 2012). The row without a customer holds the
-    exact number of readings.
+    into partitions and batches (Agarwal et al., "Mergeable summaries", PODS 2012).
     """
-    counts = silver.rollup("customer_id").agg(F.count("*").alias("reading_estimate"))
     largest = (
-        summary.unionByName(counts)
-        .groupBy("customer_id")
+        summaries.groupBy("customer_id")
         .agg(F.sum("reading_estimate").alias("reading_estimate"))
         .orderBy(F.desc("reading_estimate"), F.asc_nulls_first("customer_id"))
         .take(counters + 2)
@@ -72,7 +93,7 @@ def update_frequent_customers(summary: DataFrame, silver: DataFrame, counters: i
     total, kept, overflow = largest[:1], largest[1 : counters + 1], largest[counters + 1 :]
     discount = overflow[0].reading_estimate if overflow else 0
     survivors = [(customer, count - discount) for customer, count in kept if count > discount]
-    return small_table(summary.sparkSession, [*total, *survivors], FREQUENT_CUSTOMERS_SCHEMA)
+    return small_table(summaries.sparkSession, [*total, *survivors], FREQUENT_CUSTOMERS_SCHEMA)
 
 
 def heavy_customers(summary: DataFrame, share: float, counters: int) -> DataFrame:

@@ -40,13 +40,6 @@ def fact_metrics(silver: DataFrame, *extra: Column) -> DataFrame:
     return silver.groupBy(*FACT_KEYS).agg(*means(*NETWORK_MEASURES), total, *extra)
 
 
-def combine_facts(facts: DataFrame) -> DataFrame:
-    """Merge fact rows of the same key that were built from different readings."""
-    weight = F.col("total_complaints")
-    merged_means = [(F.sum(F.col(mean) * weight) / F.sum(weight)).alias(mean) for mean in FACT_MEANS]
-    return facts.groupBy(*FACT_KEYS).agg(*merged_means, F.sum(weight).alias("total_complaints"))
-
-
 def build_star(silver: DataFrame) -> dict[str, DataFrame]:
     """The four star tables, by name."""
     dimensions = {name: silver.select(*columns).distinct() for name, columns in DIMENSIONS.items()}

@@ -33,7 +33,7 @@ def _finite(column: str) -> str:
 def heatmap_dashboard_push(spark: SparkSession, data_dir: str) -> DataFrame:
     """Push every geo reading to the heatmap, one per request, and report each status."""
     warehouse = Warehouse.scratch(spark)
-    loads.store(read_dataset(spark, data_dir, "geo_readings"), warehouse, catalog.GEO, load="initial")
+    loads.store(read_dataset(spark, data_dir, "geo_readings"), warehouse, catalog.GEO)
     receipts = pushes.push_table(warehouse, catalog.GEO.name, _scheduled_endpoint(spark, data_dir))
     sent = feeds.unpack_requests(receipts, feeds.HEATMAP_FEED, ["reading_id", "http_status", "delivered"])
     return sent.select("reading_id", *feeds.HEATMAP_FEED.columns, "http_status", "delivered")

@@ -9,14 +9,15 @@ from mastwatch import catalog
 from mastwatch.functions.health import NETWORK_MEASURES
 from mastwatch.operators import messages
 from mastwatch.operators.codec import inspect_messages, payload_text
-from mastwatch.plans.inputs import archived_topic
+from mastwatch.plans.inputs import archived_topic, dataset_bytes
 from mastwatch.plans.sql_parts import RECEIVED_AT, decoded_sql, objects_sql
 from mastwatch.schemas import GEO, LEGACY_TELEMETRY, MESSAGE_SCHEMA, TELEMETRY
 from mastwatch.session import scratch_folder
-from mastwatch.sources.datasets import read_dataset
-from mastwatch.sources.topics import FolderTopic
+from mastwatch.sources.datasets import MAX_BATCH_BYTES, dataset_path, read_dataset
+from mastwatch.sources.topics import FolderTopic, RecordedSessions
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import ingest
+from mastwatch.streaming.runtime import StreamingJob
 
 _MESSAGE_LAYOUTS = {"telemetry_messages": TELEMETRY, "legacy_messages": LEGACY_TELEMETRY, "geo_messages": GEO}
 
@@ -41,6 +42,33 @@ def geo_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 GEO_TABLE_INGEST_SQL = f"SELECT * FROM {decoded_sql('geo_messages', GEO)}"
 
 
+def live_source_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land what the live ingest received in its recorded sessions: no backlog, and nothing that expired unread."""
+    warehouse, sessions = Warehouse.scratch(spark), read_dataset(spark, data_dir, "ingest_sessions")
+    tables = {"telemetry_messages": catalog.BRONZE, "geo_messages": catalog.GEO}
+    flows = []
+    for name, table in tables.items():
+        topic = RecordedSessions(archived_topic(data_dir, name), sessions.where(F.col("source_name") == name))
+        flows.append(ingest.bronze_flow(topic, warehouse, _MESSAGE_LAYOUTS[name], table))
+    StreamingJob(spark, flows).drain()
+    landed = messages.label_sources({name: warehouse.read(table.name) for name, table in tables.items()})
+    return landed.select("source_name", "message_id", "device_id", "region_name", "signal_strength")
+
+
+LIVE_SOURCE_TAIL_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS source_name, message_id, device_id, region_name, signal_strength FROM "
+    + decoded_sql(
+        f"""(SELECT * FROM {name}
+        WHERE received_at >= (SELECT min(connected_at) FROM ingest_sessions WHERE source_name = '{name}')
+          AND EXISTS (FROM ingest_sessions WHERE source_name = '{name}'
+            AND (epoch_us(connected_at) - epoch_us(received_at) > retention_seconds * 1e6) IS NOT TRUE
+            AND (received_at >= disconnected_at) IS NOT TRUE))""",
+        _MESSAGE_LAYOUTS[name],
+    )
+    for name in ("telemetry_messages", "geo_messages")
+)
+
+
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land nine-field and then ten-field messages in one table, which gains the complaint id on the way."""
     warehouse = Warehouse.scratch(spark)
@@ -76,14 +104,12 @@ FROM {objects_sql("telemetry_messages")} WHERE reason IS NOT NULL"""
 
 
 def topic_replay_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume a topic from its start, stop when about half of it has arrived, and resume for the rest."""
-    archive = read_dataset(spark, data_dir, "telemetry_messages")
-    arrival = F.unix_seconds("received_at")
-    is_early = arrival <= archive.agg(F.avg(arrival)).first()[0]
-    topic, warehouse = FolderTopic(scratch_folder(spark, "topic")), Warehouse.scratch(spark)
-    for arrived in (is_early, ~is_early):
-        topic.publish(archive.where(arrived))
-        ingest.consumer_job(topic, warehouse, consumer="replay").drain()
+    """Consume a topic from its start, stop after a micro-batch of at most half of its files, and resume."""
+    half = min(dataset_bytes(spark, data_dir, "telemetry_messages") // 2 + 1, MAX_BATCH_BYTES)
+    topic = FolderTopic(dataset_path(data_dir, "telemetry_messages"), max_batch_bytes=half)
+    warehouse = Warehouse.scratch(spark)
+    ingest.consumer_job(topic, warehouse, consumer="replay").step()
+    ingest.consumer_job(topic, warehouse, consumer="replay").drain()
     return messages.partition_positions(warehouse.read("replay"))
 
 

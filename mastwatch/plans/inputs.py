@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.ml.features import training_rows
 from mastwatch.operators.quality import to_silver, usable_geo
-from mastwatch.sources.datasets import dataset_path, read_dataset, stream_dataset
+from mastwatch.sources.datasets import MAX_BATCH_BYTES, dataset_path, read_dataset, replay_by_arrival, stream_dataset
+from mastwatch.sources.filesystem import FileSystem
 from mastwatch.sources.topics import FolderTopic
 
 
@@ -20,12 +24,18 @@ def valid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_silver(stream_dataset(spark, data_dir, "telemetry_readings"))
 
 
-def valid_stream_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same stream for jobs whose micro-batches must follow the order of arrival.
+def dataset_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a dataset's files."""
+    return FileSystem(spark, str(data_dir)).size(dataset_path(data_dir, name))
+
+
+def valid_arrivals(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The same stream in bounded steps, for jobs whose micro-batches must follow the order of arrival.
 
-    A dataset's files are in no such order, so all that are waiting form one micro-batch.
+    A dataset's files are in no such order. Drain the job at every step.
     """
-    return to_silver(stream_dataset(spark, data_dir, "telemetry_readings", max_batch_bytes=None))
+    slices = math.ceil(dataset_bytes(spark, data_dir, "telemetry_readings") / MAX_BATCH_BYTES)
+    return replay_by_arrival(valid_readings(spark, data_dir), slices)
 
 
 def complete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +50,4 @@ def mapped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_topic(data_dir: str, name: str) -> FolderTopic:
     """A dataset of messages as a topic that is read from its start."""
-    return FolderTopic(dataset_path(data_dir, name), skip_expiring=False)
+    return FolderTopic(dataset_path(data_dir, name))

@@ -7,13 +7,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastwatch import loads
+from mastwatch import catalog, loads
 from mastwatch.operators import kpis
 from mastwatch.operators.codec import decode_messages
+from mastwatch.operators.messages import label_sources
 from mastwatch.operators.quality import to_silver
 from mastwatch.plans.inputs import archived_topic, valid_readings
 from mastwatch.plans.quality import PERCENT_SCALE_SILVER_SQL
-from mastwatch.plans.sql_parts import MEANS, VALID, decoded_sql, valid_sql
+from mastwatch.plans.sql_parts import MEANS, STAR, VALID, decoded_sql, valid_sql
 from mastwatch.schemas import TELEMETRY
 from mastwatch.sources.datasets import read_dataset
 from mastwatch.sources.warehouse import Warehouse
@@ -47,12 +48,47 @@ def star_and_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the star schema and the five gold tables from one telemetry stream, and return the gold rows."""
     warehouse = Warehouse.scratch(spark)
     medallion.star_and_gold_job(archived_topic(data_dir, "telemetry_messages"), warehouse).drain()
-    return medallion.read_gold(warehouse)
+    return medallion.read_gold(warehouse, catalog.DBM_PREFIX)
 
 
 STAR_AND_GOLD_JOB_SQL = f"WITH {_VALID_MESSAGES} {_GOLD_ROWS}"
 
 
+def shared_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the star, gold and geo flows into one catalog database, and describe what plain SQL finds there."""
+    warehouse = Warehouse.scratch(spark)
+    topics = (archived_topic(data_dir, f"{name}_messages") for name in ("telemetry", "legacy", "geo"))
+    medallion.all_flows_job(*topics, warehouse, gold_format="orc").drain()
+
+    def figures(name: str) -> DataFrame:
+        rows = spark.table(warehouse.full_name(name))
+        signal = "signal_strength" if name.endswith("silver") else "avg_signal_strength"
+        mean = F.avg(signal) if signal in rows.columns else F.lit(None).cast("double")
+        return rows.agg(F.count("*").alias("row_count"), mean.alias("avg_signal"))
+
+    described = warehouse.describe().selectExpr("name AS table_name", "table_format", "tier")
+    measured = label_sources({name: figures(name) for name in warehouse.table_names()}, "table_name")
+    return described.join(measured, "table_name")
+
+
+SHARED_CATALOG_JOB_SQL = f"""
+WITH {_VALID_MESSAGES}, {STAR},
+percent AS ({PERCENT_SCALE_SILVER_SQL}),
+gold AS ({_GOLD_ROWS.replace("FROM valid", "FROM percent")})
+SELECT 'silver' AS table_name, 'parquet' AS table_format, 'silver' AS tier, count(*) AS row_count,
+    avg(signal_strength) AS avg_signal FROM valid
+UNION ALL SELECT 'bronze', 'parquet', 'bronze', count(*), NULL FROM telemetry_messages
+UNION ALL SELECT 'dim_customers', 'parquet', NULL, count(*), NULL FROM dim_customers
+UNION ALL SELECT 'dim_devices', 'parquet', NULL, count(*), NULL FROM dim_devices
+UNION ALL SELECT 'dim_complaints', 'parquet', NULL, count(*), NULL FROM dim_complaints
+UNION ALL SELECT 'fact', 'parquet', NULL, count(*), avg(avg_signal_strength) FROM fact
+UNION ALL SELECT 'geo', 'parquet', NULL, count(*), NULL FROM geo_messages
+UNION ALL SELECT 'legacy_bronze', 'orc', 'bronze', count(*), NULL FROM legacy_messages
+UNION ALL SELECT 'legacy_silver', 'orc', 'silver', count(*), avg(signal_strength) FROM percent
+UNION ALL SELECT kpi, 'orc', 'gold', count(gold.kpi), avg(metric) FILTER (kpi LIKE '%signal%')
+    FROM (SELECT unnest({list(catalog.GOLD)}) AS kpi) LEFT JOIN gold USING (kpi) GROUP BY 1"""
+
+
 def regional_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean signal per region, straight from archived raw messages."""
     bronze = decode_messages(read_dataset(spark, data_dir, "telemetry_messages"), TELEMETRY)
@@ -145,9 +181,10 @@ FROM valid GROUP BY region_name, complaint_type"""
 def late_day_backfill(spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_CUTOFF) -> DataFrame:
     """Store a daily summary of the arrivals before ``cutoff``, then correct the days that later ones touch."""
     silver, warehouse = valid_readings(spark, data_dir), Warehouse.scratch(spark)
-    loads.write_daily_summary(silver.where(F.col("received_at") < cutoff), warehouse, load="initial")
-    loads.backfill_daily_summary(silver, warehouse, load="backfill", since=cutoff)
-    return warehouse.read(loads.DAILY_SUMMARY.name)
+    loads.merge_daily_load(silver.where(F.col("received_at") < cutoff), warehouse, "initial", is_backfill=False)
+    loads.merge_daily_load(silver.where(F.col("received_at") >= cutoff), warehouse, "backfill")
+    summary = warehouse.read(loads.DAILY_SUMMARY.name)
+    return summary.select("event_date", *summary.drop("event_date").columns)
 
 
 LATE_DAY_BACKFILL_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.operators.anomalies import triage_complaints
-from mastwatch.plans.inputs import valid_readings, valid_stream, valid_stream_by_arrival
+from mastwatch.plans.inputs import valid_arrivals, valid_readings, valid_stream
 from mastwatch.plans.sql_parts import IS_ANOMALOUS, LIKELY_COMPLAINT, MAPPED, VALID
 from mastwatch.sources.datasets import stream_dataset
 from mastwatch.sources.warehouse import Warehouse
@@ -79,7 +79,8 @@ FROM numbered GROUP BY device_id, incident"""
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on anomalies, at most one per hour and device."""
     warehouse = Warehouse.scratch(spark)
-    monitoring.alert_job(valid_stream_by_arrival(spark, data_dir), warehouse).drain()
+    for silver in valid_arrivals(spark, data_dir):
+        monitoring.alert_job(silver, warehouse).drain()
     return warehouse.read(monitoring.ALERTS.name)
 
 
@@ -103,7 +104,8 @@ SELECT reading_id, device_id, received_at AS alerted_at, suppressed_before FROM
 def stream_closed_daily_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's daily mean signal, published once no more on-time readings can arrive for the day."""
     warehouse = Warehouse.scratch(spark)
-    tracking.closed_days_job(valid_stream_by_arrival(spark, data_dir), warehouse).drain()
+    for silver in valid_arrivals(spark, data_dir):
+        tracking.closed_days_job(silver, warehouse).drain()
     return warehouse.read(tracking.CLOSED_DAILY_SIGNAL.name)
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch import loads
+from mastwatch.functions.health import NETWORK_MEASURES
 from mastwatch.functions.numbers import decimal_text
 from mastwatch.functions.times import utc_month
 from mastwatch.operators import star
@@ -16,7 +15,7 @@ from mastwatch.plans.inputs import archived_topic, valid_readings
 from mastwatch.plans.sql_parts import COMPLAINT_ID_TEXT, MEANS, STAR, VALID, decoded_sql, valid_sql
 from mastwatch.schemas import TELEMETRY
 from mastwatch.session import materialize
-from mastwatch.sources.datasets import read_dataset, stream_dataset
+from mastwatch.sources.datasets import stream_dataset
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import medallion
 
@@ -57,20 +56,14 @@ FACT_BATCH_BUILD_SQL = f"WITH {VALID}, {STAR} SELECT * FROM fact"
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each month of arrivals into the stored fact table, then submit the last month once more."""
     warehouse, silver = Warehouse.scratch(spark), valid_readings(spark, data_dir)
-    arrivals = read_dataset(spark, data_dir, "telemetry_readings")
-    months = arrivals.agg(F.sort_array(F.collect_set(utc_month("received_at")))).first()[0]
+    needed = silver.select(*star.FACT_KEYS, *NETWORK_MEASURES, "complaint_type", utc_month("received_at").alias("month"))
+    staged = materialize(needed, partition_by=["month"])
+    months = staged.agg(F.sort_array(F.collect_set("month"))).first()[0]
     for month in [*months, *months[-1:]]:
-        loads.merge_fact_load(_received_in(silver, month), warehouse, load=f"{month:%Y-%m}")
+        loads.merge_fact_load(staged.where(F.col("month") == month), warehouse, load=f"{month:%Y-%m}")
     return warehouse.read(star.FACT) if months else star.fact_metrics(silver)
 
 
-def _received_in(readings: DataFrame, month: date) -> DataFrame:
-    """One month of arrivals, as a range that the Parquet scan can skip by."""
-    start = datetime(month.year, month.month, 1, tzinfo=UTC)
-    end = (start + timedelta(days=31)).replace(day=1)
-    return readings.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-
-
 FACT_INCREMENTAL_MERGE_SQL = FACT_BATCH_BUILD_SQL
 
 

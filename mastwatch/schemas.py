@@ -85,3 +85,6 @@ MESSAGE_SCHEMA = (
 TELEMETRY_READING_SCHEMA = f"reading_id bigint, received_at timestamp, {TELEMETRY.table_schema}"
 GEO_READING_SCHEMA = f"reading_id bigint, received_at timestamp, {GEO.table_schema}"
 ENDPOINT_REPLY_SCHEMA = "minute_of_day bigint, first_status int, second_status int, third_status int"
+INGEST_SESSION_SCHEMA = (
+    "session_id bigint, source_name string, connected_at timestamp, disconnected_at timestamp, retention_seconds int"
+)

@@ -1,30 +1,47 @@
 """Sending requests from the executors and keeping a receipt for each.
 
-Requests are sent only while their receipts are being written, so reading receipts never sends anything.
-Delivery is at least once: a task that is lost, or run twice by speculation, repeats its requests.
+A push sends whatever has no receipt of delivery yet, so it can be run again after any failure. It proceeds in
+waves of a few seconds, each of which stores its receipts before the next begins. Requests are sent only while
+their receipts are being written, so reading receipts never sends anything.
+
+Delivery is at least once. If the endpoint's code raises an error, only the request in flight is repeated. If a
+task or the whole application is lost, its part of the current wave is.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from http import HTTPStatus
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mastwatch.schemas import Layout
+from mastwatch.serving import payloads
 from mastwatch.serving.endpoints import Endpoint, Post, Request
-from mastwatch.session import materialize
-from mastwatch.sources.tables import AppendTable, TableSpec
+from mastwatch.serving.feeds import feed_record
+from mastwatch.session import temporarily_stored
+from mastwatch.sources.tables import Table, TableSpec
 from mastwatch.sources.warehouse import Warehouse
 
-_OUTCOME = pa.schema({"attempts": pa.int32(), "http_status": pa.int32(), "error": pa.string()})
+SENDERS = 8
+WAVE_SECONDS = 15.0
+FIRST_WAVE_REQUESTS = 256
+_WAVE_GROWTH = 24
+
+_OUTCOME = pa.struct({"attempts": pa.int32(), "http_status": pa.int32(), "error": pa.string()})
 _OUTCOME_SCHEMA = "attempts int, http_status int, error string"
+_RECEIPT_SCHEMA = f"{_OUTCOME_SCHEMA}, delivered boolean, sent_at timestamp, push_id string"
+
+
+class PushInterrupted(RuntimeError):
+    """The endpoint's code raised an error. The receipts of everything that was sent are stored."""
 
 
 @dataclass(frozen=True)
@@ -53,81 +70,125 @@ NO_RETRY = RetryPolicy(attempts=1)
 
 
 def receipts_name(dashboard: str) -> str:
-    """The table that keeps a dashboard's receipts."""
-    return f"{dashboard}_receipts"
+    """The table that keeps a dashboard's receipts. Reset it to have everything sent again."""
+    return f"{dashboard.replace('.', '_').replace('`', '')}_receipts"
 
 
 @dataclass(frozen=True)
 class Dashboard:
     """An endpoint whose receipts are kept in the warehouse table ``<name>_receipts``.
 
-    ``senders`` limits how many tasks talk to it at once; by default every task with rows does. A dashboard that
-    follows tables as a stream names them as ``upstream``, so that it starts afresh when they do.
+    At most ``senders`` tasks talk to it at once, and receipts are stored about every ``wave_seconds``. A dashboard
+    that follows tables as a stream names them as ``upstream``, so that it starts afresh when they do.
     """
 
     name: str
     endpoint: Endpoint
     warehouse: Warehouse
     retry: RetryPolicy = RETRY_ON_RATE_LIMIT
-    senders: int | None = None
+    senders: int = SENDERS
+    wave_seconds: float = WAVE_SECONDS
     upstream: tuple[str, ...] = ()
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal rows out evenly to the senders, if their number is limited."""
-        return rows.repartition(self.senders) if self.senders else rows
-
-    def receipt_table(self, requests: DataFrame) -> AppendTable:
+    def receipt_table(self, requests: StructType) -> Table:
         """The table of receipts. A receipt is its request, body included, and the outcome."""
-        spec = TableSpec(receipts_name(self.name), "receipts", "Requests and their outcomes.", upstream=self.upstream)
-        return self.warehouse.define(spec, self._receipts(requests).schema)
+        spec = TableSpec(receipts_name(self.name), None, "Requests and their outcomes.", upstream=self.upstream)
+        return self.warehouse.define(spec, StructType([*requests, *StructType.fromDDL(_RECEIPT_SCHEMA)]))
 
-    def send(self, requests: DataFrame, run: str | None = None) -> DataFrame:
-        """Send all requests and return their stored receipts. A ``run`` that is on record sends nothing."""
-        run = run or uuid.uuid4().hex
-        table = self.receipt_table(requests)
-        table.append(self._receipts(requests), run)
-        return table.read_batch(run)
+    def send(self, requests: DataFrame) -> DataFrame:
+        """Send the requests that are not yet delivered, and return their receipts. Equal requests count apart."""
+        table = self.receipt_table(requests.schema)
+        if not table.is_blank():
+            requests = requests.exceptAll(self._delivered().select(requests.columns))
+        return self._send_in_waves(payloads.with_request_numbers(requests, 1), table, lambda wave: wave[requests.columns])
 
-    def resend_failed(self, receipts: DataFrame) -> DataFrame:
-        """Send the undelivered requests among ``receipts`` again, and return their new receipts."""
-        failed = receipts.where("NOT delivered").drop(*_OUTCOME.names, "delivered", "sent_at")
-        return self.send(self.spread(failed))
+    def send_rows(self, rows: DataFrame, feed: Layout, size: int, all_new: bool = False) -> DataFrame:
+        """Send the rows that are not yet delivered, ``size`` to a request, and return the receipts.
 
-    def send_undelivered(self, requests: DataFrame, wave_requests: int = 10_000_000) -> DataFrame:
-        """Send the numbered requests that have no receipt of delivery, and return all receipts so far.
-
-        Requests go out in waves of consecutive ``batch_no``, and each wave stores its receipts before the
-        next begins. An interrupted run thus repeats one wave at most. A request whose body has changed
-        since it was delivered counts as a new one.
+        ``all_new`` saves comparing them with earlier receipts.
         """
-        table = self.receipt_table(requests)
-        identity = F.sha2(F.concat_ws(":", "batch_no", "body"), 256)
-        done = table.read().where("delivered").select(identity.alias("identity"))
-        pending = requests.join(done, identity == F.col("identity"), "left_anti")
-        outbox = materialize(pending.withColumn("wave", F.expr(f"(batch_no - 1) DIV {wave_requests}")), ["wave"])
-        for wave in outbox.agg(F.sort_array(F.collect_set("wave"))).first()[0]:
-            self.send(self.spread(outbox.where(F.col("wave") == wave).drop("wave")))
-        return table.read()
-
-    def _receipts(self, requests: DataFrame) -> DataFrame:
-        as_of = F.unix_seconds("received_at") if "received_at" in requests.columns else F.lit(None)
-        schema = StructType([*requests.schema, *StructType.fromDDL(_OUTCOME_SCHEMA)])
+        table, record = self.receipt_table(StructType.fromDDL(payloads.PACKED_SCHEMA)), feed_record(rows, feed)
+        if not (all_new or table.is_blank()):
+            rows = rows.select(record.alias("record")).exceptAll(payloads.packed_records(self._delivered()))
+            record = F.col("record")
+        numbered = payloads.with_request_numbers(rows, size)
+        return self._send_in_waves(numbered, table, lambda wave: payloads.packed_requests(wave, record))
+
+    def resend_failed(self, receipts: DataFrame) -> DataFrame:
+        """Send the undelivered requests among ``receipts`` again, and return their new receipts."""
+        failed = receipts.where("NOT delivered").drop(*StructType.fromDDL(_RECEIPT_SCHEMA).names)
+        numbered = payloads.with_request_numbers(failed.select(F.struct("*").alias("request")), 1)
+        return self._send_in_waves(numbered, self.receipt_table(failed.schema), lambda wave: wave.select("request.*"))
+
+    def _delivered(self) -> DataFrame:
+        return self.warehouse.read(receipts_name(self.name)).where("delivered")
+
+    def _send_in_waves(self, numbered: DataFrame, table: Table, requests: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        push_id, crashes = uuid.uuid4().hex, table.spark.sparkContext.accumulator(0)
+        with temporarily_stored(numbered, ["sender_no"]) as outbox:
+            sizes = sorted(outbox.groupBy("sender_no").agg(F.max("payload_no")).collect())
+            for wave in _waves(sizes, self.wave_seconds):
+                dealt = outbox.where(wave).repartition(self.senders, "sender_no", "payload_no")
+                table.append(self._receipts(requests(dealt), crashes).withColumn("push_id", F.lit(push_id)))
+                if crashes.value:
+                    raise PushInterrupted(f"the endpoint raised an error; see the column error of {table.name}")
+        return table.stored().where(F.col("push_id") == push_id)
+
+    def _receipts(self, requests: DataFrame, crashes: Accumulator) -> DataFrame:
+        endpoint, retry = self.endpoint, self.retry
+
+        @F.arrow_udf(_OUTCOME_SCHEMA)
+        def post_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            with endpoint.connect() as post:
+                sender = _Sender(post, retry)
+                for bodies, times in batches:
+                    yield pa.array(list(map(sender.send, bodies.to_pylist(), times.to_pylist())), _OUTCOME)
+                crashes.add(int(sender.has_crashed))
+
+        as_of = F.unix_seconds("received_at") if "received_at" in requests.columns else F.lit(None).cast("bigint")
         return (
-            requests.withColumn("as_of", as_of.cast("bigint"))
-            .mapInArrow(partial(_send_partition, endpoint=self.endpoint, retry=self.retry), schema)
+            requests.withColumn("outcome", post_all.asNondeterministic()("body", as_of))
+            .select(*requests.columns, "outcome.*")
+            .where("attempts > 0")
             .withColumn("delivered", F.col("http_status").eqNullSafe(HTTPStatus.OK.value))
             .withColumn("sent_at", F.current_timestamp())
         )
 
 
-def _send_partition(
-    batches: Iterator[pa.RecordBatch], endpoint: Endpoint, retry: RetryPolicy
-) -> Iterator[pa.RecordBatch]:
-    with endpoint.connect() as post:
-        for batch in filter(len, batches):
-            requests = zip(batch["body"].to_pylist(), batch["as_of"].to_pylist())
-            outcomes = [retry.send(post, body, as_of) for body, as_of in requests]
-            receipts = batch.drop_columns("as_of")
-            for field, values in zip(_OUTCOME, zip(*outcomes)):
-                receipts = receipts.append_column(field, pa.array(values, field.type))
-            yield receipts
+class _Sender:
+    """One task's connection. After an unexpected error it stops sending but lets the task store its receipts."""
+
+    def __init__(self, post: Post, retry: RetryPolicy) -> None:
+        self._post, self._retry, self.has_crashed = post, retry, False
+
+    def send(self, body: str, as_of: int | None) -> tuple[int, int | None, str | None]:
+        if self.has_crashed:
+            return 0, None, None
+        try:
+            return self._retry.send(self._post, body, as_of)
+        except Exception as error:
+            self.has_crashed = True
+            # Only the kind of error is kept, since its message may quote the endpoint's key.
+            return 1, None, type(error).__name__
+
+
+def _waves(sizes: Sequence[tuple[int, int]], seconds: float) -> Iterator[Column]:
+    """Conditions that pick consecutive runs of requests, given how many each ``sender_no`` has.
+
+    The time until the next condition is asked for sets its size, so that a wave lasts about ``seconds`` however
+    fast the endpoint is.
+    """
+    sender, payload = F.col("sender_no"), F.col("payload_no")
+    place, sent, wave_size = 0, 0, FIRST_WAVE_REQUESTS
+    while place < len(sizes):
+        first, after = sizes[place][0], sent
+        sent += wave_size
+        while place < len(sizes) and sent >= sizes[place][1]:
+            place, sent = place + 1, sent - sizes[place][1]
+        wave = (sender >= first) & ((sender > first) | (payload > after))
+        if place < len(sizes):
+            wave &= (sender <= sizes[place][0]) & ((sender < sizes[place][0]) | (payload <= sent))
+        started = time.monotonic()
+        yield wave
+        pace = seconds / max(time.monotonic() - started, 1e-3)
+        wave_size = max(1, int(wave_size * min(pace, _WAVE_GROWTH)))

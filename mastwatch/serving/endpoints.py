@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import http.client
 import json
+import ssl
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MINUTES_PER_DAY = 1_440
+_CLOSED_BY_SERVER = (BrokenPipeError, ConnectionAbortedError, ConnectionResetError, ssl.SSLEOFError)
 
 
 class Request(NamedTuple):
@@ -37,7 +39,7 @@ class Endpoint(Protocol):
 
 @dataclass(frozen=True)
 class HttpEndpoint:
-    """Posts JSON to ``url`` over one kept-alive connection per task.
+    """Posts JSON to ``url`` over one kept-alive connection per task, which is reopened if the server has closed it.
 
     Push URLs and headers usually carry a key, so neither is shown in ``repr`` or stored in receipts.
     """
@@ -57,7 +59,8 @@ class HttpEndpoint:
         target = urlunsplit(("", "", url.path or "/", url.query, ""))
         headers = {"Content-Type": "application/json", **self.headers}
 
-        def post(request: Request) -> int:
+        def post(request: Request, may_reopen: bool = True) -> int:
+            is_reused = connection.sock is not None
             try:
                 connection.request("POST", target, request.body.encode(), headers)
                 response = connection.getresponse()
@@ -65,6 +68,8 @@ class HttpEndpoint:
             except (OSError, http.client.HTTPException) as error:
                 # Once closed, the connection opens afresh for the next request.
                 connection.close()
+                if may_reopen and is_reused and isinstance(error, _CLOSED_BY_SERVER):
+                    return post(request, may_reopen=False)
                 raise ConnectionError(type(error).__name__) from error
             return response.status
 

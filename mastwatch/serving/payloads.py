@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.operators.sequences import Sequences, position
@@ -18,6 +13,12 @@ from mastwatch.serving.feeds import feed_record
 from mastwatch.session import materialize
 
 BATCH_ROWS = 10
+PACKED_SCHEMA = "sender_no int, payload_no bigint, row_count int, body string"
+
+# No record holds a bare line feed, so a packed body can be cut into its records again without parsing it.
+_RECORD_SEPARATOR = ",\n"
+# Spark's row ids are a partition's number followed by this many bits that count its rows.
+_ROW_BITS = 33
 
 
 def single_row_requests(rows: DataFrame, feed: Layout, keep: Sequence[str] = ()) -> DataFrame:
@@ -26,17 +27,31 @@ def single_row_requests(rows: DataFrame, feed: Layout, keep: Sequence[str] = ())
     return rows.select(*keep, F.lit(1).alias("row_count"), body.alias("body"))
 
 
-def packed_requests(rows: DataFrame, feed: Layout, size: int = BATCH_ROWS) -> DataFrame:
-    """Requests of ``size`` rows in no particular order, packed where the rows lie, without a shuffle.
+def with_request_numbers(rows: DataFrame, size: int = BATCH_ROWS) -> DataFrame:
+    """Deal rows into requests of ``size`` where they lie, without a shuffle.
 
-    Each partition is one sender. ``sender_no`` and ``payload_no`` name a request, and only a sender's last
-    request may be shorter.
+    ``sender_no`` is a row's partition and ``payload_no`` counts that partition's requests from 1, so only its last
+    may be shorter. The numbers follow the order of the rows; store them before using them twice.
     """
     if size < 1:
         raise ValueError("a request holds at least one row")
-    records = rows.select(feed_record(rows, feed).alias("record"))
-    schema = "sender_no int, payload_no bigint, row_count int, body string"
-    return records.mapInArrow(partial(_pack, size=size), schema)
+    payload_no = f"monotonically_increasing_id() % {2**_ROW_BITS} DIV {size} + 1"
+    return rows.withColumns({"sender_no": F.spark_partition_id(), "payload_no": F.expr(payload_no)})
+
+
+def packed_requests(numbered: DataFrame, record: Column) -> DataFrame:
+    """One request for each number that :func:`with_request_numbers` gave out, with the ``record`` of its rows."""
+    records = F.collect_list(record)
+    return numbered.groupBy("sender_no", "payload_no").agg(
+        F.size(records).alias("row_count"),
+        F.concat(F.lit("["), F.array_join(records, _RECORD_SEPARATOR), F.lit("]")).alias("body"),
+    )
+
+
+def packed_records(requests: DataFrame) -> DataFrame:
+    """The ``record`` texts that :func:`packed_requests` put into the given requests."""
+    inside = F.expr("substring(body, 2, length(body) - 2)")
+    return requests.select(F.explode(F.split(inside, _RECORD_SEPARATOR)).alias("record"))
 
 
 def ordered_requests(readings: DataFrame, feed: Layout, size: int = BATCH_ROWS) -> DataFrame:
@@ -62,32 +77,3 @@ def ordered_requests(readings: DataFrame, feed: Layout, size: int = BATCH_ROWS)
             last["received_at"].alias("received_at"),
         )
     )
-
-
-def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    sender, packed = TaskContext.get().partitionId(), 0
-    for records in _in_multiples(batches, size):
-        bounds = np.append(np.arange(0, len(records), size), len(records)).astype(np.int32)
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, records), ",")
-        yield pa.record_batch(
-            {
-                "sender_no": np.full(len(joined), sender, np.int32),
-                "payload_no": np.arange(len(joined)) + packed + 1,
-                "row_count": np.diff(bounds),
-                "body": pc.binary_join_element_wise("[", joined, "]", ""),
-            }
-        )
-        packed += len(joined)
-
-
-def _in_multiples(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Array]:
-    """The records in runs whose length is a multiple of ``size``, and at the end whatever is left."""
-    waiting = pa.array([], pa.string())
-    for batch in batches:
-        waiting = pa.concat_arrays([waiting, batch["record"].cast(pa.string())])
-        whole = len(waiting) - len(waiting) % size
-        if whole:
-            yield waiting[:whole]
-            waiting = waiting[whole:]
-    if len(waiting):
-        yield waiting

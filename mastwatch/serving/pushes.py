@@ -1,19 +1,21 @@
-"""The push jobs. Each reads stored tables by name, or a stream, and returns or stores its receipts."""
+"""The push jobs. Each reads catalog tables by name, or a stream, and sends what is not yet delivered."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mastwatch.catalog import FROM_SILVER
 from mastwatch.functions.health import means, reading_count
 from mastwatch.operators import star
+from mastwatch.schemas import Layout
 from mastwatch.serving import feeds, payloads
-from mastwatch.serving.delivery import NO_RETRY, RETRY_ON_RATE_LIMIT, Dashboard, RetryPolicy, receipts_name
+from mastwatch.serving.delivery import NO_RETRY, RETRY_ON_RATE_LIMIT, SENDERS, Dashboard, RetryPolicy, receipts_name
 from mastwatch.serving.endpoints import Endpoint
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming.runtime import StreamingJob
-from mastwatch.streaming.sinks import each_batch
+from mastwatch.streaming.sinks import MicroBatch, each_batch
 
 _LIVE_CUSTOMERS = "live_customer"
 # Where a table has these columns, they tie a receipt to its row.
@@ -21,13 +23,22 @@ _ROW_IDENTITY = ("reading_id", "message_id", "received_at")
 
 
 def push_table(
-    warehouse: Warehouse, table: str, endpoint: Endpoint, retry: RetryPolicy = NO_RETRY, senders: int | None = None
+    warehouse: Warehouse,
+    table: str,
+    endpoint: Endpoint,
+    retry: RetryPolicy = NO_RETRY,
+    senders: int = SENDERS,
+    feed: Layout | None = None,
 ) -> DataFrame:
-    """Send each row of the geo table, a dimension or the fact as a request of its own."""
-    dashboard = Dashboard(table, endpoint, warehouse, retry, senders)
-    rows = dashboard.spread(warehouse.read(table))
+    """Send each row of a table as a request of its own, and return the receipts.
+
+    The geo table, the dimensions and the fact have a feed of their own. Any other catalog table, such as
+    ``sales.devices``, needs the ``feed`` that says which of its columns to send.
+    """
+    rows = warehouse.read(table)
     keep = [column for column in _ROW_IDENTITY if column in rows.columns]
-    return dashboard.send(payloads.single_row_requests(rows, feeds.TABLE_FEEDS[table], keep))
+    requests = payloads.single_row_requests(rows, feed or feeds.TABLE_FEEDS[table], keep)
+    return Dashboard(table, endpoint, warehouse, retry, senders).send(requests)
 
 
 def push_composite(
@@ -35,12 +46,11 @@ def push_composite(
     endpoint: Endpoint,
     batch_rows: int = payloads.BATCH_ROWS,
     retry: RetryPolicy = RETRY_ON_RATE_LIMIT,
-    senders: int | None = None,
+    senders: int = SENDERS,
 ) -> DataFrame:
     """Join the four stored star tables and send the result in batches."""
-    dashboard = Dashboard("composite", endpoint, warehouse, retry, senders)
-    rows = dashboard.spread(star.composite({name: warehouse.read(name) for name in star.STAR_TABLES}))
-    return dashboard.send(payloads.packed_requests(rows, feeds.COMPOSITE_FEED, batch_rows))
+    rows = star.composite({name: warehouse.read(name) for name in star.STAR_TABLES})
+    return Dashboard("composite", endpoint, warehouse, retry, senders).send_rows(rows, feeds.COMPOSITE_FEED, batch_rows)
 
 
 def push_heatmap_batches(
@@ -48,11 +58,11 @@ def push_heatmap_batches(
     warehouse: Warehouse,
     endpoint: Endpoint,
     retry: RetryPolicy = RETRY_ON_RATE_LIMIT,
-    senders: int | None = None,
+    senders: int = SENDERS,
 ) -> DataFrame:
-    """Send the geo readings in numbered batches. A later call sends only what is still undelivered."""
+    """Send the geo readings in numbered batches. A batch whose rows have changed counts as a new one."""
     dashboard = Dashboard("heatmap_batch", endpoint, warehouse, retry, senders)
-    return dashboard.send_undelivered(payloads.ordered_requests(geo, feeds.HEATMAP_FEED))
+    return dashboard.send(payloads.ordered_requests(geo, feeds.HEATMAP_FEED))
 
 
 def live_customer_job(
@@ -60,19 +70,16 @@ def live_customer_job(
     warehouse: Warehouse,
     endpoint: Endpoint,
     retry: RetryPolicy = RETRY_ON_RATE_LIMIT,
-    senders: int | None = None,
+    senders: int = SENDERS,
 ) -> StreamingJob:
     """After each micro-batch, send the all-time figures of the customers who have readings in it."""
     dashboard = Dashboard(_LIVE_CUSTOMERS, endpoint, warehouse, retry, senders, upstream=FROM_SILVER)
     figures = silver.groupBy("customer_id").agg(reading_count(), *means("signal_strength", "call_drop_rate"))
 
-    def requests(changed: DataFrame) -> DataFrame:
-        return payloads.packed_requests(dashboard.spread(changed), feeds.LIVE_CUSTOMER_FEED)
-
-    def write(changed: DataFrame, batch: str) -> None:
-        dashboard.send(requests(changed), run=batch)
+    def write(changed: DataFrame, batch: MicroBatch) -> None:
+        dashboard.send_rows(changed, feeds.LIVE_CUSTOMER_FEED, payloads.BATCH_ROWS, all_new=not batch.is_replay)
 
-    receipts = dashboard.receipt_table(requests(figures))
+    receipts = dashboard.receipt_table(StructType.fromDDL(payloads.PACKED_SCHEMA))
     return StreamingJob(warehouse.spark, [each_batch(figures, receipts, write, "update")])
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +19,9 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# For each application, the steps that undo what this process has put into scratch space.
+_RELEASES: dict[str, list[Callable[[], object]]] = defaultdict(list)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the library's jobs. Any other session works too."""
@@ -52,6 +56,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
+    folder = _new_folder(spark, purpose)
+    on_release(spark, lambda: _remove_own(spark, folder))
+    return folder
+
+
+def on_release(spark: SparkSession, step: Callable[[], object]) -> None:
+    """Have :func:`release_scratch` take a step. Later steps are taken first."""
+    _RELEASES[spark.sparkContext.applicationId].append(step)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch data that this process has made for the application, and nothing else.
+
+    Call it once results are written: DataFrames that the library has returned may read from that data.
+    """
+    steps = _RELEASES[spark.sparkContext.applicationId]
+    while steps:
+        steps.pop()()
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`_new_folder` named."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
@@ -63,7 +94,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, so that reuse survives the loss of executors."""
-    folder = scratch_folder(rows.sparkSession, "rows")
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
+
+
+@contextmanager
+def temporarily_stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the length of a block."""
+    folder = _new_folder(rows.sparkSession, "rows")
+    try:
+        yield _store(rows, folder, partition_by)
+    finally:
+        _remove_own(rows.sparkSession, folder)
+
+
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

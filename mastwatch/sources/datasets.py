@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastwatch import schemas
+from mastwatch.session import scratch_folder
 from mastwatch.sources.filesystem import FileSystem
 
 # A long backlog is read in micro-batches of at most this size, so that progress is saved along the way.
 MAX_BATCH_BYTES = 2**40
+# By default Spark passes over files that are a week older than the newest it has seen, such as a restored archive.
+_ANY_FILE_AGE = "365000d"
 
 DATASET_SCHEMAS = {
     "telemetry_readings": schemas.TELEMETRY_READING_SCHEMA,
@@ -20,6 +25,7 @@ DATASET_SCHEMAS = {
     "legacy_messages": schemas.MESSAGE_SCHEMA,
     "geo_messages": schemas.MESSAGE_SCHEMA,
     "endpoint_replies": schemas.ENDPOINT_REPLY_SCHEMA,
+    "ingest_sessions": schemas.INGEST_SESSION_SCHEMA,
 }
 
 
@@ -33,24 +39,46 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASET_SCHEMAS[name]).parquet(dataset_path(data_dir, name))
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
-) -> DataFrame:
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset as a stream: its present files, then any that are added."""
-    return stream_parquet(spark, dataset_path(data_dir, name), DATASET_SCHEMAS[name], max_batch_bytes)
+    return stream_parquet(spark, dataset_path(data_dir, name), DATASET_SCHEMAS[name])
+
+
+def file_stream_options(max_batch_bytes: int | None) -> dict[str, str | int]:
+    """Options that read every file, however old. Without a limit, all that is waiting forms one micro-batch."""
+    return {"maxFileAge": _ANY_FILE_AGE} | ({} if max_batch_bytes is None else {"maxBytesPerTrigger": max_batch_bytes})
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: str | StructType, max_batch_bytes: int | None = MAX_BATCH_BYTES, **options
 ) -> DataFrame:
-    """A Parquet file or folder as a stream. ``options`` are those of Spark's file source.
-
-    Without ``max_batch_bytes``, everything that is waiting forms one micro-batch.
-    """
+    """A Parquet file or folder as a stream. ``options`` are those of Spark's file source."""
     if FileSystem(spark, path).is_file(path):
         # The file source accepts folders and patterns only, so name the file by a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    if max_batch_bytes is not None:
-        options["maxBytesPerTrigger"] = max_batch_bytes
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**file_stream_options(max_batch_bytes), **options).parquet(path)
+
+
+def replay_by_arrival(rows: DataFrame, slices: int) -> Iterator[DataFrame]:
+    """Feed unordered rows to a stream in about equal slices of ``received_at``, earliest first.
+
+    Each step lets one more slice arrive and yields the stream, so a job that is drained at every step gets
+    micro-batches of bounded size that follow the order of arrival. The rows are copied once.
+    """
+    spark, arrival, slice_no = rows.sparkSession, F.unix_micros("received_at"), F.lit(0)
+    if slices > 1:
+        cuts = rows.agg(F.percentile_approx(arrival, [cut / slices for cut in range(1, slices)])).first()[0]
+        slice_no = F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut < arrival))
+    folder = scratch_folder(spark, "replay")
+    rows.withColumn("slice", F.format_string("%09d", slice_no)).write.partitionBy("slice").parquet(f"{folder}/waiting")
+
+    files = FileSystem(spark, folder)
+    files.make_folder(f"{folder}/arrived")
+    stream = stream_parquet(spark, f"{folder}/arrived", rows.schema, None, recursiveFileLookup=True)
+    waiting = files.names(f"{folder}/waiting")
+    for name in waiting:
+        files.publish(f"{folder}/waiting/{name}", f"{folder}/arrived/{name}")
+        yield stream
+    if not waiting:
+        yield stream

@@ -22,6 +22,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
@@ -39,7 +43,7 @@ class FileSystem:
         paths = self._java.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path(folder)))
         # Joined in the JVM as "{path,path}", so that a long listing costs one call and not one per entry.
         listing = self._java.commons.lang3.ArrayUtils.toString(paths)[1:-1]
-        parent = self._files.makeQualified(self._path(folder)).toString().rstrip("/")
+        parent = self.qualified(folder).rstrip("/")
         names = f",{listing}".split(f",{parent}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

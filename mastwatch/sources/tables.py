@@ -1,189 +1,123 @@
-"""Parquet tables that take each batch of rows exactly once.
+"""Writing to a table of Spark's session catalog: appends, overwrites and upserts.
 
-A batch is written out of sight and then renamed to ``batch=<name>``. Readers therefore never see half a
-batch, and a batch that is offered again after a failure is recognised by its name. Like Spark's own
-streaming checkpoints this needs a file system with atomic renames. No file is changed or removed.
+An upsert rewrites the partitions that hold its keys, by dynamic partition overwrite. Plain SQL therefore always
+finds each key's current rows and nothing else, and the table has no more folders than partitions.
 """
 
 from __future__ import annotations
 
-import logging
 import re
-import uuid
-from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from mastwatch.sources.datasets import MAX_BATCH_BYTES, stream_parquet
+from mastwatch.session import small_table, temporarily_stored
 from mastwatch.sources.filesystem import FileSystem
 
-DELETED = "is_deleted"
-
-_BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
-# At most this many eight-byte key hashes are broadcast to look up stored rows.
-_BROADCAST_KEYS = 2_000_000
-_FOLDERS_PER_SIZE_CHECK = 16
-
-log = logging.getLogger(__name__)
+# The partition column of a table that is partitioned by a hash of its keys. Its name ends in the number of buckets.
+BUCKET_OF = "bucket_of_"
+# Columns in which a row notes what has been merged into it, so that nothing is merged twice.
+LAST_BATCH, MERGED_LOADS = "last_batch", "merged_loads"
+BOOKKEEPING = re.compile(rf"{BUCKET_OF}\d+|{LAST_BATCH}|{MERGED_LOADS}")
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table is for. With ``keys`` it holds one row per key; without, it only grows.
+    """What a table is for. Its ``tier`` is stored as the table property ``quality``.
 
-    Resetting one of the ``upstream`` tables resets this one too.
+    A table with ``keys`` takes upserts. It is partitioned by ``partition_by``, which must then be among the keys,
+    or else by a hash of ``bucket_by``, by default of all keys. Resetting one of the ``upstream`` tables resets
+    this one too.
     """
 
     name: str
-    tier: str
+    tier: str | None
     comment: str
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
     upstream: tuple[str, ...] = ()
 
 
-class Table(ABC):
-    """A table's rows under ``path``, and the saved ``progress`` of the streams that write them."""
-
-    def __init__(self, spark: SparkSession, spec: TableSpec, schema: StructType, path: str, progress: str):
-        self.spark = spark
-        self.spec = spec
-        self.schema = schema
-        self.path = path
-        self.progress = progress
-        self._files = FileSystem(spark, path)
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The table as it is now. Rows written before a column was added read null there."""
-
-    @abstractmethod
-    def has_batch(self, batch: str) -> bool:
-        """Whether the batch of this name is already stored."""
-
-    def _publish(self, rows: DataFrame, batch: str, prefix: str = "") -> None:
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"a batch name may hold only letters, digits, '-' and '_': {batch!r}")
-        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.spec.partition_by).parquet(draft)
-        self._files.publish(draft, f"{self.path}/batch={prefix}{batch}")
-        log.info("stored batch %s of table %s", batch, self.spec.name)
-
-
-class AppendTable(Table):
-    """A table that only grows, written either by Spark's file sink or by :meth:`append`."""
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows of one appended batch."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch}")
-
-    def stream(self, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
-        """The table's rows from its start, then each new batch, without the partition columns."""
-        stored = StructType([field for field in self.schema if field.name not in self.spec.partition_by])
-        return stream_parquet(self.spark, self.path, stored, max_batch_bytes, recursiveFileLookup=True)
-
-    def has_batch(self, batch: str) -> bool:
-        return self._files.exists(f"{self.path}/batch={batch}")
-
-    def sink_path(self) -> str:
-        """The folder to give to Spark's file sink, whose readers see only the files that it wrote itself."""
-        if any(name.startswith("batch=") for name in self._files.names(self.path)):
-            raise ValueError(f"{self.spec.name} holds appended batches, which a file sink would hide")
-        return self.path
+@dataclass(frozen=True)
+class Table:
+    """A table under its full ``name``, with the saved ``progress`` of the streams that write it."""
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add ``rows`` under a name. A name that is already stored changes nothing."""
-        if self._files.exists(f"{self.path}/_spark_metadata"):
+    spark: SparkSession
+    spec: TableSpec
+    name: str
+    table_format: str
+    path: str
+    progress: str
+    buckets: int | None
+
+    def refresh(self) -> None:
+        """Let the session see the files that were written since it last read the table."""
+        self.spark.catalog.refreshTable(self.name)
+
+    def stored(self) -> DataFrame:
+        """All rows, with any bookkeeping columns."""
+        return self.spark.table(self.name)
+
+    def is_blank(self) -> bool:
+        """Whether no file has been written yet."""
+        return not FileSystem(self.spark, self.path).names(self.path)
+
+    def has_file_sink(self) -> bool:
+        """Whether Spark's streaming file sink writes the table. Readers then see only the files of that sink."""
+        return FileSystem(self.spark, self.path).exists(f"{self.path}/_spark_metadata")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. Columns are matched by name, and those that they lack are null."""
+        if self.has_file_sink():
             raise ValueError(f"{self.spec.name} belongs to a file sink, whose readers would miss these rows")
-        if not self.has_batch(batch):
-            self._publish(rows, batch)
-
-
-class KeyedTable(Table):
-    """A table with one row per key and a single writer.
-
-    Parquet cannot update in place, so a batch stores only the rows that it changes and a read keeps the
-    newest version of each key. An update thus costs as much as its changes, not as much as the table.
-    Folders are named ``batch=<sequence>.<changes or snapshot>.<name>``.
-    """
+        self._insert(self._with_bucket(rows), overwrite=False)
 
-    def read(self) -> DataFrame:
-        folders = self._live_folders()
-        return self._newest(self._versions(folders), folders)
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into, or the whole table if it has none."""
+        self._insert(self._with_bucket(rows), overwrite=True)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with ``wanted`` in its columns, all of which must be keys.
-
-        Keys are compared by hash, which treats nulls as equal and may let in a few other rows.
-        """
-        if not set(wanted.columns) <= set(self.spec.keys):
-            raise ValueError(f"{self.spec.name} can be looked up only by {self.spec.keys}")
-        folders = self._live_folders()
-        versions = self._versions(folders)
-        if folders:
-            key_hash = F.xxhash64(*wanted.columns)
-            hashes = wanted.select(key_hash.alias("key_hash"))
-            if wanted.count() <= _BROADCAST_KEYS:
-                hashes = F.broadcast(hashes)
-            versions = versions.join(hashes, key_hash == F.col("key_hash"), "left_semi")
-        return self._newest(versions, folders)
-
-    def has_batch(self, batch: str) -> bool:
-        return any(folder.endswith(f".{batch}") for folder in self._files.names(self.path))
-
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Insert or replace rows, at most one per key. Rows with ``is_deleted`` true remove their key."""
-        self._add(rows, "changes", batch)
-        if self._is_worth_compacting():
-            self.compact()
-
-    def replace(self, rows: DataFrame, batch: str) -> None:
-        """Make ``rows`` the whole table."""
-        self._add(rows, "snapshot", batch)
-
-    def compact(self) -> None:
-        """Fold the changes into one snapshot, after which a read needs no shuffle."""
-        if len(self._live_folders()) > 1:
-            self.replace(self.read(), f"compacted-{uuid.uuid4().hex}")
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that no new read uses, whose files a retention policy may expire."""
-        live = set(self._live_folders())
-        return [f"{self.path}/{folder}" for folder in self._files.names(self.path) if folder not in live]
-
-    def _add(self, rows: DataFrame, kind: str, batch: str) -> None:
-        if self.has_batch(batch):
+        """The stored rows that have the keys of ``wanted``, read only from their partitions. Nulls are equal."""
+        stored = self.stored() if self.is_blank() else self._join_on_keys(wanted, "semi")
+        return stored.drop(f"{BUCKET_OF}{self.buckets}")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of their keys. Doing so again changes nothing."""
+        if self.is_blank():
+            self.overwrite(rows)
             return
-        folders = self._files.names(self.path)
-        sequence = int(re.split("[=.]", folders[-1])[1]) + 1 if folders else 1
-        self._publish(rows, batch, prefix=f"{sequence:010d}.{kind}.")
-
-    def _is_worth_compacting(self) -> bool:
-        """Rewrite only once the changes outweigh the rest, which keeps the total cost linear."""
-        folders = self._live_folders()
-        if len(folders) % _FOLDERS_PER_SIZE_CHECK:
-            return False
-        oldest, *newer = (self._files.size(f"{self.path}/{folder}") for folder in folders)
-        return sum(newer) >= oldest
-
-    def _live_folders(self) -> list[str]:
-        folders = self._files.names(self.path)
-        snapshots = [index for index, folder in enumerate(folders) if ".snapshot." in folder]
-        return folders[max(snapshots, default=0) :]
-
-    def _versions(self, folders: list[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(DELETED, "boolean").add("batch", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _newest(self, versions: DataFrame, folders: list[str]) -> DataFrame:
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(*self.spec.keys).orderBy(F.desc("batch"))
-            versions = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return versions.where(~F.col(DELETED).eqNullSafe(True)).select(*self.schema.names)
+        with temporarily_stored(rows) as changes:
+            others = self._join_on_keys(changes, "anti")
+            self._insert(others.unionByName(self._with_bucket(changes), allowMissingColumns=True), overwrite=True)
+
+    @property
+    def _partitions(self) -> tuple[str, ...]:
+        return (f"{BUCKET_OF}{self.buckets}",) if self.buckets else self.spec.partition_by
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self.buckets:
+            return rows
+        key_hash = F.xxhash64(*(self.spec.bucket_by or self.spec.keys))
+        return rows.withColumn(self._partitions[0], F.pmod(key_hash, self.buckets).cast("int"))
+
+    def _join_on_keys(self, rows: DataFrame, how: str) -> DataFrame:
+        """Filter the partitions that ``rows`` touch by the keys of ``rows``."""
+        touched = self._with_bucket(rows).agg(*map(F.collect_set, self._partitions)).first()
+        stored = self.stored()
+        for column, values in zip(self._partitions, touched, strict=True):
+            stored = stored.where(F.col(column).isin(values) | F.col(column).isNull())
+        return stored.join(rows.select(self._key().alias("wanted_key")), self._key() == F.col("wanted_key"), how)
+
+    def _key(self) -> Column:
+        return F.struct(*self.spec.keys)
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        # A micro-batch belongs to a copy of the session. Writing from the table's own lets that one see the result.
+        no_rows = small_table(self.spark, [], self.stored().schema)
+        in_table_order = no_rows.unionByName(rows, allowMissingColumns=True)
+        if self.spec.keys:
+            # Few files for each partition, yet several tasks for a large one.
+            in_table_order = in_table_order.hint("rebalance", *self._partitions)
+        in_table_order.write.insertInto(self.name, overwrite)

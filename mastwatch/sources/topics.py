@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from enum import StrEnum
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.schemas import MESSAGE_SCHEMA
@@ -21,6 +21,7 @@ from mastwatch.sources.filesystem import FileSystem
 
 # A message id is the partition number followed by this many bits of offset.
 _OFFSET_BITS = 48
+MAX_SESSIONS = 10_000
 
 
 class Start(StrEnum):
@@ -100,13 +101,14 @@ class EventHub:
 class FolderTopic:
     """A topic archived as Parquet files of messages, to which more files may be added.
 
-    A file that is gone before its micro-batch begins is passed over; one that expires during the batch fails
-    it unless ``skip_expiring``.
+    Starting at the latest position leaves the files of that moment unread, and any that are older. A file that
+    is gone before its micro-batch begins is passed over; one that expires during the batch fails it unless
+    ``skip_expiring``.
     """
 
     path: str
     start: Start = Start.EARLIEST
-    skip_expiring: bool = True
+    skip_expiring: bool = False
     max_batch_bytes: int | None = MAX_BATCH_BYTES
 
     def stream(self, spark: SparkSession, progress: str) -> DataFrame:
@@ -115,19 +117,50 @@ class FolderTopic:
         )
         if Start(self.start) is Start.EARLIEST:
             return messages
-        ends = F.from_json(F.lit(json.dumps(self._attach(spark, progress))), "map<string, bigint>")
-        is_backlog = F.col("offset_no") <= F.try_element_at(ends, F.col("partition_no").cast("string"))
-        return messages.where(~is_backlog.eqNullSafe(True))
+        # Spark applies a condition on file metadata to its list of files, so the backlog is never opened.
+        backlog_ends = F.timestamp_micros(F.lit(self._attach(spark, progress)))
+        return messages.where(F.col("_metadata.file_modification_time") > backlog_ends)
 
     def publish(self, messages: DataFrame) -> None:
         """Add messages to the folder. Envelope columns that they lack are read back as null."""
         messages.write.mode("append").parquet(self.path)
 
-    def _attach(self, spark: SparkSession, progress: str) -> dict[str, int]:
-        """The last offset of each partition at the moment when the job first attached."""
+    def _attach(self, spark: SparkSession, progress: str) -> int:
+        """The time, in epoch microseconds, of the newest file at the moment when the job first attached."""
         files, bookmark = FileSystem(spark, progress), f"{progress}/attached-at.json"
         if not files.exists(bookmark):
-            backlog = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
-            ends = backlog.groupBy("partition_no").agg(F.max("offset_no"))
-            files.write_json(bookmark, dict(ends.collect()))
+            listing = spark.read.format("binaryFile").load(self.path)
+            files.write_json(bookmark, listing.agg(F.unix_micros(F.max("modificationTime"))).first()[0] or 0)
         return files.read_json(bookmark)
+
+
+@dataclass(frozen=True)
+class RecordedSessions:
+    """A topic's ``archive`` as a live ingest saw it, given a log of when that ingest was connected.
+
+    The ingest attached at the latest position when its first session began. Each later session caught up on what
+    the broker still held, that is, on nothing older than its ``retention_seconds``. Landing this topic therefore
+    rebuilds the live table, without the backlog and without the messages that expired unread.
+    """
+
+    archive: Topic
+    sessions: DataFrame
+
+    def stream(self, spark: SparkSession, progress: str) -> DataFrame:
+        return self.archive.stream(spark, progress).where(self._was_received())
+
+    def _was_received(self) -> Column:
+        times = (F.unix_micros("connected_at"), F.unix_micros("disconnected_at"), "retention_seconds")
+        sessions = self.sessions.select(*times).take(MAX_SESSIONS + 1)
+        if len(sessions) > MAX_SESSIONS:
+            raise ValueError(f"a topic may have at most {MAX_SESSIONS} recorded sessions")
+        if not sessions:
+            return F.lit(False)
+        attached, arrival = min(start for start, _, _ in sessions), F.unix_micros("received_at")
+        spans = [
+            [attached if retention is None else start - retention * 1_000_000, 2**63 - 1 if end is None else end]
+            for start, end, retention in sessions
+        ]
+        # The first condition reaches the scan, which then skips the row groups of the backlog.
+        is_live = F.col("received_at") >= F.timestamp_micros(F.lit(attached))
+        return is_live & F.exists(F.lit(spans), lambda span: (span[0] <= arrival) & (arrival < span[1]))

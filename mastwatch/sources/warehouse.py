@@ -1,126 +1,238 @@
-"""A folder of named tables, each with a tier, a comment and a schema that may gain columns."""
+"""A database of Spark's session catalog, whose tables the jobs create, widen, read and reset by name."""
 
 from __future__ import annotations
 
+import json
 import logging
-from dataclasses import asdict
+import re
+import uuid
+from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mastwatch.session import scratch_folder, small_table
-from mastwatch.sources.datasets import MAX_BATCH_BYTES
+from mastwatch.session import on_release, scratch_folder, small_table
+from mastwatch.sources.datasets import MAX_BATCH_BYTES, file_stream_options
 from mastwatch.sources.filesystem import FileSystem
-from mastwatch.sources.tables import AppendTable, KeyedTable, TableSpec
+from mastwatch.sources.tables import BOOKKEEPING, BUCKET_OF, Table, TableSpec
+
+_GENERATION = re.compile(r"generation-(\d+)\.([\w.]+)")
+_LISTED_PROPERTIES = ("keys", "bucket_by", "upstream")
 
 log = logging.getLogger(__name__)
 
 
+@dataclass
 class Warehouse:
-    """Tables under ``tables_root`` and the progress of their streams under ``progress_root``.
+    """The tables of ``database``, with their files under ``tables_root`` and their streams' ``progress_root``.
+
+    New tables get ``table_format``, which may be any that the session can write, and keyed ones ``key_buckets``
+    partitions, by default one for each core. Without a name, the database is named after its folder.
 
-    A table's rows and its progress both lie in folders named after its *generation*. Raising that one
-    number resets the two together, so they cannot disagree.
+    A table's rows and its progress both lie in folders named after its *generation*. Raising that one number
+    resets the two together, so they cannot disagree. Where the catalog has forgotten a table, as Spark's default
+    one does when a session ends, it is registered again from its files; its job then restores its description.
     """
 
-    def __init__(self, spark: SparkSession, tables_root: str, progress_root: str) -> None:
-        self.spark = spark
-        self.tables_root = tables_root.rstrip("/")
-        self.progress_root = progress_root.rstrip("/")
-        self._files = FileSystem(spark, tables_root)
+    spark: SparkSession
+    tables_root: str
+    progress_root: str
+    database: str | None = None
+    table_format: str = "parquet"
+    key_buckets: int | None = None
+
+    def __post_init__(self) -> None:
+        self.tables_root, self.progress_root = self.tables_root.rstrip("/"), self.progress_root.rstrip("/")
+        self._files = FileSystem(self.spark, self.tables_root)
+        location = self._files.qualified(self.tables_root)
+        self.database = self.database or f"mastwatch_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex[:12]}"
+        # Dropping a database deletes its folder, so that folder must not hold the tables' files.
+        own_folder = _literal(f"{location}/managed.db")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)} LOCATION {own_folder}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the session's shared scratch space."""
+        """A new, empty warehouse in the session's shared scratch space, which is released along with it."""
         root = scratch_folder(spark, "warehouse")
-        return cls(spark, f"{root}/tables", f"{root}/progress")
+        warehouse = cls(spark, f"{root}/tables", f"{root}/progress")
+        on_release(spark, lambda: spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database} CASCADE"))
+        return warehouse
+
+    def with_format(self, table_format: str) -> Warehouse:
+        """The same warehouse, creating its new tables in another format."""
+        return replace(self, table_format=table_format)
+
+    def full_name(self, name: str) -> str:
+        """A table's name for ``spark.table`` and SQL. A name with a dot already is that of any catalog table."""
+        return name if "." in name else f"{_quoted(self.database)}.{_quoted(name)}"
 
-    def define(self, spec: TableSpec, schema: StructType) -> AppendTable | KeyedTable:
+    def define(self, spec: TableSpec, schema: StructType) -> Table:
         """Create a table, or add to an existing one the columns of ``schema`` that it lacks."""
         if not self.has_table(spec.name):
-            return self._save(spec, schema.toNullable(), generation=1)
-        stored_spec, stored_schema, generation = self._load(spec.name)
-        if (spec.keys, spec.partition_by) != (stored_spec.keys, stored_spec.partition_by):
-            raise ValueError(f"{spec.name} exists with other keys or partitions")
-        widened = _widen(spec.name, stored_schema, schema.toNullable())
-        if (spec, widened) == (stored_spec, stored_schema):
-            return self._open(spec, widened, generation)
-        return self._save(spec, widened, generation)
+            return self._create(spec, schema.toNullable(), self._latest_generation(spec.name))
+        table = self.table(spec.name)
+        if table.spec.partition_by != spec.partition_by:
+            if not table.is_blank() or self._files.exists(table.progress):
+                raise ValueError(f"{spec.name} exists with other partitions")
+            self.spark.sql(f"DROP TABLE {table.name}")
+            return self._create(spec, schema.toNullable(), self._latest_generation(spec.name))
+        for listed in _LISTED_PROPERTIES:
+            if getattr(table.spec, listed) not in ((), getattr(spec, listed)):
+                raise ValueError(f"{spec.name} exists with other {listed}")
+        if new_columns := _new_columns(spec.name, table.stored().schema, schema.toNullable()):
+            self.spark.sql(f"ALTER TABLE {table.name} ADD COLUMNS ({new_columns.toDDL()})")
+        if table.spec != spec:
+            self.spark.sql(f"ALTER TABLE {table.name} SET {_properties(spec)}")
+            self.spark.sql(f"COMMENT ON TABLE {table.name} IS {_literal(spec.comment)}")
+        return replace(table, spec=spec)
 
     def has_table(self, name: str) -> bool:
-        """Whether the table has been defined, with or without rows."""
-        return bool(self._files.names(self._definitions(name)))
+        """Whether there is a table of this name, with or without rows."""
+        return self.spark.catalog.tableExists(self.full_name(name)) or self._register_files(name)
 
     def table_names(self) -> list[str]:
         """The names of all tables, sorted."""
-        return [name for name in self._files.names(self.tables_root) if self.has_table(name)]
-
-    def table(self, name: str) -> AppendTable | KeyedTable:
-        """The current generation of a table. Raises ``LookupError`` if there is none."""
-        return self._open(*self._load(name))
+        listed = self.spark.sql(f"SHOW TABLES IN {_quoted(self.database)}").collect()
+        known = {table.tableName for table in listed if not table.isTemporary}
+        return sorted(known.union(filter(self._register_files, set(self._files.names(self.tables_root)) - known)))
+
+    def table(self, name: str) -> Table:
+        """One of the warehouse's own tables, for writing. Tables that others made are only ever read."""
+        details = self._details(name)
+        generation = details.get("location", "").rsplit("/", 1)[-1]
+        if generation not in self._generations(name):
+            raise ValueError(f"{name} was not created in {self.tables_root}, so it is not written to")
+        properties, partitions = details.get("table_properties", {}), tuple(details.get("partition_columns", ()))
+        buckets = next((int(each.removeprefix(BUCKET_OF)) for each in partitions if each.startswith(BUCKET_OF)), None)
+        spec = TableSpec(
+            name,
+            properties.get("quality"),
+            details.get("comment", ""),
+            partition_by=() if buckets else partitions,
+            **{listed: tuple(properties.get(listed, "").split()) for listed in _LISTED_PROPERTIES},
+        )
+        return self._open(spec, generation, buckets)
+
+    def progress(self, name: str) -> str:
+        """The folder for the progress of a table's streams, also before the table is defined."""
+        if self.has_table(name):
+            return self.table(name).progress
+        return f"{self.progress_root}/{name}/{self._latest_generation(name)}"
 
     def read(self, name: str) -> DataFrame:
-        """A snapshot of a table."""
-        return self.table(name).read()
+        """A table as it is now, without bookkeeping columns. Rows from before a column was added read null there."""
+        self.spark.catalog.refreshTable(self._existing(name))
+        rows = self.spark.table(self.full_name(name))
+        return rows.drop(*filter(BOOKKEEPING.fullmatch, rows.columns))
 
     def stream(self, name: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
-        """A growing table as a stream."""
-        table = self.table(name)
-        if not isinstance(table, AppendTable):
+        """A growing table as a stream: its present rows, then each addition."""
+        if self._details(name).get("table_properties", {}).get("keys"):
             raise ValueError(f"{name} revises its rows, so it cannot be read as a stream")
-        return table.stream(max_batch_bytes)
+        return self.spark.readStream.options(**file_stream_options(max_batch_bytes)).table(self.full_name(name))
 
     def reset(self, name: str) -> None:
-        """Empty a table and forget its progress, and first do so for every table that is fed from it.
+        """Empty a table and forget its progress, and first do so for every table that the catalog has as fed from it.
 
         The old generation's files stay where they are, for readers that still use them.
         """
-        spec, schema, generation = self._load(name)
+        table = self.table(name)
         for other in self.table_names():
-            if name in self.table(other).spec.upstream:
+            if name in self._details(other).get("table_properties", {}).get("upstream", "").split():
                 self.reset(other)
-        self._save(spec, schema, generation + 1)
-        log.info("reset table %s; its generation %d is no longer used", name, generation)
+        schema = table.stored().drop(f"{BUCKET_OF}{table.buckets}").schema
+        number = int(_GENERATION.fullmatch(self._latest_generation(name))[1]) + 1
+        generation = f"generation-{number:06d}.{table.table_format}"
+        # The new folder comes first, so that the old files are not registered again if this is interrupted.
+        self._files.make_folder(f"{self.tables_root}/{name}/{generation}")
+        self.spark.sql(f"DROP TABLE {table.name}")
+        self._create(table.spec, schema, generation)
+        log.info("reset table %s; %s is no longer used", name, table.path)
 
     def describe(self) -> DataFrame:
-        """One row per table: its name, tier, comment and location."""
-        tables = map(self.table, self.table_names())
-        rows = [(table.spec.name, table.spec.tier, table.spec.comment, table.path) for table in tables]
-        return small_table(self.spark, rows, "name string, tier string, comment string, location string")
-
-    def register_views(self) -> None:
-        """Offer a snapshot of every table to ``spark.sql`` under the table's name."""
+        """What the catalog says of each table: its name, format, tier, comment and location."""
+        rows = []
         for name in self.table_names():
-            self.read(name).createOrReplaceTempView(name)
+            details = self._details(name)
+            tier = details.get("table_properties", {}).get("quality")
+            rows.append((name, details.get("provider"), tier, details.get("comment"), details.get("location")))
+        schema = "name string, table_format string, tier string, comment string, location string"
+        return small_table(self.spark, rows, schema)
+
+    def _existing(self, name: str) -> str:
+        if not self.has_table(name):
+            raise LookupError(f"no table {name!r} in the database {self.database}")
+        return self.full_name(name)
+
+    def _details(self, name: str) -> dict:
+        ((description,),) = self.spark.sql(f"DESCRIBE EXTENDED {self._existing(name)} AS JSON").collect()
+        return json.loads(description)
+
+    def _generations(self, name: str) -> list[str]:
+        return list(filter(_GENERATION.fullmatch, self._files.names(f"{self.tables_root}/{name}")))
+
+    def _latest_generation(self, name: str) -> str:
+        return max(self._generations(name), default=f"generation-000001.{self.table_format}")
+
+    def _open(self, spec: TableSpec, generation: str, buckets: int | None) -> Table:
+        path, progress = (f"{root}/{spec.name}/{generation}" for root in (self.tables_root, self.progress_root))
+        table_format = _GENERATION.fullmatch(generation)[2]
+        return Table(self.spark, spec, self.full_name(spec.name), table_format, path, progress, buckets)
+
+    def _create(self, spec: TableSpec, schema: StructType, generation: str) -> Table:
+        buckets, partitions = None, spec.partition_by
+        if spec.keys and not partitions:
+            buckets = self.key_buckets or self.spark.sparkContext.defaultParallelism
+            partitions = (f"{BUCKET_OF}{buckets}",)
+            schema = StructType(list(schema)).add(partitions[0], "integer")
+        table = self._open(spec, generation, buckets)
+        self._files.make_folder(table.path)
+        partitioning = f"PARTITIONED BY ({', '.join(map(_quoted, partitions))})" if partitions else ""
+        self.spark.sql(
+            f"CREATE TABLE {table.name} ({schema.toDDL()}) {self._storage(table)} {partitioning}"
+            f" COMMENT {_literal(spec.comment)} {_properties(spec)}"
+        )
+        return table
 
-    def _definitions(self, name: str) -> str:
-        return f"{self.tables_root}/{name}/definitions"
+    def _register_files(self, name: str) -> bool:
+        """Register a table of an earlier session, letting Spark infer its columns. False if it has no files."""
+        if not self._generations(name):
+            return False
+        table = self._open(TableSpec(name, None, ""), self._latest_generation(name), None)
+        try:
+            self.spark.sql(f"CREATE TABLE {table.name} {self._storage(table)}")
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return False
+        if self._details(name).get("partition_columns"):
+            self.spark.catalog.recoverPartitions(table.name)
+        return True
 
-    def _load(self, name: str) -> tuple[TableSpec, StructType, int]:
-        versions = self._files.names(self._definitions(name))
-        if not versions:
-            raise LookupError(f"no table {name!r} in {self.tables_root}")
-        saved = self._files.read_json(f"{self._definitions(name)}/{versions[-1]}")
-        spec = {key: tuple(item) if isinstance(item, list) else item for key, item in saved["spec"].items()}
-        return TableSpec(**spec), StructType.fromJson(saved["schema"]), saved["generation"]
+    def _storage(self, table: Table) -> str:
+        options = "partitionOverwriteMode 'dynamic', mergeSchema 'true'"
+        return f"USING {table.table_format} OPTIONS ({options}) LOCATION {_literal(self._files.qualified(table.path))}"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def _save(self, spec: TableSpec, schema: StructType, generation: int) -> AppendTable | KeyedTable:
-        table = self._open(spec, schema, generation)
-        self._files.make_folder(table.path)
-        folder = self._definitions(spec.name)
-        definition = {"spec": asdict(spec), "schema": schema.jsonValue(), "generation": generation}
-        self._files.write_json(f"{folder}/{len(self._files.names(folder)) + 1:06d}.json", definition)
-        return table
 
-    def _open(self, spec: TableSpec, schema: StructType, generation: int) -> AppendTable | KeyedTable:
-        folder = f"{spec.name}/generation-{generation}"
-        kind = KeyedTable if spec.keys else AppendTable
-        return kind(self.spark, spec, schema, f"{self.tables_root}/{folder}", f"{self.progress_root}/{folder}")
+def _properties(spec: TableSpec) -> str:
+    properties = {listed: " ".join(getattr(spec, listed)) for listed in _LISTED_PROPERTIES}
+    if spec.tier:
+        properties["quality"] = spec.tier
+    return f"TBLPROPERTIES ({', '.join(f'{_literal(key)} = {_literal(value)}' for key, value in properties.items())})"
 
 
-def _widen(name: str, stored: StructType, offered: StructType) -> StructType:
-    """The stored columns followed by the new ones. A column's type never changes."""
+def _new_columns(name: str, stored: StructType, offered: StructType) -> StructType:
+    """The offered columns that are not stored yet. A column's type never changes."""
     for field in offered:
         if field.name in stored.names and field.dataType != stored[field.name].dataType:
             raise ValueError(f"{name}.{field.name} is stored as {stored[field.name].dataType.simpleString()}")
-    return StructType([*stored, *(field for field in offered if field.name not in stored.names)])
+    return StructType([field for field in offered if field.name not in stored.names])

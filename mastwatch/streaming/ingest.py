@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from mastwatch import catalog
 from mastwatch.operators.codec import decode_messages, encode_readings, inspect_messages
@@ -14,8 +12,8 @@ from mastwatch.session import cached
 from mastwatch.sources.tables import TableSpec
 from mastwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from mastwatch.sources.warehouse import Warehouse
-from mastwatch.streaming.runtime import StreamingJob
-from mastwatch.streaming.sinks import DEFAULT_WRITER, append_rows, each_batch
+from mastwatch.streaming.runtime import Flow, StreamingJob
+from mastwatch.streaming.sinks import DEFAULT_WRITER, MicroBatch, append_rows, each_batch
 
 DEAD_LETTERS = TableSpec(
     "dead_letters", "bronze", "Messages that did not decode cleanly, as they came.", upstream=("bronze",)
@@ -24,13 +22,12 @@ DEAD_LETTERS = TableSpec(
 
 def _subscribe(topic: Topic, warehouse: Warehouse, spec: TableSpec, writer: str = DEFAULT_WRITER) -> DataFrame:
     """The topic's messages, with any starting position saved beside the progress of the table they feed."""
-    table = warehouse.define(spec, StructType())
-    return topic.stream(warehouse.spark, f"{table.progress}/{writer}-source")
+    return topic.stream(warehouse.spark, f"{warehouse.progress(spec.name)}/{writer}-source")
 
 
 def bronze_flow(
     topic: Topic, warehouse: Warehouse, layout: Layout = TELEMETRY, spec: TableSpec = catalog.BRONZE
-) -> DataStreamWriter:
+) -> Flow:
     """Append one row per message. A message that cannot be decoded becomes a row of nulls."""
     return append_rows(decode_messages(_subscribe(topic, warehouse, spec), layout), warehouse, spec)
 
@@ -48,12 +45,13 @@ def geo_ingest_job(topic: Topic, warehouse: Warehouse, layout: Layout = GEO) ->
 def shared_ingest_job(source_name: str, topic: Topic, layout: Layout, warehouse: Warehouse) -> StreamingJob:
     """Land one of several sources in a common ``bronze`` table, marked with ``source_name``.
 
-    Each source writes only the columns of its own layout, and the table has all of theirs.
+    The table gains the columns of each source's layout. Run one source's job at a time.
     """
     messages = _subscribe(topic, warehouse, catalog.BRONZE, source_name)
     rows = decode_messages(messages, layout).select(F.lit(source_name).alias("source_name"), "*")
     bronze = warehouse.define(catalog.BRONZE, rows.schema)
-    return StreamingJob(warehouse.spark, [each_batch(rows, bronze, bronze.append, writer=source_name)])
+    flow = each_batch(rows, bronze, lambda new, batch: batch.append(new, bronze), writer=source_name)
+    return StreamingJob(warehouse.spark, [flow])
 
 
 def strict_ingest_job(topic: Topic, warehouse: Warehouse, layout: Layout = TELEMETRY) -> StreamingJob:
@@ -73,17 +71,17 @@ def strict_ingest_job(topic: Topic, warehouse: Warehouse, layout: Layout = TELEM
     dead_letters = warehouse.define(DEAD_LETTERS, faulty(inspected).schema)
     bronze = warehouse.define(catalog.BRONZE, clean(inspected).schema)
 
-    def write(rows: DataFrame, batch: str) -> None:
+    def write(rows: DataFrame, batch: MicroBatch) -> None:
         with cached(rows):
-            dead_letters.append(faulty(rows), batch)
-            bronze.append(clean(rows), batch)
+            batch.append(faulty(rows), dead_letters)
+            batch.append(clean(rows), bronze)
 
     return StreamingJob(warehouse.spark, [each_batch(inspected, bronze, write)])
 
 
 def consumer_job(topic: Topic, warehouse: Warehouse, consumer: str) -> StreamingJob:
     """Copy a topic's messages unchanged to the table ``consumer``. Each consumer has its own progress."""
-    spec = TableSpec(consumer, "raw", "The messages that this consumer has received, unchanged.")
+    spec = TableSpec(consumer, None, "The messages that this consumer has received, unchanged.")
     return StreamingJob(warehouse.spark, [append_rows(_subscribe(topic, warehouse, spec), warehouse, spec)])
 
 

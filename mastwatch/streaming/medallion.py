@@ -7,10 +7,10 @@ others. Nothing uses a watermark: a reading revises its groups however late it c
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from mastwatch import catalog
 from mastwatch.functions.times import month_key, utc_date
@@ -18,10 +18,11 @@ from mastwatch.operators import kpis, star
 from mastwatch.operators.messages import label_sources
 from mastwatch.operators.quality import PERCENT_SCALE_RULES, TELEMETRY_RULES, Rules, to_silver
 from mastwatch.schemas import LEGACY_TELEMETRY, TELEMETRY, Layout
+from mastwatch.sources.tables import TableSpec
 from mastwatch.sources.topics import Topic
 from mastwatch.sources.warehouse import Warehouse
-from mastwatch.streaming.ingest import bronze_flow
-from mastwatch.streaming.runtime import StreamingJob
+from mastwatch.streaming.ingest import bronze_flow, geo_ingest_job
+from mastwatch.streaming.runtime import Flow, StreamingJob
 from mastwatch.streaming.sinks import append_distinct_rows, append_rows, replace_groups, upsert_groups
 
 # How each aggregate table follows from silver, and how it is written.
@@ -33,43 +34,53 @@ _AGGREGATES = {
     "regional_signal": (kpis.regional_signal, replace_groups),
     "complaints": (kpis.complaint_counts, upsert_groups),
 }
-_DERIVED_TABLES = {**catalog.STAR, **catalog.GOLD}
 
 
-def silver_flow(bronze: DataFrame, warehouse: Warehouse, rules: Rules = TELEMETRY_RULES) -> DataStreamWriter:
-    """Append the bronze rows that pass ``rules`` to the silver table."""
-    return append_rows(catalog.with_region_folder(to_silver(bronze, rules)), warehouse, catalog.SILVER)
+@dataclass(frozen=True)
+class Layers:
+    """One kind of message: its fields, its quality rules and the two tables that it passes through."""
 
+    layout: Layout = TELEMETRY
+    rules: Rules = field(default_factory=lambda: TELEMETRY_RULES)
+    bronze: TableSpec = catalog.BRONZE
+    silver: TableSpec = catalog.SILVER
 
-def derived_flow(warehouse: Warehouse, table: str) -> DataStreamWriter:
-    """Keep one star or gold table current from the silver table."""
-    silver, spec = warehouse.stream(catalog.SILVER.name), _DERIVED_TABLES[table]
+
+DBM_LAYERS = Layers()
+PERCENT_LAYERS = Layers(LEGACY_TELEMETRY, PERCENT_SCALE_RULES, catalog.LEGACY_BRONZE, catalog.LEGACY_SILVER)
+
+
+def silver_flow(bronze: DataFrame, warehouse: Warehouse, layers: Layers = DBM_LAYERS) -> Flow:
+    """Append the bronze rows that pass the rules to the silver table."""
+    return append_rows(catalog.with_region_folder(to_silver(bronze, layers.rules)), warehouse, layers.silver)
+
+
+def derived_flow(warehouse: Warehouse, table: str) -> Flow:
+    """Keep one star or gold table current from its own silver table."""
+    spec = catalog.DERIVED[table]
+    silver = warehouse.stream(*spec.upstream)
     if table in star.DIMENSIONS:
         return append_distinct_rows(silver.select(*star.DIMENSIONS[table]), warehouse, spec)
-    aggregate, sink = _AGGREGATES[table]
+    aggregate, sink = _AGGREGATES[table.removeprefix(catalog.DBM_PREFIX)]
     return sink(aggregate(silver), warehouse, spec)
 
 
 def refine_job(
-    bronze: DataFrame, warehouse: Warehouse, tables: Iterable[str] = (), rules: Rules = TELEMETRY_RULES
+    bronze: DataFrame, warehouse: Warehouse, tables: Iterable[str] = (), layers: Layers = DBM_LAYERS
 ) -> StreamingJob:
     """Follow a stream of already decoded readings into silver, and on into the named star or gold tables."""
-    validation = [silver_flow(bronze, warehouse, rules)]
+    validation = [silver_flow(bronze, warehouse, layers)]
     return StreamingJob(warehouse.spark, validation, [derived_flow(warehouse, table) for table in tables])
 
 
 def medallion_job(
-    topic: Topic,
-    warehouse: Warehouse,
-    tables: Iterable[str],
-    layout: Layout = TELEMETRY,
-    rules: Rules = TELEMETRY_RULES,
+    topic: Topic, warehouse: Warehouse, tables: Iterable[str], layers: Layers = DBM_LAYERS
 ) -> StreamingJob:
     """Follow a topic through bronze and silver into the named star or gold tables."""
     return StreamingJob(
         warehouse.spark,
-        [bronze_flow(topic, warehouse, layout)],
-        [silver_flow(warehouse.stream(catalog.BRONZE.name), warehouse, rules)],
+        [bronze_flow(topic, warehouse, layers.layout, layers.bronze)],
+        [silver_flow(warehouse.stream(layers.bronze.name), warehouse, layers)],
         [derived_flow(warehouse, table) for table in tables],
     )
 
@@ -81,12 +92,30 @@ def star_schema_job(topic: Topic, warehouse: Warehouse) -> StreamingJob:
 
 def gold_kpi_job(topic: Topic, warehouse: Warehouse) -> StreamingJob:
     """The nine-field, percent-scale messages of older senders to the five gold tables."""
-    return medallion_job(topic, warehouse, catalog.GOLD, LEGACY_TELEMETRY, PERCENT_SCALE_RULES)
+    return medallion_job(topic, warehouse, catalog.GOLD, PERCENT_LAYERS)
 
 
 def star_and_gold_job(topic: Topic, warehouse: Warehouse) -> StreamingJob:
-    """Telemetry messages, validated once, to both the star schema and the gold tables."""
-    return medallion_job(topic, warehouse, _DERIVED_TABLES)
+    """Telemetry messages, validated once, to both the star schema and five gold tables named ``dbm_...``."""
+    return medallion_job(topic, warehouse, catalog.STAR | catalog.DBM_GOLD)
+
+
+def all_flows_job(
+    telemetry: Topic,
+    legacy: Topic,
+    geo: Topic,
+    warehouse: Warehouse,
+    star_format: str | None = None,
+    gold_format: str | None = None,
+    geo_format: str | None = None,
+) -> StreamingJob:
+    """The star, gold and geo flows side by side in one database, each in its own format or the warehouse's."""
+    star_tables, gold_tables, geo_tables = (
+        warehouse.with_format(chosen or warehouse.table_format) for chosen in (star_format, gold_format, geo_format)
+    )
+    return StreamingJob.side_by_side(
+        star_schema_job(telemetry, star_tables), gold_kpi_job(legacy, gold_tables), geo_ingest_job(geo, geo_tables)
+    )
 
 
 def full_refresh(warehouse: Warehouse, tables: Iterable[str]) -> None:
@@ -95,19 +124,19 @@ def full_refresh(warehouse: Warehouse, tables: Iterable[str]) -> None:
     Stop the job that writes them first. When it is started again, it continues from the new progress.
     """
     names = sorted(set(tables))
-    if unknown := set(names) - set(_DERIVED_TABLES):
+    if unknown := set(names) - set(catalog.DERIVED):
         raise ValueError(f"only star and gold tables can be rebuilt from silver, not {sorted(unknown)}")
     for name in filter(warehouse.has_table, names):
         warehouse.reset(name)
     StreamingJob(warehouse.spark, [derived_flow(warehouse, name) for name in names]).drain()
 
 
-def read_signal_trend(warehouse: Warehouse) -> DataFrame:
+def read_signal_trend(warehouse: Warehouse, prefix: str = "") -> DataFrame:
     """The stored signal trend in order of day. A table has no order, so it is sorted when read."""
-    return warehouse.read("signal_trend").orderBy("window_start", "customer_id")
+    return warehouse.read(f"{prefix}signal_trend").orderBy("window_start", "customer_id")
 
 
-def read_gold(warehouse: Warehouse) -> DataFrame:
+def read_gold(warehouse: Warehouse, prefix: str = "") -> DataFrame:
     """All five gold tables in one long form: ``kpi``, ``period_key``, ``group_key`` and ``metric``."""
     all_time = F.lit(None)
     shapes = {
@@ -118,7 +147,7 @@ def read_gold(warehouse: Warehouse) -> DataFrame:
         "complaints": (all_time, "complaint_type", "complaint_count"),
     }
     tables = {
-        name: warehouse.read(name).select(
+        name: warehouse.read(prefix + name).select(
             period.cast("string").alias("period_key"),
             F.col(group).alias("group_key"),
             F.col(metric).cast("double").alias("metric"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastwatch.catalog import FROM_SILVER
@@ -13,10 +12,17 @@ from mastwatch.operators import anomalies, coverage, network
 from mastwatch.operators.cooldown import raise_alerts
 from mastwatch.operators.quality import GEO_RULES, keep_passing
 from mastwatch.session import cached
-from mastwatch.sources.tables import DELETED, TableSpec
+from mastwatch.sources.tables import TableSpec
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming.runtime import StreamingJob
-from mastwatch.streaming.sinks import append_distinct_rows, append_rows, each_batch, upsert_groups
+from mastwatch.streaming.sinks import (
+    MicroBatch,
+    append_distinct_rows,
+    append_rows,
+    each_batch,
+    state_table,
+    upsert_groups,
+)
 
 ANOMALIES = TableSpec("anomalies", "gold", "Readings with weak signal or a high drop rate.", upstream=FROM_SILVER)
 REGION_HEALTH = TableSpec(
@@ -24,14 +30,13 @@ REGION_HEALTH = TableSpec(
     "gold",
     "Each region's last hour, every quarter of an hour.",
     keys=("window_start", "region_name"),
+    bucket_by=("window_start",),
     upstream=FROM_SILVER,
 )
-INCIDENTS = TableSpec(
-    "incidents", "gold", "Bursts of anomalies on a device.", keys=("device_id", "started_at"), upstream=FROM_SILVER
-)
+INCIDENTS = TableSpec("incidents", "gold", "Each device's anomaly bursts.", keys=("device_id",), upstream=FROM_SILVER)
 ALERTS = TableSpec("alerts", "gold", "Anomalies outside the quiet time of an earlier alert.", upstream=FROM_SILVER)
 LATEST_ALERTS = TableSpec(
-    "latest_alerts", "state", "Each device's latest alert.", keys=("device_id",), upstream=(ALERTS.name,)
+    "latest_alerts", None, "Each device's latest alert.", keys=("device_id",), upstream=(ALERTS.name,)
 )
 GEO_SIGNALS = TableSpec("geo_signals", "silver", "The signal of each usable geo reading, once.")
 SIGNAL_CROSSCHECK = TableSpec(
@@ -39,6 +44,7 @@ SIGNAL_CROSSCHECK = TableSpec(
     "gold",
     "The signal that telemetry and the geo feed report for the same device and hour.",
     keys=("device_id", "hour_start"),
+    bucket_by=("hour_start",),
     upstream=(*FROM_SILVER, GEO_SIGNALS.name),
 )
 
@@ -70,18 +76,14 @@ def incident_job(
     """Keep ``incidents`` current. A late reading may extend an incident or join two into one.
 
     Spark's session windows must either drop late readings or emit all sessions after every batch. So each
-    batch is merged with the stored incidents of its own devices, and only the differences are written.
+    batch is merged with the stored incidents of its own devices, whose rows are then replaced.
     """
     anomalous = silver.where(limits.is_anomalous())
-    incidents = warehouse.define(INCIDENTS, anomalies.incident_fragments(anomalous).schema)
+    incidents = state_table(warehouse, INCIDENTS, anomalies.incident_fragments(anomalous).schema)
 
-    def write(rows: DataFrame, batch: str) -> None:
-        with cached(anomalies.incident_fragments(rows, gap_seconds)) as fragments:
-            stored = incidents.read_matching(fragments.select("device_id").distinct())
-            with cached(stored), cached(anomalies.merge_incidents(stored.union(fragments), gap_seconds)) as merged:
-                superseded = stored.join(merged, list(INCIDENTS.keys), "left_anti")
-                removals = superseded.withColumn(DELETED, F.lit(True))
-                incidents.upsert(merged.subtract(stored).unionByName(removals, allowMissingColumns=True), batch)
+    def write(rows: DataFrame, batch: MicroBatch) -> None:
+        with batch.unmerged(anomalies.incident_fragments(rows, gap_seconds), incidents) as (fragments, stored):
+            batch.save(anomalies.merge_incidents(stored.unionByName(fragments), gap_seconds), incidents)
 
     measures = anomalous.select("device_id", "event_time", "signal_strength", "call_drop_rate")
     return StreamingJob(warehouse.spark, [each_batch(measures, incidents, write)])
@@ -96,14 +98,15 @@ def alert_job(
     counted as suppressed. Within a micro-batch the order is free.
     """
     alerts = warehouse.define(ALERTS, StructType.fromDDL(f"{_ALERT_COLUMNS}, suppressed_before bigint"))
-    latest = warehouse.define(LATEST_ALERTS, StructType.fromDDL(f"{_ALERT_COLUMNS}, suppressed_since bigint"))
-
-    def write(rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            stored = latest.read_matching(rows.select("device_id").distinct())
-            with cached(raise_alerts(rows, stored, quiet_seconds)) as chain:
-                alerts.append(chain.where("is_new").select(*alerts.schema.names), batch)
-                latest.upsert(chain.where("is_latest").select(*latest.schema.names), batch)
+    latest = state_table(warehouse, LATEST_ALERTS, StructType.fromDDL(f"{_ALERT_COLUMNS}, suppressed_since bigint"))
+
+    def write(rows: DataFrame, batch: MicroBatch) -> None:
+        with (
+            batch.unmerged(rows, latest) as (waiting, stored),
+            cached(raise_alerts(waiting, stored, quiet_seconds)) as chain,
+        ):
+            batch.append(chain.where("is_new").select(alerts.stored().columns), alerts)
+            batch.save(chain.where("is_latest").select(stored.columns), latest)
 
     arrivals = silver.where(limits.is_anomalous()).select("device_id", "reading_id", "received_at")
     return StreamingJob(warehouse.spark, [each_batch(arrivals, latest, write)])

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mastwatch.session import is_local
+from mastwatch.sources.tables import Table
 
 STOP_TIMEOUT_SECONDS = 120
 
@@ -28,18 +31,39 @@ _LOCAL_CHECKPOINT_WRITER = (
 _SETTINGS_LOCK = threading.RLock()
 
 
+@dataclass(frozen=True)
+class Flow:
+    """A streaming query that keeps ``table`` current. Its ``writer`` has a sink of its own, unless ``by_name``."""
+
+    table: Table
+    writer: Callable[[], DataStreamWriter]
+    by_name: bool = False
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        writer = self.writer().trigger(**trigger)
+        return writer.toTable(self.table.name) if self.by_name else writer.start()
+
+
 class StreamingJob:
     """Streaming queries in stages, where a stage reads the tables that the stages before it write.
 
-    Each query saves its own progress, so a job that is run again continues where it stopped or failed.
+    Each query saves its own progress, so a job that is run again continues where it stopped or failed. When
+    it ends, the session sees all new rows by name. While it runs, use ``Warehouse.read`` or ``REFRESH TABLE``.
     """
 
-    def __init__(self, spark: SparkSession, *stages: Sequence[DataStreamWriter]) -> None:
+    def __init__(self, spark: SparkSession, *stages: Sequence[Flow]) -> None:
         self._spark = spark
         self._stages = stages
         self._stop_requested = False
+        self._started: Sequence[Flow] = ()
         self.queries: list[StreamingQuery] = []
 
+    @classmethod
+    def side_by_side(cls, *jobs: StreamingJob) -> StreamingJob:
+        """One job that runs the first stages of all ``jobs`` together, then their second stages, and so on."""
+        levels = zip_longest(*(job._stages for job in jobs), fillvalue=())
+        return cls(jobs[0]._spark, *([flow for stage in level for flow in stage] for level in levels))
+
     def drain(self) -> None:
         """Process everything that has arrived, stage by stage, and return. :meth:`stop` ends it early."""
         self._stop_requested = False
@@ -50,9 +74,20 @@ class StreamingJob:
                 self._start(stage, availableNow=True)
             self.wait()
 
+    def step(self) -> None:
+        """Stop each stage as soon as all of its queries have stored a micro-batch, or have found nothing new."""
+        for stage in self._stages:
+            self._start(stage, availableNow=True)
+            try:
+                for query in self.queries:
+                    while not (query.awaitTermination(0.05) or query.lastProgress):
+                        continue
+            finally:
+                self.stop()
+
     def start(self, interval: str = "10 seconds") -> StreamingJob:
         """Run all stages side by side, looking for new input once per ``interval``."""
-        self._start([writer for stage in self._stages for writer in stage], processingTime=interval)
+        self._start([flow for stage in self._stages for flow in stage], processingTime=interval)
         return self
 
     def wait(self) -> None:
@@ -64,24 +99,32 @@ class StreamingJob:
         except BaseException:
             self.stop()
             raise
+        self._refresh_tables()
 
     def stop(self, timeout_seconds: int = STOP_TIMEOUT_SECONDS) -> None:
         """Stop all queries, waiting at most ``timeout_seconds`` for each."""
         timeout = {"spark.sql.streaming.stopTimeout": f"{timeout_seconds}s"}
         with _settings(self._spark, timeout), ExitStack() as stopping:
             self._stop_requested = True
+            stopping.callback(self._refresh_tables)
             for query in self.queries:
                 if query.isActive:
                     stopping.callback(query.stop)
 
-    def _start(self, writers: Sequence[DataStreamWriter], **trigger: str | bool) -> None:
+    def _refresh_tables(self) -> None:
+        """The session caches a table's list of files, and Spark's file sink does not update that list."""
+        for flow in self._started:
+            if flow.by_name:
+                flow.table.refresh()
+
+    def _start(self, flows: Sequence[Flow], **trigger: str | bool) -> None:
         if any(query.isActive for query in self.queries):
             raise RuntimeError("the job is already running")
-        self.queries = []
+        self._started, self.queries = flows, []
         try:
             with _settings(self._spark, _missing_defaults(self._spark)):
-                for writer in writers:
-                    self.queries.append(writer.trigger(**trigger).start())
+                for flow in flows:
+                    self.queries.append(flow.start(**trigger))
         except BaseException:
             self.stop()
             raise

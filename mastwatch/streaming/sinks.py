@@ -1,18 +1,54 @@
-"""Exactly-once ways of writing a stream to a warehouse table. Each returns a writer, not yet started."""
+"""Exactly-once ways of writing a stream to a catalog table. Each returns a flow, not yet started."""
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from mastwatch.sources.tables import Table, TableSpec
+from mastwatch.session import cached
+from mastwatch.sources.filesystem import FileSystem
+from mastwatch.sources.tables import LAST_BATCH, Table, TableSpec
 from mastwatch.sources.warehouse import Warehouse
+from mastwatch.streaming.runtime import Flow
 
-DEFAULT_WRITER = "stream"
+DEFAULT_WRITER = "batches"
+_TABLE_SINK = "stream"
+
+
+class MicroBatch(NamedTuple):
+    """A micro-batch's number, and whether it was begun before and may thus be stored already, whole or in part."""
+
+    number: int
+    is_replay: bool
+
+    def append(self, rows: DataFrame, table: Table) -> None:
+        """Append those of the rows that an earlier attempt has not. No other batch may have equal rows."""
+        table.append(rows.exceptAll(table.stored().select(rows.columns)) if self.is_replay else rows)
+
+    @contextmanager
+    def unmerged(self, arrivals: DataFrame, state: Table) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The arrivals that are not yet merged into a :func:`state_table`, and the stored rows of their keys."""
+        with cached(arrivals):
+            stored, is_merged = state.read_matching(arrivals), F.col(LAST_BATCH) == self.number
+            merged = stored.where(is_merged)
+            waiting = arrivals.join(merged, list(state.spec.keys), "anti") if self.is_replay else arrivals
+            yield waiting, stored.where(~is_merged).drop(LAST_BATCH)
+
+    def save(self, rows: DataFrame, state: Table) -> None:
+        """Upsert what became of the :meth:`unmerged` rows, marked as holding this batch."""
+        state.upsert(rows.withColumn(LAST_BATCH, F.lit(self.number)))
+
+
+def state_table(warehouse: Warehouse, spec: TableSpec, schema: StructType) -> Table:
+    """A keyed table into which micro-batches are merged. Each row notes the last one that it holds."""
+    return warehouse.define(spec, StructType(list(schema)).add(LAST_BATCH, "long"))
 
 
 def _checkpointed(stream: DataFrame, table: Table, writer: str, mode: str) -> DataStreamWriter:
@@ -24,35 +60,38 @@ def _checkpointed(stream: DataFrame, table: Table, writer: str, mode: str) -> Da
 def each_batch(
     stream: DataFrame,
     table: Table,
-    write: Callable[[DataFrame, str], None],
+    write: Callable[[DataFrame, MicroBatch], None],
     mode: str = "append",
     writer: str = DEFAULT_WRITER,
-) -> DataStreamWriter:
-    """Call ``write(rows, batch_name)`` for every micro-batch that ``table`` does not hold yet.
+) -> Flow:
+    """Call ``write`` for every micro-batch, with the progress kept beside that of ``table``.
 
-    If ``write`` stores the batch in several tables, ``table`` must be the last of them. Streams that share
-    a table need different ``writer`` names.
+    Streams that share a table need different ``writer`` names.
     """
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        batch = f"{writer}-{batch_id}"
-        if table.has_batch(batch):
-            # Stored just before a failure. Stateful operators still need to see the rows to save their state.
-            rows.write.format("noop").mode("append").save()
-        else:
-            write(rows, batch)
+    def build() -> DataStreamWriter:
+        begun = FileSystem(table.spark, table.progress).names(f"{table.progress}/{writer}/offsets")
+        return _checkpointed(stream, table, writer, mode).foreachBatch(
+            lambda rows, number: write(rows, MicroBatch(number, str(number) in begun))
+        )
 
-    return _checkpointed(stream, table, writer, mode).foreachBatch(handle)
+    return Flow(table, build)
 
 
-def append_rows(stream: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataStreamWriter:
-    """Append every row, through Spark's own file sink."""
+def append_rows(stream: DataFrame, warehouse: Warehouse, spec: TableSpec) -> Flow:
+    """Append every row, through the streaming sink of the table's own format."""
     table = warehouse.define(spec, stream.schema)
-    writer = _checkpointed(stream, table, DEFAULT_WRITER, "append")
-    return writer.format("parquet").partitionBy(*spec.partition_by).option("path", table.sink_path())
+    if not table.is_blank() and not FileSystem(table.spark, table.progress).exists(f"{table.progress}/{_TABLE_SINK}"):
+        raise ValueError(f"{spec.name} holds rows of another writer, which a file sink would hide")
+
+    def build() -> DataStreamWriter:
+        writer = _checkpointed(stream, table, _TABLE_SINK, "append").format(table.table_format)
+        return writer.partitionBy(*spec.partition_by)
+
+    return Flow(table, build, by_name=True)
 
 
-def append_distinct_rows(stream: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataStreamWriter:
+def append_distinct_rows(stream: DataFrame, warehouse: Warehouse, spec: TableSpec) -> Flow:
     """Append each distinct row once, in the micro-batch in which it is first seen.
 
     A streaming ``distinct`` shuffles every copy of a row to the same task. An aggregation combines copies
@@ -66,16 +105,16 @@ def append_distinct_rows(stream: DataFrame, warehouse: Warehouse, spec: TableSpe
         .drop("_is_new")
     )
     table = warehouse.define(spec, stream.schema)
-    return each_batch(first_seen, table, table.append, "update")
+    return each_batch(first_seen, table, lambda rows, batch: batch.append(rows, table), "update")
 
 
-def upsert_groups(aggregate: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataStreamWriter:
-    """Keep a table equal to a running aggregate, writing only the groups that a micro-batch changed."""
+def upsert_groups(aggregate: DataFrame, warehouse: Warehouse, spec: TableSpec) -> Flow:
+    """Keep a table equal to a running aggregate, rewriting only the partitions that a micro-batch changed."""
     table = warehouse.define(spec, aggregate.schema)
-    return each_batch(aggregate, table, table.upsert, "update")
+    return each_batch(aggregate, table, lambda rows, _: table.upsert(rows), "update")
 
 
-def replace_groups(aggregate: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataStreamWriter:
-    """Rewrite a running aggregate whole after each micro-batch. For few groups, this reads the fastest."""
+def replace_groups(aggregate: DataFrame, warehouse: Warehouse, spec: TableSpec) -> Flow:
+    """Rewrite a running aggregate whole after each micro-batch. For few groups, this is the cheapest."""
     table = warehouse.define(spec, aggregate.schema)
-    return each_batch(aggregate, table, table.replace, "complete")
+    return each_batch(aggregate, table, lambda rows, _: table.overwrite(rows), "complete")

@@ -12,7 +12,14 @@ from mastwatch.schemas import TELEMETRY
 from mastwatch.sources.tables import TableSpec
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming.runtime import StreamingJob
-from mastwatch.streaming.sinks import append_distinct_rows, append_rows, each_batch, upsert_groups
+from mastwatch.streaming.sinks import (
+    MicroBatch,
+    append_distinct_rows,
+    append_rows,
+    each_batch,
+    state_table,
+    upsert_groups,
+)
 
 # Devices buffer a reading for up to this long before they send it.
 MAX_DELAY_SECONDS = 100_000
@@ -31,7 +38,7 @@ OFF_TIME_READINGS = TableSpec(
     "off_time_readings", "silver", "Readings that came too late or ahead of their time.", upstream=FROM_SILVER
 )
 FREQUENT_CUSTOMERS = TableSpec(
-    "frequent_customers", "state", "Who sends the most readings.", keys=("customer_id",), upstream=FROM_SILVER
+    "frequent_customers", None, "Who sends the most readings.", keys=("scope",), upstream=FROM_SILVER
 )
 
 
@@ -66,14 +73,18 @@ def frequent_customers_job(
     silver: DataFrame, warehouse: Warehouse, counters: int = CUSTOMER_COUNTERS
 ) -> StreamingJob:
     """Keep ``frequent_customers`` current. It never holds more than ``counters`` customers."""
-    summary = warehouse.define(FREQUENT_CUSTOMERS, StructType.fromDDL(sketches.FREQUENT_CUSTOMERS_SCHEMA))
+    schema = StructType.fromDDL(f"{sketches.FREQUENT_CUSTOMERS_SCHEMA}, scope string")
+    summary = state_table(warehouse, FREQUENT_CUSTOMERS, schema)
 
-    def write(rows: DataFrame, batch: str) -> None:
-        summary.replace(sketches.update_frequent_customers(summary.read(), rows, counters).coalesce(1), batch)
+    def write(rows: DataFrame, batch: MicroBatch) -> None:
+        # All rows share one key, so that the summary is replaced as a whole.
+        scope = {"scope": F.lit("network")}
+        with batch.unmerged(sketches.summarise_customers(rows, counters).withColumns(scope), summary) as (new, stored):
+            batch.save(sketches.merge_summaries(stored.unionByName(new), counters).withColumns(scope), summary)
 
     return StreamingJob(warehouse.spark, [each_batch(silver.select("customer_id"), summary, write)])
 
 
 def read_heavy_customers(warehouse: Warehouse, share: float = 0.01, counters: int = CUSTOMER_COUNTERS) -> DataFrame:
     """The customers who have sent about ``share`` of all readings or more. None who did is missed."""
-    return sketches.heavy_customers(warehouse.read(FREQUENT_CUSTOMERS.name), share, counters)
+    return sketches.heavy_customers(warehouse.read(FREQUENT_CUSTOMERS.name).drop("scope"), share, counters)

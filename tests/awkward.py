@@ -108,7 +108,8 @@ def messages() -> list[dict]:
 
 def extend_datasets(sample_dir: str, folder: Path) -> str:
     """Write each dataset as a folder with the sample's file and a file of awkward rows."""
-    added = {"telemetry_readings": telemetry_readings(), "geo_readings": geo_readings(), "endpoint_replies": []}
+    added = {"telemetry_readings": telemetry_readings(), "geo_readings": geo_readings()}
+    added |= {"endpoint_replies": [], "ingest_sessions": []}
     for name in DATASET_SCHEMAS:
         sample = pq.read_table(Path(sample_dir, f"{name}.parquet"))
         if name == "endpoint_replies":

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from mastwatch import loads
+from mastwatch.sources.tables import Table
 from mastwatch.streaming.medallion import refine_job
 from tests.builders import Inbox, at, frame, reading, records, silver, values
 
@@ -19,7 +18,7 @@ def test_each_reading_is_either_accepted_or_quarantined_unchanged(spark, warehou
         loads.validate_load(frame(spark, [good, bad]), warehouse, "monday")
     assert values(warehouse.read("silver"), "reading_id", "region") == [(good["reading_id"], "East")]
     failed = "has_keys,valid_event_time,valid_signal_strength"
-    assert records(warehouse.read("quarantine")) == [{**bad, "failed_rules": failed}]
+    assert records(warehouse.read("quarantine")) == [{**bad, "failed_rules": failed, "load": "monday"}]
 
 
 def test_merged_loads_weigh_every_reading_the_same(spark, warehouse):
@@ -29,33 +28,49 @@ def test_merged_loads_weigh_every_reading_the_same(spark, warehouse):
         loads.merge_fact_load(silver(spark, rows), warehouse, name)
     facts = values(warehouse.read("fact"), "complaint_id", "avg_signal_strength", "total_complaints")
     assert facts == [(None, -70.0, 4), (1.0, -80.0, 1), (2.0, -80.0, 1)]
-    (written,) = Path(warehouse.table("fact").path).glob("*.february")
-    assert values(spark.read.parquet(str(written)), "complaint_id") == [(None,), (2.0,)]
+
+
+def test_a_merge_that_stopped_between_partitions_is_completed_by_a_rerun(spark, warehouse, monkeypatch):
+    load, upsert = silver(spark, [reading(complaint_id=float(number)) for number in range(8)]), Table.upsert
+    loads.merge_fact_load(load, warehouse, "january")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Table, "upsert", lambda table, rows: upsert(table, rows.where("complaint_id < 3")))
+        loads.merge_fact_load(load, warehouse, "february")
+    for name in ("march", "february"):
+        loads.merge_fact_load(load, warehouse, name)
+    assert values(warehouse.read("fact"), "total_complaints") == [(3,)] * 8
 
 
 def test_a_backfill_replaces_only_the_days_that_gained_readings(spark, warehouse):
     early = [reading(0), reading(DAY), reading(DAY, region_name="")]
     late = [reading(DAY, delay=4 * DAY, signal_strength=-100.0), reading(6 * DAY)]
-    loads.write_daily_summary(silver(spark, early), warehouse, "initial")
-    for load in ("backfill", "backfill", "again"):
-        loads.backfill_daily_summary(silver(spark, early + late), warehouse, load, since=at(5 * DAY))
-        assert [row[1:5] for row in values(warehouse.read("daily_summary"), "*")] == [
+    loads.merge_daily_load(silver(spark, early), warehouse, "initial", is_backfill=False)
+    before = set(warehouse.read("daily_summary").inputFiles())
+    for _ in range(2):
+        loads.merge_daily_load(silver(spark, late), warehouse, "backfill")
+        on_disk = spark.read.parquet(warehouse.table("daily_summary").path)
+        assert [row[1:5] for row in values(on_disk, "event_date", *on_disk.columns[:4])] == [
             ("East", 1, 0, -80.0),
             ("", 1, 0, -80.0),
             ("East", 2, 1, -90.0),
             ("East", 1, 1, -80.0),
         ]
-    written = Path(warehouse.table("daily_summary").path).glob("*.backfill/event_date=*")
-    assert sorted(day.name for day in written) == ["event_date=2024-02-01", "event_date=2024-02-06"]
+    written = set(warehouse.read("daily_summary").inputFiles()) - before
+    assert sorted(file.split("/")[-2] for file in written) == ["event_date=2024-02-01", "event_date=2024-02-06"]
 
 
 def test_batch_loads_and_a_file_sink_cannot_hide_each_others_rows(spark, tmp_path, warehouse):
     inbox = Inbox(spark, tmp_path / "bronze")
     inbox.deliver(reading())
     loads.validate_load(inbox.read(), warehouse, "monday")
-    with pytest.raises(ValueError, match="file sink"):
+    with pytest.raises(ValueError, match="other partitions"):
         refine_job(inbox.stream(), warehouse)
     warehouse.reset("silver")
     refine_job(inbox.stream(), warehouse).drain()
-    with pytest.raises(ValueError, match="file sink"):
+    with pytest.raises(ValueError, match="other partitions"):
         loads.validate_load(inbox.read(), warehouse, "tuesday")
+    with pytest.raises(ValueError, match="file sink"):
+        warehouse.table("silver").append(warehouse.read("silver"))
+    loads.store(warehouse.read("silver"), warehouse, warehouse.table("silver").spec)
+    with pytest.raises(ValueError, match="file sink"):
+        refine_job(inbox.stream(), warehouse)

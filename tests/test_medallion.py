@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import time
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +19,7 @@ from mastwatch.operators.quality import to_silver
 from mastwatch.schemas import LEGACY_TELEMETRY, MESSAGE_SCHEMA, TELEMETRY
 from mastwatch.sources.topics import FolderTopic
 from mastwatch.streaming import ingest, medallion
+from mastwatch.streaming.runtime import StreamingJob
 from tests.builders import Inbox, at, forget_last_commit, message, payload, reading, records, values
 from tests.compare import assert_same_rows
 
@@ -44,28 +49,68 @@ def test_all_tables_equal_a_batch_build_after_a_failure_and_late_repeats(inbox,
         "bronze": bronze,
         "silver": catalog.with_region_folder(silver),
         **star.build_star(silver),
-        "signal_trend": kpis.signal_trend(silver),
-        "call_drop": kpis.call_drop_rates(silver),
-        "monthly_speed": kpis.monthly_speed(silver),
-        "regional_signal": kpis.regional_signal(silver),
-        "complaints": kpis.complaint_counts(silver),
+        "dbm_signal_trend": kpis.signal_trend(silver),
+        "dbm_call_drop": kpis.call_drop_rates(silver),
+        "dbm_monthly_speed": kpis.monthly_speed(silver),
+        "dbm_regional_signal": kpis.regional_signal(silver),
+        "dbm_complaints": kpis.complaint_counts(silver),
     }
     assert warehouse.table_names() == sorted(expected)
     for name, rows in expected.items():
         assert_same_rows(warehouse.read(name), rows)
-    days = [row["window_start"] for row in records(medallion.read_signal_trend(warehouse))]
+    days = [row["window_start"] for row in records(medallion.read_signal_trend(warehouse, catalog.DBM_PREFIX))]
     assert days == [at(-2 * 86_400), at(0), at(86_400)]
     tiers = dict(values(warehouse.describe(), "name", "tier"))
-    assert [tiers[name] for name in ("bronze", "silver", "complaints")] == ["bronze", "silver", "gold"]
+    assert [tiers[name] for name in ("bronze", "silver", "dbm_complaints")] == ["bronze", "silver", "gold"]
     assert Path(warehouse.table("silver").path, "region=West").is_dir()
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_dbm_and_percent_flows_share_a_warehouse_without_mixing(spark, tmp_path, inbox, topic, warehouse, order):
+    legacy = Inbox(spark, tmp_path / "legacy", MESSAGE_SCHEMA)
+    inbox.deliver(message(payload(SignalStrength=-70)))
+    legacy.deliver(message(payload(SignalStrength=40)), message(payload(SignalStrength=-90)))
+    runs = [(medallion.star_and_gold_job, topic), (medallion.gold_kpi_job, FolderTopic(str(legacy.folder)))]
+    for job, source in runs[::order]:
+        job(source, warehouse).drain()
+    means = {name: values(warehouse.read(name), "avg_signal_strength") for name in ("fact", "dbm_regional_signal")}
+    assert means == {"fact": [(-70,)], "dbm_regional_signal": [(-70,)]}
+    assert values(warehouse.read("regional_signal"), "*") == [("East", 1, 40)]
+
+
+def test_plain_sql_sees_each_further_run_even_after_the_catalog_was_lost(spark, inbox, topic, warehouse):
+    for count in (1, 2, 3):
+        if count == 3:
+            spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+        inbox.deliver(message(payload()))
+        medallion.medallion_job(topic, replace(warehouse, table_format="orc"), ["fact", "dim_devices"]).drain()
+        assert spark.table(f"{warehouse.database}.silver").count() == count
+        assert spark.table(f"{warehouse.database}.dim_devices").count() == 1
+        assert values(spark.table(f"{warehouse.database}.fact"), "total_complaints") == [(count,)]
+
+
+def test_a_file_dated_a_month_back_is_not_passed_over(spark, tmp_path, warehouse):
+    inbox, long_ago = Inbox(spark, tmp_path / "bronze"), time.time() - 30 * 86_400
+    inbox.deliver(reading(device_id="new"))
+    medallion.refine_job(inbox.stream(), warehouse).drain()
+    os.utime(inbox.deliver(reading(device_id="restored")), (long_ago, long_ago))
+    medallion.refine_job(inbox.stream(), warehouse).drain()
+    assert values(warehouse.read("silver"), "device_id") == [("new",), ("restored",)]
+
+
+def test_stopping_waits_two_minutes_at_most(spark):
+    job, limits = StreamingJob(spark), []
+    job.queries = [Mock(stop=lambda: limits.append(spark.conf.get("spark.sql.streaming.stopTimeout")))]
+    job.stop()
+    assert limits == ["120s"]
+
+
 def test_a_refresh_rebuilds_only_the_named_tables_and_later_runs_continue(spark, tmp_path, warehouse):
     inbox, tables = Inbox(spark, tmp_path / "bronze"), ["fact", "dim_devices"]
     inbox.deliver(reading(), reading())
     medallion.refine_job(inbox.stream(), warehouse, tables).drain()
     stray = warehouse.read("fact").replace("Device_A", "stray")
-    warehouse.table("fact").upsert(stray, "mistake")
+    warehouse.table("fact").upsert(stray)
     untouched = {name: sorted(warehouse.read(name).inputFiles()) for name in ("silver", "dim_devices")}
 
     medallion.full_refresh(warehouse, ["fact"])
@@ -81,13 +126,13 @@ def test_a_refresh_rebuilds_only_the_named_tables_and_later_runs_continue(spark,
 
 def test_a_running_job_follows_arrivals_and_stops_on_request(spark, inbox, topic, warehouse):
     settings_before = spark.conf.getAll
-    job = medallion.medallion_job(topic, warehouse, ["regional_signal"]).start("100 milliseconds")
+    job = medallion.medallion_job(topic, warehouse, ["dbm_regional_signal"]).start("100 milliseconds")
     try:
         for count in (1, 2):
             inbox.deliver(message(payload()))
             for query in job.queries:
                 query.processAllAvailable()
-            assert values(warehouse.read("regional_signal"), "region_name", "reading_count") == [("East", count)]
+            assert values(warehouse.read("dbm_regional_signal"), "region_name", "reading_count") == [("East", count)]
     finally:
         job.stop()
     assert spark.streams.active == [] and spark.conf.getAll == settings_before
@@ -95,8 +140,8 @@ def test_a_running_job_follows_arrivals_and_stops_on_request(spark, inbox, topic
 
 def test_one_failing_query_stops_the_whole_job(spark, inbox, topic, warehouse):
     inbox.deliver(message(payload()))
-    rules = {"fails": "int(region_name) > 0"}
-    job = medallion.medallion_job(topic, warehouse, [], rules=rules).start("100 milliseconds")
+    layers = medallion.Layers(rules={"fails": "int(region_name) > 0"})
+    job = medallion.medallion_job(topic, warehouse, [], layers).start("100 milliseconds")
     with pytest.raises(StreamingQueryException, match="CAST_INVALID_INPUT"):
         job.wait()
     assert spark.streams.active == []
@@ -105,7 +150,7 @@ def test_one_failing_query_stops_the_whole_job(spark, inbox, topic, warehouse):
 def test_a_restart_with_a_wider_layout_adds_a_column_to_bronze_and_silver(inbox, topic, warehouse):
     for layout in (LEGACY_TELEMETRY, TELEMETRY):
         inbox.deliver(message(payload()))
-        medallion.medallion_job(topic, warehouse, [], layout).drain()
+        medallion.medallion_job(topic, warehouse, [], medallion.Layers(layout)).drain()
     for table in ("bronze", "silver"):
         assert values(warehouse.read(table), "complaint_id") == [(None,), (42.0,)]
 

@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from mastwatch.functions.health import AnomalyLimits
 from mastwatch.schemas import GEO_READING_SCHEMA
-from mastwatch.sources.tables import KeyedTable
+from mastwatch.sources.datasets import replay_by_arrival
+from mastwatch.sources.tables import Table
 from mastwatch.streaming import monitoring, tracking
-from tests.builders import Inbox, at, forget_last_commit, geo_reading, reading, values, weak
+from tests.builders import Inbox, at, forget_last_commit, geo_reading, reading, silver, values, weak
 
 DAY = 86_400
 
@@ -31,8 +32,8 @@ def arrive(spark, tmp_path, warehouse):
 
 
 def test_anomalies_are_flagged_once_under_the_given_limits(arrive, warehouse):
-    def job(silver, warehouse):
-        return monitoring.anomaly_job(silver, warehouse, AnomalyLimits(weak_signal=-90, high_drop_rate=7))
+    def job(stream, warehouse):
+        return monitoring.anomaly_job(stream, warehouse, AnomalyLimits(weak_signal=-90, high_drop_rate=7))
 
     arrive(job, reading(signal_strength=-90.0, call_drop_rate=7.0), reading(signal_strength=-91.0))
     arrive(job, reading(call_drop_rate=7.5))
@@ -71,12 +72,22 @@ def test_quiet_times_and_suppressed_counts_survive_restarts(arrive, warehouse):
 
 def test_a_failure_between_alerts_and_their_state_repeats_no_alert(arrive, warehouse, monkeypatch):
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="disk full"):
-        broken.setattr(KeyedTable, "upsert", Mock(side_effect=OSError("disk full")))
+        broken.setattr(Table, "upsert", Mock(side_effect=OSError("disk full")))
         arrive(monitoring.alert_job, weak(0), weak(10))
     arrive(monitoring.alert_job, weak(20), weak(3600))
     assert values(warehouse.read("alerts"), "alerted_at", "suppressed_before") == [(at(60), 0), (at(3660), 2)]
 
 
+def test_unordered_readings_are_replayed_in_bounded_slices_of_arrival(spark, warehouse):
+    alerts_so_far = []
+    for stream in replay_by_arrival(silver(spark, [weak(step * 5 % 12 * 1800) for step in range(12)]), slices=3):
+        monitoring.alert_job(stream, warehouse).drain()
+        alerts_so_far.append(warehouse.read("alerts").count())
+    assert alerts_so_far == [2, 4, 6]
+    alerts = values(warehouse.read("alerts"), "alerted_at", "suppressed_before")
+    assert alerts == [(at(hour * 3600 + 60), min(hour, 1)) for hour in range(6)]
+
+
 def test_a_day_is_published_once_when_it_closes_and_then_forgotten(spark, arrive, warehouse):
     closing = DAY + tracking.MAX_DELAY_SECONDS
     ahead = reading(30 * DAY, delay=-30 * DAY)
@@ -97,8 +108,8 @@ def test_a_day_is_published_once_when_it_closes_and_then_forgotten(spark, arrive
 def test_the_crosscheck_waits_for_both_feeds_and_counts_geo_repeats_once(spark, tmp_path, arrive, warehouse):
     geo, repeated = Inbox(spark, tmp_path / "geo", GEO_READING_SCHEMA), geo_reading(10, signal_strength=-70.0)
 
-    def job(silver, warehouse):
-        return monitoring.signal_crosscheck_job(silver, geo.stream(), warehouse)
+    def job(stream, warehouse):
+        return monitoring.signal_crosscheck_job(stream, geo.stream(), warehouse)
 
     geo.deliver(repeated, repeated)
     arrive(job, reading(30 * DAY))

@@ -62,7 +62,8 @@ def test_batch_boundaries_do_not_matter(outcomes, sliced_dir, name):
     assert_same_rows(rows, run_sql(sql_definition(name), sliced_dir))
 
 
-@pytest.mark.parametrize("name", ["device_state_upsert"])
+@pytest.mark.parametrize("name", ["stream_dashboard_push"])
 def test_each_file_formed_its_own_batch(outcomes, name):
     result, _ = outcomes[name].result()
-    assert len({Path(file).parent for file in result.inputFiles()}) == FILES
+    receipts = result.sparkSession.read.parquet(*result.inputFiles())
+    assert receipts.select("push_id").distinct().count() == FILES

@@ -5,6 +5,7 @@ from __future__ import annotations
 import http.client
 import json
 import math
+import os
 import time
 import uuid
 from collections import Counter, defaultdict
@@ -15,13 +16,12 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import PySparkException
 
 from mastwatch import loads
 from mastwatch.plans import dashboards
 from mastwatch.schemas import GEO, GEO_READING_SCHEMA, Layout
 from mastwatch.serving import feeds, payloads, pushes
-from mastwatch.serving.delivery import Dashboard, RetryPolicy
+from mastwatch.serving.delivery import FIRST_WAVE_REQUESTS, SENDERS, Dashboard, PushInterrupted, RetryPolicy
 from mastwatch.serving.endpoints import HttpEndpoint, Request, StandInEndpoint
 from mastwatch.sources.datasets import read_dataset
 from tests.builders import Inbox, forget_last_commit, frame, geo_reading, reading, records, settings, silver, values
@@ -99,6 +99,16 @@ def test_http_requests_share_a_connection_and_keep_the_key_secret(monkeypatch):
     assert "made-up" not in repr(endpoint)
 
 
+def test_a_connection_that_the_server_has_closed_is_reopened_once(monkeypatch):
+    connect, closed = Mock(), http.client.RemoteDisconnected()
+    connect.return_value.getresponse.side_effect = [closed, Mock(status=200), closed, closed]
+    monkeypatch.setattr(http.client, "HTTPSConnection", connect)
+    with HttpEndpoint("https://dashboard.invalid/rows").connect() as post:
+        assert post(Request("[]", 1, None)) == 200
+        with pytest.raises(ConnectionError, match="RemoteDisconnected"):
+            post(Request("[]", 1, None))
+
+
 def test_the_stand_in_accepts_only_strict_json_arrays():
     with StandInEndpoint().connect() as post:
         assert [post(Request(body, 1, 0)) for body in ("[{}]", "{}", "[NaN]", "[")] == [200, 400, 400, 400]
@@ -121,9 +131,16 @@ def test_each_feed_sends_exactly_its_keys(spark, warehouse, wiretap):
     assert wiretap.new_bodies() == [[{key: value for record in expected.values() for key, value in record.items()}]]
 
 
-def test_packing_carries_rows_over_from_one_arrow_batch_to_the_next(spark):
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        requests = payloads.packed_requests(spark.range(0, 50, numPartitions=2), Layout({"id": "bigint"})).collect()
+def test_a_table_that_the_user_made_can_be_pushed(spark, warehouse, wiretap):
+    spark.range(2).write.saveAsTable(name := f"{warehouse.database}.own")
+    pushes.push_table(warehouse, name, wiretap.endpoint(), feed=Layout({"id": "bigint"}))
+    assert sorted(record["id"] for (record,) in wiretap.new_bodies()) == [0, 1]
+
+
+def test_only_the_last_request_of_a_partition_is_short(spark):
+    rows = spark.range(0, 50, numPartitions=2)
+    record = feeds.feed_record(rows, Layout({"id": "bigint"}))
+    requests = sorted(payloads.packed_requests(payloads.with_request_numbers(rows), record).collect())
     assert [row[:3] for row in requests] == [(0, 1, 10), (0, 2, 10), (0, 3, 5), (1, 1, 10), (1, 2, 10), (1, 3, 5)]
     assert [record["id"] for row in requests for record in json.loads(row.body)] == list(range(50))
 
@@ -164,14 +181,41 @@ def test_a_rerun_sends_only_undelivered_batches_and_reading_sends_nothing(geo, w
         assert cities(wiretap.new_bodies()) == resent
 
 
-def test_an_interrupted_delivery_keeps_the_receipts_of_finished_waves(geo, warehouse, wiretap):
-    requests = payloads.ordered_requests(geo, feeds.HEATMAP_FEED)
-    crashing = wiretap.endpoint(lambda body: 1 / 0 if "third" in body else 200)
-    with pytest.raises(PySparkException):
-        Dashboard("map", crashing, warehouse).send_undelivered(requests, wave_requests=2)
-    wiretap.new_bodies()
-    Dashboard("map", wiretap.endpoint(), warehouse).send_undelivered(requests, wave_requests=2)
-    assert cities(wiretap.new_bodies()) == ["third"]
+@pytest.mark.parametrize("job", ["table", "composite", "heatmap batches"])
+def test_a_crashed_push_repeats_only_the_request_in_flight(spark, warehouse, wiretap, job):
+    names = [f"Device_{number}" for number in range(600)]
+    geo = frame(spark, [geo_reading(device_id=name) for name in names], GEO_READING_SCHEMA)
+    loads.create_star(silver(spark, [reading(device_id=name) for name in names]), warehouse)
+    push = {
+        "table": lambda endpoint: pushes.push_table(warehouse, "dim_devices", endpoint),
+        "composite": lambda endpoint: pushes.push_composite(warehouse, endpoint),
+        "heatmap batches": lambda endpoint: pushes.push_heatmap_batches(geo, warehouse, endpoint),
+    }[job]
+    with pytest.raises(PushInterrupted):
+        push(wiretap.endpoint(lambda body: 1 / 0 if "Device_500" in body else 200))
+    first = [[record["DeviceID"] for record in body] for body in wiretap.new_bodies()]
+    push(wiretap.endpoint())
+    delivered = [name for request in first if "Device_500" not in request for name in request]
+    resent = [record["DeviceID"] for body in wiretap.new_bodies() for record in body]
+    assert len(delivered) > 400 and sorted(delivered + resent) == sorted(names)
+
+
+def test_a_killed_push_keeps_the_receipts_of_finished_waves_and_limits_its_senders(spark, warehouse, wiretap):
+    spark.range(0, 300, numPartitions=1).write.saveAsTable(f"{warehouse.database}.own")
+    feed = Layout({"id": "bigint"})
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        pushes.push_table(warehouse, "own", wiretap.endpoint(lambda body: os._exit(1) if "299" in body else 200), feed=feed)
+    by_task = wiretap.endpoint(lambda body: TaskContext.get().partitionId())
+    receipts = pushes.push_table(warehouse, "own", by_task, feed=feed).collect()
+    assert sorted(json.loads(row.body)[0]["id"] for row in receipts) == list(range(FIRST_WAVE_REQUESTS, 300))
+    assert 1 < len({row.http_status for row in receipts}) <= SENDERS
+
+
+def test_equal_rows_are_each_delivered_once(spark, warehouse, wiretap):
+    dashboard = Dashboard("twins", wiretap.endpoint(), warehouse)
+    for copies, sent in ((3, 3), (5, 2)):
+        dashboard.send_rows(spark.range(copies).selectExpr("'a,\\nb' AS note"), Layout({"note": "string"}), 2)
+        assert [record for body in wiretap.new_bodies() for record in body] == [{"note": "a,\nb"}] * sent
 
 
 def test_failed_requests_can_be_resent_from_their_receipts(geo, warehouse, wiretap):
@@ -183,7 +227,9 @@ def test_failed_requests_can_be_resent_from_their_receipts(geo, warehouse, wiret
 
 
 def test_a_lost_task_is_repeated_without_doubling_receipts(geo, warehouse, wiretap):
-    dies_once = wiretap.endpoint(lambda body: 200 // TaskContext.get().attemptNumber() if "third" in body else 200)
+    dies_once = wiretap.endpoint(
+        lambda body: os._exit(1) if "third" in body and not TaskContext.get().attemptNumber() else 200
+    )
     requests = payloads.single_row_requests(geo, feeds.HEATMAP_FEED, ["reading_id"])
     receipts = Dashboard("map", dies_once, warehouse).send(requests)
     assert len(wiretap.new_bodies()) > 25

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from mastwatch import session
+from mastwatch.sources.warehouse import Warehouse
 
 
 def stub_session(master: str, checkpoint_dir: str | None) -> Mock:
@@ -41,6 +44,15 @@ def test_materialized_rows_are_read_from_files(spark):
     assert sorted(stored.collect()) == [(number, number / 2) for number in range(5)]
 
 
+def test_releasing_removes_only_what_the_library_has_made(spark, monkeypatch):
+    monkeypatch.setattr(session, "_RELEASES", defaultdict(list))
+    folder = Path(urlsplit(session.materialize(spark.range(1)).inputFiles()[0]).path).parent
+    database = Warehouse.scratch(spark).database
+    (foreign := folder.with_name("not-made-by-the-library")).mkdir()
+    session.release_scratch(spark)
+    assert foreign.exists() and not folder.exists() and not spark.catalog.databaseExists(database)
+
+
 def test_parallel_actions_keep_their_order_and_raise_errors(spark):
     assert session.in_parallel(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

@@ -68,8 +68,10 @@ def test_frequent_customers_keep_their_bounds_when_counters_run_out(spark):
     batches += [[], ["late"] * 300]
     summary = small_table(spark, [], sketches.FREQUENT_CUSTOMERS_SCHEMA)
     for batch in batches:
-        readings = small_table(spark, zip(batch), "customer_id string")
-        summary = sketches.update_frequent_customers(summary, readings, counters)
+        readings = small_table(spark, zip(batch), "customer_id string").repartition(3)
+        partial = sketches.summarise_customers(readings, counters)
+        assert partial.count() <= 3 * (counters + 1)
+        summary = sketches.merge_summaries(summary.union(partial), counters)
         assert summary.count() <= counters + 1
     true = Counter(customer for batch in batches for customer in batch)
     reported = sketches.heavy_customers(summary, 0.1, counters).collect()

@@ -7,11 +7,11 @@ from unittest.mock import Mock
 
 import pytest
 
-from mastwatch.schemas import MESSAGE_SCHEMA
+from mastwatch.schemas import INGEST_SESSION_SCHEMA, MESSAGE_SCHEMA
 from mastwatch.session import small_table
-from mastwatch.sources.topics import EventHub, FolderTopic, KafkaTopic, Start
+from mastwatch.sources.topics import EventHub, FolderTopic, KafkaTopic, RecordedSessions, Start
 from mastwatch.streaming import ingest
-from tests.builders import START, Inbox, forget_last_commit, message, payload, values
+from tests.builders import START, Inbox, at, forget_last_commit, message, payload, values
 
 
 def connector(records) -> tuple[Mock, Mock]:
@@ -65,6 +65,8 @@ def inbox(spark, tmp_path):
 def test_attaching_at_the_latest_position_skips_the_backlog_only_once(inbox, warehouse):
     topic = FolderTopic(str(inbox.folder), Start.LATEST)
     inbox.deliver(message(payload(DeviceID="backlog")))
+    # Deliberately corrupted: the job would fail if it opened the backlog's files.
+    inbox.deliver().write_bytes(b"not Parquet")
     ingest.telemetry_ingest_job(topic, warehouse).drain()
     inbox.deliver(message(payload(DeviceID="live")), message(payload(DeviceID="new partition"), partition_no=3))
     ingest.telemetry_ingest_job(topic, warehouse).drain()
@@ -82,6 +84,27 @@ def test_a_job_carries_on_when_the_records_of_its_unfinished_batch_have_expired(
     assert values(warehouse.read("bronze"), "device_id") == [("first",), ("second",)]
 
 
+def test_recorded_sessions_leave_out_the_backlog_and_what_expired_in_a_break(spark, inbox, warehouse):
+    sessions = [(1, "topic", at(10), at(20), 5), (2, "topic", at(50), at(60), 10), (3, "topic", at(80), at(90), None)]
+    inbox.deliver(*(message(b"", received_at=at(second)) for second in (9, 10, 19, 20, 39, 40, 70, 89, 90)))
+    topic = RecordedSessions(FolderTopic(str(inbox.folder)), small_table(spark, sessions[:2], INGEST_SESSION_SCHEMA))
+    ingest.consumer_job(topic, warehouse, "limited").drain()
+    assert values(warehouse.read("limited"), "received_at") == [(at(second),) for second in (10, 19, 40)]
+    topic = RecordedSessions(topic.archive, small_table(spark, sessions[1:], INGEST_SESSION_SCHEMA))
+    ingest.consumer_job(topic, warehouse, "unlimited").drain()
+    assert values(warehouse.read("unlimited"), "received_at") == [(at(70),), (at(89),)]
+
+
+def test_a_consumer_that_is_stopped_midway_resumes_with_the_rest(inbox, warehouse):
+    topic = FolderTopic(str(inbox.folder), max_batch_bytes=1)
+    for _ in range(8):
+        inbox.deliver(message(b"same"))
+    ingest.consumer_job(topic, warehouse, "replay").step()
+    assert 1 <= warehouse.read("replay").count() < 8
+    ingest.consumer_job(topic, warehouse, "replay").drain()
+    assert values(warehouse.read("replay"), "*") == values(inbox.read(), "*")
+
+
 def test_each_consumer_has_its_own_progress(inbox, warehouse):
     topic, sent = FolderTopic(str(inbox.folder)), [message(b"same"), message(b"same"), message(None)]
     inbox.deliver(sent[0])
