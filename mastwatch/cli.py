@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch import catalog
-from mastwatch.ml.jobs import scoring_job, train_complaint_model
+from mastwatch.ml.jobs import export_complaint_model, scoring_job, train_complaint_model
 from mastwatch.plans.registry import PLANS
 from mastwatch.serving import pushes
+from mastwatch.serving.delivery import SENDERS
 from mastwatch.serving.endpoints import Endpoint, HttpEndpoint, StandInEndpoint
 from mastwatch.serving.feeds import TABLE_FEEDS
-from mastwatch.session import build_session
+from mastwatch.session import build_session, release_scratch
+from mastwatch.sources.datasets import MAX_BATCH_BYTES
 from mastwatch.sources.topics import EventHub, FolderTopic, KafkaTopic, Topic
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming import ingest, medallion, monitoring, tracking
@@ -41,6 +43,8 @@ _SILVER_JOBS = {
     "closed-days": tracking.closed_days_job,
     "frequent-customers": tracking.frequent_customers_job,
 }
+# These take all that is waiting at once. That never splits one of silver's batches, and so keeps the order of arrival.
+_ARRIVAL_ORDERED_JOBS = ("alerts", "closed-days")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -53,12 +57,16 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--tables", required=True, help="folder of the warehouse tables")
     stored.add_argument("--progress", required=True, help="folder in which streams save their progress")
+    stored.add_argument("--database", help="catalog database of the tables; by default named after their folder")
+    stored.add_argument("--format", default="parquet", help="format of new tables, such as parquet or orc")
     topic = argparse.ArgumentParser(add_help=False)
     topic.add_argument("--topic", required=True, type=Path, help="JSON file that describes the topic")
     streaming = argparse.ArgumentParser(add_help=False)
     streaming.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
     model = argparse.ArgumentParser(add_help=False)
     model.add_argument("--model", required=True, help="folder of the saved model")
+    sample = argparse.ArgumentParser(add_help=False)
+    sample.add_argument("--max-rows", type=int, help="train on a sample of about this many readings, not on all")
 
     parser = argparse.ArgumentParser(prog="mastwatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -75,14 +83,15 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("--output", help="new folder for the whole result; without it, a few rows are shown")
     add("ingest", _ingest, stored, topic, streaming).add_argument("job", choices=_TOPIC_JOBS)
     add("watch", _watch, stored, streaming).add_argument("job", choices=_SILVER_JOBS)
-    add("refresh", _refresh, stored).add_argument("names", nargs="+", choices=[*catalog.STAR, *catalog.GOLD])
+    add("refresh", _refresh, stored).add_argument("names", nargs="+", choices=catalog.DERIVED)
     push = add("push", _push, stored)
     push.add_argument("feed", choices=[*TABLE_FEEDS, "composite"])
-    push.add_argument("--senders", type=int, help="how many tasks may talk to the endpoint at once")
+    push.add_argument("--senders", type=int, default=SENDERS, help="how many tasks may talk to the endpoint at once")
     destination = push.add_mutually_exclusive_group(required=True)
     destination.add_argument("--endpoint", type=Path, help="JSON file with the url and any headers")
     destination.add_argument("--rehearse", action="store_true", help="check the requests but send nothing")
-    add("train", _train, stored, model)
+    add("train", _train, stored, model, sample)
+    add("export", _export, model, sample).add_argument("table", help="catalog table of readings")
     add("score", _score, stored, topic, model, streaming)
     add("tables", _list_tables, stored)
     return parser
@@ -93,7 +102,7 @@ def _session() -> SparkSession:
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(_session(), args.tables, args.progress)
+    return Warehouse(_session(), args.tables, args.progress, args.database, args.format)
 
 
 def _topic(args: argparse.Namespace) -> Topic:
@@ -126,6 +135,7 @@ def _run_plan(args: argparse.Namespace) -> None:
         result.write.parquet(args.output)
     else:
         result.show()
+    release_scratch(_session())
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -136,8 +146,8 @@ def _ingest(args: argparse.Namespace) -> None:
 def _watch(args: argparse.Namespace) -> None:
     """Follow the silver table into a monitoring table."""
     warehouse = _warehouse(args)
-    # Taking all that is waiting never splits one of silver's batches, which keeps the order of arrival.
-    silver = catalog.as_readings(warehouse.stream(catalog.SILVER.name, max_batch_bytes=None))
+    limit = None if args.job in _ARRIVAL_ORDERED_JOBS else MAX_BATCH_BYTES
+    silver = catalog.as_readings(warehouse.stream(catalog.SILVER.name, limit))
     _run(_SILVER_JOBS[args.job](silver, warehouse), args)
 
 
@@ -147,7 +157,7 @@ def _refresh(args: argparse.Namespace) -> None:
 
 
 def _push(args: argparse.Namespace) -> None:
-    """Push a stored table, or the joined star, to a dashboard. Fails if any request was not delivered."""
+    """Push what a dashboard still lacks of a table or the joined star. Fails if any request was not delivered."""
     warehouse, endpoint = _warehouse(args), _endpoint(args)
     if args.feed == "composite":
         receipts = pushes.push_composite(warehouse, endpoint, senders=args.senders)
@@ -162,8 +172,16 @@ def _push(args: argparse.Namespace) -> None:
 def _train(args: argparse.Namespace) -> None:
     """Train, tune and save the complaint-type model from the silver table."""
     warehouse = _warehouse(args)
-    run = train_complaint_model(catalog.as_readings(warehouse.read(catalog.SILVER.name)), warehouse, args.model)
+    silver = catalog.as_readings(warehouse.read(catalog.SILVER.name))
+    run = train_complaint_model(silver, warehouse, args.model, max_rows=args.max_rows)
     print(f"reports are stored under run_id {run.run_id}")
+    release_scratch(warehouse.spark)
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Train the standard forest on a catalog table and save it as an MLlib pipeline."""
+    export_complaint_model(_session(), args.table, args.model, args.max_rows)
+    release_scratch(_session())
 
 
 def _score(args: argparse.Namespace) -> None:
@@ -174,4 +192,4 @@ def _score(args: argparse.Namespace) -> None:
 def _list_tables(args: argparse.Namespace) -> None:
     """List the warehouse's tables with their tiers."""
     for table in _warehouse(args).describe().collect():
-        print(f"{table.name} [{table.tier}]: {table.comment}")
+        print(f"{table.name} [{table.tier or 'no tier'}], {table.table_format}: {table.comment}")

@@ -15,6 +15,7 @@ from mastwatch.schemas import TELEMETRY
 SEED = 123
 TARGET = "complaint_type"
 PREDICTORS = ("signal_strength", "call_drop_rate", "data_transfer_speed", "region_name", "customer_satisfaction")
+FEATURE_COLUMNS = tuple("region_index" if name == "region_name" else name for name in PREDICTORS)
 
 
 def training_rows(silver: DataFrame, may_lack: Sequence[str] = ()) -> DataFrame:
@@ -25,9 +26,8 @@ def training_rows(silver: DataFrame, may_lack: Sequence[str] = ()) -> DataFrame:
 
 def with_features(rows: DataFrame, encoder: CategoryEncoder) -> DataFrame:
     """Add ``features``: the unscaled predictors as an array of doubles, with the region as its index."""
-    values = ["region_index" if name == "region_name" else name for name in PREDICTORS]
     encoded = encoder.encode(rows, "region_name", "region_index")
-    return encoded.withColumn("features", F.array(*values).cast("array<double>")).drop("region_index")
+    return encoded.withColumn("features", F.array(*FEATURE_COLUMNS).cast("array<double>")).drop("region_index")
 
 
 def feature_matrix(rows: DataFrame, encoder: CategoryEncoder) -> DataFrame:

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastwatch.ml import balancing, encoding, evaluation, features, jobs, satisfaction, segments, tuning
+from mastwatch.ml import balancing, drift, encoding, evaluation, features, jobs, satisfaction, segments, tuning
 from mastwatch.ml.encoding import CategoryEncoder
-from mastwatch.ml.features import TARGET
+from mastwatch.ml.features import PREDICTORS, TARGET
 from mastwatch.ml.forest import ComplaintModel, TrainingSet
+from mastwatch.operators.quality import complete_cases
 from mastwatch.plans.inputs import archived_topic, complete_readings, valid_readings
 from mastwatch.plans.sql_parts import COMPLETE, LIKELY_COMPLAINT
+from mastwatch.schemas import TELEMETRY
 from mastwatch.session import materialize, scratch_folder
-from mastwatch.sources.datasets import read_dataset
+from mastwatch.sources.datasets import dataset_path, read_dataset
 from mastwatch.sources.warehouse import Warehouse
 
+TRAINED_UNTIL = datetime(2024, 2, 1, tzinfo=UTC)
+
 _INDEXES = f"""{COMPLETE},
 regions AS (
     SELECT region_name, count(*) AS reading_count,
@@ -126,7 +132,7 @@ def forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features, ranked by how much a forest relies on them."""
-    return ComplaintModel.fit(complete_readings(spark, data_dir)).feature_importances()
+    return ComplaintModel.fit(complete_readings(spark, data_dir)).feature_importances(spark)
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str, grid: tuning.Grid = tuning.STANDARD_GRID) -> DataFrame:
@@ -143,6 +149,49 @@ def complaint_model_job(spark: SparkSession, data_dir: str, grid: tuning.Grid =
     return jobs.train_complaint_model(silver, Warehouse.scratch(spark), model_path, grid).predictions
 
 
+def complaint_model_export(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Save the complaint-type model as a standard MLlib pipeline, and score the raw readings with that copy."""
+    table = Warehouse.scratch(spark).full_name("readings")
+    schema = read_dataset(spark, data_dir, "telemetry_readings").schema
+    readings = spark.catalog.createTable(table, dataset_path(data_dir, "telemetry_readings"), "parquet", schema)
+    model = jobs.export_complaint_model(spark, table, model_path or scratch_folder(spark, "model"))
+    scored = model.predict(complete_cases(readings, PREDICTORS))
+    return scored.select("reading_id", "region_index", "predicted_type", "confidence")
+
+
+def model_input_drift(spark: SparkSession, data_dir: str, trained_until: datetime = TRAINED_UNTIL) -> DataFrame:
+    """How far each week's predictors and target lie from those of the training period, to tell when to retrain."""
+    return drift.weekly_drift(complete_cases(valid_readings(spark, data_dir), TELEMETRY.columns), trained_until)
+
+
+MODEL_INPUT_DRIFT_SQL = f"""
+WITH {COMPLETE},
+dated AS (
+    SELECT *, CASE WHEN received_at >= TIMESTAMP '{TRAINED_UNTIL:%Y-%m-%d %H:%M:%S}'
+        THEN CAST(date_trunc('week', received_at) AS DATE) END AS week_start FROM complete),
+numbers AS (UNPIVOT dated ON {", ".join(drift.NUMBER_COLUMNS)} INTO NAME column_name VALUE amount),
+sorted AS (SELECT column_name, list_sort(list(amount)) AS amounts FROM numbers WHERE week_start IS NULL GROUP BY 1),
+deciles AS (SELECT column_name, [amounts[(k * len(amounts) + 9) // 10] FOR k IN range(1, 10)] AS cuts FROM sorted),
+binned AS (
+    SELECT week_start, column_name, CAST(len([cut FOR cut IN cuts IF cut < amount]) AS VARCHAR) AS bin
+    FROM numbers JOIN deciles USING (column_name)
+    UNION ALL SELECT week_start, 'region_name', region_name FROM dated
+    UNION ALL SELECT week_start, 'complaint_type', complaint_type FROM dated),
+shares AS (
+    SELECT *, count(*) AS readings, count(*) / sum(count(*)) OVER (PARTITION BY week_start, column_name) AS share
+    FROM binned GROUP BY week_start, column_name, bin),
+paired AS (
+    SELECT weeks.week_start, column_name, sum(readings) FILTER (shares.week_start IS NOT NULL) AS readings,
+        greatest(sum(share) FILTER (shares.week_start IS NOT NULL), 0.0001) AS seen,
+        greatest(sum(share) FILTER (shares.week_start IS NULL), 0.0001) AS expected
+    FROM (SELECT DISTINCT week_start FROM dated WHERE week_start IS NOT NULL AND EXISTS (FROM deciles)) AS weeks
+    JOIN shares ON coalesce(shares.week_start, weeks.week_start) = weeks.week_start
+    GROUP BY weeks.week_start, column_name, bin)
+SELECT week_start, column_name, CAST(sum(readings) AS BIGINT) AS reading_count,
+    sum((seen - expected) * ln(seen / expected)) AS stability_index
+FROM paired GROUP BY ALL"""
+
+
 def stream_complaint_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model on the stored readings, then score the stream of messages with it."""
     warehouse, model_path = Warehouse.scratch(spark), scratch_folder(spark, "model")

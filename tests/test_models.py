@@ -7,13 +7,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from mastwatch.functions.health import NETWORK_MEASURES, has_scored_satisfaction
-from mastwatch.ml import evaluation, jobs, subforests
-from mastwatch.ml.encoding import CategoryEncoder
+from mastwatch.ml import jobs
+from mastwatch.ml.drift import weekly_drift
 from mastwatch.ml.features import PREDICTORS, is_held_out, training_rows
-from mastwatch.ml.forest import ComplaintModel, ForestSettings, TrainingSet
+from mastwatch.ml.forest import ComplaintModel, ForestSettings, at_most
 from mastwatch.ml.satisfaction import satisfaction_regression
 from mastwatch.ml.segments import device_segments
 from mastwatch.ml.tuning import Grid
@@ -21,7 +23,7 @@ from mastwatch.plans import kpis, models
 from mastwatch.plans.inputs import complete_readings, valid_readings
 from mastwatch.schemas import MESSAGE_SCHEMA
 from mastwatch.sources.topics import FolderTopic
-from tests.builders import Inbox, forget_last_commit, message, payload, reading, silver, values
+from tests.builders import Inbox, at, forget_last_commit, message, payload, reading, silver, values
 
 
 @pytest.fixture(scope="module")
@@ -71,37 +73,93 @@ def test_satisfaction_is_the_most_important_feature(spark, sample_dir):
     assert sum(shares) == pytest.approx(1)
 
 
-def test_the_grid_search_reports_all_eighteen_candidates(spark, sample_dir, complete, least_accuracy):
+def test_the_grid_search_fits_all_eighteen_candidates_thrice(spark, sample_dir, complete, least_accuracy, monkeypatch):
+    fitted, fit = [], RandomForestClassifier.fit
+
+    def noted(classifier, rows):
+        fitted.append(ForestSettings(classifier.getNumTrees(), classifier.getMaxDepth(), classifier.getMaxBins()))
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noted)
     report = models.forest_grid_search(spark, sample_dir).collect()
+    assert Counter(fitted) == dict.fromkeys(Grid().candidates(), 3)
     assert sorted(ForestSettings(*row[:3]) for row in report) == Grid().candidates() and len(report) == 18
     (best,) = [row for row in report if row.is_best]
     assert best.mean_accuracy == max(row.mean_accuracy for row in report) >= least_accuracy
     assert {row.reading_count for row in report} == {len(complete)}
 
 
-def test_parts_of_a_forest_score_like_forests_grown_to_that_size(spark, sample_dir):
-    rows = complete_readings(spark, sample_dir)
-    encoder = CategoryEncoder.fit(rows)
-    training = TrainingSet.encode(rows, encoder)
-    grown = {depth: ComplaintModel.grow(training, encoder, ForestSettings(8, depth)) for depth in (1, 6)}
-    trees = subforests.read_trees(spark, grown[6].forest)
-    scores = subforests.subforest_accuracies(trees, training.matrix, training.types, [3, 8], [1, 6])
-    assert sorted(scores) == [(3, 1), (3, 6), (8, 1), (8, 6)]
-    for depth, model in grown.items():
-        assert scores[8, depth] == pytest.approx(evaluation.accuracy(model.predict(rows)).first().accuracy)
-
-
-def test_condensed_examples_keep_every_rows_weight_and_the_accuracy(spark, sample_dir, least_accuracy):
-    rows = complete_readings(spark, sample_dir).withColumn("call_drop_rate", F.lit(0.25))
-    repeated = rows.where(~is_held_out()).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
-    encoder = CategoryEncoder.fit(repeated)
-    training = TrainingSet.encode(repeated, encoder)
-    condensed = training.condensed(bins=16, above_rows=0)
-    assert condensed.matrix.count() < training.matrix.count() / 10
-    weights = dict(condensed.matrix.groupBy("label").sum("weight").collect())
-    assert weights == pytest.approx(dict(training.matrix.groupBy("label").count().collect()))
-    model = ComplaintModel.grow(condensed, encoder, ForestSettings(20, 5, 16))
-    assert accuracy(model.predict(rows.where(is_held_out())).collect()) >= least_accuracy
+def test_the_whole_model_job_predicts_every_complete_reading(spark, sample_dir, complete, least_accuracy):
+    predictions = models.complaint_model_job(spark, sample_dir).collect()
+    assert sorted(row.reading_id for row in predictions) == sorted(complete)
+    assert accuracy([row for row in predictions if row.is_test]) >= least_accuracy
+
+
+def generated(spark, size: int, **columns: str):
+    """Made-up training rows, with the given columns as SQL over ``id``."""
+    plain = {
+        "signal_strength": "-60D - id % 53",
+        "call_drop_rate": "id % 7 / 7",
+        "data_transfer_speed": "50D",
+        "region_name": "'East'",
+        "customer_satisfaction": "1 + id % 40 / 5",
+    }
+    return spark.range(size).selectExpr("id AS reading_id", *(f"{sql} AS {name}" for name, sql in (plain | columns).items()))
+
+
+def test_each_of_forty_types_is_learnt(spark):
+    rows = generated(
+        spark,
+        4_000,
+        customer_satisfaction="1D + id % 10",
+        data_transfer_speed="20D + id % 40 DIV 10",
+        complaint_type="string(id % 40)",
+    )
+    held_out = ComplaintModel.fit(rows.where(~is_held_out())).predict(rows.where(is_held_out())).collect()
+    assert accuracy(held_out) >= 0.92 and len({row.predicted_type for row in held_out}) == 40
+
+
+def test_the_type_of_a_rare_region_is_learnt_from_many_rows(spark):
+    rows = generated(
+        spark,
+        510_000,
+        region_name="if(id % 499 = 0, 'Island', string(id % 4))",
+        complaint_type="if(id % 499 = 0, 'Ferry', 'Other')",
+    )
+    model = ComplaintModel.fit(rows, ForestSettings(9, 3))
+    assert accuracy(model.predict(rows.where("region_name = 'Island'")).collect()) == 1
+
+
+def test_a_bound_on_training_rows_still_scores_every_row(spark):
+    rows = generated(spark, 5_000, complaint_type="string(id % 40 < 20)")
+    assert at_most(rows, 400).count() == pytest.approx(400, abs=80)
+    scored = ComplaintModel.fit(rows, ForestSettings(9, 3), max_rows=400).predict(rows).collect()
+    assert len(scored) == 5_000 and accuracy(scored) > 0.95
+
+
+def test_the_exported_model_scores_raw_readings_with_plain_mllib(spark, sample_dir, tmp_path, complete, least_accuracy):
+    path = str(tmp_path / "model")
+    scored = {row.reading_id: row for row in models.complaint_model_export(spark, sample_dir, path).collect()}
+    assert scored.keys() > complete.keys()
+    assert np.mean([scored[key].predicted_type == row.complaint_type for key, row in complete.items()]) >= least_accuracy
+    counts = Counter(row.region_name for row in complete.values())
+    regions = sorted(counts, key=lambda name: (-counts[name], name))
+    assert all(scored[key].region_index == regions.index(row.region_name) for key, row in complete.items())
+
+    pipeline = PipelineModel.load(path)
+    assert all(type(stage).__module__.startswith("pyspark.ml.") for stage in pipeline.stages)
+    stranger = pipeline.transform(silver(spark, [reading(region_name="unseen")]).select(*PREDICTORS)).first()
+    assert stranger.region_index == len(regions) and isinstance(stranger.predicted_type, str)
+
+
+def test_drift_is_zero_for_an_unchanged_week_and_counts_bins_of_either_side(spark):
+    week = 7 * 86_400
+    periods = [(0, "East"), (week, "East"), (2 * week, "West")]
+    rows = silver(spark, [reading(start, region_name=name) for start, own in periods for name in (own, "North")])
+    drift = values(weekly_drift(rows, at(week)).where("column_name = 'region_name'"), "week_start", "stability_index")
+    assert [day.isoformat() for day, _ in drift] == ["2024-02-05", "2024-02-12"]
+    assert [index for _, index in drift] == pytest.approx([0, 2 * 0.4999 * math.log(5000)])
+    assert weekly_drift(rows, at(0)).count() == 0
 
 
 def test_the_training_job_saves_its_model_and_reports(spark, sample_dir, tmp_path, warehouse, complete, least_accuracy):
@@ -121,7 +179,7 @@ def test_the_training_job_saves_its_model_and_reports(spark, sample_dir, tmp_pat
     assert report(jobs.CANDIDATES).where("is_best").first().num_trees == run.model.forest.getNumTrees
     assert sum(row.reading_count for row in report(jobs.CONFUSION).collect()) == len(held_out)
     assert [row.importance_rank for row in report(jobs.IMPORTANCES).collect()] == [1, 2, 3, 4, 5]
-    again = ComplaintModel.load(spark, path).predict(complete_readings(spark, sample_dir))
+    again = ComplaintModel.load(path).predict(complete_readings(spark, sample_dir))
     assert values(again, "reading_id", "predicted_type") == values(run.predictions, "reading_id", "predicted_type")
 
 
@@ -153,18 +211,11 @@ def test_every_valid_sample_message_is_scored_well(spark, sample_dir, least_accu
     assert accuracy(scored) >= least_accuracy
 
 
-def test_types_beyond_the_limit_train_but_are_never_predicted(two_types):
-    encoder = CategoryEncoder.fit(two_types)
-    training = TrainingSet.encode(two_types, encoder, max_types=1)
-    assert training.matrix.count() == 50
-    model = ComplaintModel.grow(training, encoder, ForestSettings(5, 2))
-    assert {row.predicted_type for row in model.predict(two_types).collect()} == {"Other"}
-
-
-def test_a_model_without_training_rows_predicts_null(two_types):
-    model = ComplaintModel.fit(two_types.limit(0))
+def test_a_model_without_training_rows_predicts_null(spark, tmp_path, two_types):
+    ComplaintModel.fit(two_types.limit(0)).save(str(tmp_path / "model"))
+    model = ComplaintModel.load(str(tmp_path / "model"))
     assert values(model.predict(two_types.limit(1)), "predicted_type", "confidence") == [(None, None)]
-    assert {row.importance for row in model.feature_importances().collect()} == {0}
+    assert {row.importance for row in model.feature_importances(spark).collect()} == {0}
 
 
 def test_the_regression_equals_least_squares_on_the_rows(spark, data_dir):
