@@ -19,11 +19,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.llm.arrays import Ragged, fewest_successes, offsets_of, ranges, scramble, struct_of
-from mastwatch.llm.frames import filter_by_keys, row_key, text_function, whole_text
+from mastwatch.llm.frames import join_by_key, row_key, text_function, whole_text
 from mastwatch.llm.words import is_alphanumeric, shingle_hashes, word_hashes
 from mastwatch.session import materialize
 
@@ -60,31 +60,42 @@ class ContainmentSearch:
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, search: ContainmentSearch = ContainmentSearch()) -> DataFrame:
-    """Find the test ``items`` (``item_id``, ``text``) that the whole ``text`` of each document contains.
+    """Add ``contained``: the test ``items`` (``item_id``, ``text``) that each document's whole ``text`` contains.
 
-    Returns ``doc_id``, ``row_key``, ``item_id`` and the exact ``containment``. The corpus is never shuffled: it is
-    read once for each block of items, and only one block at a time is collected and sent to the tasks.
+    It is an array of ``item_id`` and exact ``containment``. Only one block of items at a time is collected and
+    sent to the tasks, and the corpus is read once for each block.
 
     Null, empty and wordless texts match nothing. An item shorter than a shingle matches only documents of just
-    the same words. Repeated items count once, while a repeated document is reported each time, and so is every
-    item of a tie. Ids may be null, other columns are ignored, and an empty table gives an empty result.
+    the same words. Repeated items count once, and items that tie are all listed. Every document stays, also if it
+    is repeated or has no id, and a column that is already named ``contained`` is replaced. Either table may be empty.
     """
+    rows = _with_contained(docs, items, search)
+    return rows.select(F.col("row").withField("contained", F.col("contained")).alias("row")).select("row.*")
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSearch = ContainmentSearch()) -> DataFrame:
+    """``docs``, with all columns, without the rows in which :func:`find_contamination` finds an item."""
+    return _with_contained(docs, items, search).where(F.size("contained") == 0).select("row.*")
+
+
+def _with_contained(docs: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """Each document as the struct ``row``, beside the items ``contained`` in it."""
     items = materialize(items.select("item_id", whole_text().alias("text")).distinct())
     size = items.agg(F.sum(F.octet_length("text") + _SIGNATURE_BYTES)).first()[0] or 1
     blocks = math.ceil(size / search.block_bytes)
     returns = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, containment: double>>"
 
-    def search_block(block: int) -> DataFrame:
+    def in_block(block: int) -> Column:
         index = _ItemIndex(items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow(), search)
-        contained = text_function(lambda: index.contained_items, returns)
-        return materialize(docs.select(row_key(), "text").select("row_key", F.inline(contained(whole_text()))))
-
-    return reduce(DataFrame.union, map(search_block, range(blocks))).select("row_key.doc_id", "*")
-
-
-def drop_contaminated(docs: DataFrame, items: DataFrame, search: ContainmentSearch = ContainmentSearch()) -> DataFrame:
-    """``docs``, with all columns, without the rows in which :func:`find_contamination` finds an item."""
-    return filter_by_keys(docs, find_contamination(docs, items, search), "anti")
+        return text_function(lambda: index.contained_items, returns)(F.col("text"))
+
+    rows = docs.select(F.struct("*").alias("row"), row_key(), whole_text().alias("text"))
+    if blocks == 1:
+        return rows.select("row", in_block(0).alias("contained"))
+    passes = (materialize(rows.select("row_key", F.explode(in_block(block)))) for block in range(1, blocks))
+    earlier = reduce(DataFrame.union, passes).groupBy("row_key").agg(F.collect_list("col").alias("earlier"))
+    contained = F.sort_array(F.concat(in_block(0), F.coalesce("earlier", F.array())))
+    return join_by_key(rows, earlier, "row_key", "left", F.size("earlier")).select("row", contained.alias("contained"))
 
 
 class _SizePartition:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastwatch.llm.frames import cut_text, evaluated_once, join_side, row_key, whole_text
+from mastwatch.llm.frames import cut_text, evaluated_once, join_by_key, row_key, whole_text
 from mastwatch.session import materialize
 
 
@@ -102,7 +102,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = "<SECRET>", reach: int =
         F.max("end").alias("last_end"),
     )
     keyed = docs.select(F.struct("*").alias("row"), row_key())
-    joined = keyed.join(join_side(gaps, F.size("gaps")), "row_key", "left")
+    joined = join_by_key(keyed, gaps, "row_key", "left", entries=F.size("gaps"))
 
     text = whole_text("row.text")
     tail = F.struct(F.col("last_end").alias("start"), F.length(text).cast("long").alias("end"))

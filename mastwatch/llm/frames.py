@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -18,6 +19,11 @@ BROADCAST_ENTRIES = 1_000_000
 # So much text is turned into arrays at once. They then still fit the processor's caches.
 SLICE_BYTES = 1 << 19
 
+# A bitmap of keys has pages of the size that Spark builds, and takes 256 MiB at most.
+_PAGE_BITS = 1 << 15
+_MAX_PAGES = 1 << 16
+_BITS_PER_KEY = 32
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -72,14 +78,27 @@ def text_group_slices(groups: pa.ListArray) -> Iterator[pa.ListArray]:
     return (groups[some] for some in bounded_slices(sizes, SLICE_BYTES))
 
 
-def join_side(table: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Store a narrow table for a join, and have it broadcast only if it turns out to be small.
+def join_by_key(rows: DataFrame, table: DataFrame, key: str, how: str, entries: Column | None = None) -> DataFrame:
+    """Join a narrow table to wide ``rows``, most of which it does not match, without shuffling those.
 
-    ``entries`` counts the entries of a row that holds an array.
+    A small table is broadcast; ``entries`` counts the entries of a row that holds an array. Of a larger one only
+    a bitmap of hashed keys is, and just the rows that find their bit set take part in the shuffle.
     """
     stored = materialize(table)
     size = stored.count() if entries is None else stored.agg(F.sum(entries)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_ENTRIES else stored
+    if size <= BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(stored), key, how)
+
+    bit = F.pmod(F.xxhash64(key), min(_MAX_PAGES, math.ceil((size + 1) * _BITS_PER_KEY / _PAGE_BITS)) * _PAGE_BITS)
+    page, place = F.floor(bit / _PAGE_BITS), (bit % _PAGE_BITS).cast("int")
+    bitmap = materialize(stored.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(place).alias("bits")))
+    marked = rows.join(F.broadcast(bitmap), page == F.col("page"), "left")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3) + 1, 1)), 16, 10).cast("int")
+    may_match = F.getbit(byte, place % 8).eqNullSafe(1)
+    joined = marked.where(may_match).select(rows.columns).join(stored, key, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(marked.where(~may_match).select(rows.columns), allowMissingColumns=True)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -93,7 +112,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str
 def filter_by_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The documents whose :func:`row_key` is (``semi``) or is not (``anti``) in the column ``row_key`` of ``keys``."""
     keyed = docs.select(F.struct("*").alias("row"), row_key())
-    return keyed.join(join_side(keys.select("row_key")), "row_key", how).select("row.*")
+    return join_by_key(keyed, keys.select("row_key"), "row_key", how).select("row.*")
 
 
 def tiles(is_probe: Column, member: str) -> Column:

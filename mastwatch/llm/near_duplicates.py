@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from mastwatch.llm.arrays import Ragged, fewest_successes, offsets_of, struct_of
 from mastwatch.llm.frames import (
     filter_by_keys,
-    join_side,
+    join_by_key,
     look_up,
     row_key,
     text_function,
@@ -101,7 +101,7 @@ def find_near_duplicates(docs: DataFrame, search: NearDuplicateSearch = NearDupl
         .agg(*(F.min(name).alias(name) for name in ("row_key", "size", "signature")))
     )
     members = _bucket_members(nodes, search)
-    texts = _texts_of(docs, nodes.join(join_side(members.select("node").distinct()), "node", "semi"))
+    texts = _texts_of(docs, join_by_key(nodes, members.select("node").distinct(), "node", "semi"))
 
     leader_links = _verified_links(_leader_trials(members), texts, search)
     remaining = _remaining_trials(_with_component(members, leader_links, "bucket"), nodes, search)
@@ -151,7 +151,7 @@ def _bucket_members(nodes: DataFrame, search: NearDuplicateSearch) -> DataFrame:
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node`` and ``text`` for some nodes, fetched in one more pass over the corpus."""
-    wanted = docs.select(row_key(), "text").join(join_side(nodes.select("row_key")), "row_key", "semi")
+    wanted = join_by_key(docs.select(row_key(), "text"), nodes.select("row_key"), "row_key", "semi")
     return materialize(wanted.select(F.col("row_key.digest").alias("node"), whole_text().alias("text")).distinct())
 
 

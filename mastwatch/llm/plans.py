@@ -64,11 +64,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it contains benchmark items, how many, and how fully the best match."""
-    docs = read_table(spark, data_dir, "documents")
-    matches = find_contamination(docs, read_table(spark, data_dir, "benchmark")).distinct()
-    found = matches.groupBy("row_key").agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"))
-    report = docs.select(row_key()).join(found, "row_key", "left").fillna(0)
-    return report.selectExpr("row_key.doc_id", "n_items > 0 AS contaminated", "n_items", "containment")
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        (F.size("contained") > 0).alias("contaminated"),
+        F.size("contained").alias("n_items"),
+        F.coalesce(F.array_max("contained.containment"), F.lit(0.0)).alias("containment"),
+    )
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.llm.arrays import Ragged, struct_of
 from mastwatch.llm.factorisation import FactorisationMachine, Training, fit_machine, sigmoid
-from mastwatch.llm.frames import join_side, text_function, whole_text
+from mastwatch.llm.frames import join_by_key, text_function, whole_text
 from mastwatch.llm.words import code_points, passes, shingle_hashes, word_hashes
 from mastwatch.session import materialize
 
@@ -90,7 +90,7 @@ def fit_quality(
     describe = text_function(lambda: _features, _FEATURE_COLUMNS)
     inputs = docs.select("doc_id", "text", _metadata_buckets(metadata).alias("metadata"))
     examples = materialize(
-        inputs.join(join_side(chosen), "doc_id")
+        join_by_key(inputs, chosen, "doc_id", "inner")
         .select("draw", "quality", describe(whole_text(), F.col("metadata")).alias("features"))
         .distinct()
     )

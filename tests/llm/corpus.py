@@ -16,7 +16,7 @@ SYLLABLES = {
     "ru": "ст но то на ен ов ни ра во ко".split(),
 }
 # Names that the operators use for their own columns, in either case, and one that needs quoting.
-CLASHING = ("row", "row_key", "Score", "count", "kind", "gaps", "node", "rank", "group", "shard", "n_tokens", "a.b")
+CLASHING = ("row", "row_key", "Score", "count", "kind", "contained", "rank", "group", "shard", "n_tokens", "a.b")
 
 
 def prose(seed: int, words: int = 80, lang: str = "en") -> str:

@@ -44,7 +44,8 @@ def test_the_search_finds_what_brute_force_finds(spark, block_bytes):
         ]
     docs, items = list(enumerate(texts)), list(enumerate(ITEMS))
     search = ContainmentSearch(block_bytes=block_bytes)
-    found = find_contamination(documents(spark, docs), benchmark(spark, items), search).collect()
+    found = find_contamination(documents(spark, docs), benchmark(spark, items), search)
+    found = found.selectExpr("doc_id", "inline(contained)").collect()
     expected = brute_force(docs, items)
     assert 0.8 in expected.values() and len(found) == len(expected)
     assert {(row.doc_id, row.item_id): row.containment for row in found} == expected
@@ -60,6 +61,12 @@ def test_odd_rows(spark):
     assert sorted((row[:2] for row in kept.collect()), key=repr) == sorted(clean, key=repr)
 
 
+def test_dropping_reads_the_corpus_once_and_does_not_shuffle_it(spark, sample_dir, capsys):
+    drop_contaminated(read_table(spark, sample_dir, "documents"), benchmark(spark, enumerate(ITEMS))).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, enumerate(ITEMS))).count() == 0
     assert drop_contaminated(documents(spark, [(1, ITEMS[0])]), benchmark(spark, [])).count() == 1
