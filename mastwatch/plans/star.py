@@ -56,7 +56,8 @@ FACT_BATCH_BUILD_SQL = f"WITH {VALID}, {STAR} SELECT * FROM fact"
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each month of arrivals into the stored fact table, then submit the last month once more."""
     warehouse, silver = Warehouse.scratch(spark), valid_readings(spark, data_dir)
-    needed = silver.select(*star.FACT_KEYS, *NETWORK_MEASURES, "complaint_type", utc_month("received_at").alias("month"))
+    arrival_month = utc_month("received_at").alias("month")
+    needed = silver.select(*star.FACT_KEYS, *NETWORK_MEASURES, "complaint_type", arrival_month)
     staged = materialize(needed, partition_by=["month"])
     months = staged.agg(F.sort_array(F.collect_set("month"))).first()[0]
     for month in [*months, *months[-1:]]:

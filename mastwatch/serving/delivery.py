@@ -100,7 +100,8 @@ class Dashboard:
         table = self.receipt_table(requests.schema)
         if not table.is_blank():
             requests = requests.exceptAll(self._delivered().select(requests.columns))
-        return self._send_in_waves(payloads.with_request_numbers(requests, 1), table, lambda wave: wave[requests.columns])
+        numbered = payloads.with_request_numbers(requests, 1)
+        return self._send_in_waves(numbered, table, lambda wave: wave.select(requests.columns))
 
     def send_rows(self, rows: DataFrame, feed: Layout, size: int, all_new: bool = False) -> DataFrame:
         """Send the rows that are not yet delivered, ``size`` to a request, and return the receipts.
@@ -123,7 +124,10 @@ class Dashboard:
     def _delivered(self) -> DataFrame:
         return self.warehouse.read(receipts_name(self.name)).where("delivered")
 
-    def _send_in_waves(self, numbered: DataFrame, table: Table, requests: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _send_in_waves(
+        self, numbered: DataFrame, table: Table, requests: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Store the numbered rows once, then send the ``requests`` that each wave of them makes."""
         push_id, crashes = uuid.uuid4().hex, table.spark.sparkContext.accumulator(0)
         with temporarily_stored(numbered, ["sender_no"]) as outbox:
             sizes = sorted(outbox.groupBy("sender_no").agg(F.max("payload_no")).collect())

@@ -20,6 +20,8 @@ BUCKET_OF = "bucket_of_"
 # Columns in which a row notes what has been merged into it, so that nothing is merged twice.
 LAST_BATCH, MERGED_LOADS = "last_batch", "merged_loads"
 BOOKKEEPING = re.compile(rf"{BUCKET_OF}\d+|{LAST_BATCH}|{MERGED_LOADS}")
+# The formats that Spark itself keeps as plain files. Any other is left to its connector.
+FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet")
 
 
 @dataclass(frozen=True)
@@ -120,4 +122,8 @@ class Table:
         if self.spec.keys:
             # Few files for each partition, yet several tasks for a large one.
             in_table_order = in_table_order.hint("rebalance", *self._partitions)
-        in_table_order.write.insertInto(self.name, overwrite)
+        if overwrite and self.table_format not in FILE_FORMATS:
+            # A connector would ignore the table's overwrite mode and replace all partitions.
+            in_table_order.writeTo(self.name).overwritePartitions()
+        else:
+            in_table_order.write.insertInto(self.name, overwrite)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from mastwatch.session import cached
 from mastwatch.sources.filesystem import FileSystem
-from mastwatch.sources.tables import LAST_BATCH, Table, TableSpec
+from mastwatch.sources.tables import FILE_FORMATS, LAST_BATCH, Table, TableSpec
 from mastwatch.sources.warehouse import Warehouse
 from mastwatch.streaming.runtime import Flow
 
@@ -81,7 +81,8 @@ def each_batch(
 def append_rows(stream: DataFrame, warehouse: Warehouse, spec: TableSpec) -> Flow:
     """Append every row, through the streaming sink of the table's own format."""
     table = warehouse.define(spec, stream.schema)
-    if not table.is_blank() and not FileSystem(table.spark, table.progress).exists(f"{table.progress}/{_TABLE_SINK}"):
+    has_run = FileSystem(table.spark, table.progress).exists(f"{table.progress}/{_TABLE_SINK}")
+    if table.table_format in FILE_FORMATS and not (has_run or table.is_blank()):
         raise ValueError(f"{spec.name} holds rows of another writer, which a file sink would hide")
 
     def build() -> DataStreamWriter:

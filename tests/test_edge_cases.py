@@ -47,7 +47,8 @@ def test_a_sudden_drop_includes_both_of_its_limits(run):
 
 
 def test_a_return_to_a_region_opens_a_new_version(run):
-    rows = [reading(seconds, region_name=name) for seconds, name in [(0, "East"), (5, "East"), (9, "West"), (9, "East")]]
+    visits = [(0, "East"), (5, "East"), (9, "West"), (9, "East")]
+    rows = [reading(seconds, region_name=name) for seconds, name in visits]
     assert [row[1:] for row in values(run(devices.device_region_history, rows), "*")] == [
         (1, "East", at(0), at(9), 2),
         (2, "West", at(9), at(9), 1),
@@ -101,7 +102,8 @@ def test_zones_join_at_corners_but_not_through_half_weak_cells(run):
 def test_gaps_are_filled_for_three_rings_from_earlier_rings_only(run):
     filled = run(coverage.heatmap_gap_fill, geo=[in_cell(0, 0, -60.0), in_cell(0, 4, -100.0)])
     assert filled.count() == 7 * 11
-    row = [cell[1:] for cell in values(filled.where("cell_y = 0 AND cell_x >= 0"), "cell_x", "signal_estimate", "fill_round")]
+    eastwards = filled.where("cell_y = 0 AND cell_x >= 0")
+    row = [cell[1:] for cell in values(eastwards, "cell_x", "signal_estimate", "fill_round")]
     assert row == [(-60, 0), (-60, 1), (-80, 2), (-100, 1), (-100, 0), (-100, 1), (-100, 2), (-100, 3)]
 
 

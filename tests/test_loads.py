@@ -7,7 +7,7 @@ import pytest
 from mastwatch import loads
 from mastwatch.sources.tables import Table
 from mastwatch.streaming.medallion import refine_job
-from tests.builders import Inbox, at, frame, reading, records, silver, values
+from tests.builders import Inbox, frame, reading, records, silver, values
 
 DAY = 86_400
 

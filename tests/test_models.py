@@ -98,13 +98,14 @@ def test_the_whole_model_job_predicts_every_complete_reading(spark, sample_dir,
 def generated(spark, size: int, **columns: str):
     """Made-up training rows, with the given columns as SQL over ``id``."""
     plain = {
+        "reading_id": "id",
         "signal_strength": "-60D - id % 53",
         "call_drop_rate": "id % 7 / 7",
         "data_transfer_speed": "50D",
         "region_name": "'East'",
         "customer_satisfaction": "1 + id % 40 / 5",
     }
-    return spark.range(size).selectExpr("id AS reading_id", *(f"{sql} AS {name}" for name, sql in (plain | columns).items()))
+    return spark.range(size).selectExpr(*(f"{sql} AS {name}" for name, sql in (plain | columns).items()))
 
 
 def test_each_of_forty_types_is_learnt(spark):
@@ -141,7 +142,8 @@ def test_the_exported_model_scores_raw_readings_with_plain_mllib(spark, sample_d
     path = str(tmp_path / "model")
     scored = {row.reading_id: row for row in models.complaint_model_export(spark, sample_dir, path).collect()}
     assert scored.keys() > complete.keys()
-    assert np.mean([scored[key].predicted_type == row.complaint_type for key, row in complete.items()]) >= least_accuracy
+    right = [scored[key].predicted_type == row.complaint_type for key, row in complete.items()]
+    assert np.mean(right) >= least_accuracy
     counts = Counter(row.region_name for row in complete.values())
     regions = sorted(counts, key=lambda name: (-counts[name], name))
     assert all(scored[key].region_index == regions.index(row.region_name) for key, row in complete.items())

@@ -24,7 +24,7 @@ from mastwatch.serving import feeds, payloads, pushes
 from mastwatch.serving.delivery import FIRST_WAVE_REQUESTS, SENDERS, Dashboard, PushInterrupted, RetryPolicy
 from mastwatch.serving.endpoints import HttpEndpoint, Request, StandInEndpoint
 from mastwatch.sources.datasets import read_dataset
-from tests.builders import Inbox, forget_last_commit, frame, geo_reading, reading, records, settings, silver, values
+from tests.builders import Inbox, forget_last_commit, frame, geo_reading, reading, records, silver, values
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -203,8 +203,9 @@ def test_a_crashed_push_repeats_only_the_request_in_flight(spark, warehouse, wir
 def test_a_killed_push_keeps_the_receipts_of_finished_waves_and_limits_its_senders(spark, warehouse, wiretap):
     spark.range(0, 300, numPartitions=1).write.saveAsTable(f"{warehouse.database}.own")
     feed = Layout({"id": "bigint"})
+    fatal = wiretap.endpoint(lambda body: os._exit(1) if "299" in body else 200)
     with pytest.raises(Exception, match="exited unexpectedly"):
-        pushes.push_table(warehouse, "own", wiretap.endpoint(lambda body: os._exit(1) if "299" in body else 200), feed=feed)
+        pushes.push_table(warehouse, "own", fatal, feed=feed)
     by_task = wiretap.endpoint(lambda body: TaskContext.get().partitionId())
     receipts = pushes.push_table(warehouse, "own", by_task, feed=feed).collect()
     assert sorted(json.loads(row.body)[0]["id"] for row in receipts) == list(range(FIRST_WAVE_REQUESTS, 300))
