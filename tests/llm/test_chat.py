@@ -56,7 +56,8 @@ def test_odd_conversations_read_back_exactly(spark, turns_per_part):
 
     expected = {}
     for conv_id in {row[0] for row in rows}:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for key, turn, role, text in rows if key == conv_id)
+        given = (row[1:] for row in rows if row[0] == conv_id)
+        own = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in given)
         learnt = "".join(text for *_, role, text in own if role == "assistant")
         listed = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         expected[conv_id] = (len(own), sha256(listed), len(learnt), sha256(learnt))

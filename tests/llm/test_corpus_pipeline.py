@@ -15,7 +15,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     samples = read_table(spark, sample_dir, "documents")
     item = read_table(spark, sample_dir, "benchmark").orderBy("item_id").first().text
     good = samples.join(read_table(spark, sample_dir, "labels").where("quality = 1"), "doc_id", "semi")
-    clean = corpus_pipeline.keep_uncontaminated(spark, good.where("n_chars > 1500 AND text NOT RLIKE '[0-9]'"), sample_dir)
+    plain = good.where("n_chars > 1500 AND text NOT RLIKE '[0-9]'")
+    clean = corpus_pipeline.keep_uncontaminated(spark, plain, sample_dir)
     first, second, third = [text for (text,) in clean.select("text").distinct().orderBy("text").collect()][::3][:3]
     texts = {
         1: first,
@@ -28,7 +29,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
         8: "",
         None: first,
     }
-    rows = [(doc_id, text, None, None, text and len(text) or None) for doc_id, text in texts.items()]
+    rows = [(doc_id, text, None, None, len(text or "")) for doc_id, text in texts.items()]
     docs, outputs = with_clashing_columns(small_table(spark, [*rows, rows[0]], samples.schema)), []
     columns = docs.columns
     for _, stage in corpus_pipeline.STAGES:

@@ -53,7 +53,8 @@ def test_weak_candidates_need_a_completing_part_nearby_in_their_scope(spark):
 
 
 def test_the_report_matches_a_brute_force_scan(spark, tmp_path):
-    pieces = ["token", "API_key", "Secret", "=", ": ", '"', " ", "\n", "é😀", "AKIA", "01234567", "abcdef01", "XYZ-", "user"]
+    pieces = ["token", "API_key", "Secret", "=", ": ", '"', " ", "\n", "é😀"]
+    pieces += ["AKIA", "01234567", "abcdef01", "XYZ-", "user"]
     draw = random.Random(0)
     texts = [None, "", 'token=secret="0123456789abc"', *("".join(draw.choices(pieces, k=80)) for _ in range(300))]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
@@ -63,7 +64,8 @@ def test_the_report_matches_a_brute_force_scan(spark, tmp_path):
         expected = strong_spans(texts[row.doc_id] or "")
         assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in expected] == expected
-        assert list(row[1:4]) == [sum(span.startswith(kind) for span in expected) for kind in ("assign", "access", "hex")]
+        for kind in ("assign", "access", "hex"):
+            assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected)
 
 
 def test_redaction_keeps_every_row_and_column(spark):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from mastwatch.llm import frames
 from mastwatch.llm.credentials import redact_secrets
@@ -30,4 +29,5 @@ def test_redaction_beyond_the_broadcast_limit(spark, monkeypatch):
 
 def test_bytes_that_are_not_text_are_replaced(spark):
     # Deliberately corrupted for the test.
-    assert spark.sql("SELECT string(x'61ff') AS text").select(frames.whole_text()).first()[0] == "a\N{REPLACEMENT CHARACTER}"
+    broken = spark.sql("SELECT string(x'61ff') AS text")
+    assert broken.select(frames.whole_text()).first()[0] == "a\N{REPLACEMENT CHARACTER}"

@@ -53,7 +53,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block_byte
         texts.append(edited(texts[-1] if seed > 300 else prose(3, 100), 2, seed))
     sets = list(map(weighted_shingles, texts))
     pairs = ((a, b) for a, b in combinations(range(len(texts)), 2) if not sets[a].keys().isdisjoint(sets[b]))
-    expected = smallest_connected(range(len(texts)), ((a, b) for a, b in pairs if by_definition(sets[a], sets[b]) > 0.8 - 1e-9))
+    links = [(a, b) for a, b in pairs if by_definition(sets[a], sets[b]) > 0.8 - 1e-9]
+    expected = smallest_connected(range(len(texts)), links)
 
     found = find_near_duplicates(documents(spark, enumerate(texts)), NearDuplicateSearch(block_bytes=block_bytes))
     sizes = Counter(expected.values())
@@ -66,7 +67,8 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long_text = prose(5, 100_000)
     kept = [(1, None), (3, " "), (4, "Two words"), (6, prose(1)), (6, prose(2)), (None, prose(3)), (8, long_text)]
     kept += [(10, f"{long_text[:300_000]} {prose(6, 50_000)}"), (11, "two words more")]
-    dropped = [(2, ""), (5, "two\nWORDS"), (6, prose(1)), (None, prose(2)), (None, prose(3)), (9, edited(long_text, 90, 1))]
+    dropped = [(2, ""), (5, "two\nWORDS"), (6, prose(1)), (None, prose(2)), (None, prose(3))]
+    dropped += [(9, edited(long_text, 90, 1))]
     docs = with_clashing_columns(documents(spark, dropped + kept))
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns

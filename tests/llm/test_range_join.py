@@ -14,7 +14,9 @@ from tests.llm.corpus import smallest_connected, with_clashing_columns
 SCHEMA = "vec_id long, embedding array<double>"
 
 
-@pytest.mark.parametrize(("dimensions", "cell_rows", "block_values"), [(4, 25, 60), (6, 100, 1 << 20), (32, 4096, 3200)])
+@pytest.mark.parametrize(
+    ("dimensions", "cell_rows", "block_values"), [(4, 25, 60), (6, 100, 1 << 20), (32, 4096, 3200)]
+)
 def test_links_and_components_are_those_of_all_pairs(spark, dimensions, cell_rows, block_values):
     random = np.random.default_rng(dimensions)
     scattered = random.normal(size=(400, dimensions))

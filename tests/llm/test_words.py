@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from mastwatch.llm.arrays import Ragged, bounded_slices, fewest_successes
 from mastwatch.llm.words import is_alphanumeric, shingle_hashes, word_hashes
 
-TEXTS = st.lists(st.text("abAÉé中😀1. \n ", max_size=30), max_size=6)
+TEXTS = st.lists(st.text("abAÉé中😀1. \n\u00a0", max_size=30), max_size=6)
 
 
 def assert_one_to_one(hashed: Ragged, expected: list[list]) -> None:
@@ -43,7 +43,8 @@ def test_rows_are_tallied_and_summed_apart(rows):
 
 
 def test_slices_stay_within_their_limit_unless_one_row_exceeds_it():
-    assert list(bounded_slices(np.array([4, 4, 4, 30, 0, 1]), 10)) == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 6)]
+    slices = bounded_slices(np.array([4, 4, 4, 30, 0, 1]), 10)
+    assert list(slices) == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 6)]
 
 
 def test_the_binomial_bound():
