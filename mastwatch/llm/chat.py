@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice, permutations
+from itertools import groupby, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from mastwatch.llm.arrays import Ragged, offsets_of, ranges, struct_of
 from mastwatch.llm.frames import look_up, text_group_slices, whole_text
 
 _SEGMENTS, _TEXT_SEGMENT = 5, 3
 _LAST_TURN = 2**63 - 1
-_AUDIT_COLUMNS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_DIGESTS, _COUNTS = ("turns_sha256", "loss_sha256"), ("n_turns", "loss_chars", "formatted_chars")
+_READ_BACK = pa.struct({"n_turns": pa.int64(), "listed": pa.string(), "learnt": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -115,21 +115,33 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     """Read the output of :func:`format_conversations` back, and sum up what each conversation holds.
 
     ``turns_sha256`` digests role, line feed, text, line feed of every turn, and ``loss_sha256`` the unescaped
-    text under the loss mask. A digest cannot be split, so the parts of a long conversation stream through one
-    task in order, one at a time. Whole conversations are not shuffled.
+    text under the loss mask. Parts are read back where they lie. A digest cannot be split, so what those of a long
+    conversation hold then streams through one task in order. Whole conversations are not shuffled.
     """
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_AUDIT_COLUMNS)])
-    arrow_schema = to_arrow_schema(schema)
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
-        conversations = groupby(parts, lambda part: part["conv_id"])
-        audits = ({"conv_id": conv_id, **_read_back(own, template)} for conv_id, own in conversations)
-        while some := list(islice(audits, 1024)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
-    in_parts = formatted.where("part IS NOT NULL").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return formatted.where("part IS NULL").mapInArrow(audit, schema).union(in_parts.mapInArrow(audit, schema))
+    @F.arrow_udf("n_turns long, listed string, learnt string")
+    def read_back(texts: pa.Array, masks: pa.Array) -> pa.Array:
+        rows = zip(texts, masks, strict=True)
+        return pa.array((_read_back(text.as_py(), mask.as_py(), template) for text, mask in rows), _READ_BACK)
+
+    def contents(parts: DataFrame) -> DataFrame:
+        """The audit's columns, with the digests still in the clear."""
+        return parts.withColumn("found", read_back("formatted", "loss_spans")).select(
+            "part",
+            "conv_id",
+            "found.n_turns",
+            F.col("found.listed").alias("turns_sha256"),
+            F.length("found.learnt").cast("long").alias("loss_chars"),
+            F.col("found.learnt").alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+        )
+
+    digests = {name: F.sha2(name, 256) for name in _DIGESTS}
+    whole = contents(formatted.where("part IS NULL")).withColumns(digests).drop("part")
+    in_order = contents(formatted.where("part IS NOT NULL")).repartition("conv_id")
+    in_order = in_order.sortWithinPartitions("conv_id", "part")
+    schema = to_arrow_schema(whole.schema)
+    return whole.union(in_order.mapInArrow(lambda batches: _add_up_parts(batches, schema), whole.schema))
 
 
 def _assemble(conversations: pa.ListArray, template: ChatTemplate) -> pa.StructArray:
@@ -163,16 +175,19 @@ def _assemble(conversations: pa.ListArray, template: ChatTemplate) -> pa.StructA
     return struct_of(formatted=formatted, loss_spans=loss_spans)
 
 
-def _read_back(parts: Iterable[dict], template: ChatTemplate) -> dict:
-    totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-    turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-    for part in parts:
-        formatted = part["formatted"]
-        turns = template.parse(formatted)
-        learnt = "".join(template.unescape(formatted[span["start"] : span["end"]]) for span in part["loss_spans"])
-        turns_digest.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-        loss_digest.update(learnt.encode())
-        totals["n_turns"] += len(turns)
-        totals["loss_chars"] += len(learnt)
-        totals["formatted_chars"] += len(formatted)
-    return {**totals, "turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest()}
+def _read_back(formatted: str, loss_spans: list[dict], template: ChatTemplate) -> tuple[int, str, str]:
+    turns = template.parse(formatted)
+    learnt = "".join(template.unescape(formatted[span["start"] : span["end"]]) for span in loss_spans)
+    return len(turns), "".join(f"{role}\n{text}\n" for role, text in turns), learnt
+
+
+def _add_up_parts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
+    for conv_id, own in groupby(parts, lambda part: part["conv_id"]):
+        counts, digests = dict.fromkeys(_COUNTS, 0), {name: hashlib.sha256() for name in _DIGESTS}
+        for part in own:
+            counts = {name: count + part[name] for name, count in counts.items()}
+            for name, digest in digests.items():
+                digest.update(part[name].encode())
+        finished = {name: digest.hexdigest() for name, digest in digests.items()}
+        yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **counts, **finished}], schema)

@@ -24,7 +24,7 @@ def signatures(elements: Ragged, weights: np.ndarray, registers: int) -> np.ndar
     seeds, owners, clocks = elements.values, elements.owners, np.zeros(len(weights))
     arrived = 0
     while len(seeds):
-        # Small sets need hundreds of arrivals for each element, so later rounds draw several at once.
+        # Small sets need hundreds of arrivals for each element, so later passes draw several at once.
         burst = 1 + arrived // 3
         draws = scramble(seeds + np.arange(arrived, arrived + burst, dtype=np.uint64)[:, None])
         # Of a draw's 64 bits, 36 make the waiting time, 20 choose the register and 8 are the mark.
