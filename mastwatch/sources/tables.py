@@ -54,6 +54,11 @@ class Table:
     progress: str
     buckets: int | None
 
+    @property
+    def partitions(self) -> tuple[str, ...]:
+        """The columns by which the files are partitioned."""
+        return (f"{BUCKET_OF}{self.buckets}",) if self.buckets else self.spec.partition_by
+
     def refresh(self) -> None:
         """Let the session see the files that were written since it last read the table."""
         self.spark.catalog.refreshTable(self.name)
@@ -94,21 +99,17 @@ class Table:
             others = self._join_on_keys(changes, "anti")
             self._insert(others.unionByName(self._with_bucket(changes), allowMissingColumns=True), overwrite=True)
 
-    @property
-    def _partitions(self) -> tuple[str, ...]:
-        return (f"{BUCKET_OF}{self.buckets}",) if self.buckets else self.spec.partition_by
-
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         if not self.buckets:
             return rows
         key_hash = F.xxhash64(*(self.spec.bucket_by or self.spec.keys))
-        return rows.withColumn(self._partitions[0], F.pmod(key_hash, self.buckets).cast("int"))
+        return rows.withColumn(self.partitions[0], F.pmod(key_hash, self.buckets).cast("int"))
 
     def _join_on_keys(self, rows: DataFrame, how: str) -> DataFrame:
         """Filter the partitions that ``rows`` touch by the keys of ``rows``."""
-        touched = self._with_bucket(rows).agg(*map(F.collect_set, self._partitions)).first()
+        touched = self._with_bucket(rows).agg(*map(F.collect_set, self.partitions)).first()
         stored = self.stored()
-        for column, values in zip(self._partitions, touched, strict=True):
+        for column, values in zip(self.partitions, touched, strict=True):
             stored = stored.where(F.col(column).isin(values) | F.col(column).isNull())
         return stored.join(rows.select(self._key().alias("wanted_key")), self._key() == F.col("wanted_key"), how)
 
@@ -121,7 +122,7 @@ class Table:
         in_table_order = no_rows.unionByName(rows, allowMissingColumns=True)
         if self.spec.keys:
             # Few files for each partition, yet several tasks for a large one.
-            in_table_order = in_table_order.hint("rebalance", *self._partitions)
+            in_table_order = in_table_order.hint("rebalance", *self.partitions)
         if overwrite and self.table_format not in FILE_FORMATS:
             # A connector would ignore the table's overwrite mode and replace all partitions.
             in_table_order.writeTo(self.name).overwritePartitions()

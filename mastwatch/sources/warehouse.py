@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import re
 import uuid
 from dataclasses import dataclass, replace
@@ -69,18 +70,29 @@ class Warehouse:
 
     def define(self, spec: TableSpec, schema: StructType) -> Table:
         """Create a table, or add to an existing one the columns of ``schema`` that it lacks."""
+        schema = schema.toNullable()
+        fed_since = max((_number(self._latest_generation(name)) for name in spec.upstream), default=1)
         if not self.has_table(spec.name):
-            return self._create(spec, schema.toNullable(), self._latest_generation(spec.name))
+            return self._create(spec, schema, self._latest_generation(spec.name, fed_since))
         table = self.table(spec.name)
-        if table.spec.partition_by != spec.partition_by:
-            if not table.is_blank() or self._files.exists(table.progress):
-                raise ValueError(f"{spec.name} exists with other partitions")
-            self.spark.sql(f"DROP TABLE {table.name}")
-            return self._create(spec, schema.toNullable(), self._latest_generation(spec.name))
         for listed in _LISTED_PROPERTIES:
             if getattr(table.spec, listed) not in ((), getattr(spec, listed)):
                 raise ValueError(f"{spec.name} exists with other {listed}")
-        if new_columns := _new_columns(spec.name, table.stored().schema, schema.toNullable()):
+        if _number(table.path) < fed_since:
+            # An upstream table was reset while the catalog did not know that it feeds this one.
+            self.reset(spec.name)
+            table = self.table(spec.name)
+        is_used = not table.is_blank() or self._files.exists(table.progress)
+        if is_used and table.spec.partition_by != spec.partition_by:
+            raise ValueError(f"{spec.name} exists with other partitions")
+
+        if not table.spec.comment or table.spec.partition_by != spec.partition_by:
+            # Unused, or only registered from its files, in which case the types of its partitions are guesses.
+            in_files = table.stored().drop(*table.partitions).schema
+            columns = StructType([*in_files, *_new_columns(spec.name, in_files, schema)])
+            self.spark.sql(f"DROP TABLE {table.name}")
+            return self._create(spec, columns, posixpath.basename(table.path), table.buckets)
+        if new_columns := _new_columns(spec.name, table.stored().schema, schema):
             self.spark.sql(f"ALTER TABLE {table.name} ADD COLUMNS ({new_columns.toDDL()})")
         if table.spec != spec:
             self.spark.sql(f"ALTER TABLE {table.name} SET {_properties(spec)}")
@@ -100,7 +112,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """One of the warehouse's own tables, for writing. Tables that others made are only ever read."""
         details = self._details(name)
-        generation = details.get("location", "").rsplit("/", 1)[-1]
+        generation = posixpath.basename(details.get("location", ""))
         if generation not in self._generations(name):
             raise ValueError(f"{name} was not created in {self.tables_root}, so it is not written to")
         properties, partitions = details.get("table_properties", {}), tuple(details.get("partition_columns", ()))
@@ -133,22 +145,12 @@ class Warehouse:
         return self.spark.readStream.options(**file_stream_options(max_batch_bytes)).table(self.full_name(name))
 
     def reset(self, name: str) -> None:
-        """Empty a table and forget its progress, and first do so for every table that the catalog has as fed from it.
+        """Empty a table and forget its progress, and do so for every table that is fed from it.
 
-        The old generation's files stay where they are, for readers that still use them.
+        Those that the catalog has forgotten follow when their jobs next run. The old generation's
+        files stay where they are, for readers that still use them.
         """
-        table = self.table(name)
-        for other in self.table_names():
-            if name in self._details(other).get("table_properties", {}).get("upstream", "").split():
-                self.reset(other)
-        schema = table.stored().drop(f"{BUCKET_OF}{table.buckets}").schema
-        number = int(_GENERATION.fullmatch(self._latest_generation(name))[1]) + 1
-        generation = f"generation-{number:06d}.{table.table_format}"
-        # The new folder comes first, so that the old files are not registered again if this is interrupted.
-        self._files.make_folder(f"{self.tables_root}/{name}/{generation}")
-        self.spark.sql(f"DROP TABLE {table.name}")
-        self._create(table.spec, schema, generation)
-        log.info("reset table %s; %s is no longer used", name, table.path)
+        self._reset(name, 1 + max((_number(self._latest_generation(each)) for each in self.table_names()), default=0))
 
     def describe(self) -> DataFrame:
         """What the catalog says of each table: its name, format, tier, comment and location."""
@@ -160,6 +162,19 @@ class Warehouse:
         schema = "name string, table_format string, tier string, comment string, location string"
         return small_table(self.spark, rows, schema)
 
+    def _reset(self, name: str, number: int) -> Table:
+        table = self.table(name)
+        for other in self.table_names():
+            if name in self._details(other).get("table_properties", {}).get("upstream", "").split():
+                self._reset(other, number)
+        schema = table.stored().drop(f"{BUCKET_OF}{table.buckets}").schema
+        generation = _generation(number, table.table_format)
+        # The new folder comes first, so that the old files are not registered again if this is interrupted.
+        self._files.make_folder(f"{self.tables_root}/{name}/{generation}")
+        self.spark.sql(f"DROP TABLE {table.name}")
+        log.info("reset table %s; %s is no longer used", name, table.path)
+        return self._create(table.spec, schema, generation)
+
     def _existing(self, name: str) -> str:
         if not self.has_table(name):
             raise LookupError(f"no table {name!r} in the database {self.database}")
@@ -172,18 +187,19 @@ class Warehouse:
     def _generations(self, name: str) -> list[str]:
         return list(filter(_GENERATION.fullmatch, self._files.names(f"{self.tables_root}/{name}")))
 
-    def _latest_generation(self, name: str) -> str:
-        return max(self._generations(name), default=f"generation-000001.{self.table_format}")
+    def _latest_generation(self, name: str, at_least: int = 1) -> str:
+        recent = (generation for generation in self._generations(name) if _number(generation) >= at_least)
+        return max(recent, default=_generation(at_least, self.table_format))
 
     def _open(self, spec: TableSpec, generation: str, buckets: int | None) -> Table:
         path, progress = (f"{root}/{spec.name}/{generation}" for root in (self.tables_root, self.progress_root))
         table_format = _GENERATION.fullmatch(generation)[2]
         return Table(self.spark, spec, self.full_name(spec.name), table_format, path, progress, buckets)
 
-    def _create(self, spec: TableSpec, schema: StructType, generation: str) -> Table:
-        buckets, partitions = None, spec.partition_by
+    def _create(self, spec: TableSpec, schema: StructType, generation: str, buckets: int | None = None) -> Table:
+        partitions = spec.partition_by
         if spec.keys and not partitions:
-            buckets = self.key_buckets or self.spark.sparkContext.defaultParallelism
+            buckets = buckets or self.key_buckets or self.spark.sparkContext.defaultParallelism
             partitions = (f"{BUCKET_OF}{buckets}",)
             schema = StructType(list(schema)).add(partitions[0], "integer")
         table = self._open(spec, generation, buckets)
@@ -193,6 +209,8 @@ class Warehouse:
             f"CREATE TABLE {table.name} ({schema.toDDL()}) {self._storage(table)} {partitioning}"
             f" COMMENT {_literal(spec.comment)} {_properties(spec)}"
         )
+        if partitions and not table.is_blank():
+            self.spark.catalog.recoverPartitions(table.name)
         return table
 
     def _register_files(self, name: str) -> bool:
@@ -215,6 +233,14 @@ class Warehouse:
         return f"USING {table.table_format} OPTIONS ({options}) LOCATION {_literal(self._files.qualified(table.path))}"
 
 
+def _generation(number: int, table_format: str) -> str:
+    return f"generation-{number:06d}.{table_format}"
+
+
+def _number(generation_folder: str) -> int:
+    return int(_GENERATION.fullmatch(posixpath.basename(generation_folder))[1])
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
