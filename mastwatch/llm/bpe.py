@@ -9,18 +9,21 @@ outwards nothing can change, and the result is that of encoding the text in one
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from mastwatch.llm.arrays import Ragged, bounded_slices, offsets_of
 from mastwatch.llm.frames import cut_text, row_key, text_function, whole_text
-from mastwatch.llm.vocabulary import SLICE_BYTES, build_tokenizer, distinct_chunks, read_definition, token_ids
+from mastwatch.llm.vocabulary import SLICE_BYTES, Chunker, build_tokenizer, read_definition, token_ids
 
 # Characters on each side of a join in the first window, beside the length of the longest special token.
 _FIRST_REACH = 32
@@ -94,15 +97,11 @@ class TreeEncoder:
         self.tokenizer = build_tokenizer(definition)
         specials = self.tokenizer.get_added_tokens_decoder().values()
         self.first_reach = _FIRST_REACH + max((len(token.content) for token in specials), default=0)
+        self.chunker = Chunker(self.tokenizer, partial(_encode_chunks, self.tokenizer))
 
     def encode_leaves(self, texts: pa.Array) -> pa.ListArray:
-        chunks, places = distinct_chunks(texts)
-        ids, sizes = [np.empty(0, np.int32)], np.zeros(len(chunks), np.int64)
-        for some in bounded_slices(pc.binary_length(chunks).to_numpy(), _CHUNK_BYTES_AT_ONCE):
-            encoding = self.tokenizer.encode(chunks[some].to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            sizes[some] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=some.stop - some.start)
-        by_place = Ragged(np.concatenate(ids), offsets_of(sizes)).to_lists().take(places.values)
+        chunk_ids, places = self.chunker.results(texts)
+        by_place = chunk_ids.take(places.values)
         return pa.ListArray.from_arrays(by_place.offsets.take(places.offsets), by_place.values)
 
     def concatenate(self, texts: Sequence[str], ids: Ragged) -> np.ndarray:
@@ -136,6 +135,15 @@ class TreeEncoder:
         return np.array(token_ids(self.tokenizer, text), np.int32)
 
 
+def _encode_chunks(tokenizer: Tokenizer, chunks: pa.Array) -> pa.ListArray:
+    ids, sizes = [np.empty(0, np.int32)], np.zeros(len(chunks), np.int64)
+    for some in bounded_slices(pc.binary_length(chunks).to_numpy(), _CHUNK_BYTES_AT_ONCE):
+        encoding = tokenizer.encode(chunks[some].to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, np.int32))
+        sizes[some] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=some.stop - some.start)
+    return Ragged(np.concatenate(ids), offsets_of(sizes)).to_lists()
+
+
 def _anchor(window: np.ndarray, half: np.ndarray, side: np.ndarray, half_text: str) -> tuple[int, int] | None:
     """Where a window agrees with the side of a join that precedes it, or None if it does not yet.
 
@@ -157,16 +165,18 @@ def _common_prefix(ids: np.ndarray, other_ids: np.ndarray) -> int:
 
 class _Decoder:
     def __init__(self, definition: str) -> None:
-        self.tokenizer = build_tokenizer(definition)
-        size = max(self.tokenizer.get_vocab().values()) + 1
-        self.tokens = pa.array(map(self.tokenizer.id_to_token, range(size)), pa.string())
+        settings = json.loads(definition)
+        tokens = {number: token for token, number in settings["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"] for token in settings["added_tokens"]}
+        self.tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.string())
+        self.tokenizer = build_tokenizer(definition) if settings["decoder"] else None
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
         ids = rows.flatten().fill_null(-1).to_numpy()
         is_token = np.append(self.tokens.is_valid(), False)
         known = is_token[ids.clip(-1, len(self.tokens))]
         offsets = offsets_of(known)[offsets_of(rows.value_lengths().fill_null(0).to_numpy())]
-        if self.tokenizer.decoder is None:
+        if self.tokenizer is None:
             # Without a decoder, the library just joins the tokens by spaces.
             return pc.binary_join(pa.ListArray.from_arrays(offsets, self.tokens.take(ids[known])), " ")
         lists = Ragged(ids[known], offsets).to_lists().to_pylist()

@@ -9,20 +9,19 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from mastwatch.llm.frames import text_function, whole_text
-from mastwatch.llm.vocabulary import SLICE_BYTES, build_tokenizer, distinct_chunks, read_definition
+from mastwatch.llm.vocabulary import SLICE_BYTES, Chunker, build_tokenizer, read_definition
 
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 64
-_CHUNKS_AT_ONCE = 1 << 14
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -34,8 +33,18 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     definition = read_definition(tokenizer_path)
     TokenCounter.check(definition)
-    count = text_function(lambda: TokenCounter(definition).count_texts, "long", SLICE_BYTES)
-    return docs.withColumn("n_tokens", count(whole_text()))
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        counter = TokenCounter(definition)
+        chunker = Chunker(counter.tokenizer, counter.count_chunks)
+
+        def count(texts: pa.Array) -> pa.Array:
+            counts, places = chunker.results(texts)
+            return pa.array(places.with_values(counts.to_numpy()[places.values]).reduce(), pa.int64())
+
+        return count
+
+    return docs.withColumn("n_tokens", text_function(prepare, "long", SLICE_BYTES)(whole_text()))
 
 
 def count_merges(symbols: list[str | None], ranks: dict[tuple[str, str], int]) -> int:
@@ -77,6 +86,7 @@ class TokenCounter:
         self.split_at_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
         self.normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
         self.split_words = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.tokenizer = tokenizer
         self.known: dict[str, int] = {}
 
     @staticmethod
@@ -92,12 +102,8 @@ class TokenCounter:
         if reshaped or greedy or model.get("ignore_merges") or model.get("continuing_subword_prefix"):
             raise ValueError("the tokenizer has options that change its count beyond its merges")
 
-    def count_texts(self, texts: pa.Array) -> pa.Array:
-        chunks, places = distinct_chunks(texts)
-        counts = np.zeros(len(chunks), np.int32)
-        for some in (slice(start, start + _CHUNKS_AT_ONCE) for start in range(0, len(chunks), _CHUNKS_AT_ONCE)):
-            counts[some] = list(map(self._count_chunk, chunks[some].to_pylist()))
-        return pa.array(places.with_values(counts[places.values]).reduce(), pa.int64())
+    def count_chunks(self, chunks: pa.Array) -> pa.Array:
+        return pa.array(list(map(self._count_chunk, chunks.to_pylist())), pa.int32())
 
     def _count_chunk(self, chunk: str) -> int:
         stretches = self.split_at_specials(chunk)

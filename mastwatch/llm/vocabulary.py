@@ -1,28 +1,33 @@
 """Byte-pair tokenizer files of the ``tokenizers`` library, and the cuts in a text that they never cross.
 
 Most words of a corpus are repeats. Texts are therefore cut into chunks, each a word with the white space before
-it, and only the distinct chunks of a batch are tokenized.
+it or the punctuation after one, and a task tokenizes only the chunks that it has not seen yet.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from mastwatch.llm.arrays import Ragged
 
 MAX_FILE_BYTES = 64 << 20
-# The more text is chunked at once, the smaller is the share of distinct chunks.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 4 << 20
+_MEMORY_BYTES = 32 << 20
 
 _BLANKS = np.isin(np.arange(256), list(b" \t\n\r"))
-_MAY_END_WHITE_SPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace()])
-_PROBE = "It's 12 o'clock,\n\nsaid  the\tclock.\r\nCafé e ́   (中 文)  \n"
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# The last two bytes of every white space character beyond ASCII.
+_WIDE_SPACE_ENDS = [int.from_bytes(chr(c).encode()[-2:]) for c in range(0x80, 0x3001) if chr(c).isspace()]
+_PROBE = "a".join(string.punctuation) + "It's 12 o'clock,\n\nsaid  the\tclock.\r\nCafé e ́   (中 文)  \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,11 +47,11 @@ def read_definition(path: str) -> str:
     if model["type"] != "BPE" or model.get("dropout"):
         raise ValueError(f"{path} is not a deterministic byte-pair tokenizer")
 
-    chunks, places = distinct_chunks(pa.array([_PROBE]))
     tokenizer = build_tokenizer(definition)
+    chunks, places = Chunker(tokenizer, lambda chunks: chunks).results(pa.array([_PROBE]))
     in_chunks = [token for chunk in chunks.take(places.values).to_pylist() for token in token_ids(tokenizer, chunk)]
     if in_chunks != token_ids(tokenizer, _PROBE):
-        raise ValueError(f"{path} lets tokens run from a word into the white space after it")
+        raise ValueError(f"{path} lets tokens run from a word into the white space or punctuation after it")
     return definition
 
 
@@ -62,14 +67,40 @@ def token_ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """The distinct chunks of some texts, and for each text the numbers of its chunks, in order."""
-    data = Ragged.from_bytes(texts)
-    opens_chunk = np.zeros(len(data.values) + 1, bool)
-    blanks = np.flatnonzero(data.values[1:] <= ord(" ")) + 1
-    opens_chunk[blanks] = _BLANKS[data.values[blanks]] & ~_MAY_END_WHITE_SPACE[data.values[blanks - 1]]
-    opens_chunk[data.offsets] = True
-    cuts = np.flatnonzero(opens_chunk)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data.values))
-    coded = chunks.dictionary_encode()
-    return coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, data.offsets))
+class Chunker:
+    """Cuts texts into chunks and applies ``compute`` to the new ones. Its memory of results is bounded."""
+
+    def __init__(self, tokenizer: Tokenizer, compute: Callable[[pa.Array], pa.Array]) -> None:
+        in_special_tokens = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        marks = [ord(mark) for mark in string.punctuation if mark not in f"'{in_special_tokens}"]
+        self._may_open_chunk = _BLANKS | np.isin(np.arange(256), marks)
+        self._compute, self._known = compute, pa.array([], pa.large_string())
+        self._results = compute(self._known)
+
+    def results(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
+        """An array of results, and for each text the places in it of its chunks' results, in order."""
+        data = Ragged.from_bytes(texts)
+        cuts = self._cuts(data)
+        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data.values))
+        coded = chunks.dictionary_encode()
+        # The many known chunks are looked up among the few present ones, which keeps the hash table small.
+        present = pc.index_in(self._known, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[present.drop_null()] = np.flatnonzero(present.is_valid())
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+
+        results = pa.concat_arrays([self._results, self._compute(new)])
+        if self._known.nbytes + new.nbytes + results.nbytes <= _MEMORY_BYTES:
+            self._known, self._results = pa.concat_arrays([self._known, new]), results
+        return results, Ragged(places[coded.indices], np.searchsorted(cuts, data.offsets))
+
+    def _cuts(self, data: Ragged) -> np.ndarray:
+        """Where texts begin or end, where a run of white space begins, and where a mark follows a letter."""
+        at = np.flatnonzero(self._may_open_chunk[data.values[2:]]) + 2
+        last = data.values[at - 1]
+        after_space = (last <= ord(" ")) | np.isin(data.values[at - 2].astype(np.uint16) << 8 | last, _WIDE_SPACE_ENDS)
+        opens_chunk = np.zeros(len(data.values) + 1, bool)
+        opens_chunk[at] = np.where(_BLANKS[data.values[at]], ~after_space, _LETTERS[last])
+        opens_chunk[data.offsets] = True
+        return np.flatnonzero(opens_chunk)
