@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mastwatch.llm.arrays import Ragged, bounded_slices, offsets_of
-from mastwatch.llm.frames import cut_text, row_key, text_function, whole_text
+from mastwatch.llm.arrays import Ragged, bounded_slices, offsets_of, struct_of
+from mastwatch.llm.frames import cut_text, row_key, text_function, text_group_slices, whole_text
 from mastwatch.llm.vocabulary import SLICE_BYTES, Chunker, build_tokenizer, read_definition, token_ids
 
 # Characters on each side of a join in the first window, beside the length of the longest special token.
@@ -31,11 +31,14 @@ _CHUNK_BYTES_AT_ONCE = 1 << 15
 _TOKENS_AT_ONCE = 1 << 19
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 1 << 15) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, leaf_chars: int = 1 << 15, decode: bool = False
+) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of each whole ``text``, exactly as the ``tokenizers`` library gives them.
 
     No special token is added, while their strings inside a text become their ids. A text of up to ``leaf_chars``
-    characters is a single leaf and is not shuffled.
+    characters is a single leaf and is not shuffled. ``decode`` adds the :func:`decoded_text` as ``decoded``, which
+    saves sending the ids to a second Python process.
 
     A null text is empty and has no tokens. Every row gets a result, also if it is repeated or its id is null or
     reused. Other columns are ignored, and an empty table gives an empty result.
@@ -44,14 +47,23 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 1 <
         raise ValueError("leaf_chars must be positive")
     definition = read_definition(tokenizer_path)
     encode_leaf = text_function(lambda: TreeEncoder(definition).encode_leaves, "array<int>", SLICE_BYTES)
+    returns = "ids array<int>, decoded string" if decode else "ids array<int>"
 
-    @F.arrow_udf("array<int>")
+    def prepare(method: Callable[[TreeEncoder, pa.Array], pa.ListArray]) -> Callable[[pa.Array], pa.StructArray]:
+        encoder, decoder = TreeEncoder(definition), _Decoder(definition) if decode else None
+
+        def encode(inputs: pa.Array) -> pa.StructArray:
+            ids = method(encoder, inputs)
+            return struct_of(ids=ids, decoded=decoder.decode(ids)) if decode else struct_of(ids=ids)
+
+        return encode
+
+    @F.arrow_udf(returns)
     def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for leaves in (row.values for batch in batches for row in batch):
-            encoder = encoder or TreeEncoder(definition)
-            ids = encoder.concatenate(leaves.field("text").to_pylist(), Ragged.from_lists(leaves.field("ids")))
-            yield pa.array([ids], pa.list_(pa.int32()))
+        encode = None
+        for trees in (some for batch in batches for some in text_group_slices(batch)):
+            encode = encode or prepare(TreeEncoder.concatenate_rows)
+            yield encode(trees)
 
     length = F.length(whole_text())
     halvings = F.ceil(F.log2(length / leaf_chars))
@@ -69,7 +81,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 1 <
         .agg(F.sort_array(F.collect_list(leaf)).alias("leaves"))
         .select("row_key.doc_id", F.explode(F.array_repeat(concatenate("leaves"), F.col("count").cast("int"))))
     )
-    return docs.where(length <= leaf_chars).select("doc_id", encode_leaf(whole_text()).alias("ids")).union(long_texts)
+    encode_whole = text_function(lambda: prepare(TreeEncoder.encode_leaves), returns, SLICE_BYTES)
+    short_texts = docs.where(length <= leaf_chars).select("doc_id", encode_whole(whole_text()).alias("encoding"))
+    return short_texts.union(long_texts).select("doc_id", "encoding.*")
 
 
 def decoded_text(ids: Column, tokenizer_path: str) -> Column:
@@ -104,17 +118,23 @@ class TreeEncoder:
         by_place = chunk_ids.take(places.values)
         return pa.ListArray.from_arrays(by_place.offsets.take(places.offsets), by_place.values)
 
+    def concatenate_rows(self, trees: pa.ListArray) -> pa.ListArray:
+        """The tokens of each row of leaves, a leaf being a struct of its ``text`` and ``ids``."""
+        rows = (tree.values for tree in trees)
+        ids = [self.concatenate(row.field("text").to_pylist(), Ragged.from_lists(row.field("ids"))) for row in rows]
+        return pa.array(ids, pa.list_(pa.int32()))
+
     def concatenate(self, texts: Sequence[str], ids: Ragged) -> np.ndarray:
         """The tokens of a whole text, from the texts and tokens of its leaves."""
-
-        def subtree(first: int, stop: int) -> tuple[str, np.ndarray]:
-            if stop - first == 1:
-                return texts[first], ids[first]
-            middle = (first + stop) // 2
-            (left, left_ids), (right, right_ids) = subtree(first, middle), subtree(middle, stop)
-            return left + right, self.join(left, left_ids, right, right_ids)
-
-        return subtree(0, len(texts))[1] if texts else ids.values
+        return self._subtree(texts, ids, 0, len(texts))[1] if texts else ids.values
+
+    def _subtree(self, texts: Sequence[str], ids: Ragged, first: int, stop: int) -> tuple[str, np.ndarray]:
+        if stop - first == 1:
+            return texts[first], ids[first]
+        middle = (first + stop) // 2
+        left, left_ids = self._subtree(texts, ids, first, middle)
+        right, right_ids = self._subtree(texts, ids, middle, stop)
+        return left + right, self.join(left, left_ids, right, right_ids)
 
     def join(self, left: str, left_ids: np.ndarray, right: str, right_ids: np.ndarray) -> np.ndarray:
         """The tokens of ``left + right``, given those of each."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastwatch.llm.bpe import decoded_text, encode_documents
+from mastwatch.llm.bpe import encode_documents
 from mastwatch.llm.contamination import find_contamination
 from mastwatch.llm.credentials import KINDS, STRONG_KINDS, find_secrets
 from mastwatch.llm.frames import row_key, whole_text
@@ -113,12 +113,13 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(docs: DataFrame) -> DataFrame:
     """Each document's token ``ids``, with their number and digests of them and of the text that they decode to."""
-    path = tokenizer_file(TOKENIZER)
-    return encode_documents(docs, path).select(
+    # Going through JSON writes the numbers without making a string of each.
+    spaced_ids = F.expr("replace(btrim(to_json(ids), '[]'), ',', ' ')")
+    return encode_documents(docs, tokenizer_file(TOKENIZER), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded_text(F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.sha2(spaced_ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

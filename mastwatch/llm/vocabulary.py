@@ -20,14 +20,15 @@ from tokenizers import Tokenizer
 from mastwatch.llm.arrays import Ragged
 
 MAX_FILE_BYTES = 64 << 20
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _MEMORY_BYTES = 32 << 20
 
 _BLANKS = np.isin(np.arange(256), list(b" \t\n\r"))
 _LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The last two bytes of every white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(c).encode()[-2:]) for c in range(0x80, 0x3001) if chr(c).isspace()]
-_PROBE = "a".join(string.punctuation) + "It's 12 o'clock,\n\nsaid  the\tclock.\r\nCafé e ́   (中 文)  \n"
+# A made-up text with every kind of cut, on which a tokenizer must give the same tokens whole and in chunks.
+_PROBE = "a".join(string.punctuation) + "It's 12 o'clock,\n\nsaid  the\tclock.\r\nCafé e \u0301 \u00a0 (中 文)  \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

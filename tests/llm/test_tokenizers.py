@@ -23,8 +23,8 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 # Made-up fragments that tokenize differently when they are cut or joined.
 PIECES = [
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "</w>", "'s", "'", "ll", "!", "...", "12", "\x00"),
-    *(" ", " ", "\n", "\t", "\r\n", " ", " ", "\x1c", "\x85", " " * 70, "a" * 90, "ab" * 60, "-" * 75),
-    *("the", "Tion", "é", "e", "́", "̣" * 60, "İ", "ΑΣ", "ß", "中文", "😀", "ᄀ", "ᅡ", "ᆨ"),
+    *(" ", " ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\x1c", "\x85", " " * 70, "a" * 90, "ab" * 60, "-" * 75),
+    *("the", "Tion", "é", "e", "\u0301", "\u0323" * 60, "İ", "ΑΣ", "ß", "中文", "😀", "\u1100", "\u1161", "\u11a8"),
 ]
 TRICKY = ["", " ", *("".join(random.Random(seed).choices(PIECES, k=seed % 60)) for seed in range(150))]
 ODD_ROWS = [(1, None), (2, ""), (None, TRICKY[40]), (4, TRICKY[50]), (4, TRICKY[50]), (4, TRICKY[51])]
@@ -59,8 +59,9 @@ def test_a_join_inside_one_huge_word_re_encodes_only_a_window(path, library, mon
 
 
 def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, path, library):
-    encoded = encode_documents(with_clashing_columns(documents(spark, ODD_ROWS)), path, leaf_chars=500)
-    found = encoded.withColumn("decoded", decoded_text(F.col("ids"), path)).collect()
+    encoded = encode_documents(with_clashing_columns(documents(spark, ODD_ROWS)), path, leaf_chars=500, decode=True)
+    found = encoded.withColumn("decoded_later", decoded_text(F.col("ids"), path)).collect()
+    assert all(row.decoded == row.decoded_later for row in found)
     expected = [(doc_id, token_ids(library, text or "")) for doc_id, text in ODD_ROWS]
     assert Counter((row.doc_id, tuple(row.ids), row.decoded) for row in found) == Counter(
         (doc_id, tuple(ids), library.decode(ids, skip_special_tokens=False)) for doc_id, ids in expected
@@ -69,7 +70,8 @@ def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, path, library
 
 def test_unknown_ids_are_skipped(spark, path, library):
     rows = small_table(spark, [(None,), ([],), ([None, -5, 300, 10**6],)], "ids array<int>")
-    assert [text for (text,) in rows.select(decoded_text(F.col("ids"), path)).collect()] == ["", "", library.decode([300])]
+    decoded = [text for (text,) in rows.select(decoded_text(F.col("ids"), path)).collect()]
+    assert decoded == ["", "", library.decode([300])]
 
 
 def test_the_lowest_rank_merges_first_and_ties_go_left():
@@ -86,7 +88,8 @@ def test_counts_are_those_of_the_library(spark, path, library):
 
 def test_empty_tables(spark):
     path = tokenizer_file(TOKENIZER)
-    assert encode_documents(documents(spark, []), path).collect() == count_tokens(documents(spark, []), path).collect() == []
+    assert encode_documents(documents(spark, []), path).collect() == []
+    assert count_tokens(documents(spark, []), path).collect() == []
 
 
 def test_tokenizers_that_would_give_wrong_results_are_refused(tmp_path):
