@@ -120,8 +120,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "code_bits": F.lit(None).cast("double")}
         return docs.withColumns(unknown)
     predict = text_function(lambda: model.predict, "lang_pred string, score double, code_bits double", _WINDOW_BYTES)
-    verdict = predict(whole_text())
-    return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score", "code_bits")})
+    guess = predict(whole_text())
+    return docs.withColumns({name: guess[name] for name in ("lang_pred", "score", "code_bits")})
 
 
 def _gram_windows(texts: pa.Array, order: int) -> Iterator[Ragged]:

@@ -80,7 +80,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being of good quality, and the verdict."""
+    """Each document's probability of being of good quality, and the label that follows from it."""
     scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return scored.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", "predicted")
 
