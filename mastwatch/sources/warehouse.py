@@ -86,8 +86,9 @@ class Warehouse:
         if is_used and table.spec.partition_by != spec.partition_by:
             raise ValueError(f"{spec.name} exists with other partitions")
 
-        if not table.spec.comment or table.spec.partition_by != spec.partition_by:
-            # Unused, or only registered from its files, in which case the types of its partitions are guesses.
+        # A table that was only registered from its files has guessed partition types, so it is declared anew. Over
+        # the files of a streaming sink, however, Spark would drop declared partitions.
+        if not (table.spec.comment or table.has_file_sink()) or table.spec.partition_by != spec.partition_by:
             in_files = table.stored().drop(*table.partitions).schema
             columns = StructType([*in_files, *_new_columns(spec.name, in_files, schema)])
             self.spark.sql(f"DROP TABLE {table.name}")
