@@ -66,6 +66,8 @@ def text_function(
             columns = batch.flatten()
             for rows in bounded_slices(pc.binary_length(columns[0]).to_numpy(), slice_bytes):
                 yield compute(*(column[rows] for column in columns))
+            # Python workers outlive their tasks, and Arrow would keep the most that they ever used.
+            pa.default_memory_pool().release_unused()
 
     function = F.arrow_udf(run, returns)
     return lambda *columns: function(F.struct(*(column.alias(f"input_{n}") for n, column in enumerate(columns))))

@@ -94,11 +94,8 @@ def fit_quality(
         .select("draw", "quality", describe(whole_text(), F.col("metadata")).alias("features"))
         .distinct()
     )
-    sample = _first_entries(examples, max_entries)
-    features = sample["features"].combine_chunks()
-    scale = StatisticsScale(_statistics_matrix(features))
-    feature_count = WORD_BUCKETS + METADATA_BUCKETS + len(STATISTICS)
-    machine = fit_machine(*_machine_rows(features, scale), sample["quality"].to_numpy(), feature_count, training)
+    machine, scale = _fit_sample(_first_entries(examples, max_entries), training)
+    pa.default_memory_pool().release_unused()
     return QualityModel(machine, scale, tuple(metadata))
 
 
@@ -129,6 +126,13 @@ def _first_entries(examples: DataFrame, max_entries: int) -> pa.Table:
     return fitting.withColumn("order", F.xxhash64(*examples.columns)).toArrow().sort_by("order")
 
 
+def _fit_sample(sample: pa.Table, training: Training) -> tuple[FactorisationMachine, StatisticsScale]:
+    features = sample["features"].combine_chunks()
+    scale = StatisticsScale(_statistics_matrix(features))
+    feature_count = WORD_BUCKETS + METADATA_BUCKETS + len(STATISTICS)
+    return fit_machine(*_machine_rows(features, scale), sample["quality"].to_numpy(), feature_count, training), scale
+
+
 def _features(texts: pa.Array, metadata: pa.ListArray) -> pa.StructArray:
     """Each text's statistics, and the buckets of its metadata and words. The words form a unit vector."""
     words = word_hashes(texts)
