@@ -16,15 +16,18 @@ from itertools import groupby, permutations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from mastwatch.llm.arrays import Ragged, offsets_of, ranges, struct_of
 from mastwatch.llm.frames import look_up, text_group_slices, whole_text
+from mastwatch.operators.sequences import Sequences, position
+from mastwatch.session import materialize
 
 _SEGMENTS, _TEXT_SEGMENT = 5, 3
 _LAST_TURN = 2**63 - 1
+_TURN_ORDER = ("turn", "role", "text")
 _DIGESTS, _COUNTS = ("turns_sha256", "loss_sha256"), ("n_turns", "loss_chars", "formatted_chars")
 _READ_BACK = pa.struct({"n_turns": pa.int64(), "listed": pa.string(), "learnt": pa.string()})
 
@@ -77,37 +80,29 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``: the ``start`` and ``end``, in code points
     of ``formatted``, of each text to be learnt. A conversation is one row with a null ``part``, unless it has
-    more than ``turns_per_part`` turns. It is then spread over tasks, and its rows, in the order of ``part``,
-    add up to the whole.
+    more than ``turns_per_part`` turns. It is then spread over tasks, however its turns are numbered, and its
+    parts, counted from 0, add up to the whole.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. A repeated row is a further turn. A
     null role or text is empty, rows without ``conv_id`` form one conversation, and no text is shortened. Other
     columns are ignored, and an empty table gives an empty result.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     )
-    long_ones = rows.groupBy("conversation").count().where(F.col("count") > turns_per_part)
-    stretch = F.when(F.col("count").isNotNull(), F.expr(f"turn DIV {turns_per_part}"))
-    # Turn numbers may repeat, so a stretch of them is cut once more by the number of its rows.
-    place = F.row_number().over(Window.partitionBy("conversation", "stretch").orderBy("turn", "role", "text"))
-    parts = (
-        look_up(rows, long_ones, "conversation", ["turn", "text"], "left")
-        .withColumn("stretch", stretch)
-        .withColumn("piece", F.floor((place - 1) / turns_per_part))
-        .groupBy("conversation", "stretch", "piece")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+    parts = _with_part(rows, turns_per_part).groupBy("conversation", "part").agg(in_order.alias("turns"))
 
     @F.arrow_udf("formatted string, loss_spans array<struct<start: long, end: long>>")
     def assemble(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_assemble(some, template) for batch in batches for some in text_group_slices(batch))
 
-    part = F.when(F.col("stretch").isNotNull(), F.struct("stretch", "piece"))
-    assembled = parts.select("conversation.conv_id", part.alias("part"), assemble("turns").alias("output"))
+    assembled = parts.select("conversation.conv_id", "part", assemble("turns").alias("output"))
     return assembled.select("conv_id", "part", "output.*")
 
 
@@ -144,6 +139,17 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     return whole.union(in_order.mapInArrow(lambda batches: _add_up_parts(batches, schema), whole.schema))
 
 
+def _with_part(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. Only the turns of long conversations are numbered for that, by many tasks."""
+    long_ones = rows.groupBy("conversation").count().where(F.col("count") > turns_per_part)
+    marked = look_up(rows, long_ones, "conversation", _TURN_ORDER, "left")
+    # Equal turns may come in any order, so any numbers tell them apart, as long as they are stored.
+    stored = materialize(marked.where("count IS NOT NULL").withColumn("tie", F.monotonically_increasing_id()))
+    numbered = Sequences.of(stored, ["conversation"], [*_TURN_ORDER, "tie"]).with_columns(place=position()).rows
+    in_parts = numbered.selectExpr(*rows.columns, f"(place - 1) DIV {turns_per_part} AS part")
+    return marked.where("count IS NULL").drop("count").unionByName(in_parts, allowMissingColumns=True)
+
+
 def _assemble(conversations: pa.ListArray, template: ChatTemplate) -> pa.StructArray:
     turns = conversations.flatten()
     turn_counts = conversations.value_lengths().to_numpy()

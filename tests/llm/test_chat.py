@@ -65,6 +65,17 @@ def test_odd_conversations_read_back_exactly(spark, turns_per_part):
     assert len(audits) == len(expected) and {row.conv_id: row[1:5] for row in audits} == expected
 
 
+@pytest.mark.parametrize(("turn", "text"), [("id * 1000", "id"), ("NULL", "id"), ("7", "0")])
+def test_a_huge_conversation_is_cut_into_full_parts_however_it_is_numbered(spark, caplog, turn, text):
+    columns = ("1L AS conv_id", f"{turn} AS turn", "'user' AS role", f"format_string('%05d', {text}) AS text")
+    turns = spark.range(20_000).selectExpr(*columns)
+    with caplog.at_level("INFO", "mastwatch.operators.skew"):
+        parts = format_conversations(turns, turns_per_part=100).orderBy("part").collect()
+    assert "spreading the hot values" in caplog.text and [row.part for row in parts] == list(range(200))
+    read_back = [text for row in parts for _, text in TEMPLATE.parse(row.formatted)]
+    assert read_back == sorted(row.text for row in turns.collect())
+
+
 def test_an_empty_table(spark):
     assert audit_conversations(format_conversations(small_table(spark, [], SCHEMA))).count() == 0
 
