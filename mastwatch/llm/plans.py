@@ -73,6 +73,27 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# For DuckDB: every shingle of every document against every item, without any sketch.
+CONTAMINATION_REPORT_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, row_number() OVER () AS id, text FROM (SELECT DISTINCT item_id, text FROM benchmark)
+    UNION ALL SELECT false, doc_id, text FROM documents),
+lists AS (SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pN]+') AS words FROM texts),
+words AS (SELECT is_item, id, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS place FROM lists),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT is_item, id,
+        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w)
+            AS shingle
+    FROM words WINDOW w AS (PARTITION BY is_item, id ORDER BY place) QUALIFY place <= greatest(size - 5, 0)),
+items AS (SELECT id AS item, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item),
+contained AS (
+    SELECT id AS doc_id, count(*) / size AS containment
+    FROM shingles JOIN items USING (shingle) WHERE NOT is_item GROUP BY id, item, size HAVING containment >= 0.8)
+SELECT doc_id, count(containment) > 0 AS contaminated, CAST(count(containment) AS INT) AS n_items,
+    coalesce(max(containment), 0) AS containment
+FROM documents LEFT JOIN contained USING (doc_id) GROUP BY doc_id"""
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier of a corpus. A third of the labels is held out, to measure accuracy on."""
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, of=3))
@@ -95,6 +116,25 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_similar_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+# For DuckDB: every vector against every other, without any pivot.
+EMBEDDING_COMPONENTS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, CAST(embedding AS DOUBLE[]) AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+        AND list_bool_or([x != 0 FOR x IN embedding])),
+links AS MATERIALIZED (
+    SELECT one.vec_id, other.vec_id AS partner
+    FROM usable one JOIN usable other ON one.vec_id != other.vec_id
+    WHERE CASE WHEN len(one.vector) = len(other.vector)
+        THEN list_cosine_similarity(one.vector, other.vector) >= 0.95 END),
+reached AS (
+    SELECT vec_id, vec_id AS via FROM embeddings
+    UNION SELECT reached.vec_id, partner FROM reached JOIN links ON links.vec_id = via)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(via) AS component_id, vec_id = min(via) AS kept
+FROM reached GROUP BY vec_id"""
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with the size and checksum that let a reader verify the shard.
 
