@@ -71,8 +71,22 @@ def release_scratch(spark: SparkSession) -> None:
 
     Call it once results are written: DataFrames that the library has returned may read from that data.
     """
+    _release_down_to(spark, 0)
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the scratch data that was made during it, by any thread. Earlier data stays."""
+    earlier = len(_RELEASES[spark.sparkContext.applicationId])
+    try:
+        yield
+    finally:
+        _release_down_to(spark, earlier)
+
+
+def _release_down_to(spark: SparkSession, kept_steps: int) -> None:
     steps = _RELEASES[spark.sparkContext.applicationId]
-    while steps:
+    while len(steps) > kept_steps:
         steps.pop()()
 
 

@@ -38,6 +38,14 @@ def test_a_local_session_without_the_setting_gets_a_temporary_folder():
     assert Path(session.scratch_folder(stub_session("local[2]", None), "rows")).parent.parent.is_dir()
 
 
+def test_a_block_removes_only_its_own_scratch_data(spark):
+    earlier = session.materialize(spark.range(3))
+    with session.own_scratch(spark):
+        files = [Path(urlsplit(file).path) for file in session.materialize(spark.range(5)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and earlier.count() == 3
+
+
 def test_materialized_rows_are_read_from_files(spark):
     stored = session.materialize(spark.range(5).withColumn("half", F.col("id") / 2))
     assert stored.inputFiles()
