@@ -3,10 +3,17 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of the corpus tables. Its
 output is stored before the next one starts. All stages but the last return the columns that they were given,
 whatever their names, and an empty table passes through as an empty one.
+
+As a job that can be resumed: ``spark-submit corpus_pipeline.py --data FOLDER --output FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+import posixpath
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +22,8 @@ from mastwatch.llm.credentials import redact_secrets
 from mastwatch.llm.near_duplicates import drop_near_duplicates
 from mastwatch.llm.plans import encoded_documents, quality_model, read_table
 from mastwatch.llm.quality import quality_score
-from mastwatch.session import materialize
+from mastwatch.session import build_session, materialize, own_scratch
+from mastwatch.sources.filesystem import FileSystem
 
 PLACEHOLDER = "<SECRET>"
 
@@ -67,3 +75,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep each stage's output as ``<output_dir>/<name>``, and return them all by name.
+
+    A stage's folder appears only once it is complete, and a stage that has one is skipped. So a run that failed
+    goes on where it stopped, and other documents need another ``output_dir``. Nothing in it is ever removed.
+    """
+    files, docs, outputs = FileSystem(spark, output_dir), read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        folder = posixpath.join(output_dir, name)
+        if not files.exists(folder):
+            draft = posixpath.join(output_dir, f"_draft-{uuid.uuid4().hex}")
+            with own_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(draft)
+            files.publish(draft, folder)
+        docs = outputs[name] = spark.read.parquet(folder)
+    return outputs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder that gets a subfolder for each stage")
+    args = parser.parse_args(argv)
+    for name, kept in run_into(SparkSession.getActiveSession() or build_session(), args.data, args.output).items():
+        print(f"{name}: {kept.count()} documents")
+
+
+if __name__ == "__main__":
+    main()
