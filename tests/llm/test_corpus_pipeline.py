@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from mastwatch.llm.plans import TOKENIZER, read_table
 from mastwatch.llm.vocabulary import token_ids, tokenizer_file
 from mastwatch.session import materialize, small_table
+from tests.compare import assert_same_rows
 from tests.llm.corpus import edited, with_clashing_columns
 
 
@@ -45,6 +50,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert [row.ids for row in outputs[4]] == [token_ids(library, text) for text in final_texts]
 
 
+def test_a_failed_run_goes_on_where_it_stopped(spark, sample_dir, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("made-up failure")).cast("string"))
+
+    expected, arguments = corpus_pipeline.run(spark, sample_dir), ["--data", sample_dir, "--output", str(tmp_path)]
+    watched = [(name, Mock(wraps=stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*watched[:3], ("secret_scan", failing)])
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", watched)
+    corpus_pipeline.main(arguments)
+    assert [stage.call_count for _, stage in watched] == [1] * 5
+    assert capsys.readouterr().out.endswith(f"bpe_encoding: {expected.count()} documents\n")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "bpe_encoding")), expected)
+
+
 def test_empty_tables_pass_through(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, sample_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
