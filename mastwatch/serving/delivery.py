@@ -1,23 +1,26 @@
 """Sending requests from the executors and keeping a receipt for each.
 
 A push sends whatever has no receipt of delivery yet, so it can be run again after any failure. It proceeds in
-waves of a few seconds, each of which stores its receipts before the next begins. Requests are sent only while
-their receipts are being written, so reading receipts never sends anything.
+waves of a few seconds, each of which stores its receipts before the next begins. If the endpoint slows down in
+mid-wave, the senders pause to store theirs. Requests are sent only while their receipts are being written, so
+reading receipts never sends anything.
 
 Delivery is at least once. If the endpoint's code raises an error, only the request in flight is repeated. If a
-task or the whole application is lost, its part of the current wave is.
+task or the whole application is lost, what it sent since the last pause or wave is.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from http import HTTPStatus
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import Accumulator
+from pyspark import Accumulator, TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,10 +36,13 @@ from mastwatch.sources.warehouse import Warehouse
 SENDERS = 8
 WAVE_SECONDS = 15.0
 FIRST_WAVE_REQUESTS = 256
-_WAVE_GROWTH = 24
+_WAVE_GROWTH = 1024
+# A sender pauses when it has taken this many times as long as its wave was meant to.
+_OVERRUN = 2
 
 _OUTCOME = pa.struct({"attempts": pa.int32(), "http_status": pa.int32(), "error": pa.string()})
 _OUTCOME_SCHEMA = "attempts int, http_status int, error string"
+_NOT_SENT = (0, None, None)
 _RECEIPT_SCHEMA = f"{_OUTCOME_SCHEMA}, delivered boolean, sent_at timestamp, push_id string"
 
 
@@ -128,26 +134,41 @@ class Dashboard:
         self, numbered: DataFrame, table: Table, requests: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Store the numbered rows once, then send the ``requests`` that each wave of them makes."""
-        push_id, crashes = uuid.uuid4().hex, table.spark.sparkContext.accumulator(0)
+        push_id = uuid.uuid4().hex
         with temporarily_stored(numbered, ["sender_no"]) as outbox:
-            sizes = sorted(outbox.groupBy("sender_no").agg(F.max("payload_no")).collect())
-            for wave in _waves(sizes, self.wave_seconds):
+            waves = _Waves(sorted(outbox.groupBy("sender_no").agg(F.max("payload_no")).collect()))
+            for wave in waves:
                 dealt = outbox.where(wave).repartition(self.senders, "sender_no", "payload_no")
-                table.append(self._receipts(requests(dealt), crashes).withColumn("push_id", F.lit(push_id)))
-                if crashes.value:
-                    raise PushInterrupted(f"the endpoint raised an error; see the column error of {table.name}")
+                seconds = self._send_wave(requests(dealt), table, push_id)
+                waves.scale(self.wave_seconds / max(seconds, 1e-6))
         return table.stored().where(F.col("push_id") == push_id)
 
-    def _receipts(self, requests: DataFrame, crashes: Accumulator) -> DataFrame:
-        endpoint, retry = self.endpoint, self.retry
+    def _send_wave(self, requests: DataFrame, table: Table, push_id: str) -> float:
+        """Send all ``requests``, storing receipts at every pause, and return the seconds that the endpoint took."""
+        # After a pause, each task gets the same requests in the same order, and passes over those that it has sent.
+        in_order, handled, seconds = requests.sortWithinPartitions(*requests.columns), {}, 0.0
+        while True:
+            reported = table.spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+            table.append(self._receipts(in_order, handled, reported).withColumn("push_id", F.lit(push_id)))
+            reports = [_Report(*report) for report in reported.value]
+            if any(report.has_crashed for report in reports):
+                raise PushInterrupted(f"the endpoint raised an error; see the column error of {table.name}")
+            seconds += max((report.seconds for report in reports), default=0.0)
+            if not any(report.has_paused for report in reports):
+                return seconds
+            handled = {report.task: report.handled for report in reports}
+
+    def _receipts(self, requests: DataFrame, handled: Mapping[int, int], reported: Accumulator) -> DataFrame:
+        endpoint, retry, time_limit = self.endpoint, self.retry, _OVERRUN * self.wave_seconds
 
         @F.arrow_udf(_OUTCOME_SCHEMA)
         def post_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            task = TaskContext.get().partitionId()
             with endpoint.connect() as post:
-                sender = _Sender(post, retry)
+                sender = _Sender(post, retry, handled.get(task, 0), time_limit)
                 for bodies, times in batches:
                     yield pa.array(list(map(sender.send, bodies.to_pylist(), times.to_pylist())), _OUTCOME)
-                crashes.add(int(sender.has_crashed))
+                reported.add([(task, sender.handled, sender.seconds, sender.has_paused, sender.has_crashed)])
 
         as_of = F.unix_seconds("received_at") if "received_at" in requests.columns else F.lit(None).cast("bigint")
         return (
@@ -159,40 +180,63 @@ class Dashboard:
         )
 
 
+class _Report(NamedTuple):
+    """How far a task has come in its part of a wave, and why it stopped there."""
+
+    task: int
+    handled: int
+    seconds: float
+    has_paused: bool
+    has_crashed: bool
+
+
 class _Sender:
-    """One task's connection. After an unexpected error it stops sending but lets the task store its receipts."""
+    """One task's connection. It passes over the first ``sent_before`` requests.
 
-    def __init__(self, post: Post, retry: RetryPolicy) -> None:
-        self._post, self._retry, self.has_crashed = post, retry, False
+    After ``time_limit`` seconds, or an unexpected error, it stops sending but lets the task store its receipts.
+    """
+
+    def __init__(self, post: Post, retry: RetryPolicy, sent_before: int, time_limit: float) -> None:
+        self._post, self._retry, self._sent_before, self._time_limit = post, retry, sent_before, time_limit
+        self.handled, self.seconds, self.has_paused, self.has_crashed = 0, 0.0, False, False
 
     def send(self, body: str, as_of: int | None) -> tuple[int, int | None, str | None]:
-        if self.has_crashed:
-            return 0, None, None
+        self.has_paused = self.seconds > self._time_limit
+        if self.has_paused or self.has_crashed:
+            return _NOT_SENT
+        self.handled += 1
+        if self.handled <= self._sent_before:
+            return _NOT_SENT
+        started = time.monotonic()
         try:
             return self._retry.send(self._post, body, as_of)
         except Exception as error:
             self.has_crashed = True
             # Only the kind of error is kept, since its message may quote the endpoint's key.
             return 1, None, type(error).__name__
-
-
-def _waves(sizes: Sequence[tuple[int, int]], seconds: float) -> Iterator[Column]:
-    """Conditions that pick consecutive runs of requests, given how many each ``sender_no`` has.
-
-    The time until the next condition is asked for sets its size, so that a wave lasts about ``seconds`` however
-    fast the endpoint is.
-    """
-    sender, payload = F.col("sender_no"), F.col("payload_no")
-    place, sent, wave_size = 0, 0, FIRST_WAVE_REQUESTS
-    while place < len(sizes):
-        first, after = sizes[place][0], sent
-        sent += wave_size
-        while place < len(sizes) and sent >= sizes[place][1]:
-            place, sent = place + 1, sent - sizes[place][1]
-        wave = (sender >= first) & ((sender > first) | (payload > after))
-        if place < len(sizes):
-            wave &= (sender <= sizes[place][0]) & ((sender < sizes[place][0]) | (payload <= sent))
-        started = time.monotonic()
-        yield wave
-        pace = seconds / max(time.monotonic() - started, 1e-3)
-        wave_size = max(1, int(wave_size * min(pace, _WAVE_GROWTH)))
+        finally:
+            self.seconds += time.monotonic() - started
+
+
+class _Waves:
+    """Conditions that pick consecutive runs of requests, given how many each ``sender_no`` has."""
+
+    def __init__(self, sizes: Sequence[tuple[int, int]]) -> None:
+        self._sizes, self._wave_size = sizes, FIRST_WAVE_REQUESTS
+
+    def scale(self, factor: float) -> None:
+        """Make the following waves larger or smaller."""
+        self._wave_size = max(1, int(self._wave_size * min(factor, _WAVE_GROWTH)))
+
+    def __iter__(self) -> Iterator[Column]:
+        sender, payload, sizes = F.col("sender_no"), F.col("payload_no"), self._sizes
+        place, sent = 0, 0
+        while place < len(sizes):
+            first, after = sizes[place][0], sent
+            sent += self._wave_size
+            while place < len(sizes) and sent >= sizes[place][1]:
+                place, sent = place + 1, sent - sizes[place][1]
+            wave = (sender >= first) & ((sender > first) | (payload > after))
+            if place < len(sizes):
+                wave &= (sender <= sizes[place][0]) & ((sender < sizes[place][0]) | (payload <= sent))
+            yield wave

@@ -212,6 +212,25 @@ def test_a_killed_push_keeps_the_receipts_of_finished_waves_and_limits_its_sende
     assert 1 < len({row.http_status for row in receipts}) <= SENDERS
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_senders_pause_to_store_receipts_when_the_endpoint_is_slow(spark, warehouse, wiretap, packed):
+    rows, feed = spark.range(0, 12, numPartitions=3).selectExpr("id % 9 AS id"), Layout({"id": "bigint"})
+    slow = wiretap.endpoint(lambda body: time.sleep(0.1) or 200)
+    dashboard = Dashboard("slow", slow, warehouse, senders=2, wave_seconds=0.075)
+    requests = payloads.single_row_requests(rows, feed)
+    receipts = dashboard.send_rows(rows, feed, 1) if packed else dashboard.send(requests)
+    assert sorted((record["id"],) for (record,) in wiretap.new_bodies()) == values(rows, "id")
+    stored_together = Counter(values(receipts.where("delivered"), "sent_at"))
+    assert stored_together.total() == 12 and max(stored_together.values()) <= 4
+
+
+def test_a_fast_endpoint_gets_all_the_rest_in_the_second_wave(spark, warehouse):
+    dashboard = Dashboard("fast", StandInEndpoint(), warehouse)
+    receipts = dashboard.send_rows(spark.range(10_000), Layout({"id": "bigint"}), 1)
+    wave_sizes = list(Counter(values(receipts, "sent_at")).values())
+    assert wave_sizes == [FIRST_WAVE_REQUESTS, 10_000 - FIRST_WAVE_REQUESTS]
+
+
 def test_equal_rows_are_each_delivered_once(spark, warehouse, wiretap):
     dashboard = Dashboard("twins", wiretap.endpoint(), warehouse)
     for copies, sent in ((3, 3), (5, 2)):
