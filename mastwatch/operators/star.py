@@ -46,6 +46,13 @@ def build_star(silver: DataFrame) -> dict[str, DataFrame]:
     return {**dimensions, FACT: fact_metrics(silver)}
 
 
+def stored_star(silver: DataFrame) -> dict[str, DataFrame]:
+    """The four star tables, ready to be joined. ``silver`` is computed only once, and the fact is stored."""
+    needed = sorted({*NETWORK_MEASURES}.union(*DIMENSIONS.values()))
+    tables = build_star(materialize(silver.select(*needed)))
+    return {**tables, FACT: materialize(tables[FACT])}
+
+
 def star_shapes(silver: DataFrame) -> DataFrame:
     """The ``row_count`` and ``column_count`` that each star table would have, from a single scan."""
     identities = {**DIMENSIONS, FACT: FACT_KEYS}

@@ -70,8 +70,7 @@ FACT_INCREMENTAL_MERGE_SQL = FACT_BATCH_BUILD_SQL
 
 def composite_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact joined to all three dimensions, as one wide table with the complaint id as text."""
-    tables = star.build_star(valid_readings(spark, data_dir))
-    joined = star.composite({**tables, star.FACT: materialize(tables[star.FACT])})
+    joined = star.composite(star.stored_star(valid_readings(spark, data_dir)))
     return joined.withColumn("complaint_id", decimal_text(F.col("complaint_id")))
 
 
