@@ -188,11 +188,30 @@ def _tile_links(probes: pa.Table, residents: pa.Table, threshold: float) -> Iter
     visited = np.zeros((len(residents), max(homes.max(), visits.values.max(initial=0)) + 1), bool)
     visited[visits.owners, visits.values] = True
 
-    for start in range(0, len(probes), _STRIP_ROWS):
-        near = np.flatnonzero(probe_rows[start : start + _STRIP_ROWS] @ resident_rows.T >= threshold)
-        if len(near):
-            probe, resident = start + near // len(residents), near % len(residents)
-            at_home = in_core[resident] | (probe_ids[probe] < resident_ids[resident])
-            visiting = ~visited[resident, homes[probe]] | (homes[probe] < cell)
-            counted = np.where(homes[probe] == cell, at_home, visiting)
-            yield probe[counted], resident[counted]
+    hopeful = _hopeful_probes(probe_rows, resident_rows, probes["vec_id"], residents["vec_id"], threshold)
+    for start in range(0, len(hopeful), _STRIP_ROWS):
+        strip = hopeful[start : start + _STRIP_ROWS]
+        near = np.flatnonzero(probe_rows[strip] @ resident_rows.T >= threshold)
+        probe, resident = strip[near // len(residents)], near % len(residents)
+        at_home = in_core[resident] | (probe_ids[probe] < resident_ids[resident])
+        visiting = ~visited[resident, homes[probe]] | (homes[probe] < cell)
+        counted = np.where(homes[probe] == cell, at_home, visiting)
+        yield probe[counted], resident[counted]
+
+
+def _hopeful_probes(
+    probes: np.ndarray, residents: np.ndarray, probe_ids: pa.Array, resident_ids: pa.Array, threshold: float
+) -> np.ndarray:
+    """The probes that may be linked to a resident other than themselves, found in single precision.
+
+    That is twice as fast. The threshold is lowered by more than its rounding can amount to, so no link is lost.
+    """
+    least = threshold - (probes.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    probes, columns = probes.astype(np.float32), residents.T.astype(np.float32)
+    own_column = pc.index_in(probe_ids, resident_ids).fill_null(-1).to_numpy()
+    nearest = np.empty(len(probes))
+    for strip in (slice(start, start + _STRIP_ROWS) for start in range(0, len(probes), _STRIP_ROWS)):
+        cosines, at_home = probes[strip] @ columns, np.flatnonzero(own_column[strip] >= 0)
+        cosines[at_home, own_column[strip][at_home]] = -1
+        nearest[strip] = cosines.max(axis=1)
+    return np.flatnonzero(nearest >= least)

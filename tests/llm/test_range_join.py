@@ -31,6 +31,16 @@ def test_links_and_components_are_those_of_all_pairs(spark, dimensions, cell_row
     assert sorted(found.collect()) == [(n, linked[n].sum(), first[n], first[n] == n) for n in range(len(units))]
 
 
+def test_double_precision_decides_at_the_threshold(spark):
+    random, rows = np.random.default_rng(0), []
+    for pair in range(100):
+        one, across = np.linalg.qr(random.normal(size=(256, 2)))[0].T
+        cosine = 0.95 + (1e-12 if pair % 2 else -1e-12)
+        rows += [one.tolist(), (cosine * one + math.sqrt(1 - cosine**2) * across).tolist()]
+    found = link_similar_vectors(small_table(spark, enumerate(rows), SCHEMA), cell_rows=20)
+    assert [row.n_links for row in sorted(found.collect())] == [0, 0, 1, 1] * 50
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1.0]), (22, [1e-300, 0.0]), (23, [-1.0, 0.0])]
