@@ -93,7 +93,7 @@ def _with_contained(docs: DataFrame, items: DataFrame, search: ContainmentSearch
     if blocks == 1:
         return rows.select("row", in_block(0).alias("contained"))
     passes = (materialize(rows.select("row_key", F.explode(in_block(block)))) for block in range(1, blocks))
-    earlier = reduce(DataFrame.union, passes).groupBy("row_key").agg(F.collect_list("col").alias("earlier"))
+    earlier = reduce(DataFrame.union, passes).groupBy("row_key").agg(F.collect_set("col").alias("earlier"))
     contained = F.sort_array(F.concat(in_block(0), F.coalesce("earlier", F.array())))
     return join_by_key(rows, earlier, "row_key", "left", F.size("earlier")).select("row", contained.alias("contained"))
 

@@ -61,6 +61,12 @@ def test_odd_rows(spark):
     assert sorted((row[:2] for row in kept.collect()), key=repr) == sorted(clean, key=repr)
 
 
+def test_a_repeated_row_lists_each_item_once_however_many_blocks_there_are(spark):
+    docs, items = documents(spark, [(None, " ".join(ITEMS))] * 3), benchmark(spark, enumerate(ITEMS))
+    found = find_contamination(docs, items, ContainmentSearch(block_bytes=12_000)).select("contained.item_id")
+    assert [row.item_id for row in found.collect()] == [list(range(len(ITEMS)))] * 3
+
+
 def test_dropping_reads_the_corpus_once_and_does_not_shuffle_it(spark, sample_dir, capsys):
     drop_contaminated(read_table(spark, sample_dir, "documents"), benchmark(spark, enumerate(ITEMS))).explain()
     plan = capsys.readouterr().out
