@@ -71,13 +71,14 @@ def encode_documents(
     leaf = F.struct("leaf", "text", "ids")
     long_texts = (
         docs.where(length > leaf_chars)
-        .select(row_key(), "text")
-        .select("row_key", F.posexplode(leaves).alias("leaf", "text"))
-        # This shuffle deals a text's leaves out to many tasks, and encodes repeated rows only once.
-        .groupBy("row_key", "leaf", "text")
+        .select(row_key(), "text", F.spark_partition_id().alias("origin"))
+        .select("row_key", "origin", F.posexplode(leaves).alias("leaf", "text"))
+        # This shuffle deals a text's leaves out to many tasks. Repeated rows are encoded once for each partition
+        # that they come from, so no task has to write more copies than one has read.
+        .groupBy("row_key", "origin", "leaf", "text")
         .count()
         .withColumn("ids", encode_leaf(F.col("text")))
-        .groupBy("row_key", "count")
+        .groupBy("row_key", "origin", "count")
         .agg(F.sort_array(F.collect_list(leaf)).alias("leaves"))
         .select("row_key.doc_id", F.explode(F.array_repeat(concatenate("leaves"), F.col("count").cast("int"))))
     )

@@ -18,6 +18,7 @@ from mastwatch.llm.plans import TOKENIZER, encoding_digests, read_table, token_b
 from mastwatch.llm.token_counts import TokenCounter, count_merges, count_tokens
 from mastwatch.llm.vocabulary import read_definition, token_ids, tokenizer_file
 from mastwatch.session import small_table
+from tests.builders import settings as session_settings
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 # Made-up fragments that tokenize differently when they are cut or joined.
@@ -68,6 +69,15 @@ def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, path, library
     )
 
 
+def test_the_copies_of_a_long_row_are_not_all_made_by_one_task(spark):
+    path, text = tokenizer_file(TOKENIZER), prose(4, 40)
+    docs = spark.range(0, 100, 1, 8).select(F.lit(None).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = encode_documents(docs, path, leaf_chars=100).withColumn("task", F.spark_partition_id()).collect()
+    assert [row.ids for row in found] == [token_ids(Tokenizer.from_file(path), text)] * 100
+    assert len({row.task for row in found}) > 1
+
+
 def test_unknown_ids_are_skipped(spark, path, library):
     rows = small_table(spark, [(None,), ([],), ([None, -5, 300, 10**6],)], "ids array<int>")
     decoded = [text for (text,) in rows.select(decoded_text(F.col("ids"), path)).collect()]
