@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastwatch.operators.sequences import with_ranks
+from mastwatch.operators.skew import find_hot_keys
 from mastwatch.session import materialize, shuffle_width
 
 _RANGES_PER_TASK = 32
@@ -21,9 +23,10 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
     on the rows and the ``seed``, not on their partitioning. No task holds more than a thin range of any stratum.
     All columns travel through two shuffles, so pass only those that the shards need.
 
-    A null stratum is one of its own. Texts are not read. Rows that share a ``doc_id``, null included, are ordered
-    by their other columns, and a repeated row gets a slot each time. Columns that have the names of the new ones
-    are replaced. With fewer rows than shards some shards stay empty, and an empty table gives an empty result.
+    A null stratum is one of its own. Texts are not read. Rows that share a ``doc_id``, null included, follow each
+    other in their stratum, shuffled by their other columns, and a repeated row gets a slot each time. Columns that
+    have the names of the new ones are replaced. With fewer rows than shards some shards stay empty, and an empty
+    table gives an empty result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -31,10 +34,11 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
         F.struct("*").alias("row"),
         F.struct(stratum).alias("group"),
         _uniform(seed, "order", F.col("doc_id")).alias("point"),
-    )
+    ).withColumn("tie_break", _uniform(seed, "tie", F.to_json("row")))
+    in_strata = _ranked(shuffled) if find_hot_keys(shuffled, ["point"]) is None else _ranked_in_chunks(shuffled)
     # Each stratum starts at a phase of its own. Otherwise all strata of one row would meet in the middle shard.
     fraction = (F.col("rank") + _uniform(seed, "phase", F.col("group"))) / F.col("total")
-    interleaved = materialize(_ranked(shuffled).select("row", F.lit(0).alias("group"), fraction.alias("point")))
+    interleaved = materialize(in_strata.select("row", F.lit(0).alias("group"), fraction.alias("point"), "tie_break"))
     cut = _ranked(interleaved).withColumn("shard", F.expr(f"rank * {shards} DIV total"))
     slot = F.expr(f"rank - (shard * total + {shards - 1}) DIV {shards}")
     placed = F.col("row").withField("shard", F.col("shard").cast("int")).withField("slot", slot)
@@ -68,6 +72,14 @@ def _ranked(rows: DataFrame) -> DataFrame:
         .withColumn("before", F.sum("count").over(group.orderBy("range")) - F.col("count"))
         .withColumn("total", F.sum("count").over(group))
     )
-    in_range = Window.partitionBy("group", "range").orderBy("point", F.xxhash64(F.to_json("row")))
+    in_range = Window.partitionBy("group", "range").orderBy("point", "tie_break")
     rank = F.col("before") + F.row_number().over(in_range) - 1
-    return ranged.join(offsets, ["group", "range"]).select("row", "group", rank.alias("rank"), "total")
+    return ranged.join(offsets, ["group", "range"]).select(*rows.columns, rank.alias("rank"), "total")
+
+
+def _ranked_in_chunks(rows: DataFrame) -> DataFrame:
+    """The result of :func:`_ranked` where so many rows share an id, and so a point, that no range could part them."""
+    # Equal rows may come in any order, so any numbers tell them apart, as long as they are stored.
+    stored = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
+    ranked = with_ranks(stored, ["group"], ["point", "tie_break", "copy"]).rows
+    return ranked.select(*rows.columns, (F.col("rank") - 1).alias("rank"), F.col("size").alias("total"))

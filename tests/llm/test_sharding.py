@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from mastwatch.llm import sharding
 from mastwatch.llm.plans import read_table, shard_manifest
 from mastwatch.llm.sharding import assign_shards, write_shards
-from mastwatch.session import small_table
+from mastwatch.operators.sequences import Sequences, with_ranks
+from mastwatch.session import materialize, small_table
 from tests.llm.corpus import with_clashing_columns
 
 SCHEMA = "doc_id long, text string, source string"
@@ -44,6 +47,25 @@ def test_sources_of_one_row_are_spread_over_all_shards(spark, docs):
     assert len(counts) == 4 and all(60 < count < 140 for _, count in counts)
 
 
+def test_rows_without_an_id_are_shuffled_by_the_seed(spark):
+    docs = small_table(spark, [(None, f"text {n}", "s") for n in range(200)], SCHEMA)
+    first, second = (set(assign_shards(docs, 8, seed=seed).select("text", "shard").collect()) for seed in (0, 1))
+    assert len(first & second) < 60
+
+
+def test_a_hot_id_is_ranked_in_chunks_with_the_same_result(spark, monkeypatch):
+    thirds = [row for n in range(12_000) for row in ((None, f"text {n}", "s"), (-1, "copy", None), (n, None, "s"))]
+    docs = materialize(small_table(spark, thirds, SCHEMA))
+    monkeypatch.setattr(sharding, "with_ranks", in_chunks := Mock(wraps=with_ranks))
+    rows = assign_shards(docs, 7).collect()
+    assert_even_and_gapless(rows, 7)
+    chunks = Sequences.of(*in_chunks.call_args.args).chunked.groupBy("group", "_chunk").count().collect()
+    assert max(chunk["count"] for chunk in chunks) < 6000
+
+    monkeypatch.setattr(sharding, "find_hot_keys", lambda *_: None)
+    assert Counter(assign_shards(docs, 7).collect()) == Counter(rows)
+
+
 @pytest.mark.parametrize("shards", [3, 16])
 def test_odd_rows_each_get_a_slot(spark, shards):
     rows = [(None, None, None), (None, "", None), (1, "a", "s"), (1, "a", "s"), (1, "long " * 400_000, "s")]
