@@ -106,9 +106,7 @@ FROM facts JOIN customers USING (customer_id) JOIN devices USING (device_id)"""
 
 def composite_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, how far the star join multiplies or drops facts and so distorts totals."""
-    tables = star.build_star(valid_readings(spark, data_dir))
-    counts = materialize(tables[star.FACT].drop(*star.FACT_MEANS))
-    return star.fanout_audit({**tables, star.FACT: counts})
+    return star.fanout_audit(star.stored_star(valid_readings(spark, data_dir)))
 
 
 COMPOSITE_FANOUT_AUDIT_SQL = f"""
