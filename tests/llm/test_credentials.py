@@ -68,6 +68,18 @@ def test_the_report_matches_a_brute_force_scan(spark, tmp_path):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected)
 
 
+def test_the_report_has_a_row_for_every_copy_of_a_document(spark, tmp_path):
+    leak = f"token=0123456789abcdef0123 {ACCESS}"
+    rows = [(1, leak)] * 3 + [(1, "clean"), (2, None), (2, ""), (None, leak), (None, leak)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for doc_id, text in rows:
+        spans = ",".join(strong_spans(text or ""))
+        expected.append((doc_id, *[int(text == leak)] * 3, hashlib.sha256(spans.encode()).hexdigest(), spans, 0))
+    report = credential_report(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, report), key=repr) == sorted(expected, key=repr)
+
+
 def test_redaction_keeps_every_row_and_column(spark):
     filler, secret = f"é😀 {prose(1, 12)} ", "token=0123456789abcdef0123"
     cases = [
