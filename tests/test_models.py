@@ -12,10 +12,11 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from mastwatch.functions.health import NETWORK_MEASURES, has_scored_satisfaction
-from mastwatch.ml import jobs
+from mastwatch.ml import jobs, tuning
 from mastwatch.ml.drift import weekly_drift
+from mastwatch.ml.encoding import CategoryEncoder
 from mastwatch.ml.features import PREDICTORS, is_held_out, training_rows
-from mastwatch.ml.forest import ComplaintModel, ForestSettings, at_most
+from mastwatch.ml.forest import ComplaintModel, ForestSettings, TrainingSet, at_most
 from mastwatch.ml.satisfaction import satisfaction_regression
 from mastwatch.ml.segments import device_segments
 from mastwatch.ml.tuning import Grid
@@ -108,6 +109,31 @@ def generated(spark, size: int, **columns: str):
     return spark.range(size).selectExpr(*(f"{sql} AS {name}" for name, sql in (plain | columns).items()))
 
 
+@pytest.fixture
+def training(spark):
+    rows = generated(spark, 300, complaint_type="string(id % 40 < 20)")
+    return TrainingSet.encode(rows, CategoryEncoder.fit(rows))
+
+
+@pytest.fixture
+def fit_inputs(monkeypatch) -> list:
+    """The rows given to each fit, and whether they were cached at the time."""
+    given, fit = [], RandomForestClassifier.fit
+
+    def noted(classifier, rows):
+        given.append((rows, rows.storageLevel.useDisk))
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noted)
+    return given
+
+
+def test_all_candidates_share_each_prepared_fold(training, fit_inputs):
+    tuning.grid_search(training, Grid((2, 3), (2,), (32,)))
+    assert list(Counter(id(rows) for rows, _ in fit_inputs).values()) == [2, 2, 2]
+    assert all(was_cached and not rows.storageLevel.useDisk for rows, was_cached in fit_inputs)
+
+
 def test_each_of_forty_types_is_learnt(spark):
     rows = generated(
         spark,
