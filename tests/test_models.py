@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -134,6 +135,18 @@ def test_all_candidates_share_each_prepared_fold(training, fit_inputs):
     assert all(was_cached and not rows.storageLevel.useDisk for rows, was_cached in fit_inputs)
 
 
+def test_shallow_forests_grow_side_by_side_on_a_small_heap(training, monkeypatch):
+    all_folds, fit = threading.Barrier(3, timeout=30), RandomForestClassifier.fit
+
+    def together(classifier, rows):
+        all_folds.wait()
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", together)
+    monkeypatch.setattr(tuning, "heap_bytes", lambda spark: 2**29)
+    assert tuning.grid_search(training, Grid((9,), (5,), (32,))).report.first().mean_accuracy > 0.9
+
+
 def test_each_of_forty_types_is_learnt(spark):
     rows = generated(
         spark,
