@@ -7,7 +7,7 @@ for every region reported from. Joining them multiplies facts, so do not sum ove
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,8 +85,11 @@ def join_dimensions(star: Star, *names: str) -> DataFrame:
     return joined
 
 
-def composite(star: Star) -> DataFrame:
-    """The facts joined to all three dimensions. Facts with a null complaint id drop out."""
+def composite(star: Star, keep: Sequence[str] = ()) -> DataFrame:
+    """The facts joined to all three dimensions. Facts with a null complaint id drop out.
+
+    ``keep`` names further columns of the tables to carry along.
+    """
     # Customers multiply facts the most. They come last, so that their output is never shuffled.
     return join_dimensions(star, "dim_devices", "dim_complaints", "dim_customers").select(
         "customer_id",
@@ -98,6 +101,7 @@ def composite(star: Star) -> DataFrame:
         "complaint_type",
         "complaint_id",
         "event_time",
+        *keep,
     )
 
 

@@ -114,12 +114,16 @@ class Dashboard:
 
         ``all_new`` saves comparing them with earlier receipts.
         """
-        table, record = self.receipt_table(StructType.fromDDL(payloads.PACKED_SCHEMA)), feed_record(rows, feed)
+        return self.send_records(rows.select(feed_record(rows, feed).alias("record")), size, all_new)
+
+    def send_records(self, records: DataFrame, size: int, all_new: bool = False) -> DataFrame:
+        """Like :meth:`send_rows`, for rows whose only column, ``record``, is already a JSON object on one line."""
+        table = self.receipt_table(StructType.fromDDL(payloads.PACKED_SCHEMA))
         if not (all_new or table.is_blank()):
-            rows = rows.select(record.alias("record")).exceptAll(payloads.packed_records(self._delivered()))
-            record = F.col("record")
-        numbered = payloads.with_request_numbers(rows, size)
-        return self._send_in_waves(numbered, table, lambda wave: payloads.packed_requests(wave, record))
+            records = records.exceptAll(payloads.packed_records(self._delivered()))
+        # All tasks share the packing, so the few senders have only the sending left to do.
+        packed = payloads.packed_requests(payloads.with_request_numbers(records, size), F.col("record"))
+        return self._send_in_waves(packed, table, lambda wave: wave)
 
     def resend_failed(self, receipts: DataFrame) -> DataFrame:
         """Send the undelivered requests among ``receipts`` again, and return their new receipts."""
@@ -135,7 +139,8 @@ class Dashboard:
     ) -> DataFrame:
         """Store the numbered rows once, then send the ``requests`` that each wave of them makes."""
         push_id = uuid.uuid4().hex
-        with temporarily_stored(numbered, ["sender_no"]) as outbox:
+        # The files are written in order of the numbers, so their statistics let a wave skip what is not its own.
+        with temporarily_stored(numbered) as outbox:
             waves = _Waves(sorted(outbox.groupBy("sender_no").agg(F.max("payload_no")).collect()))
             for wave in waves:
                 dealt = outbox.where(wave).repartition(self.senders, "sender_no", "payload_no")

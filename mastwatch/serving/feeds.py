@@ -26,16 +26,14 @@ FACT_FEED = Layout(
         "total_complaints": "bigint",
     }
 )
-COMPOSITE_FEED = Layout(
-    {
-        **FACT_FEED.fields,
-        "customer_satisfaction": "double",
-        "region_name": "string",
-        "complaint_type": "string",
-        "complaint_id": "string",
-        "event_time": "string",
-    }
-)
+# The fields of the composite feed, in their order, by the star table that they come from.
+COMPOSITE_PARTS = {
+    "fact": FACT_FEED,
+    "dim_customers": Layout({"customer_satisfaction": "double"}),
+    "dim_devices": Layout({"region_name": "string"}),
+    "dim_complaints": Layout({"complaint_type": "string", "complaint_id": "string", "event_time": "string"}),
+}
+COMPOSITE_FEED = Layout({column: kind for part in COMPOSITE_PARTS.values() for column, kind in part.fields.items()})
 LIVE_CUSTOMER_FEED = Layout(
     {
         "customer_id": "string",
@@ -69,6 +67,16 @@ def feed_record(rows: DataFrame, feed: Layout) -> Column:
     return json_record(feed, [value(column, kind) for column, kind in feed.fields.items()])
 
 
+def record_part(rows: DataFrame, part: Layout) -> Column:
+    """The members of :func:`feed_record` without its braces. A brace in a value is safe inside its quotes."""
+    return F.btrim(feed_record(rows, part), F.lit("{}"))
+
+
+def joined_record(parts: Sequence[str]) -> Column:
+    """The JSON object made of the named :func:`record_part` columns."""
+    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+
+
 def unpack_requests(requests: DataFrame, feed: Layout, keep: Sequence[str] = ()) -> DataFrame:
     """The rows that a dashboard decodes from each request's ``body``, followed by the ``keep`` columns."""
     records = F.from_json("body", f"array<struct<{feed.json_schema}>>")

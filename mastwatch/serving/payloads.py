@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +43,31 @@ def with_request_numbers(rows: DataFrame, size: int = BATCH_ROWS) -> DataFrame:
 
 
 def packed_requests(numbered: DataFrame, record: Column) -> DataFrame:
-    """One request for each number that :func:`with_request_numbers` gave out, with the ``record`` of its rows."""
-    records = F.collect_list(record)
-    return numbered.groupBy("sender_no", "payload_no").agg(
-        F.size(records).alias("row_count"),
-        F.concat(F.lit("["), F.array_join(records, _RECORD_SEPARATOR), F.lit("]")).alias("body"),
-    )
+    """One request for each number that :func:`with_request_numbers` gave out, with the ``record`` of its rows.
+
+    Pass the rows just as they were numbered. Those of a request then lie together, and need no shuffle or sort.
+    """
+    return numbered.select("sender_no", "payload_no", record.alias("record")).mapInArrow(_pack, PACKED_SCHEMA)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack a partition's records. The last request of a batch is held back, since the next may continue it."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        starts = np.flatnonzero(np.diff(held["payload_no"].to_numpy(), prepend=0))
+        if len(starts) > 1:
+            yield _requests_between(held, starts)
+            held = held[starts[-1] :]
+    if held is not None:
+        yield _requests_between(held, [0, held.num_rows])
+
+
+def _requests_between(rows: pa.RecordBatch, bounds: Sequence[int]) -> pa.RecordBatch:
+    records = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rows["record"])
+    bodies = pc.binary_join_element_wise("[", pc.binary_join(records, _RECORD_SEPARATOR), "]", "")
+    numbers = rows.drop_columns("record").take(bounds[:-1])
+    return numbers.append_column("row_count", records.value_lengths()).append_column("body", bodies)
 
 
 def packed_records(requests: DataFrame) -> DataFrame:

@@ -49,8 +49,15 @@ def push_composite(
     senders: int = SENDERS,
 ) -> DataFrame:
     """Join the four stored star tables and send the result in batches."""
-    rows = star.composite({name: warehouse.read(name) for name in star.STAR_TABLES})
-    return Dashboard("composite", endpoint, warehouse, retry, senders).send_rows(rows, feeds.COMPOSITE_FEED, batch_rows)
+    tables = {name: warehouse.read(name) for name in star.STAR_TABLES}
+    # The join repeats every row many times, so a row's JSON is written before it.
+    written = {
+        name: tables[name].withColumn(f"{name}_json", feeds.record_part(tables[name], part))
+        for name, part in feeds.COMPOSITE_PARTS.items()
+    }
+    parts = [f"{name}_json" for name in written]
+    records = star.composite(written, parts).select(feeds.joined_record(parts).alias("record"))
+    return Dashboard("composite", endpoint, warehouse, retry, senders).send_records(records, batch_rows)
 
 
 def push_heatmap_batches(

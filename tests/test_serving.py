@@ -18,6 +18,7 @@ import pytest
 from pyspark import TaskContext
 
 from mastwatch import loads
+from mastwatch.operators import star
 from mastwatch.plans import dashboards
 from mastwatch.schemas import GEO, GEO_READING_SCHEMA, Layout
 from mastwatch.serving import feeds, payloads, pushes
@@ -145,6 +146,28 @@ def test_only_the_last_request_of_a_partition_is_short(spark):
     assert [record["id"] for row in requests for record in json.loads(row.body)] == list(range(50))
 
 
+@pytest.mark.parametrize("size", [7, 25_000])
+def test_requests_are_packed_where_they_lie_across_arrow_batches(spark, size):
+    numbered = payloads.with_request_numbers(spark.range(0, 30_000, numPartitions=1), size)
+    packed = payloads.packed_requests(numbered, numbered["id"].cast("string"))
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+    expected = [list(range(start, min(start + size, 30_000))) for start in range(0, 30_000, size)]
+    actual = [(row.payload_no, row.row_count, json.loads(row.body)) for row in packed.collect()]
+    assert actual == [(number, len(ids), ids) for number, ids in enumerate(expected, 1)]
+
+
+def test_records_joined_from_parts_match_the_receipts_of_whole_rows(spark, warehouse, wiretap):
+    texts = ["{", "}", '"},\n{"', "", "é\\"]
+    rows = [reading(customer_id=text, region_name=text, complaint_type=text) for text in texts]
+    loads.create_star(silver(spark, rows), warehouse)
+    joined = star.composite({name: warehouse.read(name) for name in star.STAR_TABLES})
+    Dashboard("composite", wiretap.endpoint(), warehouse).send_rows(joined, feeds.COMPOSITE_FEED, 10)
+    assert sum(map(len, wiretap.new_bodies())) == joined.count() > len(rows)
+    pushes.push_composite(warehouse, wiretap.endpoint())
+    assert wiretap.new_bodies() == []
+
+
 def test_the_composite_push_delivers_every_row_in_tens(spark, data_dir):
     sent = dashboards.composite_dashboard_push(spark, data_dir)
     assert_same_rows(sent.drop("sender_no", "payload_no"), run_sql(dashboards.COMPOSITE_FEED_ROWS_SQL, data_dir))
