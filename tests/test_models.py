@@ -24,6 +24,7 @@ from mastwatch.ml.tuning import Grid
 from mastwatch.plans import kpis, models
 from mastwatch.plans.inputs import complete_readings, valid_readings
 from mastwatch.schemas import MESSAGE_SCHEMA
+from mastwatch.sources.datasets import read_dataset
 from mastwatch.sources.topics import FolderTopic
 from tests.builders import Inbox, at, forget_last_commit, message, payload, reading, silver, values
 
@@ -147,6 +148,16 @@ def test_shallow_forests_grow_side_by_side_on_a_small_heap(training, monkeypatch
     assert tuning.grid_search(training, Grid((9,), (5,), (32,))).report.first().mean_accuracy > 0.9
 
 
+def assert_scored_in_order(spark, data_dir: str, scored) -> None:
+    score = dict(read_dataset(spark, data_dir, "telemetry_readings")["reading_id", "customer_satisfaction"].collect())
+    order = [(task, score[key]) for task, key in scored.select(F.spark_partition_id(), "reading_id").collect()]
+    assert order and order == sorted(order)
+
+
+def test_the_exported_model_scores_similar_readings_together(spark, sample_dir):
+    assert_scored_in_order(spark, sample_dir, models.complaint_model_export(spark, sample_dir))
+
+
 def test_each_of_forty_types_is_learnt(spark):
     rows = generated(
         spark,
