@@ -148,6 +148,12 @@ def test_shallow_forests_grow_side_by_side_on_a_small_heap(training, monkeypatch
     assert tuning.grid_search(training, Grid((9,), (5,), (32,))).report.first().mean_accuracy > 0.9
 
 
+def test_a_single_forest_learns_from_rows_that_are_prepared_once(spark, fit_inputs):
+    ComplaintModel.fit(generated(spark, 300, complaint_type="string(id % 40 < 20)"), ForestSettings(2, 2))
+    ((rows, was_cached),) = fit_inputs
+    assert rows.count() == 300 and was_cached and not rows.storageLevel.useDisk
+
+
 def assert_scored_in_order(spark, data_dir: str, scored) -> None:
     score = dict(read_dataset(spark, data_dir, "telemetry_readings")["reading_id", "customer_satisfaction"].collect())
     order = [(task, score[key]) for task, key in scored.select(F.spark_partition_id(), "reading_id").collect()]
