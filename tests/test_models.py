@@ -164,6 +164,10 @@ def test_the_exported_model_scores_similar_readings_together(spark, sample_dir):
     assert_scored_in_order(spark, sample_dir, models.complaint_model_export(spark, sample_dir))
 
 
+def test_the_forest_labels_similar_readings_together(spark, sample_dir):
+    assert_scored_in_order(spark, sample_dir, models.forest_predictions(spark, sample_dir))
+
+
 def test_each_of_forty_types_is_learnt(spark):
     rows = generated(
         spark,
