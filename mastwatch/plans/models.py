@@ -125,7 +125,7 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which complaint types a forest confuses on held-out readings."""
-    rows, held_out = complete_readings(spark, data_dir), features.is_held_out()
+    rows, held_out = materialize(complete_readings(spark, data_dir)), features.is_held_out()
     model = ComplaintModel.fit(rows.where(~held_out))
     return evaluation.confusion_matrix(model.predict(rows.where(held_out)), rows)
 

@@ -168,6 +168,15 @@ def test_the_forest_labels_similar_readings_together(spark, sample_dir):
     assert_scored_in_order(spark, sample_dir, models.forest_predictions(spark, sample_dir))
 
 
+def test_the_confusion_matrix_validates_each_reading_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    is_valid = F.udf(lambda key: seen.add(1) or True, "boolean").asNondeterministic()
+    rows = generated(spark, 300, complaint_type="string(id % 40 < 20)").where(is_valid("reading_id"))
+    monkeypatch.setattr(models, "complete_readings", lambda spark, data_dir: rows)
+    assert models.forest_confusion_matrix(spark, "unused").count() == 4
+    assert seen.value == 300
+
+
 def test_each_of_forty_types_is_learnt(spark):
     rows = generated(
         spark,
