@@ -154,6 +154,21 @@ def test_a_single_forest_learns_from_rows_that_are_prepared_once(spark, fit_inpu
     assert rows.count() == 300 and was_cached and not rows.storageLevel.useDisk
 
 
+def test_a_single_forest_validates_each_reading_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    is_valid = F.udf(lambda key: seen.add(1) or True, "boolean").asNondeterministic()
+    rows = generated(spark, 300, complaint_type="string(id % 40 < 20)").where(is_valid("reading_id"))
+    ComplaintModel.fit(rows, ForestSettings(2, 2))
+    assert seen.value == 300
+
+
+def test_training_rows_are_ordered_from_the_last_feature_to_the_first(training):
+    with training.prepared() as examples:
+        rows = examples.select(F.spark_partition_id(), "features").collect()
+    order = [(task, *features.toArray()[::-1]) for task, features in rows]
+    assert len(order) == 300 and order == sorted(order)
+
+
 def assert_scored_in_order(spark, data_dir: str, scored) -> None:
     score = dict(read_dataset(spark, data_dir, "telemetry_readings")["reading_id", "customer_satisfaction"].collect())
     order = [(task, score[key]) for task, key in scored.select(F.spark_partition_id(), "reading_id").collect()]
