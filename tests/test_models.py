@@ -17,7 +17,7 @@ from mastwatch.ml import jobs, tuning
 from mastwatch.ml.drift import weekly_drift
 from mastwatch.ml.encoding import CategoryEncoder
 from mastwatch.ml.features import PREDICTORS, is_held_out, training_rows
-from mastwatch.ml.forest import ComplaintModel, ForestSettings, TrainingSet, at_most
+from mastwatch.ml.forest import ComplaintModel, ForestSettings, TrainingSet, at_most, grow_forest
 from mastwatch.ml.satisfaction import satisfaction_regression
 from mastwatch.ml.segments import device_segments
 from mastwatch.ml.tuning import Grid
@@ -169,6 +169,29 @@ def test_training_rows_are_ordered_from_the_last_feature_to_the_first(training):
     assert len(order) == 300 and order == sorted(order)
 
 
+def test_a_finished_forest_writes_no_checkpoint(spark, tmp_path):
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(str(tmp_path))
+    rows = generated(spark, 2_000, complaint_type="string(hash(id) > 0)")
+    plain = RandomForestClassifier(numTrees=3, maxDepth=10, seed=1, cacheNodeIds=True, checkpointInterval=-1)
+
+    def jobs_and_trees(group: str, grow) -> tuple[int, list[str]]:
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            forest = grow()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert max(tree.depth for tree in forest.trees) == 10
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group)), forest.toDebugString.splitlines()[1:]
+
+    with TrainingSet.encode(rows, CategoryEncoder.fit(rows)).prepared() as examples:
+        assert examples.count() == examples.rdd.count() == 2_000
+        expected = jobs_and_trees("without checkpoints", lambda: plain.fit(examples))
+        assert jobs_and_trees("as grown", lambda: grow_forest(examples, ForestSettings(3, 10), seed=1)) == expected
+
+
 def assert_scored_in_order(spark, data_dir: str, scored) -> None:
     score = dict(read_dataset(spark, data_dir, "telemetry_readings")["reading_id", "customer_satisfaction"].collect())
     order = [(task, score[key]) for task, key in scored.select(F.spark_partition_id(), "reading_id").collect()]
